@@ -32,7 +32,7 @@ def proximity_labels(points: DataFrame, limit: float, tolerance: float) -> DataF
     side = reach / math.sqrt(len(AXES))
     points = points.select("node", *((F.col(axis) / side).alias(axis) for axis in AXES))
     cubes = materialize(_cubes(points, level=0))
-    links = _cube_links(points, cubes, limit / side, reach / side)
+    links = _cube_links(points, cubes, (limit + tolerance / 2) / side, reach / side)
 
     nodes = cubes.select("cube", F.col("box.node").alias("node"))
     labels = nodes.join(component_labels(links), "node", "left").select(

@@ -30,7 +30,8 @@ class BatchTable:
 
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch; none before the first write."""
-        return _read(self.spark, self.path if batch is None else self.folder(batch), self.ddl)
+        folder = self.path if batch is None else self.folder(batch)
+        return read_or_empty(self.spark, folder, self.ddl, recursiveFileLookup=True)
 
     def has(self, batch: str) -> bool:
         return filesystem.exists(self.spark, self.folder(batch))
@@ -140,6 +141,13 @@ class KeyedTable:
             self._versions.replace(self.read())
 
 
+def read_or_empty(spark: SparkSession, path: str, ddl: str, **options: bool) -> DataFrame:
+    """A job's Parquet output, which has no rows until the job first writes it."""
+    if not filesystem.exists(spark, path):
+        return small_table(spark, [], ddl)
+    return spark.read.schema(ddl).parquet(path, **options)
+
+
 def folder_name(label: str) -> str:
     """A free-form label as a single path element, without slashes, colons or glob characters."""
     return quote(label, safe="")
@@ -154,9 +162,3 @@ def _stage(rows: DataFrame, path: str) -> str:
     staged = staging_folder(path)
     rows.write.parquet(staged)
     return staged
-
-
-def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    if not filesystem.exists(spark, path):
-        return small_table(spark, [], ddl)
-    return spark.read.schema(ddl).parquet(path, recursiveFileLookup=True)

@@ -12,6 +12,7 @@ from routewarden.sources.base import DATA_ERRORS, error_text, is_unreadable_inpu
 from routewarden.workspace import materialize
 
 _SPLIT = ("file_path", "file_block_start")
+_MODIFIED = "file_modification_time"
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,8 @@ class TextFiles:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         # Only a line feed ends a line; a carriage return elsewhere is part of the text.
-        return self.spark.read.text(paths, lineSep="\n").select("value", "_metadata.*")
+        lines = self.spark.read.text(paths, lineSep="\n")
+        return lines.select("value", "_metadata.*").select("value", *_SPLIT, _MODIFIED)
 
     def _exists(self, path: str, skipped: list[str]) -> bool:
         try:
@@ -76,8 +78,10 @@ def _numbered(scan: DataFrame) -> DataFrame:
     lines = materialize(scan.withColumn("place", F.monotonically_increasing_id()))
     splits = lines.groupBy(*_SPLIT).agg(F.max("place").alias("last"), F.count("*").alias("size"))
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    escaped_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     shifts = splits.select(
         *_SPLIT,
+        F.url_decode(escaped_name).alias("file_name"),
         (F.sum("size").over(Window.orderBy(*_SPLIT)) - F.col("last")).alias("id_shift"),
         (F.sum("size").over(in_file) - F.col("last")).alias("number_shift"),
     )
@@ -85,6 +89,6 @@ def _numbered(scan: DataFrame) -> DataFrame:
         (F.col("place") + F.col("id_shift")).alias("line_id"),
         "file_name",
         (F.col("place") + F.col("number_shift")).cast("int").alias("line_no"),
-        F.col("file_modification_time").alias("exported_at"),
+        F.col(_MODIFIED).alias("exported_at"),
         F.col("value").alias("raw_line"),
     )

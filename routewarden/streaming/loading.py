@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from routewarden.plans.corrections import VERSION_ORDER, newest_versions
 from routewarden.schemas import AIRLINES, ROUTES
-from routewarden.sources.folders import KeyedTable
+from routewarden.sources.folders import KeyedTable, read_or_empty
 from routewarden.sources.lines import BLANK, typed_lines
 from routewarden.streaming.job import StreamJob
 
@@ -48,7 +48,7 @@ class RouteLoader(StreamJob):
 
     def _stored(self, outcome: str) -> DataFrame:
         ddl = f"file_name string, line_no int, {ROUTES.ddl}, raw_line string, outcome string"
-        lines = self.spark.read.schema(ddl).parquet(f"{self.folder}/lines")
+        lines = read_or_empty(self.spark, f"{self.folder}/lines", ddl)
         return lines.where(F.col("outcome") == outcome)
 
 
