@@ -9,11 +9,13 @@ possessive: matching takes linear time and no stack, however long the line.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NULL_MARKERS = ("", "\\N")
+NULL_MARKER = "\\N"
 
-_FIELD = r'(?>"(?:[^"\\]++|""|\\"?+)*+"|[^",]*+)'
+_QUOTED_TEXT = r'(?:[^"\\]++|""|\\"?+)*+'
+_PLAIN_TEXT = r'[^",]*+'
+_FIELD = rf'(?>"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_ESCAPED_QUOTE = r'["\\]"'
+_FIELD_TEXT = rf'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -27,17 +29,13 @@ def is_blank(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    """The line's fields without their enclosing quotes; null if its quoting is broken."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT))
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_fields)
 
 
 def field_text(field: Column) -> Column:
-    """The text that one split field stands for; null for a null marker, quoted or not."""
-    markers = [*NULL_MARKERS, *(f'"{marker}"' for marker in NULL_MARKERS)]
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return (
-        F.when(field.isin(markers), None)
-        .when(field.startswith('"'), F.regexp_replace(inner, _ESCAPED_QUOTE, '"'))
-        .otherwise(field)
-    )
+    """The text that one split field stands for; null if it is empty or the null marker."""
+    quote = F.lit('"')
+    unescaped = F.replace(F.replace(field, F.lit('""'), quote), F.lit('\\"'), quote)
+    return F.when(~field.isin("", NULL_MARKER), unescaped)

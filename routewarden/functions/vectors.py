@@ -1,23 +1,32 @@
-"""Arithmetic between columns and a fitted vector, kept in generated code rather than a UDF."""
+"""Arithmetic between columns and fitted vectors, kept in generated code rather than a UDF.
+
+These expressions have many terms, so they are written as SQL text and reach the JVM in one call.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def projection(columns: Sequence[str], weights: Sequence[float], origin: Sequence[float]) -> Column:
-    """The dot product of ``weights`` with the columns' offsets from ``origin``."""
-    terms = zip(_offsets(columns, origin), weights, strict=True)
-    return F.expr(" + ".join(f"{offset} * {_double(weight)}" for offset, weight in terms))
+Point = Sequence[float]
 
 
-def squared_distance(columns: Sequence[str], point: Sequence[float]) -> Column:
-    return F.expr(" + ".join(f"{offset} * {offset}" for offset in _offsets(columns, point)))
+def projection(columns: Sequence[str], weights: Point, origin: Point | None = None) -> Column:
+    """The dot product of ``weights`` with the columns, or with their offsets from ``origin``."""
+    terms = [f"`{name}` * {_double(weight)}" for name, weight in zip(columns, weights, strict=True)]
+    if origin is not None:
+        terms.append(_double(-np.dot(weights, origin)))
+    return F.expr(" + ".join(terms))
 
 
-def _offsets(columns: Sequence[str], origin: Sequence[float]) -> list[str]:
-    return [f"(`{name}` - {_double(at)})" for name, at in zip(columns, origin, strict=True)]
+def squared_distances(columns: Sequence[str], points: Sequence[Point]) -> Column:
+    """An array with the squared distance from the columns to each of the points."""
+    sums = [
+        " + ".join(f"pow(`{name}` - {_double(at)}, 2)" for name, at in zip(columns, point, strict=True))
+        for point in points
+    ]
+    return F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)")
 
 
 def _double(value: float) -> str:

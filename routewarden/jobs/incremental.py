@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from routewarden.operators.lookup import Lookup, look_up
 from routewarden.plans import summary
+from routewarden.plans.integrity import key_counts
 from routewarden.plans.references import Parents, delivered_parents
 from routewarden.schemas import PARENTS, ROUTE_KEY, ROUTE_KEY_DDL, ROUTES, Table
 from routewarden.session import run_together, small_table
+from routewarden.sizes import fits_broadcast
 from routewarden.sources.base import Deliveries
 from routewarden.sources.folders import BatchTable, staging_folder
 from routewarden.sources.lines import typed_rows
@@ -18,10 +20,9 @@ _KEYS_DDL = f"{ROUTE_KEY_DDL}, route_count bigint"
 class IncrementalSummary:
     """Saved state from which the six counts follow without reading any route twice.
 
-    Each update saves the counts of its own route keys, and the running usage of each ID and the
-    known parent IDs, whose size follows the parent tables. Of the earlier key counts it uses only
-    those that its routes repeat. One rename publishes all parts, so an update counts wholly or
-    not at all.
+    Each update saves the counts of its own route keys, and the running tallies and known parent
+    IDs, whose size follows the parent tables. The earlier key counts serve only to tell which keys
+    the new routes repeat. One rename publishes all parts, so an update counts wholly or not at all.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -36,10 +37,10 @@ class IncrementalSummary:
         staged = staging_folder(self._updates.path)
 
         def save_routes() -> None:
-            summary.key_counts(routes).write.parquet(f"{staged}/route_keys")
+            key_counts(routes).write.parquet(f"{staged}/route_keys")
             keys = self.spark.read.schema(_KEYS_DDL).parquet(f"{staged}/route_keys")
-            usage = self._latest("usage", summary.USAGE_DDL).unionByName(self._added_usage(keys))
-            summary.add_up(usage).write.parquet(f"{staged}/usage")
+            added = summary.tallies(keys, F.sum("route_count"), self._newly_repeated(keys))
+            summary.add_up(self._tallies().unionByName(added)).write.parquet(f"{staged}/tallies")
 
         def save_parents() -> None:
             for table in PARENTS:
@@ -57,23 +58,27 @@ class IncrementalSummary:
     def read(self) -> DataFrame:
         """The anomaly summary of everything added so far."""
         known = Parents(*(self._known(table) for table in PARENTS))
-        return summary.summarize(self._latest("usage", summary.USAGE_DDL), known)
+        return summary.summarize(self._tallies(), known)
 
-    def _added_usage(self, keys: DataFrame) -> DataFrame:
-        """The usage that new keys add. A key counts as a duplicate when its second route arrives."""
+    def _newly_repeated(self, keys: DataFrame) -> DataFrame:
+        """The keys whose second route is among the new ones."""
         if not self._updates.batches():
-            return summary.id_usage(keys, F.col("route_count") > 1)
-        is_repeated = Lookup(keys.select(*ROUTE_KEY), ROUTE_KEY, "left_semi", nulls_match=True)
+            return keys.where("route_count > 1")
         saved = self._part("route_keys", _KEYS_DDL, self._updates.batches())
-        before = look_up(saved, is_repeated, spread_by=ROUTE_KEY)
-        merged = (
-            before.withColumnRenamed("route_count", "before")
-            .unionByName(keys, allowMissingColumns=True)
-            .fillna(0, ["before"])
+        if fits_broadcast(keys):
+            # A small delivery then costs a scan of the saved keys, but no shuffle of them.
+            is_delivered = Lookup(keys.select(*ROUTE_KEY), ROUTE_KEY, "left_semi", nulls_match=True)
+            saved = look_up(saved, is_delivered, spread_by=ROUTE_KEY)
+        return (
+            saved.withColumn("before", F.col("route_count"))
+            .unionByName(keys.withColumn("before", F.lit(0)))
             .groupBy(*ROUTE_KEY)
-            .agg(F.sum("before").alias("before"), F.sum("route_count").alias("route_count"))
+            .agg(F.sum("before").alias("before"), F.sum("route_count").alias("after"))
+            .where("before < 2 AND after >= 2")
         )
-        return summary.id_usage(merged, F.expr("before < 2 AND before + route_count >= 2"))
+
+    def _tallies(self) -> DataFrame:
+        return self._latest("tallies", summary.TALLIES_DDL)
 
     def _known(self, table: Table) -> DataFrame:
         return self._latest(table.name, f"{table.key} bigint")

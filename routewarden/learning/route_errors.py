@@ -15,16 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewarden.functions.codes import contradicts_codes, normal_code
-from routewarden.functions.predicates import any_null, any_of
+from routewarden.functions.predicates import any_null
 from routewarden.operators.keys import last_per_key
 from routewarden.operators.lookup import Lookup, look_up
 from routewarden.plans.audits import INACTIVE_FLAGS
-from routewarden.plans.integrity import AIRPORT_PAIR
+from routewarden.plans.connections import (
+    CONNECTION,
+    connection_tallies,
+    is_one_way,
+    with_connection,
+)
 from routewarden.plans.references import Parents, parent_ids
 from routewarden.schemas import AIRLINE, FOREIGN_KEYS, ROUTE_KEY, ForeignKey
 from routewarden.session import small_table
 from routewarden.sources.reports import ReportFolder
-from routewarden.workspace import materialize
+from routewarden.workspace import materialize, materialize_if_large
 
 BROKEN_LINK_SIGNS = ("incomplete", *(f"unknown_{link.short_name}" for link in FOREIGN_KEYS))
 SIGNS = (
@@ -86,38 +91,24 @@ def verdicts(reviews: DataFrame) -> DataFrame:
 
 def warning_signs(routes: DataFrame, parents: Parents) -> DataFrame:
     """Each ``route_id`` with one boolean for each of ``SIGNS``."""
-    source, destination = map(F.col, AIRPORT_PAIR)
-    # A route and its return share one row of tallies, under their two ends in ascending order.
-    is_outward = F.struct(source.alias("id")) <= F.struct(destination.alias("id"))
-    oriented = routes.withColumn("outward", is_outward).withColumns(
-        {
-            "one_end": F.when(F.col("outward"), source).otherwise(destination),
-            "other_end": F.when(F.col("outward"), destination).otherwise(source),
-            **{link.code_column: normal_code(link.code_column) for link in FOREIGN_KEYS},
-        }
-    )
-    connection = ["airline_id", "one_end", "other_end"]
-    tallies = oriented.groupBy(*connection).agg(
-        _copies(F.col("outward")).alias("there"), _copies(~F.col("outward")).alias("back")
-    )
+    codes = {link.code_column: normal_code(link.code_column) for link in FOREIGN_KEYS}
+    # Most connections have one route each way. Only the others need to be looked up.
+    irregular = connection_tallies(routes).where("up.count <> 1 OR down.count <> 1")
     joined = look_up(
-        oriented,
+        with_connection(routes).withColumns(codes),
         *(_parent_facts(parents, link) for link in FOREIGN_KEYS),
-        Lookup(tallies, connection, nulls_match=True),
+        Lookup(materialize_if_large(irregular), CONNECTION, nulls_match=True),
         spread_by=["route_id"],
     )
 
-    own = F.when(F.col("outward"), F.col("there")).otherwise(F.col("back"))
-    is_complete = ~any_null(ROUTE_KEY)
+    copies = F.when(F.col("upward"), F.col("up")).otherwise(F.col("down"))
     signs = {
-        "incomplete": ~is_complete,
+        "incomplete": any_null(ROUTE_KEY),
         "inactive_airline": F.col("airline_facts.is_inactive"),
-        "repeated": own["count"] > 1,
-        "later_copy": own["first"] < F.col("route_id"),
-        "self_loop": source == destination,
-        "no_return": is_complete
-        & (source != destination)
-        & (F.least("there.count", "back.count") == 0),
+        "repeated": copies["count"] > 1,
+        "later_copy": copies["first"] < F.col("route_id"),
+        "self_loop": F.col("lower_end") == F.col("upper_end"),
+        "no_return": is_one_way(),
     }
     for link in FOREIGN_KEYS:
         facts = F.col(f"{link.short_name}_facts")

@@ -79,8 +79,11 @@ def peer_groups(routes: DataFrame, airports: DataFrame, groups: int = 8) -> Data
     bands = ordered.groupBy(_band(profiles.row_count, groups).alias("band")).avg(*PROFILE)
     start = [row[1:] for row in sorted(bands.collect())]
 
-    distinct = materialize(count_by(profiles.rows, PROFILE, "weight"))
-    clustering = k_means(distinct, PROFILE, start, groups)
+    distinct = count_by(profiles.rows, PROFILE, "weight").persist()
+    try:
+        clustering = k_means(distinct, PROFILE, start, groups)
+    finally:
+        distinct.unpersist()
     return clustering.assign(profiles.rows).select(
         "airport_id", F.col("cluster").alias("peer_group"), F.col("distance").alias("peer_distance")
     )

@@ -8,12 +8,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from routewarden.functions.vectors import squared_distance
-
-Point = Sequence[float]
+from routewarden.functions.vectors import Point, squared_distances
 
 
 @dataclass(frozen=True)
@@ -26,9 +24,12 @@ class Clustering:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's ``cluster``, from 0, and its ``distance`` from that cluster's mean."""
-        clustered = points.withColumn("cluster", _nearest(_distances(self.columns, self.centres)))
-        distance = F.sqrt(F.get(_distances(self.columns, self.means), "cluster"))
-        return clustered.withColumn("distance", distance)
+        distance = F.sqrt(F.get(squared_distances(self.columns, self.means), "cluster"))
+        return (
+            points.withColumn("distances", squared_distances(self.columns, self.centres))
+            .select(*points.columns, _nearest("distances").alias("cluster"))
+            .withColumn("distance", distance)
+        )
 
 
 def k_means(
@@ -36,7 +37,7 @@ def k_means(
     columns: Sequence[str],
     start: Sequence[Point],
     clusters: int,
-    tolerance: float = 0.01,
+    tolerance: float = 0.02,
 ) -> Clustering:
     """Cluster distinct ``points`` that each have a ``weight``.
 
@@ -45,53 +46,48 @@ def k_means(
     """
     earlier, centres = [], list(start)
     while centres:
-        moves = _step(points, columns, earlier, centres)
-        total = sum(move.weight for move in moves)
+        moves = _moves(points, columns, earlier, centres)
         moved = sum(move.weight for move in moves if move.before != move.cluster)
-        if earlier and moved <= tolerance * total:
+        if earlier and moved <= tolerance * sum(move.weight for move in moves):
             return Clustering(columns, earlier, centres)
-        means = _means(moves)
-        strays = sorted((move.farthest for move in moves if move.points > 1), reverse=True)
-        seeds = [stray.point for stray in strays[: clusters - len(means)]]
-        is_comparable = len(means) == len(centres) and not seeds
-        earlier, centres = centres if is_comparable else [], means + seeds
+        means = _means(moves, columns)
+        lacking = min(clusters, sum(move.points for move in moves)) - len(means)
+        earlier = centres if len(means) == len(centres) and not lacking else []
+        centres = means + (_farthest(points, columns, means, lacking) if lacking else [])
     return Clustering(columns, [], [])
 
 
-def _distances(columns: Sequence[str], centres: Sequence[Point]) -> Column:
-    return F.array(*(squared_distance(columns, centre) for centre in centres)).cast("array<double>")
-
-
-def _nearest(distances: Column) -> Column:
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _nearest(distances: str) -> Column:
+    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
 
 
-def _step(
+def _moves(
     points: DataFrame, columns: Sequence[str], earlier: Sequence[Point], centres: Sequence[Point]
-) -> list:
+) -> list[Row]:
     """Totals of the points that go from each earlier cluster to each present one."""
-    measured = points.withColumns(
-        {"earlier": _distances(columns, earlier), "distances": _distances(columns, centres)}
-    )
-    before, cluster = _nearest(F.col("earlier")), _nearest(F.col("distances"))
-    stray = F.struct(F.array_min("distances").alias("distance"), F.array(*columns).alias("point"))
+    then, now = (squared_distances(columns, some) for some in (earlier, centres))
+    sums = [f"sum(`{name}` * weight) AS `{name}`" for name in columns]
     return (
-        measured.groupBy(before.alias("before"), cluster.alias("cluster"))
-        .agg(
-            F.count("*").alias("points"),
-            F.sum("weight").alias("weight"),
-            F.array(*(F.expr(f"sum(`{name}` * weight)") for name in columns)).alias("sums"),
-            F.max(stray).alias("farthest"),
-        )
+        points.withColumns({"earlier": then, "present": now})
+        .groupBy(_nearest("earlier").alias("before"), _nearest("present").alias("cluster"))
+        .agg(*map(F.expr, ["count(*) AS points", "sum(weight) AS weight", *sums]))
         .collect()
     )
 
 
-def _means(moves: list) -> list[Point]:
+def _means(moves: list[Row], columns: Sequence[str]) -> list[Point]:
     """The mean of each cluster that has points, in the clusters' order."""
     means = []
     for cluster in sorted({move.cluster for move in moves}):
         members = [move for move in moves if move.cluster == cluster]
-        sums = np.sum([move.sums for move in members], axis=0)
+        sums = np.sum([[move[name] for name in columns] for move in members], axis=0)
         means.append(sums / sum(move.weight for move in members))
     return means
+
+
+def _farthest(
+    points: DataFrame, columns: Sequence[str], means: Sequence[Point], count: int
+) -> list[Point]:
+    """The points that the means serve worst, to start new clusters from."""
+    distance = F.array_min(squared_distances(columns, means))
+    return points.orderBy(distance.desc(), *columns).select(*columns).take(count)

@@ -1,23 +1,31 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour, or itself, that comes first in a fresh pseudo-random
-order. That shrinks any graph by a constant factor, so even a long chain takes only a logarithmic
-number of passes, each on a smaller table than the last.
+In each pass every node is merged into the connected node, or itself, that comes first in a fresh
+pseudo-random order. Looking only at direct neighbours would already shrink any graph by a constant
+factor, so even a long chain takes a logarithmic number of passes. Each task also follows the links
+that it happens to hold, which ends the work in a pass or two once few partitions are left.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routewarden.operators.lookup import Lookup, look_up
 from routewarden.workspace import materialize, snapshot
 
+_BATCHES_AT_ONCE = 200
+
 
 def component_labels(links: DataFrame) -> DataFrame:
     """For links between the nodes in columns ``a`` and ``b``, each linked ``node``'s ``label``.
 
     The label is some member of the node's component, the same one for all its members.
     """
-    graph = snapshot(_distinct_links(links))
+    graph = snapshot(links.select("a", "b").where("a <> b"))
     passes = []
     while graph.row_count:
         leaders = materialize(_leaders(graph.rows, seed=len(passes)))
@@ -34,34 +42,46 @@ def component_labels(links: DataFrame) -> DataFrame:
     return labels
 
 
-def with_component_totals(members: DataFrame) -> DataFrame:
-    """For each ``node`` with a ``label``: its component's lowest node and number of nodes."""
-    labelled = look_up(members, Lookup(component_totals(members), ["label"]), spread_by=["node"])
-    return labelled.drop("label")
-
-
 def component_totals(members: DataFrame) -> DataFrame:
+    """For each ``label``: its lowest node as ``component_id``, and its ``component_size``."""
     return members.groupBy("label").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where("a < b").distinct()
+def with_component_totals(members: DataFrame) -> DataFrame:
+    """Each ``node`` with the `component_totals` of its label."""
+    totals = Lookup(component_totals(members), ["label"])
+    return look_up(members, totals, spread_by=["node"]).drop("label")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(F.lit(seed), node)
-
-    # The hash of a single integer is one-to-one, so there are no ties for a retry to break anew.
-    offer = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(offer.alias("offer"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("label"))
+    """For each node, the first in this pass's order among those that any task connects it to."""
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(some))
+            ranks, first, ends = np.unique(
+                np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True
+            )
+            nodes, ends = np.concatenate([a, b])[first], ends.reshape(2, -1)
+            root = np.arange(len(nodes))
+            while ends.size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                ends = root[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch({"node": nodes, "offer": nodes[root], "rank": ranks[root]})
+
+    # The hash of a single 64-bit integer is one-to-one, so no two nodes have the same rank.
+    ranked = links.select("a", "b", *(F.xxhash64(F.lit(seed), end) for end in "ab"))
+    offered = ranked.mapInArrow(offers, "node bigint, offer bigint, rank bigint")
+    return offered.groupBy("node").agg(F.min_by("offer", "rank").alias("label"))
 
 
 def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
     ends = [Lookup(leaders.toDF(end, f"{end}_leader"), [end], "inner") for end in "ab"]
-    moved = look_up(links, *ends, spread_by=["a", "b"])
-    return _distinct_links(moved.select("a_leader", "b_leader").toDF("a", "b"))
+    moved = look_up(links, *ends, spread_by=["a", "b"]).where("a_leader <> b_leader")
+    pairs = moved.select(F.least("a_leader", "b_leader"), F.greatest("a_leader", "b_leader"))
+    return pairs.toDF("a", "b").distinct()

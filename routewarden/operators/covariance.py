@@ -1,18 +1,31 @@
-"""Mean and covariance of a few columns, from one aggregation."""
+"""Mean and covariance of a few columns, from one pass."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
 def mean_and_covariance(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The population statistics of columns of moderate size without nulls; zeros without rows."""
-    size = len(columns)
-    upper = np.triu_indices(size)
-    products = [f"`{columns[i]}` * `{columns[j]}`" for i, j in zip(*upper, strict=True)]
-    terms = [*(f"`{name}`" for name in columns), *products]
-    averages = rows.selectExpr(*(f"coalesce(avg({term}), 0)" for term in terms)).first()
-    mean, second_moments = np.array(averages[:size]), np.zeros((size, size))
-    second_moments[upper] = second_moments.T[upper] = averages[size:]
-    return mean, second_moments - np.outer(mean, mean)
+    """The population statistics of columns of moderate size without nulls; zeros without rows.
+
+    Each task sums the products of its rows with one matrix product per batch, which is many times
+    faster than an aggregate per pair of columns.
+    """
+    size = len(columns) + 1
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            values = np.column_stack([np.ones(len(batch)), *batch.columns])
+            total += values.T @ values
+        yield pa.record_batch({"entry": np.arange(total.size), "product": total.ravel()})
+
+    partial = rows.select(*columns).mapInArrow(products, "entry bigint, product double")
+    sums = np.zeros((size, size))
+    for entry, total in partial.groupBy("entry").sum("product").collect():
+        sums.flat[entry] = total
+    averages = sums / max(sums[0, 0], 1)
+    mean = averages[0, 1:]
+    return mean, averages[1:, 1:] - np.outer(mean, mean)

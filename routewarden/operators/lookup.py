@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from routewarden.functions.predicates import all_of
 from routewarden.session import shuffle_partitions, small_table
+from routewarden.sizes import estimated_bytes, fits_broadcast
 
 _SAMPLE_BYTES = 16 << 20
 _SMALLEST_SAMPLE = 0.001
@@ -59,23 +60,6 @@ def look_up(
     return joined
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's broadcast limit; never, if that is switched off."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's size estimate, but at most the size of the table's inputs.
-
-    The optimizer multiplies the sizes of joined tables, which overstates a join on a key.
-    """
-    plan = table._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    inputs = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return min(int(plan.stats().sizeInBytes()), inputs)
-
-
 def key_sample(rows: DataFrame) -> DataFrame:
     """Enough of the rows to tell which keys are hot."""
     fraction = _SAMPLE_BYTES / max(estimated_bytes(rows), 1)

@@ -7,6 +7,7 @@ from routewarden.functions import moments
 from routewarden.functions.moments import Moments
 from routewarden.operators.keys import count_by
 from routewarden.operators.lookup import Lookup, look_up
+from routewarden.workspace import materialize_if_large
 
 
 def with_sigma_test(counts: DataFrame, value: str, deviations: float = 2) -> DataFrame:
@@ -22,9 +23,10 @@ def with_grouped_sigma_test(
     counts: DataFrame, value: str, key: str, group: str, deviations: float = 2
 ) -> DataFrame:
     """Like `with_sigma_test`, but each count is set against those of its own ``group``."""
+    counts = materialize_if_large(counts)
     spreads = counts.groupBy(group).agg(Moments.of(F.col(value)).centred().alias("_spread"))
-    joined = look_up(counts, Lookup(spreads, [group], nulls_match=True), spread_by=[key])
-    return _judged(joined, value, deviations)
+    per_group = Lookup(materialize_if_large(spreads), [group], nulls_match=True)
+    return _judged(look_up(counts, per_group, spread_by=[key]), value, deviations)
 
 
 def with_median_test(counts: DataFrame, value: str, deviations: float = 5) -> DataFrame:

@@ -2,23 +2,31 @@
 
 Scores are proportional to the solution of y = 1 + Ay, where A passes the damped score along each
 node's edges in equal parts. What dead ends hold returns to all nodes alike, which only rescales y.
-So no step needs a global sum, and several steps run as a single Spark job.
+So no step needs a global sum, and a block of several steps runs as a single plan.
 
-Such a block of steps maps y to b + By, with b and B non-negative. If it moves no entry by more
-than e times b, then no entry is further than the fraction e from the solution. That is the rule
-for stopping.
+A block maps y to b + By, with b and B non-negative. If it moves no entry by more than e times b,
+then no entry is further than the fraction e from the solution; that is the rule for stopping. It
+holds for any y, so each block may start from the best blend of the last few results (Anderson
+acceleration), which saves about a third of the passes over the edges.
 """
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from itertools import count
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routewarden.functions.vectors import projection
 from routewarden.operators.keys import count_by
 from routewarden.operators.lookup import HotKeys, Lookup, key_sample, look_up
 from routewarden.session import shuffle_partitions
-from routewarden.workspace import materialize, snapshot
+from routewarden.workspace import Snapshot, materialize, snapshot
 
 _STEPS_PER_BLOCK = 4
+_BLENDED_RESULTS = 5
+# Plain blocks always converge, so they take over should blending ever stall.
+_BLENDED_BLOCKS = 20
+_EDGES_PER_ROW = 1000
 
 
 def pagerank(
@@ -30,19 +38,12 @@ def pagerank(
     """
     edges = materialize(edges)
     degrees = count_by(edges, ["origin"], "out_degree")
-    weighted = look_up(edges, Lookup(degrees, ["origin"], "inner"), spread_by=["node"]).select(
-        "origin", "node", (damping / F.col("out_degree")).alias("weight")
-    )
-    # A weightless loop keeps every node in the result of every step.
-    loops = nodes.select(F.col("node").alias("origin"), "node", F.lit(0.0).alias("weight"))
     hot = HotKeys.find(key_sample(edges), ["origin"])
-    placed = hot.deal(weighted.unionByName(loops), ["node"])
-    placed = placed.repartition(shuffle_partitions(nodes.sparkSession), *hot.join_columns)
-    placed.persist(StorageLevel.MEMORY_AND_DISK)
+    lists = _target_lists(nodes, edges, degrees, hot, damping).persist()
     try:
-        scores = _iterate(nodes, placed, hot, 1 / (1 - damping), tolerance)
+        scores = _iterate(nodes, lists, hot, 1 / (1 - damping), tolerance)
     finally:
-        placed.unpersist()
+        lists.unpersist()
     return (
         scores.join(degrees.withColumnRenamed("origin", "node"), "node", "left")
         .fillna(0, "out_degree")
@@ -50,28 +51,72 @@ def pagerank(
     )
 
 
+def _target_lists(
+    nodes: DataFrame, edges: DataFrame, degrees: DataFrame, hot: HotKeys, damping: float
+) -> DataFrame:
+    """Each origin's ``targets`` in rows of bounded length, partitioned once for all steps."""
+    sized = look_up(edges, Lookup(degrees, ["origin"], "inner"), spread_by=["node"])
+    row = F.pmod(F.hash("node"), F.ceil(F.col("out_degree") / _EDGES_PER_ROW))
+    lists = (
+        hot.deal(sized, ["node"])
+        .groupBy(*hot.join_columns, "out_degree", row)
+        .agg(F.collect_list("node").alias("targets"))
+        .select(*hot.join_columns, "targets", (damping / F.col("out_degree")).alias("weight"))
+    )
+    # A weightless loop keeps every node in the result of every step.
+    loops = nodes.selectExpr("node AS origin", "array(node) AS targets", "0D AS weight")
+    both = lists.unionByName(hot.deal(loops, ["origin"]))
+    return both.repartition(shuffle_partitions(nodes.sparkSession), *hot.join_columns)
+
+
 def _iterate(
-    nodes: DataFrame, edges: DataFrame, hot: HotKeys, guess: float, tolerance: float
+    nodes: DataFrame, lists: DataFrame, hot: HotKeys, guess: float, tolerance: float
 ) -> DataFrame:
-    start = nodes.select("node", F.lit(guess).alias("score"), F.lit(0.0).alias("base"))
-    state = snapshot(_block(start, edges, hot))
-    change = (F.col("score") - F.col("previous")) / F.col("base")
-    while state.row_count:
-        earlier = state.rows.select("node", F.col("score").alias("previous"), "base")
-        stepped = _block(state.rows.select("node", "score"), edges, hot).join(earlier, "node")
-        superseded = state
-        state = snapshot(stepped, low=F.min(change), high=F.max(change), total=F.sum("score"))
-        superseded.discard()
-        low, high = state.metrics["low"], state.metrics["high"]
+    """Block ``n`` adds the columns ``y<n>`` and ``moved<n>``, its move as a multiple of b."""
+    start = nodes.select("node", F.lit(guess).alias("y0"), F.lit(0.0).alias("b"))
+    results = _block(start, lists, hot).withColumn("start", F.lit(guess))
+    state = None
+    for block in count():
+        recent = range(max(0, block - _BLENDED_RESULTS + 1), block + 1)
+        state, superseded = _store(results, recent), state
+        if superseded:
+            superseded.discard()
+        low, high, total = (state.metrics[name] or 0.0 for name in ("low", "high", "total"))
         if high - low <= tolerance * (1 - high):
-            return state.rows.withColumn("score", F.col("score") / state.metrics["total"])
-    return state.rows
+            return state.rows.select("node", (F.col(f"y{block}") / total).alias("score"))
+        blend = _best_blend(state, recent) if block < _BLENDED_BLOCKS else F.col(f"y{block}")
+        started = state.rows.withColumn("start", blend)
+        stepped = _block(started.select("node", F.col("start").alias(f"y{block + 1}")), lists, hot)
+        results = stepped.join(started, "node")
 
 
-def _block(vectors: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
+def _block(vectors: DataFrame, lists: DataFrame, hot: HotKeys) -> DataFrame:
     """Apply y = 1 + Ay repeatedly to each column. The edges stay put; only the scores move."""
-    received = [(1 + F.sum(F.col(y) * F.col("weight"))).alias(y) for y in vectors.columns[1:]]
+    names = vectors.columns[1:]
+    shares = [f"{y} * weight AS {y}" for y in names]
+    received = [F.expr(f"1 + sum({y}) AS {y}") for y in names]
     for _ in range(_STEPS_PER_BLOCK):
-        sent = hot.copy(vectors.withColumnRenamed("node", "origin")).hint("shuffle_hash")
-        vectors = edges.join(sent, hot.join_columns).groupBy("node").agg(*received)
+        held = hot.copy(vectors.withColumnRenamed("node", "origin")).hint("shuffle_hash")
+        sent = lists.join(held, hot.join_columns).selectExpr("explode(targets) AS node", *shares)
+        vectors = sent.groupBy("node").agg(*received)
     return vectors
+
+
+def _store(results: DataFrame, recent: range) -> Snapshot:
+    *earlier, block = recent
+    kept = [f"{name}{n}" for n in earlier for name in ("y", "moved")]
+    newest = [f"y{block}", f"(y{block} - start) / b AS moved{block}"]
+    return snapshot(
+        results.selectExpr("node", "b", *kept, *newest),
+        low=F.min(f"moved{block}"),
+        high=F.max(f"moved{block}"),
+        total=F.sum(f"y{block}"),
+        **{f"dot{m}_{n}": F.expr(f"sum(moved{m} * moved{n})") for m in recent for n in recent},
+    )
+
+
+def _best_blend(state: Snapshot, recent: range) -> Column:
+    """The results weighted, to a sum of 1, so that their blended move is as small as can be."""
+    dots = np.array([[state.metrics[f"dot{m}_{n}"] for n in recent] for m in recent])
+    weights = np.linalg.solve(dots + 1e-10 * np.diag(np.diag(dots)), np.ones(len(recent)))
+    return projection([f"y{n}" for n in recent], weights / weights.sum())

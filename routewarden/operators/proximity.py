@@ -16,7 +16,7 @@ from routewarden.functions.geo import AXES, length
 from routewarden.operators.components import component_labels
 from routewarden.operators.keys import union_all
 from routewarden.operators.lookup import Lookup, look_up
-from routewarden.workspace import materialize, snapshot
+from routewarden.workspace import materialize, materialize_if_large, snapshot
 
 # Cubes meet their neighbours in blocks of 2³ cubes a side, and are refined into 2² parts a side.
 _BLOCK_BITS = 3
@@ -117,7 +117,7 @@ def _refined(pairs: DataFrame, points: DataFrame, level: int, may_link: Column)
         spread_by=["node"],
     )
     parts = _cubes(inside, level).select(_coarser("cube", _REFINE_BITS).alias("whole"), "box")
-    parts = materialize(parts)
+    parts = materialize_if_large(parts)
     for side, across in (("one", "other"), ("other", "one")):
         pairs = look_up(
             pairs.withColumn("whole", F.col(f"{side}.cube")).drop(side),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routewarden.operators.keys import count_by
 from routewarden.operators.lookup import Lookup, look_up
 from routewarden.session import shuffle_partitions
+from routewarden.workspace import materialize_if_large
 
 
 def largest_first(count: str, key: Column | str) -> list[Column]:
@@ -21,12 +22,13 @@ def with_rank(counts: DataFrame, count: str, key: str, name: str, dense: bool =
     Only the histogram of the counts is sorted. Counts that add up to N take fewer than √(2N)
     different values, some four million for ten trillion rows.
     """
+    counts = materialize_if_large(counts)
     descending = Window.orderBy(F.desc(count))
     rank = F.dense_rank().over(descending)
     if not dense:
         rank = F.sum("_frequency").over(descending) - F.col("_frequency") + 1
     ranks = count_by(counts, [count], "_frequency").select(count, rank.cast("bigint").alias(name))
-    return look_up(counts, Lookup(ranks, [count]), spread_by=[key])
+    return look_up(counts, Lookup(materialize_if_large(ranks), [count]), spread_by=[key])
 
 
 def top_ranked(

@@ -8,10 +8,9 @@ from routewarden.functions.delimited import is_blank
 from routewarden.functions.predicates import any_null, sum_where
 from routewarden.operators.keys import union_all
 from routewarden.operators.lookup import Lookup, key_sample, look_up
-from routewarden.plans.integrity import AIRPORT_PAIR
+from routewarden.plans.connections import connection_tallies, is_one_way
 from routewarden.plans.references import PARENT_KEY, Parents, route_references
-from routewarden.plans.summary import key_counts
-from routewarden.schemas import DESTINATION, FOREIGN_KEYS, PARENTS, ROUTE_KEY, SOURCE, Table
+from routewarden.schemas import AIRPORT_PAIR, DESTINATION, FOREIGN_KEYS, PARENTS, SOURCE, Table
 from routewarden.session import small_table
 
 INACTIVE_FLAGS = ("N", "n")
@@ -99,21 +98,24 @@ def inactive_airlines_with_routes(routes: DataFrame, airlines: DataFrame) -> Dat
 
 def one_way_routes(routes: DataFrame) -> DataFrame:
     """The complete route keys that their airline does not fly back, and whether anyone else does."""
-    between_airports = routes.dropna(subset=AIRPORT_PAIR)
-    keys = key_counts(between_airports)
-    returns = keys.select(
-        "airline_id",
-        F.col(DESTINATION.id_column).alias(SOURCE.id_column),
-        F.col(SOURCE.id_column).alias(DESTINATION.id_column),
+    upward = F.col("up.count") > 0
+    lower, upper = F.col("lower_end"), F.col("upper_end")
+    one_way = (
+        connection_tallies(routes)
+        .where(is_one_way())
+        .select(
+            "airline_id",
+            F.when(upward, lower).otherwise(upper).alias(SOURCE.id_column),
+            F.when(upward, upper).otherwise(lower).alias(DESTINATION.id_column),
+            F.greatest("up.count", "down.count").alias("route_count"),
+        )
     )
-    one_way = keys.join(returns, list(ROUTE_KEY), "left_anti").where("airline_id IS NOT NULL")
-    any_return = returns.select(*AIRPORT_PAIR, F.lit(True).alias("other_return")).distinct()
-    return look_up(
-        one_way,
-        Lookup(any_return, AIRPORT_PAIR),
-        spread_by=["airline_id"],
-        sample=lambda: key_sample(between_airports),
-    ).fillna(False, "other_return")
+    returns = routes.select(*reversed(AIRPORT_PAIR)).toDF(*AIRPORT_PAIR).distinct()
+    any_return = Lookup(returns.withColumn("other_return", F.lit(True)), AIRPORT_PAIR)
+    matched = look_up(
+        one_way, any_return, spread_by=["airline_id"], sample=lambda: key_sample(routes)
+    )
+    return matched.fillna(False, "other_return")
 
 
 def column_profile(rows: DataFrame, table: Table) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from routewarden.functions.predicates import any_null, sum_where
 from routewarden.operators.lookup import key_sample
+from routewarden.plans.integrity import key_counts
 from routewarden.plans.references import Parents, parent_ids, with_missing_flags
-from routewarden.plans.summary import key_counts
 from routewarden.schemas import AIRLINE, DESTINATION, ROUTE_KEY, SOURCE, ForeignKey
 from routewarden.session import small_table
 

@@ -11,7 +11,7 @@ from routewarden.plans.integrity import broken_references
 from routewarden.plans.references import PARENT_KEY, Parents, with_missing_flags
 from routewarden.schemas import FOREIGN_KEYS, ROUTE_KEY, ROUTES, Table
 from routewarden.sources.lines import identified_rows, typed_rows
-from routewarden.workspace import materialize
+from routewarden.workspace import materialize_if_large
 
 # Of two lines for one ID the later export is newer, then the later delivery. Null is oldest.
 VERSION_ORDER = ("exported_at", "line_id")
@@ -25,7 +25,7 @@ def with_quarantine_reason(routes: DataFrame, parents: Parents) -> DataFrame:
     copies = repeated_keys(routes, ROUTE_KEY, F.min("route_id").alias("first_route_id"))
     flagged = look_up(
         with_missing_flags(routes, parents, ["route_id"]),
-        Lookup(copies, ROUTE_KEY),
+        Lookup(materialize_if_large(copies), ROUTE_KEY),
         spread_by=["route_id"],
         sample=lambda: key_sample(routes),
     )
@@ -49,7 +49,7 @@ def id_repairs(routes: DataFrame, parents: Parents) -> DataFrame:
         .groupBy("parent_table", "code")
         .agg(F.count("*").alias("holders"), F.min("ref_id").alias("holder_id"))
     )
-    broken = materialize(
+    broken = materialize_if_large(
         broken_references(routes, parents).withColumn("code", normal_code("ref_code"))
     )
     is_certain = F.col("holders") == 1
@@ -102,6 +102,7 @@ def upserted(stored: DataFrame, lines: DataFrame, table: Table) -> DataFrame:
 def unstored_routes(routes: DataFrame, route_lines: DataFrame) -> DataFrame:
     """The earliest line of each delivered route key that ``routes`` lacks; nulls are equal."""
     delivered = typed_rows(route_lines, ROUTES).select("line_id", *ROUTES.delivered_columns)
-    # A stored key has no line, which sorts first and so displaces every delivered copy.
-    both = delivered.unionByName(routes.select(*ROUTE_KEY), allowMissingColumns=True)
-    return first_per_key(both, ROUTE_KEY, ["line_id"]).where("line_id IS NOT NULL")
+    # Nulls inside a struct are equal, so the join can reuse the partitioning of both aggregates.
+    key = F.struct(*ROUTE_KEY).alias("key")
+    earliest = first_per_key(delivered.select("*", key), ["key"], ["line_id"])
+    return earliest.join(routes.select(key).distinct(), "key", "left_anti").drop("key")

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from routewarden.functions.predicates import any_null
 from routewarden.operators.ranking import first_per_group
-from routewarden.plans.integrity import AIRPORT_PAIR
 from routewarden.plans.volume import routes_per
-from routewarden.schemas import AIRLINE, SOURCE
+from routewarden.schemas import AIRLINE, AIRPORT_PAIR, SOURCE
 
 # 2¹³ registers give a standard error of about 1.15 percent; small counts are exact.
 _SKETCH_BITS = 13

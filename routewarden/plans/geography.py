@@ -12,7 +12,7 @@ from routewarden.operators.lookup import Lookup, look_up
 from routewarden.operators.proximity import proximity_labels
 from routewarden.plans.references import parent_ids
 from routewarden.schemas import DESTINATION, SOURCE
-from routewarden.workspace import materialize
+from routewarden.workspace import materialize, materialize_if_large
 
 _METRE_KM = 0.001
 _LINK_TOLERANCE_KM = 0.5e-6
@@ -57,8 +57,7 @@ def distance_outliers(routes: DataFrame, airports: DataFrame, deviations: float
     )
     allowed = deviations * F.col("std_km") + _METRE_KM
     is_unusual = F.abs(F.col("distance_km") - F.col("avg_km")) > allowed
-    # Once written, the statistics have a measured size, and can be broadcast if types are few.
-    per_type = Lookup(materialize(usual), ["aircraft_type"], "inner", where=is_unusual)
+    per_type = Lookup(materialize_if_large(usual), ["aircraft_type"], "inner", where=is_unusual)
     return look_up(flights, per_type, spread_by=["route_id"])
 
 

@@ -16,9 +16,16 @@ from routewarden.plans.references import (
     route_references,
     with_missing_flags,
 )
-from routewarden.schemas import AIRLINE, DESTINATION, FOREIGN_KEYS, ROUTE_KEY, SOURCE, ForeignKey
-
-AIRPORT_PAIR = (SOURCE.id_column, DESTINATION.id_column)
+from routewarden.schemas import (
+    AIRLINE,
+    AIRPORT_PAIR,
+    DESTINATION,
+    FOREIGN_KEYS,
+    ROUTE_KEY,
+    SOURCE,
+    ForeignKey,
+)
+from routewarden.workspace import materialize_if_large
 
 
 def missing_references(routes: DataFrame, parent: DataFrame, link: ForeignKey) -> DataFrame:
@@ -32,6 +39,11 @@ def incomplete_routes(routes: DataFrame) -> DataFrame:
     return routes.where(any_null(ROUTE_KEY))
 
 
+def key_counts(routes: DataFrame) -> DataFrame:
+    """One row per route key with its ``route_count``."""
+    return count_by(routes, ROUTE_KEY, "route_count")
+
+
 def duplicate_routes(routes: DataFrame, drop_null_keys: bool = False) -> DataFrame:
     """The route keys that occur more than once. Nulls are equal, unless their keys are dropped."""
     return repeated_keys(routes.dropna(subset=ROUTE_KEY) if drop_null_keys else routes, ROUTE_KEY)
@@ -39,9 +51,12 @@ def duplicate_routes(routes: DataFrame, drop_null_keys: bool = False) -> DataFra
 
 def duplicate_airport_pairs(routes: DataFrame) -> DataFrame:
     """The ordered airport pairs of more than one route, and how many airlines fly each."""
-    pairs = count_by(routes, ROUTE_KEY, "copies").groupBy(*AIRPORT_PAIR)
-    counted = pairs.agg(F.sum("copies").alias("dup_count"), F.count("*").alias("airline_count"))
-    return counted.where("dup_count > 1")
+    return (
+        key_counts(routes)
+        .groupBy(*AIRPORT_PAIR)
+        .agg(F.sum("route_count").alias("dup_count"), F.count("*").alias("airline_count"))
+        .where("dup_count > 1")
+    )
 
 
 def duplicate_route_conflicts(routes: DataFrame) -> DataFrame:
@@ -77,8 +92,8 @@ def route_anomaly_flags(routes: DataFrame, parents: Parents) -> DataFrame:
     sources = sources.select(SOURCE.id_column, "is_known", "is_outlier")
     joined = look_up(
         with_missing_flags(ids, parents, ["route_id"], links=[DESTINATION, AIRLINE]),
-        Lookup(sources, [SOURCE.id_column], nulls_match=True),
-        Lookup(duplicate_routes(routes), ROUTE_KEY, nulls_match=True),
+        Lookup(materialize_if_large(sources), [SOURCE.id_column], nulls_match=True),
+        Lookup(materialize_if_large(duplicate_routes(routes)), ROUTE_KEY, nulls_match=True),
         spread_by=["route_id"],
         sample=lambda: key_sample(ids),
     )

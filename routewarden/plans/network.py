@@ -9,9 +9,8 @@ from routewarden.operators.lookup import Lookup, key_sample, look_up
 from routewarden.operators.pagerank import pagerank
 from routewarden.operators.paths import fewest_legs
 from routewarden.operators.set_similarity import similar_sets
-from routewarden.plans.integrity import AIRPORT_PAIR
 from routewarden.plans.references import parent_ids
-from routewarden.schemas import DESTINATION, SOURCE
+from routewarden.schemas import AIRPORT_PAIR, DESTINATION, SOURCE
 from routewarden.session import small_table
 from routewarden.workspace import materialize
 

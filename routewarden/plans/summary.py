@@ -1,25 +1,27 @@
-"""The six anomaly counts, from a single pass over routes.
+"""The six anomaly counts.
 
-Routes are reduced to one row per route key, and those to the *usage* of each ID: how many routes
-name it in each role. Parents are joined only then, one row per ID, so no hub can skew the join.
-Usage rows add up, which lets the incremental and streaming jobs keep them instead of the routes.
+Routes are first reduced to *tallies*: how many routes name each ID in each of the three roles, how
+many are incomplete, and how many keys repeat. Parents are joined only then, one row per ID, so no
+hub can skew the join. Tallies add up, which lets the incremental and streaming jobs keep them
+instead of the routes.
 
-The counts overlap and count different things (routes, keys, airports), so do not total them.
+The six counts overlap and count different things (routes, keys, airports), so do not total them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewarden.functions.moments import Moments, is_outlier
-from routewarden.functions.predicates import any_null, sum_where
-from routewarden.operators.keys import count_by
+from routewarden.functions.predicates import sum_where
+from routewarden.operators.keys import union_all
 from routewarden.operators.ranking import largest_first
+from routewarden.plans.integrity import duplicate_routes, incomplete_routes
 from routewarden.plans.references import PARENT_KEY, Parents
-from routewarden.schemas import AIRLINE, ANOMALY_TYPES, FOREIGN_KEYS, ROUTE_KEY, SOURCE
+from routewarden.schemas import AIRLINE, ANOMALY_TYPES, FOREIGN_KEYS, SOURCE
 
-USAGE_KEY = ("ref_kind", "ref_id")
-USAGE_MEASURES = ("route_count", "incomplete_count", "duplicate_key_count")
-USAGE_DDL = "ref_kind string, ref_id bigint, " + ", ".join(f"{m} bigint" for m in USAGE_MEASURES)
+DUPLICATES = "duplicate_routes"
+INCOMPLETE = "incomplete_routes"
+TALLIES_DDL = "tally string, ref_id bigint, amount bigint"
 
 
 def anomaly_summary(routes: DataFrame, parents: Parents, drop_null_keys: bool = False) -> DataFrame:
@@ -28,66 +30,56 @@ def anomaly_summary(routes: DataFrame, parents: Parents, drop_null_keys: bool =
     ``drop_null_keys`` is the rule for raw files: keys with a null are no duplicates, and routes
     without a source take no part in the outlier test.
     """
-    is_duplicate = F.col("route_count") > 1
-    if drop_null_keys:
-        is_duplicate &= ~any_null(ROUTE_KEY)
-    return summarize(id_usage(key_counts(routes), is_duplicate), parents, drop_null_keys)
+    counted = tallies(routes, F.count("*"), duplicate_routes(routes, drop_null_keys))
+    return summarize(counted, parents, drop_null_keys)
 
 
-def key_counts(routes: DataFrame) -> DataFrame:
-    """One row per route key with its ``route_count``."""
-    return count_by(routes, ROUTE_KEY, "route_count")
+def tallies(routes: DataFrame, route_count: Column, repeated_keys: DataFrame) -> DataFrame:
+    """One ``amount`` per ``tally`` and ``ref_id``. The aggregate ``route_count`` counts routes."""
 
+    def total(name: str, rows: DataFrame, amount: Column) -> DataFrame:
+        return rows.agg(F.lit(name), F.lit(None).cast("bigint"), amount)
 
-def id_usage(keys: DataFrame, is_duplicate: Column) -> DataFrame:
-    """The usage of each ID by the counted route ``keys``."""
-    roles = [
-        F.struct(F.lit(link.kind).alias("ref_kind"), F.col(link.id_column).alias("ref_id"))
+    parts = [
+        routes.groupBy(link.id_column).agg(route_count).select(F.lit(link.kind), "*")
         for link in FOREIGN_KEYS
     ]
-    return add_up(
-        keys.select(
-            F.inline(F.array(*roles)),
-            "route_count",
-            (any_null(ROUTE_KEY).cast("int") * F.col("route_count")).alias("incomplete_count"),
-            is_duplicate.cast("bigint").alias("duplicate_key_count"),
-        )
-    )
+    parts.append(total(INCOMPLETE, incomplete_routes(routes), route_count))
+    parts.append(total(DUPLICATES, repeated_keys, F.count("*")))
+    return union_all(part.toDF("tally", "ref_id", "amount") for part in parts)
 
 
-def add_up(usage: DataFrame) -> DataFrame:
-    """Usage with one row per role and ID."""
-    return usage.groupBy(*USAGE_KEY).agg(*(F.sum(name).alias(name) for name in USAGE_MEASURES))
+def add_up(counted: DataFrame) -> DataFrame:
+    """Tallies of several sets of routes, merged to one row per tally and ID."""
+    return counted.groupBy("tally", "ref_id").agg(F.sum("amount").alias("amount"))
 
 
-def summarize(usage: DataFrame, parents: Parents, drop_null_keys: bool = False) -> DataFrame:
-    """The six counts from usage that has one row per role and ID."""
-    kind = F.col("ref_kind")
-    parent_table = F.when(kind == AIRLINE.kind, AIRLINE.parent.name).otherwise(SOURCE.parent.name)
+def summarize(counted: DataFrame, parents: Parents, drop_null_keys: bool = False) -> DataFrame:
+    """The six counts from tallies that have one row per role and ID."""
+    tally = F.col("tally")
+    parent = F.when(tally == AIRLINE.kind, AIRLINE.parent.name).otherwise(SOURCE.parent.name)
     known = parents.stacked(F.lit(True).alias("is_known"))
-    matched = usage.withColumn("parent_table", parent_table).join(known, list(PARENT_KEY), "left")
+    matched = counted.withColumn("parent_table", parent).join(known, list(PARENT_KEY), "left")
 
-    is_source = kind == SOURCE.kind
-    sums = {
-        link.anomaly_type: sum_where((kind == link.kind) & F.isnull("is_known"), "route_count")
-        for link in FOREIGN_KEYS
-    }
-    # Each role accounts for all routes, so any single one gives these two totals.
-    sums["duplicate_routes"] = sum_where(is_source, "duplicate_key_count")
-    sums["incomplete_routes"] = sum_where(is_source, "incomplete_count")
+    counts_as = {name: tally == name for name in (DUPLICATES, INCOMPLETE)}
+    for link in FOREIGN_KEYS:
+        counts_as[link.anomaly_type] = (tally == link.kind) & F.isnull("is_known")
+    is_airport = tally == SOURCE.kind
+    if drop_null_keys:
+        is_airport &= F.isnotnull("ref_id")
 
     # N routes give fewer than √(2N) different counts, so one task can finish on their histogram.
-    takes_part = is_source & F.isnotnull("ref_id") if drop_null_keys else is_source
-    histogram = matched.groupBy(F.when(takes_part, F.col("route_count")).alias("departures")).agg(
-        F.count_if(takes_part).alias("airports"), *(total.alias(name) for name, total in sums.items())
+    histogram = matched.groupBy(F.when(is_airport, F.col("amount")).alias("departures")).agg(
+        F.count_if(is_airport).alias("airports"),
+        *(sum_where(applies, "amount").alias(name) for name, applies in counts_as.items()),
     )
     spread = Moments.of(F.col("departures"), F.col("airports")).over(Window.partitionBy())
     outlying = is_outlier(F.col("departures"), F.col("spread"))
     totals = histogram.withColumn("spread", spread.centred()).agg(
         sum_where(outlying, "airports").alias("outlier_airports"),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums),
+        *(F.sum(name).alias(name) for name in counts_as),
     )
-    return totals.unpivot([], list(ANOMALY_TYPES), "anomaly_type", "anomaly_count")
+    return totals.fillna(0).unpivot([], list(ANOMALY_TYPES), "anomaly_type", "anomaly_count")
 
 
 def summary_bars(summary: DataFrame) -> DataFrame:

@@ -15,14 +15,8 @@ BAD_QUOTING = "bad_quoting"
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields`` and its ``defect``: blank, bad_quoting, or null if it has none."""
-    fields = delimited.split_fields(F.col("_line"))
-    defect = F.when(delimited.is_blank(F.col("_line")), BLANK).when(F.isnull("fields"), BAD_QUOTING)
-    return (
-        lines.withColumn("_line", delimited.without_carriage_return(F.col("raw_line")))
-        # Filters cannot pass an explode, so none of them gets its own copy of the split.
-        .withColumn("fields", F.explode(F.array(fields)))
-        .select(*lines.columns, "fields", defect.alias("defect"))
-    )
+    line, fields, defect = _splitting()
+    return lines.select("*", line).select("*", fields).select(*lines.columns, "fields", defect)
 
 
 def raw_rows(lines: DataFrame, table: Table) -> DataFrame:
@@ -32,8 +26,10 @@ def raw_rows(lines: DataFrame, table: Table) -> DataFrame:
 
 def typed_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Every line, with its ``defect`` and the table's typed columns."""
-    texts = split_lines(lines).select(*lines.columns, "defect", *_texts(table))
-    return texts.withColumns(typed_values(table))
+    values = dict(typed_values(table))
+    ids = {name: values.pop(name) for name in table.delivered_columns if name.endswith("_id")}
+    texts = split_lines(lines).select("*", *_texts(table))
+    return texts.select(*lines.columns, "defect", _once(ids), *values).withColumns(values)
 
 
 def typed_rows(lines: DataFrame, table: Table) -> DataFrame:
@@ -59,9 +55,30 @@ def typed_values(table: Table) -> dict[str, Column]:
     }
 
 
+@cache
+def _splitting() -> tuple[Column, Column, Column]:
+    line = F.col("_line")
+    defect = F.when(delimited.is_blank(line), BLANK).when(F.isnull("fields"), BAD_QUOTING)
+    return (
+        delimited.without_carriage_return(F.col("raw_line")).alias("_line"),
+        _once({"fields": delimited.split_fields(line)}),
+        defect.alias("defect"),
+    )
+
+
 @cache
 def _texts(table: Table) -> list[Column]:
     return [
         delimited.field_text(F.get("fields", position)).alias(name)
         for position, name in enumerate(table.delivered_columns)
     ]
+
+
+def _once(columns: dict[str, Column]) -> Column:
+    """The columns as the output of a one-row generator, which the optimizer does not look into.
+
+    Otherwise each filter on them would be pushed down with its own copy of their expressions. A
+    generator also starts a new method in the generated code, which keeps all methods under the
+    8000 bytes that the JVM is willing to compile.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))

@@ -20,10 +20,7 @@ class RouteLoader(StreamJob):
     """
 
     def start(self, route_lines: DataFrame) -> StreamingQuery:
-        # The state holds a digest, so its size does not depend on the length of the lines.
-        unseen = route_lines.withColumn("digest", F.unhex(F.sha2("raw_line", 256))).dropDuplicates(
-            ["file_name", "line_no", "digest"]
-        )
+        unseen = route_lines.select("file_name", "line_no", "raw_line").dropDuplicates()
         is_loaded = F.isnull("defect")
         rows = (
             typed_lines(unseen, ROUTES)

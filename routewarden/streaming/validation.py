@@ -1,30 +1,25 @@
 """Continuous validation: the anomaly summary, refreshed and logged as routes arrive."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routewarden.functions.predicates import any_null
 from routewarden.jobs.validation import History
+from routewarden.operators.keys import count_by
 from routewarden.plans.history import stamp_run
 from routewarden.plans.references import Parents
-from routewarden.plans.summary import add_up, summarize
-from routewarden.schemas import (
-    ANOMALY_TYPES,
-    FOREIGN_KEYS,
-    ROUTE_KEY,
-    ROUTE_KEY_DDL,
-    SOURCE,
-    SUMMARY_DDL,
-)
+from routewarden.plans.summary import DUPLICATES, INCOMPLETE, add_up, summarize
+from routewarden.schemas import ANOMALY_TYPES, FOREIGN_KEYS, ROUTE_KEY, ROUTE_KEY_DDL, SUMMARY_DDL
 from routewarden.session import small_table
 from routewarden.sources.folders import KeyedTable, VersionedTable
 from routewarden.streaming.job import StreamJob
 
-_WHOLE_KEY = "route_key"
+_TALLY_KEY = ("tally", *ROUTE_KEY)
 
 
 class ContinuousValidation(StreamJob):
@@ -37,11 +32,12 @@ class ContinuousValidation(StreamJob):
     def start(self, routes: DataFrame, parents: Parents, time_zone: str = "UTC") -> StreamingQuery:
         def refresh(changed: DataFrame, batch_id: int) -> None:
             self._tallies.upsert(changed)
-            self._summary.replace(summarize(_usage(self._tallies.read()), parents))
+            self._summary.replace(summarize(_per_id(self._tallies.read()), parents))
             stamped = stamp_run(self._summary.read(), datetime.now(UTC), time_zone)
             self.history.append(stamped, f"refresh-{batch_id}")
 
-        return self._start(_tallies(routes).writeStream.outputMode("update").foreachBatch(refresh))
+        changes = _running_tallies(routes).writeStream.outputMode("update")
+        return self._start(changes.foreachBatch(refresh))
 
     def summary(self) -> DataFrame:
         """The counts of the last refresh; zeros before the first."""
@@ -59,41 +55,34 @@ class ContinuousValidation(StreamJob):
 
     @cached_property
     def _tallies(self) -> KeyedTable:
-        ddl = f"tally string, {ROUTE_KEY_DDL}, route_count bigint, incomplete_count bigint"
-        key = ["tally", *ROUTE_KEY]
-        return KeyedTable(self.spark, f"{self.folder}/tallies", ddl, key, ["route_count"])
-
-
-def _tallies(routes: DataFrame) -> DataFrame:
-    """Count each route four times: under its whole key, and under each of its IDs alone."""
-    kept_ids = {_WHOLE_KEY: ROUTE_KEY} | {link.kind: [link.id_column] for link in FOREIGN_KEYS}
-    no_id = F.lit(None).cast("bigint")
-    groups = [
-        F.struct(
-            F.lit(tally).alias("tally"),
-            *((F.col(name) if name in kept else no_id).alias(name) for name in ROUTE_KEY),
-        )
-        for tally, kept in kept_ids.items()
-    ]
-    return (
-        routes.select(F.array(*groups).alias("groups"), any_null(ROUTE_KEY).alias("incomplete"))
-        .select(F.inline("groups"), "incomplete")
-        .groupBy("tally", *ROUTE_KEY)
-        .agg(F.count("*").alias("route_count"), F.count_if("incomplete").alias("incomplete_count"))
-        .where((F.col("tally") != _WHOLE_KEY) | (F.col("route_count") > 1))
+        ddl = f"tally string, {ROUTE_KEY_DDL}, route_count bigint"
+        return KeyedTable(self.spark, f"{self.folder}/tallies", ddl, _TALLY_KEY, ["route_count"])
+
+
+def _running_tallies(routes: DataFrame) -> DataFrame:
+    """Count each route under its whole key, under each of its IDs, and as incomplete if it is."""
+
+    def group(tally: Column, kept_ids: Sequence[str]) -> Column:
+        ids = (F.when(F.lit(name in kept_ids), F.col(name)).alias(name) for name in ROUTE_KEY)
+        return F.struct(tally.alias("tally"), *ids)
+
+    groups = F.array(
+        group(F.lit(DUPLICATES), ROUTE_KEY),
+        group(F.when(any_null(ROUTE_KEY), INCOMPLETE), []),
+        *(group(F.lit(link.kind), [link.id_column]) for link in FOREIGN_KEYS),
     )
+    grouped = routes.select(F.inline(groups)).where("tally IS NOT NULL")
+    counted = count_by(grouped, _TALLY_KEY, "route_count")
+    return counted.where((F.col("tally") != DUPLICATES) | (F.col("route_count") > 1))
 
 
-def _usage(tallies: DataFrame) -> DataFrame:
-    """Tallies as the usage of each ID; a repeated key is booked to its source airport."""
-    is_key = F.col("tally") == _WHOLE_KEY
-    ref_id = F.when(is_key, F.col(SOURCE.id_column)).otherwise(F.coalesce(*ROUTE_KEY))
+def _per_id(running: DataFrame) -> DataFrame:
+    """Running tallies as `summarize` takes them, where a repeated key counts as one."""
+    is_key = F.col("tally") == DUPLICATES
     return add_up(
-        tallies.select(
-            F.when(is_key, SOURCE.kind).otherwise(F.col("tally")).alias("ref_kind"),
-            ref_id.alias("ref_id"),
-            F.when(~is_key, F.col("route_count")).alias("route_count"),
-            F.when(~is_key, F.col("incomplete_count")).alias("incomplete_count"),
-            is_key.cast("bigint").alias("duplicate_key_count"),
+        running.select(
+            "tally",
+            F.when(~is_key, F.coalesce(*ROUTE_KEY)).alias("ref_id"),
+            F.when(is_key, 1).otherwise(F.col("route_count")).alias("amount"),
         )
     )

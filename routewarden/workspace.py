@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from routewarden.filesystem import OwnFolder
 from routewarden.session import is_single_process
+from routewarden.sizes import fits_broadcast
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -69,3 +70,12 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, for a plan that reads them more than once."""
     return snapshot(rows).rows
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, unless so little is read that computing it again is cheaper.
+
+    Use it on an aggregate that is looked up: Spark takes that to be as large as its input, whereas
+    the written table often proves small enough to broadcast.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
