@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+UTC_OFFSETS = (-12, 14)
 AXES = ("x", "y", "z")
 
 

@@ -34,21 +34,21 @@ class IncrementalSummary:
         earlier = self._updates.batches()
         if any(name.partition("-")[2] == update_id for name in earlier):
             return
-        staged = staging_folder(self._updates.path)
+        staged = staging_folder(self.spark, self._updates.path)
 
         def save_routes() -> None:
-            key_counts(routes).write.parquet(f"{staged}/route_keys")
-            keys = self.spark.read.schema(_KEYS_DDL).parquet(f"{staged}/route_keys")
+            key_counts(routes).write.parquet(f"{staged.path}/route_keys")
+            keys = self.spark.read.schema(_KEYS_DDL).parquet(f"{staged.path}/route_keys")
             added = summary.tallies(keys, F.sum("route_count"), self._newly_repeated(keys))
-            summary.add_up(self._tallies().unionByName(added)).write.parquet(f"{staged}/tallies")
+            summary.add_up(self._tallies().unionByName(added)).write.parquet(f"{staged.path}/tallies")
 
         def save_parents() -> None:
             for table in PARENTS:
                 known = self._known(table).unionByName(parents.of(table).select(table.key))
-                known.distinct().write.parquet(f"{staged}/{table.name}")
+                known.distinct().write.parquet(f"{staged.path}/{table.name}")
 
         run_together(self.spark, [save_routes, save_parents])
-        self._updates.adopt(staged, f"{len(earlier):09d}-{update_id}")
+        staged.keep_as(self._updates.folder(f"{len(earlier):09d}-{update_id}"))
 
     def add_delivery(self, deliveries: Deliveries, update_id: str) -> None:
         """Count a delivery as it is: all its IDs become known and no route is turned away."""

@@ -25,6 +25,7 @@ from routewarden.plans.connections import (
     is_one_way,
     with_connection,
 )
+from routewarden.plans.integrity import route_anomaly_flags
 from routewarden.plans.references import Parents, parent_ids
 from routewarden.schemas import AIRLINE, FOREIGN_KEYS, ROUTE_KEY, ForeignKey
 from routewarden.session import small_table
@@ -89,6 +90,28 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     return latest.select("route_id", F.col("is_error").alias("verdict"))
 
 
+def check_precision(routes: DataFrame, parents: Parents, reviews: DataFrame) -> DataFrame:
+    """For each of the six checks, how its findings fared in the manual reviews.
+
+    ``precision`` is the share of its reviewed findings that were judged wrong, and ``recall`` the
+    share of all routes judged wrong that it found.
+    """
+    flags = route_anomaly_flags(routes, parents)
+    flagged, is_wrong = F.col("flagged"), F.col("verdict")
+    confirmed = F.count_if(flagged & is_wrong)
+    return (
+        flags.join(verdicts(reviews), "route_id")
+        .unpivot("verdict", flags.columns[1:], "check_flag", "flagged")
+        .groupBy("check_flag")
+        .agg(
+            F.count_if(flagged).alias("reviewed_count"),
+            confirmed.alias("confirmed_count"),
+            F.try_divide(confirmed, F.count_if(flagged)).alias("precision"),
+            F.try_divide(confirmed, F.count_if(is_wrong)).alias("recall"),
+        )
+    )
+
+
 def warning_signs(routes: DataFrame, parents: Parents) -> DataFrame:
     """Each ``route_id`` with one boolean for each of ``SIGNS``."""
     codes = {link.code_column: normal_code(link.code_column) for link in FOREIGN_KEYS}
@@ -166,11 +189,6 @@ def quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def _copies(in_direction: Column) -> Column:
-    route_id = F.when(in_direction, F.col("route_id"))
-    return F.struct(F.count(route_id).alias("count"), F.min(route_id).alias("first"))
-
-
 def _parent_facts(parents: Parents, link: ForeignKey) -> Lookup:
     facts = [normal_code("iata").alias("iata"), normal_code("icao").alias("icao")]
     if link == AIRLINE:

@@ -85,13 +85,11 @@ class HotKeys:
         spark = sample.sparkSession
         partitions = shuffle_partitions(spark)
         key_hash = F.xxhash64(*(F.col(name).try_cast(sample.schema[name].dataType) for name in on))
-        counts = sample.select(key_hash.alias("key_hash")).rollup("key_hash").count()
-        largest = dict(counts.orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
-        total = largest.pop(None, 0)
+        counts = sample.groupBy(key_hash.alias("key_hash")).count()
+        shares = counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
         hot = [
-            (key, math.ceil(count / total * partitions * _SHARDS_PER_PARTITION))
-            for key, count in largest.items()
-            if count > max(1, total / (2 * partitions))
+            (key.key_hash, math.ceil(key.share * partitions * _SHARDS_PER_PARTITION))
+            for key in shares.where(f"count > 1 AND share * {partitions} > 0.5").collect()
         ]
         shard_counts = small_table(spark, hot, "_key_hash bigint, _shards bigint") if hot else None
         return cls(on, key_hash, shard_counts)

@@ -20,13 +20,14 @@ from routewarden.functions.vectors import projection
 from routewarden.operators.keys import count_by
 from routewarden.operators.lookup import HotKeys, Lookup, key_sample, look_up
 from routewarden.session import shuffle_partitions
-from routewarden.workspace import Snapshot, materialize, snapshot
+from routewarden.workspace import Snapshot, snapshot
 
 _STEPS_PER_BLOCK = 4
 _BLENDED_RESULTS = 5
 # Plain blocks always converge, so they take over should blending ever stall.
 _BLENDED_BLOCKS = 20
 _EDGES_PER_ROW = 1000
+_LEAST_EDGES_PER_PARTITION = 100_000
 
 
 def pagerank(
@@ -36,10 +37,16 @@ def pagerank(
 
     ``edges`` holds distinct pairs of nodes in ``origin`` and ``node``.
     """
-    edges = materialize(edges)
-    degrees = count_by(edges, ["origin"], "out_degree")
-    hot = HotKeys.find(key_sample(edges), ["origin"])
-    lists = _target_lists(nodes, edges, degrees, hot, damping).persist()
+    graph = snapshot(edges)
+    degrees = count_by(graph.rows, ["origin"], "out_degree")
+    hot = HotKeys.find(key_sample(graph.rows), ["origin"])
+    # Partitioned like every shuffle, the edges of a large graph never move again.
+    needed = 1 + graph.row_count // _LEAST_EDGES_PER_PARTITION
+    lists = (
+        _target_lists(nodes, graph.rows, degrees, hot, damping)
+        .repartition(min(needed, shuffle_partitions(nodes.sparkSession)), *hot.join_columns)
+        .persist()
+    )
     try:
         scores = _iterate(nodes, lists, hot, 1 / (1 - damping), tolerance)
     finally:
@@ -54,7 +61,7 @@ def pagerank(
 def _target_lists(
     nodes: DataFrame, edges: DataFrame, degrees: DataFrame, hot: HotKeys, damping: float
 ) -> DataFrame:
-    """Each origin's ``targets`` in rows of bounded length, partitioned once for all steps."""
+    """Each origin's ``targets`` in rows of bounded length, with the ``weight`` of each edge."""
     sized = look_up(edges, Lookup(degrees, ["origin"], "inner"), spread_by=["node"])
     row = F.pmod(F.hash("node"), F.ceil(F.col("out_degree") / _EDGES_PER_ROW))
     lists = (
@@ -65,8 +72,7 @@ def _target_lists(
     )
     # A weightless loop keeps every node in the result of every step.
     loops = nodes.selectExpr("node AS origin", "array(node) AS targets", "0D AS weight")
-    both = lists.unionByName(hot.deal(loops, ["origin"]))
-    return both.repartition(shuffle_partitions(nodes.sparkSession), *hot.join_columns)
+    return lists.unionByName(hot.deal(loops, ["origin"]))
 
 
 def _iterate(

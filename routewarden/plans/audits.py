@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from routewarden.functions.codes import contradicts_codes, is_malformed_code, normal_code
 from routewarden.functions.delimited import is_blank
+from routewarden.functions.geo import UTC_OFFSETS
 from routewarden.functions.predicates import any_null, sum_where
 from routewarden.operators.keys import union_all
 from routewarden.operators.lookup import Lookup, key_sample, look_up
@@ -25,7 +26,7 @@ def invalid_airports(airports: DataFrame) -> DataFrame:
         "zero_position": (latitude == 0) & (longitude == 0),
         "bad_latitude": ~latitude.between(-90, 90),
         "bad_longitude": ~longitude.between(-180, 180),
-        "bad_timezone": ~F.col("timezone").between(-12, 14),
+        "bad_timezone": ~F.col("timezone").between(*UTC_OFFSETS),
         "bad_iata": is_malformed_code(F.col("iata"), 3),
         "bad_icao": is_malformed_code(F.col("icao"), 4),
     }

@@ -71,6 +71,7 @@ def country_rollup(routes: DataFrame, parents: Parents) -> DataFrame:
 
 
 def _flagged_keys(routes: DataFrame, parents: Parents, links: Sequence[ForeignKey]) -> DataFrame:
+    """Copies are merged before the parents are joined, so each key is looked up once."""
     keys = key_counts(routes)
     return with_missing_flags(keys, parents, ROUTE_KEY, links, sample=lambda: key_sample(routes))
 

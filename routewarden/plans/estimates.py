@@ -9,6 +9,7 @@ from routewarden.functions.predicates import any_null
 from routewarden.operators.ranking import first_per_group
 from routewarden.plans.volume import routes_per
 from routewarden.schemas import AIRLINE, AIRPORT_PAIR, SOURCE
+from routewarden.session import shuffle_partitions
 
 # 2¹³ registers give a standard error of about 1.15 percent; small counts are exact.
 _SKETCH_BITS = 13
@@ -33,7 +34,9 @@ def busiest_airports(routes: DataFrame, share: float = 0.002) -> DataFrame:
     """
     source = F.col(SOURCE.id_column)
     sources = routes.select(source).where(source.isNotNull())
-    tasks = routes.sparkSession.sparkContext.defaultParallelism
+    # One task merges all sketches, so there is one per core rather than one per file split.
+    spark = routes.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     candidates = sources.coalesce(tasks).freqItems([SOURCE.id_column], share / 2).first()[0]
     listed = ", ".join(["NULL", *(f"{airport}L" for airport in candidates)])
     candidate = F.when(F.expr(f"{SOURCE.id_column} IN ({listed})"), source).alias(SOURCE.id_column)

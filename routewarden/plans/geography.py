@@ -1,8 +1,8 @@
-"""Checks that use the airports' positions. Airports without a usable one take no part."""
+"""Checks that use the airports' positions."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routewarden.functions import geo
@@ -14,6 +14,7 @@ from routewarden.plans.references import parent_ids
 from routewarden.schemas import DESTINATION, SOURCE
 from routewarden.workspace import materialize, materialize_if_large
 
+_DEGREES_PER_HOUR = 15
 _METRE_KM = 0.001
 _LINK_TOLERANCE_KM = 0.5e-6
 # The rank of a quantile is off by at most the number of routes divided by this.
@@ -80,6 +81,33 @@ def distance_quantiles(
     )
 
 
+def misplaced_airports(airports: DataFrame, allowed_hours: float = 3.5) -> DataFrame:
+    """The airports whose time offset is more than ``allowed_hours`` from that of their longitude.
+
+    Civil time is never much further from solar time than that. ``looks_swapped`` tells whether
+    exchanging latitude and longitude would give a position that fits the offset.
+    """
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+
+    def degrees_off(east: Column) -> Column:
+        return F.abs(F.pmod(F.col("timezone") * _DEGREES_PER_HOUR - east + 180, F.lit(360)) - 180)
+
+    allowed = allowed_hours * _DEGREES_PER_HOUR
+    can_swap = geo.is_usable_position(longitude, latitude)
+    return (
+        airports.where(geo.is_usable_position(latitude, longitude) | can_swap)
+        .where(F.col("timezone").between(*geo.UTC_OFFSETS) & (degrees_off(longitude) > allowed))
+        .select(
+            "airport_id",
+            latitude,
+            longitude,
+            "timezone",
+            (degrees_off(longitude).cast("double") / _DEGREES_PER_HOUR).alias("hours_off"),
+            (can_swap & (degrees_off(latitude) <= allowed)).alias("looks_swapped"),
+        )
+    )
+
+
 def duplicate_airport_clusters(airports: DataFrame, limit_km: float = 1.0) -> DataFrame:
     """The airports that chains of links of at most ``limit_km`` join, with their cluster."""
     points = located_airports(airports).select(F.col("airport_id").alias("node"), "position.*")

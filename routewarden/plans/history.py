@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from routewarden.functions.moments import Moments, is_outlier
 from routewarden.operators.numbering import with_row_numbers
+from routewarden.schemas import ANOMALY_TYPES
 
 
 def run_id(instant: datetime) -> str:
@@ -34,6 +35,28 @@ def latest_summary(history: DataFrame) -> DataFrame:
     return history.where(F.col("run_timestamp") == newest).select("anomaly_type", "anomaly_count")
 
 
+def doubtful_runs(history: DataFrame) -> DataFrame:
+    """The logged runs that should not be trusted as they stand, with the worst ``problem``.
+
+    A run is conflicting if it gives one type different counts, partial if it lacks one of the six
+    types, as a run that failed half way does, and repeated if it was logged more than once.
+    """
+    per_type = history.groupBy("run_timestamp", "anomaly_type").agg(
+        F.count("*").alias("entries"),
+        (F.min("anomaly_count") < F.max("anomaly_count")).alias("disagrees"),
+    )
+    absent = len(ANOMALY_TYPES) - F.count_if(F.col("anomaly_type").isin(*ANOMALY_TYPES))
+    problem = (
+        F.when(F.bool_or("disagrees"), "conflicting")
+        .when(absent > 0, "partial")
+        .when(F.max("entries") > 1, "repeated")
+    )
+    runs = per_type.groupBy("run_timestamp").agg(
+        problem.alias("problem"), F.sum("entries").alias("row_count"), absent.alias("absent_types")
+    )
+    return runs.where("problem IS NOT NULL")
+
+
 def trend(history: DataFrame, recent_runs: int = 30, block_size: int = 1000) -> DataFrame:
     """Each count's change since the run before, and whether it breaks from the ``recent_runs``.
 

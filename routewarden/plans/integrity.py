@@ -12,6 +12,7 @@ from routewarden.plans.references import (
     PARENT_KEY,
     Parents,
     is_unknown,
+    missing_id_filters,
     parent_ids,
     route_references,
     with_missing_flags,
@@ -30,8 +31,8 @@ from routewarden.workspace import materialize_if_large
 
 def missing_references(routes: DataFrame, parent: DataFrame, link: ForeignKey) -> DataFrame:
     """The routes whose ID for ``link`` is null or not in ``parent``. Codes play no part."""
-    known = Lookup(parent_ids(parent, link), [link.id_column], "left_anti")
-    return look_up(routes, known, spread_by=["route_id"])
+    is_missing = missing_id_filters(routes, {link: parent})[link]
+    return look_up(routes, is_missing, spread_by=["route_id"])
 
 
 def incomplete_routes(routes: DataFrame) -> DataFrame:

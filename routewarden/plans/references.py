@@ -1,6 +1,7 @@
 """The links from routes to airports and airlines, in the shapes that the checks build on."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from routewarden.operators.keys import union_all
 from routewarden.operators.lookup import Lookup, look_up
 from routewarden.schemas import FOREIGN_KEYS, PARENTS, ForeignKey, Table
+from routewarden.sizes import fits_broadcast, may_broadcast
 from routewarden.sources.base import Deliveries, StoredTables
 from routewarden.sources.lines import delivered_ids
+from routewarden.workspace import materialize
 
 PARENT_KEY = ("parent_table", "ref_id")
 
@@ -62,6 +65,32 @@ def parent_ids(parent: DataFrame, link: ForeignKey, *columns: Column) -> DataFra
     return parent.select(F.col(link.parent.key).alias(link.id_column), *columns)
 
 
+def missing_id_filters(
+    routes: DataFrame, parents: Mapping[ForeignKey, DataFrame]
+) -> dict[ForeignKey, Lookup]:
+    """For each link, a lookup that keeps just the routes whose ID is null or not in its parent.
+
+    If a parent is too large to broadcast, the IDs that it lacks are found first, from the ID
+    columns alone. They are usually few enough to broadcast, and then whole routes are still not
+    shuffled.
+    """
+    filters = {
+        link: Lookup(parent_ids(parent, link), [link.id_column], "left_anti")
+        for link, parent in parents.items()
+    }
+    large = {link.id_column: link for link in parents if not fits_broadcast(filters[link].table)}
+    if not large or not may_broadcast(routes.sparkSession):
+        return filters
+
+    used = routes.select(*large).unpivot([], None, "link", "id").distinct()
+    known = union_all(filters[link].table.unpivot([], None, "link", "id") for link in large.values())
+    lacking = materialize(used.join(known, ["link", "id"], "left_anti"))
+    for name, link in large.items():
+        ids = lacking.where(F.col("link") == name).select(F.col("id").alias(name))
+        filters[link] = Lookup(ids, [name], "left_semi", nulls_match=True)
+    return filters
+
+
 def with_missing_flags(
     rows: DataFrame,
     parents: Parents,
@@ -70,15 +99,14 @@ def with_missing_flags(
     sample: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Add each link's ``missing_flag``: true where the ID is null or the parent lacks it."""
-    lookups = [
-        Lookup(
-            parent_ids(parents.of(link.parent), link, F.lit(False).alias(link.missing_flag)),
-            [link.id_column],
-        )
-        for link in links
-    ]
-    matched = look_up(rows, *lookups, spread_by=spread_by, sample=sample)
-    return matched.fillna(True, [link.missing_flag for link in links])
+    filters = missing_id_filters(rows, {link: parents.of(link.parent) for link in links})
+    lookups, unmatched = [], {}
+    for link, ids in filters.items():
+        lists_missing = ids.how == "left_semi"
+        flagged = ids.table.withColumn(link.missing_flag, F.lit(lists_missing))
+        lookups.append(replace(ids, table=flagged, how="left"))
+        unmatched[link.missing_flag] = not lists_missing
+    return look_up(rows, *lookups, spread_by=spread_by, sample=sample).fillna(unmatched)
 
 
 def is_unknown(link: ForeignKey) -> Column:

@@ -20,6 +20,11 @@ def invalid_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.invalid_airports(ParquetFolder(spark, data_dir).airports)
 
 
+def misplaced_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports whose longitude contradicts their time offset, often from swapped coordinates."""
+    return geography.misplaced_airports(ParquetFolder(spark, data_dir).airports)
+
+
 def code_id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes in which a code and the ID beside it name different records."""
     data = ParquetFolder(spark, data_dir)

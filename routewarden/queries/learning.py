@@ -15,6 +15,12 @@ def route_error_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_errors.score_routes(data.routes, parents, data.reviews, new_reports(spark))
 
 
+def check_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the manual reviews confirm the findings of each check, and how many it misses."""
+    data = ParquetFolder(spark, data_dir)
+    return route_errors.check_precision(data.routes, stored_parents(data), data.reviews)
+
+
 def airport_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each airport's mix of departures, arrivals, airlines and destinations is."""
     data = ParquetFolder(spark, data_dir)

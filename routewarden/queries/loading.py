@@ -77,6 +77,13 @@ def load_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_alone(spark, data_dir, ROUTES)
 
 
+def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each stored table; null for a table that cannot be read."""
+    data = ParquetFolder(spark, data_dir)
+    counts = [(table.name, load.stored_row_count(data, table)) for table in TABLES]
+    return small_table(spark, counts, "table_name string, row_count bigint")
+
+
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of a first load: each line that it turned away, and why."""
     database = new_database(spark)
@@ -87,8 +94,17 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_raw_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the delivered route lines exactly as written, before any conversion."""
-    lines = ParquetFolder(spark, data_dir).lines(ROUTES)
-    return raw_rows(lines, ROUTES).select("line_id", *ROUTES.delivered_columns)
+    return _raw_fields(spark, data_dir, ROUTES)
+
+
+def read_raw_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of the delivered airport lines exactly as written, before any conversion."""
+    return _raw_fields(spark, data_dir, AIRPORTS)
+
+
+def read_raw_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of the delivered airline lines exactly as written, before any conversion."""
+    return _raw_fields(spark, data_dir, AIRLINES)
 
 
 def load_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +139,11 @@ def write_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.read(AIRPORTS.name, AIRPORTS.ddl)
 
 
+def _raw_fields(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    lines = ParquetFolder(spark, data_dir).lines(table)
+    return raw_rows(lines, table).select("line_id", *table.delivered_columns)
+
+
 def _load_alone(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     database = new_database(spark)
     table_load = load.TableLoad(database, table, _LOAD_ID, enforce_foreign_keys=False)

@@ -75,6 +75,11 @@ def latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.latest_summary(ParquetFolder(spark, data_dir).history)
 
 
+def doubtful_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs in the history that are partial, logged twice or at odds with themselves."""
+    return history.doubtful_runs(ParquetFolder(spark, data_dir).history)
+
+
 def history_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged count with its change, flagged if it breaks from the thirty runs before."""
     return history.trend(ParquetFolder(spark, data_dir).history)

@@ -1,10 +1,13 @@
 """Throwaway places for the output of jobs that are run as queries."""
 
+import atexit
+import os
 import uuid
 from functools import partial
 
 from pyspark.sql import SparkSession
 
+from routewarden import filesystem
 from routewarden.schemas import Table
 from routewarden.session import is_single_process, run_together
 from routewarden.sources.base import StoredTables
@@ -22,11 +25,15 @@ def new_reports(spark: SparkSession) -> ReportFolder:
 
 def new_database(spark: SparkSession) -> Database:
     """A database with a name of its own and no tables yet."""
-    return Database(spark, f"routewarden_{uuid.uuid4().hex}", scratch_folder(spark))
+    database = Database(spark, f"routewarden_{uuid.uuid4().hex}", scratch_folder(spark))
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        atexit.register(_drop_from_metastore, database)
+    return database
 
 
 def copy_tables(source: StoredTables, database: Database, *tables: Table) -> Database:
     """Fill the database with copies of the tables, which a job may then change."""
+    database.create(tables)
     copies = [partial(database.append, table, source.read(table), "copied") for table in tables]
     run_together(database.spark, copies)
     return database
@@ -41,6 +48,12 @@ def empty_relational_database(spark: SparkSession) -> JdbcDatabase:
         return JdbcDatabase(spark, url)
     if not is_single_process(spark):
         raise RuntimeError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
-    folder = scratch_folder(spark).removeprefix("file:")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return JdbcDatabase(spark, f"jdbc:derby:{folder}/database;create=true", connections=2)
+    scheme, _, folder = filesystem.qualified(spark, scratch_folder(spark)).partition(":")
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
+    storage = "directory" if scheme == "file" else "memory"
+    return JdbcDatabase(spark, f"jdbc:derby:{storage}:{folder}/database;create=true", connections=2)
+
+
+def _drop_from_metastore(database: Database) -> None:
+    if SparkSession.getActiveSession():
+        database.spark.sql(f"DROP DATABASE IF EXISTS {database.name} CASCADE")

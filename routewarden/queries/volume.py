@@ -10,6 +10,16 @@ from routewarden.sources.lines import typed_rows
 from routewarden.sources.parquet import ParquetFolder
 
 
+def routes_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of routes that leave from each source ID."""
+    return volume.routes_per(ParquetFolder(spark, data_dir).routes, SOURCE, "total_routes")
+
+
+def routes_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of routes of each airline ID."""
+    return volume.routes_per(ParquetFolder(spark, data_dir).routes, AIRLINE, "route_count")
+
+
 def airport_route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's departures beside the mean and deviation of all airports."""
     return volume.judged_counts(ParquetFolder(spark, data_dir).routes, SOURCE).drop("is_outlier")

@@ -1,6 +1,6 @@
 """How large a DataFrame is, as far as Spark can tell without running it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -15,6 +15,14 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``; never, if that is -1."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(table) <= _broadcast_limit(table.sparkSession)
+
+
+def may_broadcast(spark: SparkSession) -> bool:
+    """Whether any table can be within that limit, which -1 switches off."""
+    return _broadcast_limit(spark) > 0
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -36,12 +36,12 @@ class Database:
     def create(self, tables: Sequence[Table] = TABLES) -> None:
         """Create the database and its tables where absent. What exists stays as it is."""
         for table in tables:
-            self._create_table(table)
+            self._attach(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; an error if it was never created."""
         if filesystem.exists(self.spark, self._files[table].path):
-            self._create_table(table)
+            self._attach(table)
         return self.spark.table(self.sql_name(table))
 
     def sql_name(self, table: Table) -> str:
@@ -82,10 +82,19 @@ class Database:
     def _replaced_batches(self, table: Table) -> BatchTable:
         return BatchTable(self.spark, f"{self._files[table].path}/_replaced_batches", table.ddl)
 
-    def _create_table(self, table: Table) -> None:
-        if self.spark.catalog.tableExists(self.sql_name(table)):
-            return
-        folder = self._files[table].current.path
+    def _attach(self, table: Table) -> bool:
+        """Have the catalog show the current files. False if something else keeps the table."""
+        files = self._files[table]
+        if not self.spark.catalog.tableExists(self.sql_name(table)):
+            self._register(table, files.current.path)
+            return True
+        location = self._catalog_location(table)
+        is_ours = location.startswith(f"{files.path}/")
+        if is_ours and location != files.current.path:
+            self._publish(table)
+        return is_ours
+
+    def _register(self, table: Table, folder: str) -> None:
         filesystem.make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)}"
@@ -102,12 +111,10 @@ class Database:
         return filesystem.qualified(self.spark, location)
 
     def _check_writable(self, table: Table) -> None:
-        self._create_table(table)
-        location = self._catalog_location(table)
-        if not location.startswith(f"{self._files[table].path}/"):
+        if not self._attach(table):
             raise ValueError(
-                f"{self.sql_name(table)} is kept at {location} by something else;"
-                " it can be checked but not loaded"
+                f"{self.sql_name(table)} is kept at {self._catalog_location(table)} by something"
+                " else; it can be checked but not loaded"
             )
 
     def _publish(self, table: Table) -> None:

@@ -38,7 +38,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         if not self.has(batch):
-            self.adopt(_stage(rows, self.path), batch)
+            _stage(rows, self.path).keep_as(self.folder(batch))
 
     def adopt(self, written: str, batch: str) -> None:
         """Take over a folder that a job has just written. No folder means no rows."""
@@ -90,8 +90,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, split_by: str | None = None) -> None:
         """Publish ``rows``, which may derive from the current version, as the next one."""
-        staged = filesystem.OwnFolder(self.spark, staging_folder(self.path))
-        rows.write.parquet(staged.path, mode="append", partitionBy=split_by)
+        staged = _stage(rows, self.path, split_by)
         staged.keep_as(self._folder(self._last_version() + 1))
         self._written.append(staged)
         if len(self._written) > self.KEPT_VERSIONS:
@@ -131,12 +130,14 @@ class KeyedTable:
         winners = last_per_key(self._versions.read(), self.key, self.order)
         return winners if self.keep is None else winners.where(self.keep)
 
-    def is_new(self) -> bool:
-        return self._versions.is_new()
+    def start_from(self, rows: DataFrame) -> None:
+        """Store the table's first rows, unless it has been written before."""
+        if self._versions.is_new():
+            self._versions.replace(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         current = self._versions.current
-        current.adopt(_stage(rows, self._versions.path), uuid.uuid4().hex)
+        current.append(rows, uuid.uuid4().hex)
         if len(current.batches()) >= self.UPSERTS_PER_REWRITE:
             self._versions.replace(self.read())
 
@@ -153,12 +154,12 @@ def folder_name(label: str) -> str:
     return quote(label, safe="")
 
 
-def staging_folder(path: str) -> str:
-    """A free name inside the table at ``path`` that its readers do not see."""
-    return f"{path}/_staging/{uuid.uuid4().hex}"
+def staging_folder(spark: SparkSession, path: str) -> filesystem.OwnFolder:
+    """A new folder inside the table at ``path`` that its readers do not see."""
+    return filesystem.OwnFolder(spark, f"{path}/_staging/{uuid.uuid4().hex}")
 
 
-def _stage(rows: DataFrame, path: str) -> str:
-    staged = staging_folder(path)
-    rows.write.parquet(staged)
+def _stage(rows: DataFrame, path: str, split_by: str | None = None) -> filesystem.OwnFolder:
+    staged = staging_folder(rows.sparkSession, path)
+    rows.write.parquet(staged.path, mode="append", partitionBy=split_by)
     return staged

@@ -54,8 +54,7 @@ class AirlineUpserter(StreamJob):
 
     def start(self, airline_lines: DataFrame, initial: DataFrame) -> StreamingQuery:
         """``initial`` is the table to begin with. Having no version, it loses to every line."""
-        if self._table.is_new():
-            self._table.upsert(initial.select(AIRLINES.columns))
+        self._table.start_from(initial.select(AIRLINES.columns))
         return self._start(airline_lines.writeStream.foreachBatch(self._apply))
 
     def airlines(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Hand-worked cases for the checks and reports."""
 
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -15,13 +16,24 @@ from routewarden.schemas import (
     ANOMALY_TYPES,
     DESTINATION,
     HISTORY_DDL,
+    ROUTE_KEY,
     ROUTES,
     SOURCE,
     SUMMARY_DDL,
 )
 from routewarden.session import small_table
 from routewarden.sources.parquet import ParquetFolder
-from tests.rows import bag, final_plan, mapping, records, routes_of, small_tables, values
+from tests.rows import (
+    bag,
+    final_plan,
+    mapping,
+    parents_of,
+    records,
+    routes_of,
+    settings,
+    small_tables,
+    values,
+)
 
 
 @pytest.fixture
@@ -127,13 +139,23 @@ def test_the_trend_does_not_depend_on_its_blocks(spark, data_dir):
     assert bag(history.trend(runs, block_size=7)) == bag(history.trend(runs, block_size=10**6))
 
 
-def test_the_summary_scans_only_the_route_key_and_only_once(spark, data_dir):
+def test_the_summary_reads_only_ids_and_shuffles_whole_keys_once(spark, data_dir):
     plan = final_plan(reporting.anomaly_summary(spark, data_dir))
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "source_airport" in line]
-    assert len(scans) == 1
-    assert scans[0].endswith(
-        "struct<airline_id:bigint,source_airport_id:bigint,destination_airport_id:bigint>"
-    )
+    schemas = ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))
+    assert set(re.findall(r"(\w+):", schemas)) == {"airport_id", *ROUTE_KEY}
+    assert len(re.findall(r"hashpartitioning\(airline_id\S* source_airport_id", plan)) == 1
+
+
+def test_routes_are_not_shuffled_for_a_large_parent_that_lacks_few_ids(spark, routes):
+    parents = parents_of(spark, range(-20_000, 5), range(-20_000, 41))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        missing = integrity.missing_references(routes, parents.airports, SOURCE)
+        judged = integrity.with_foreign_key_verdict(routes, parents)
+        assert "hashpartitioning" not in final_plan(missing) + final_plan(judged)
+        flags = integrity.route_anomaly_flags(routes, parents)
+    assert values(missing, "route_id") == [6, 8]
+    assert values(judged.where("NOT accepted"), "route_id") == [6, 7, 11]
+    assert values(flags.where("missing_airline"), "route_id") == [11, 12, 13]
 
 
 def test_the_null_test_reaches_the_scan(spark, data_dir):

@@ -175,8 +175,14 @@ class TestJdbc:
         assert database.read(ROUTES).dtypes == routes.dtypes
         assert bag(database.read(ROUTES)) == bag(routes)
         assert bag(database.read(ROUTES, split_at=[9, 3, 3, 10**6])) == bag(routes)
-        database.append(ROUTES, routes)
-        assert database.query("SELECT COUNT(*) AS n FROM routes").collect()[0][0] == 2 * len(rows)
+
+    def test_a_repeated_task_or_append_doubles_no_row(self, spark):
+        database = empty_relational_database(spark)
+        same_row_in_two_tasks = records(spark, ROUTES, "route_id airline_id", [(1, 1), (1, 1)])
+        database.append(ROUTES, same_row_in_two_tasks)
+        database.append(ROUTES, routes_of(spark, [(4, 5, 6)] * 5))
+        assert values(database.read(ROUTES), "airline_id") == [1, 4, 4, 4, 4]
+        assert database.query("SELECT COUNT(*) AS n FROM routes").collect()[0][0] == 5
 
     def test_a_failed_read_is_an_error(self, spark):
         with pytest.raises(DATA_ERRORS):
