@@ -17,11 +17,13 @@ from routewarden.jobs.incremental import IncrementalSummary
 from routewarden.jobs.load import run_load
 from routewarden.jobs.report import run_report
 from routewarden.jobs.validation import run_validation
+from routewarden.learning import route_errors
 from routewarden.plans.history import latest_summary
 from routewarden.plans.references import stored_parents
 from routewarden.queries.catalog import all_queries
-from routewarden.schemas import AIRLINES, AIRPORTS, ROUTES, TABLES
+from routewarden.schemas import AIRLINES, AIRPORTS, REVIEWS_DDL, ROUTES, TABLES
 from routewarden.session import build_session
+from routewarden.sources.folders import publish
 from routewarden.streaming.findings import DailyQualityMonitor, DuplicateTracker, OrphanAlerts
 from routewarden.streaming.late_airports import LateAirportTracker
 from routewarden.streaming.loading import AirlineUpserter, RouteLoader
@@ -136,6 +138,18 @@ def repair(config: Config) -> DataFrame:
     return repaired.outcomes.groupBy("ref_kind", "outcome").count()
 
 
+def score(config: Config, reviews: str) -> DataFrame:
+    """Store each route's chance of being wrong, and show the quality on held-out reviews."""
+    scored = route_errors.score_routes(
+        config.tables.read(ROUTES),
+        stored_parents(config.tables),
+        config.spark.read.schema(REVIEWS_DDL).parquet(reviews),
+        config.reports,
+    )
+    publish(scored, config.output("error_scores"))
+    return config.reports.read(route_errors.QUALITY_REPORT, route_errors.QUALITY_DDL)
+
+
 def stream(config: Config, job: str, every: str | None) -> None:
     """Run a streaming job on the feeds, from where it last stopped."""
     job_class, inputs = _STREAMS[job]
@@ -206,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     add(merge).add_argument("table", choices=_TABLES)
     for command in (enforce, clean, repair):
         add(command)
+    add(score).add_argument("reviews", help="the Parquet table of manual reviews")
     options = add(stream)
     options.add_argument("job", choices=_STREAMS)
     options.add_argument("--every", help='keep running at an interval such as "1 minute"')

@@ -11,13 +11,13 @@ _PLAIN_INTEGER = r"\A-?[0-9]++\z"
 _ZERO = rf"\A(?![^eE1-9]*+[1-9]){_NUMBER}"
 # No 64-bit integer has a 20th significant digit, so decimal(38,19) holds the others unrounded.
 _SHORT_NUMBER = rf"\A(?![^eE1-9]*+[1-9](?:\.?+[0-9]){{18}}[0.]*+[1-9]){_NUMBER}"
-_SMALLEST_DECIMAL = 1e-39
+_BEYOND_DECIMALS = 1e39
 
 
 def to_integer(text: Column, sql_type: str = "bigint") -> Column:
     """The exact whole number in texts such as ``12``, `` +12 ``, ``12.0`` or ``1.2e1``."""
     exact = text.try_cast("decimal(38,19)")
-    is_whole = text.rlike(_SHORT_NUMBER) & (_magnitude(text) >= 1) & (exact % 1 == 0)
+    is_whole = text.rlike(_SHORT_NUMBER) & _magnitude(text).between(1, 1e19) & (exact % 1 == 0)
     return (
         F.when(text.rlike(_PLAIN_INTEGER), text.try_cast(sql_type))
         .when(is_whole, exact.try_cast(sql_type))
@@ -27,7 +27,8 @@ def to_integer(text: Column, sql_type: str = "bigint") -> Column:
 
 def to_decimal(text: Column, sql_type: str) -> Column:
     """The number in the text at the type's scale, halves going away from zero."""
-    value = F.when(_magnitude(text) < _SMALLEST_DECIMAL, "0").otherwise(text)
+    size = _magnitude(text)
+    value = F.when(size < 1 / _BEYOND_DECIMALS, "0").when(size < _BEYOND_DECIMALS, text)
     return F.when(text.rlike(rf"\A{_NUMBER}"), value.try_cast(sql_type))
 
 

@@ -22,11 +22,12 @@ def projection(columns: Sequence[str], weights: Point, origin: Point | None = No
 
 def squared_distances(columns: Sequence[str], points: Sequence[Point]) -> Column:
     """An array with the squared distance from the columns to each of the points."""
-    sums = [
-        " + ".join(f"pow(`{name}` - {_double(at)}, 2)" for name, at in zip(columns, point, strict=True))
-        for point in points
-    ]
-    return F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)")
+
+    def squared_distance(point: Point) -> str:
+        pairs = zip(columns, point, strict=True)
+        return " + ".join(f"pow(`{name}` - {_double(value)}, 2)" for name, value in pairs)
+
+    return F.expr(f"CAST(array({', '.join(map(squared_distance, points))}) AS array<double>)")
 
 
 def _double(value: float) -> str:

@@ -40,7 +40,8 @@ class IncrementalSummary:
             key_counts(routes).write.parquet(f"{staged.path}/route_keys")
             keys = self.spark.read.schema(_KEYS_DDL).parquet(f"{staged.path}/route_keys")
             added = summary.tallies(keys, F.sum("route_count"), self._newly_repeated(keys))
-            summary.add_up(self._tallies().unionByName(added)).write.parquet(f"{staged.path}/tallies")
+            running = summary.add_up(self._tallies().unionByName(added))
+            running.write.parquet(f"{staged.path}/tallies")
 
         def save_parents() -> None:
             for table in PARENTS:

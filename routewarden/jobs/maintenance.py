@@ -13,7 +13,7 @@ from routewarden.plans.references import stored_parents
 from routewarden.schemas import ROUTES, Table
 from routewarden.sources.base import StoredTables
 from routewarden.sources.database import Database
-from routewarden.sources.folders import VersionedTable
+from routewarden.sources.folders import publish
 
 
 class SplitRoutes(NamedTuple):
@@ -50,11 +50,11 @@ def clean_routes(tables: StoredTables, output: str) -> SplitRoutes:
 
 
 def repair_route_ids(tables: StoredTables, output: str) -> Repair:
-    """Store the routes with null or unknown IDs recovered from their codes, where that is certain."""
+    """Store the routes with null or unknown IDs recovered from codes that name one parent."""
     routes = tables.read(ROUTES)
     repairs = corrections.id_repairs(routes, stored_parents(tables))
-    outcomes = _publish(repairs, f"{output}/outcomes").read()
-    repaired = _publish(corrections.apply_repairs(routes, outcomes), f"{output}/routes").read()
+    outcomes = publish(repairs, f"{output}/outcomes").read()
+    repaired = publish(corrections.apply_repairs(routes, outcomes), f"{output}/routes").read()
     return Repair(repaired, outcomes)
 
 
@@ -85,14 +85,7 @@ def merge_routes(database: Database, route_lines: DataFrame) -> DataFrame:
     return database.read_batch(ROUTES, batch)
 
 
-def _publish(rows: DataFrame, path: str, split_by: str | None = None) -> VersionedTable:
-    stored_columns = rows.drop(split_by) if split_by else rows
-    table = VersionedTable(rows.sparkSession, path, stored_columns.schema.toDDL())
-    table.replace(rows, split_by)
-    return table
-
-
 def _publish_split(judged: DataFrame, path: str) -> SplitRoutes:
     """One write for both halves, so that they replace the earlier pair in the same instant."""
-    table = _publish(judged, path, split_by="accepted")
+    table = publish(judged, path, split_by="accepted")
     return SplitRoutes(*(table.part("accepted", value).read() for value in ("true", "false")))

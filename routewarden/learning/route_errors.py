@@ -43,6 +43,9 @@ SIGNS = (
     "no_return",
 )
 
+QUALITY_REPORT = "route_error_quality"
+QUALITY_DDL = "route_count bigint, error_count bigint, roc_auc double, brier_score double"
+
 _HOLD_OUT_EVERY = 5
 
 
@@ -77,9 +80,9 @@ def score_routes(
     )
     judged = warning_signs(routes, parents).join(verdicts(reviews), "route_id", "left")
     examples = materialize(judged.withColumn("data_split", split))
-    model = fit(examples.where("data_split = 'train'"))
-    scored = examples.select("route_id", "data_split", "verdict", model.score().alias("error_score"))
-    reports.save_small("route_error_quality", quality(scored.where("data_split = 'test'")))
+    score = fit(examples.where("data_split = 'train'")).score()
+    scored = examples.select("route_id", "data_split", "verdict", score.alias("error_score"))
+    reports.save_small(QUALITY_REPORT, quality(scored.where("data_split = 'test'")))
     return scored
 
 
@@ -173,17 +176,17 @@ def quality(scored: DataFrame) -> DataFrame:
     """
     score, wrong, right = F.col("error_score"), F.col("wrong"), F.col("right")
     right_below = F.sum(right).over(Window.orderBy(score)) - right / 2
+    routes, pairs = F.sum(wrong + right), F.sum(wrong).cast("double") * F.sum(right)
+    squared_error = F.sum(wrong * (1 - score) ** 2 + right * score**2)
     return (
         scored.groupBy(score)
         .agg(F.count_if("verdict").alias("wrong"), F.count_if(~F.col("verdict")).alias("right"))
         .withColumn("wins", wrong * right_below)
         .agg(
-            F.sum(wrong + right).alias("route_count"),
+            routes.alias("route_count"),
             F.sum(wrong).alias("error_count"),
-            F.try_divide(F.sum("wins"), F.sum(wrong).cast("double") * F.sum(right)).alias("roc_auc"),
-            F.try_divide(
-                F.sum(wrong * (1 - score) ** 2 + right * score**2), F.sum(wrong + right)
-            ).alias("brier_score"),
+            F.try_divide(F.sum("wins"), pairs).alias("roc_auc"),
+            F.try_divide(squared_error, routes).alias("brier_score"),
         )
         .fillna(0, ["route_count", "error_count"])
     )

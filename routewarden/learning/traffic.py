@@ -14,7 +14,6 @@ from routewarden.operators.clustering import k_means
 from routewarden.operators.covariance import mean_and_covariance
 from routewarden.operators.keys import count_by
 from routewarden.operators.numbering import with_row_numbers
-from routewarden.schemas import AIRLINE, DESTINATION, SOURCE
 from routewarden.workspace import materialize, snapshot
 
 COUNTS = ("departures", "arrivals", "airlines", "destinations")
@@ -28,24 +27,23 @@ _RIDGE = 1e-6
 
 def traffic_profiles(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """Each airport's four ``COUNTS`` and its ``PROFILE``; zeros if it has no routes."""
-    contacts = {
-        "airlines": (SOURCE, F.col(AIRLINE.id_column)),
-        "destinations": (SOURCE, F.col(DESTINATION.id_column)),
-        "arrivals": (DESTINATION, F.lit(None).cast("bigint")),
-    }
-    rows = [
-        F.struct(F.col(end.id_column).alias("airport_id"), F.lit(i).alias("role"), other.alias("id"))
-        for i, (end, other) in enumerate(contacts.values())
-    ]
-    has_role = {name: F.col("role") == i for i, name in enumerate(contacts)}
+    # Three contacts per route, so that one shuffle serves both distinct counts and the arrivals.
+    contacts = routes.selectExpr(
+        """stack(3,
+            source_airport_id, 0, airline_id,
+            source_airport_id, 1, destination_airport_id,
+            destination_airport_id, 2, NULL
+        ) AS (airport_id, kind, other_id)"""
+    )
+    by_airline, to_destination, arriving = (F.col("kind") == kind for kind in range(3))
     counts = (
-        count_by(routes.select(F.inline(F.array(*rows))), ["airport_id", "role", "id"], "routes")
+        count_by(contacts, contacts.columns, "routes")
         .groupBy("airport_id")
         .agg(
-            sum_where(has_role["airlines"], "routes").alias("departures"),
-            sum_where(has_role["arrivals"], "routes").alias("arrivals"),
-            F.count_if(has_role["airlines"] & F.isnotnull("id")).alias("airlines"),
-            F.count_if(has_role["destinations"] & F.isnotnull("id")).alias("destinations"),
+            sum_where(by_airline, "routes").alias("departures"),
+            sum_where(arriving, "routes").alias("arrivals"),
+            F.count_if(by_airline & F.isnotnull("other_id")).alias("airlines"),
+            F.count_if(to_destination & F.isnotnull("other_id")).alias("destinations"),
         )
     )
     return (

@@ -16,7 +16,7 @@ from routewarden.functions.vectors import Point, squared_distances
 
 @dataclass(frozen=True)
 class Clustering:
-    """Points belong to the nearest of ``centres``; ``means`` are those of the resulting clusters."""
+    """Points belong to the nearest of ``centres``; ``means`` are the clusters' means."""
 
     columns: Sequence[str]
     centres: Sequence[Point]

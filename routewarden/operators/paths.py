@@ -17,6 +17,8 @@ from routewarden.session import run_together
 from routewarden.workspace import Snapshot, materialize, snapshot
 
 _EDGE = ("search", "origin", "node")
+# On a ring, shortcuts could go on doubling until their length overflows.
+_LONGEST_SHORTCUT = 2**24
 
 
 def fewest_legs(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def fewest_legs(edges: DataFrame, starts: DataFrame) -> DataFrame:
     ``search`` says which search the row belongs to.
     """
     edges = edges.select(*_EDGE, F.lit(1).alias("length"))
-    reached = _store(starts.select("search", "node", F.lit(0).alias("legs"), _fresh(True)))
+    reached = _store(starts.selectExpr("search", "node", "0 AS legs", "true AS fresh"))
     previous_size = 0
     while _frontier_size(reached) > 2 * previous_size:
         previous_size = _frontier_size(reached)
@@ -65,7 +67,7 @@ def _advance(reached: Snapshot, ways: DataFrame) -> Snapshot:
     advanced = _store(
         known.unionByName(offers, allowMissingColumns=True)
         .groupBy("search", "node")
-        .agg(F.min("legs").alias("legs"), _fresh(is_improved))
+        .agg(F.min("legs").alias("legs"), is_improved.alias("fresh"))
     )
     reached.discard()
     return advanced
@@ -87,12 +89,8 @@ def _doubled(ways: DataFrame) -> DataFrame:
     first = ways.select("search", "origin", F.col("node").alias("via"))
     second = ways.withColumnRenamed("origin", "via")
     joined = look_up(second, Lookup(first, ["search", "via"], "inner"), spread_by=["node"])
-    onward = joined.where("origin <> node").withColumn("length", F.try_add("length", "length"))
-    return _chain_links(onward.where(F.col("length") < 2**30))
-
-
-def _fresh(value):
-    return F.lit(value).alias("fresh")
+    onward = joined.where("origin <> node").where(F.col("length") < _LONGEST_SHORTCUT)
+    return _chain_links(onward.withColumn("length", 2 * F.col("length")))
 
 
 def _store(reached: DataFrame) -> Snapshot:

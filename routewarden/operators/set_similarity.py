@@ -17,7 +17,7 @@ from routewarden.operators.lookup import Lookup, look_up
 from routewarden.operators.numbering import with_row_numbers
 from routewarden.workspace import materialize
 
-_SIGNATURE_WORDS = 4
+_SIGNATURE = ("bits0", "bits1", "bits2", "bits3")
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -54,12 +54,8 @@ def _ranked_items(members: DataFrame, min_size: int) -> DataFrame:
     rated = look_up(members, holders, spread_by=["set_id"])
     ordered = with_row_numbers(rated, ["set_id", "holders", "item"], "position")
 
-    bit = "shiftleft(1L, int(xxhash64(item) & 63))"
-    word = f"pmod(shiftright(xxhash64(item), 6), {_SIGNATURE_WORDS})"
     sets = ordered.groupBy("set_id").agg(
-        F.count("*").alias("size"),
-        F.max("position").alias("last"),
-        *(F.expr(f"bit_or(if({word} = {i}, {bit}, 0)) AS bits{i}") for i in range(_SIGNATURE_WORDS)),
+        F.count("*").alias("size"), F.max("position").alias("last"), *_signature()
     )
     large_enough = Lookup(sets.where(F.col("size") >= min_size), ["set_id"], "inner")
     return (
@@ -69,22 +65,41 @@ def _ranked_items(members: DataFrame, min_size: int) -> DataFrame:
     )
 
 
+def _signature() -> list[Column]:
+    """Aggregates that set one bit per item. Each bit in which two differ is an unshared item."""
+    bit = "shiftleft(1L, int(xxhash64(item) & 63))"
+    word = f"pmod(shiftright(xxhash64(item), 6), {len(_SIGNATURE)})"
+    return [
+        F.expr(f"bit_or(if({word} = {number}, {bit}, 0))").alias(name)
+        for number, name in enumerate(_SIGNATURE)
+    ]
+
+
 def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that no bound rules out, met over the rarest item that they share."""
+    """The pairs that no bound rules out, met over the rarest item that they share.
+
+    An item can be that one only if enough of the set remains to match the most favourable
+    partner: an equally large set for the smaller of a pair, a subset for the larger.
+    """
     facts = F.struct(*(name for name in items.columns if name != "item"))
     remain, size = F.col("remain"), F.col("size")
-    small = items.where(_suffices(remain, 2 * size, threshold)).select("item", facts.alias("s"))
-    large = items.where(_suffices(remain, size + remain, threshold)).select("item", facts.alias("l"))
+    small, large = (
+        items.where(_suffices(remain, size + partner, threshold)).select("item", facts.alias(role))
+        for role, partner in (("small", size), ("large", remain))
+    )
 
-    sizes = F.col("s.size") + F.col("l.size")
-    unshared = sum(F.expr(f"bit_count(s.bits{i} ^ l.bits{i})") for i in range(_SIGNATURE_WORDS))
-    most_shared = F.least("s.remain", "l.remain", F.shiftright(sizes - unshared, 1))
-    is_ordered = F.struct("s.size", "s.set_id") < F.struct("l.size", "l.set_id")
+    sizes = F.col("small.size") + F.col("large.size")
+    unshared = sum(F.expr(f"bit_count(small.{word} ^ large.{word})") for word in _SIGNATURE)
+    most_shared = F.least("small.remain", "large.remain", F.shiftright(sizes - unshared, 1))
+    is_ordered = F.struct("small.size", "small.set_id") < F.struct("large.size", "large.set_id")
     could_match = is_ordered & _suffices(most_shared, sizes, threshold)
-    met = look_up(large, Lookup(small, ["item"], "inner", where=could_match), spread_by=["l.set_id"])
-    return met.select(
-        F.col("s.set_id").alias("small_id"), F.col("l.set_id").alias("large_id"), sizes.alias("sizes")
-    ).distinct()
+    partners = Lookup(small, ["item"], "inner", where=could_match)
+    return (
+        look_up(large, partners, spread_by=["large.set_id"])
+        .select("small.set_id", "large.set_id", sizes)
+        .toDF("small_id", "large_id", "sizes")
+        .distinct()
+    )
 
 
 def _with_shared_count(candidates: DataFrame, members: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def inactive_airlines_with_routes(routes: DataFrame, airlines: DataFrame) -> Dat
 
 
 def one_way_routes(routes: DataFrame) -> DataFrame:
-    """The complete route keys that their airline does not fly back, and whether anyone else does."""
+    """The complete route keys that their airline does not fly back, and whether another does."""
     upward = F.col("up.count") > 0
     lower, upper = F.col("lower_end"), F.col("upper_end")
     one_way = (

@@ -37,7 +37,7 @@ def connection_tallies(routes: DataFrame) -> DataFrame:
 
 
 def is_one_way() -> Column:
-    """On tallies: an identified airline flies between two different airports in one direction only."""
+    """On tallies: no ID is null, the two ends differ, and only one direction has routes."""
     return F.expr(
         "airline_id IS NOT NULL AND lower_end < upper_end AND least(up.count, down.count) = 0"
     )

@@ -84,7 +84,7 @@ def newest_versions(lines: DataFrame, table: Table) -> DataFrame:
 
 
 def upserted(stored: DataFrame, lines: DataFrame, table: Table) -> DataFrame:
-    """The table with each delivered ID's newest version in place, and each row's ``merge_action``."""
+    """The table with each delivered ID at its newest version, and a ``merge_action`` per row."""
     record = F.struct(*table.columns)
     old = stored.select(table.key, record.alias("old"))
     new = newest_versions(lines, table).select(table.key, record.alias("new"))

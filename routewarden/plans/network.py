@@ -39,25 +39,24 @@ def hub_reachability(routes: DataFrame, airports: DataFrame) -> DataFrame:
     ranked = _nodes(airports).join(departures, "node", "left").orderBy(F.desc("legs"), "node")
     hub = next((row.node for row in ranked.take(1)), None)
 
-    searches = {"legs_from_hub": ("origin", "node"), "legs_to_hub": ("node", "origin")}
-    directed = [
-        F.struct(F.lit(name).alias("search"), F.col(start).alias("origin"), F.col(end).alias("node"))
-        for name, (start, end) in searches.items()
-    ]
-    starts = [(name, hub) for name in searches]
-    reached = fewest_legs(
-        legs.where("origin <> node").select(F.inline(F.array(*directed))),
-        small_table(routes.sparkSession, starts, "search string, node bigint"),
+    edges = legs.where("origin <> node").selectExpr(
+        "stack(2, 0, origin, node, 1, node, origin) AS (search, origin, node)"
     )
-    per_airport = reached.groupBy(F.col("node").alias("airport_id")).agg(
-        *(F.min(F.when(F.col("search") == name, F.col("legs"))).alias(name) for name in searches)
+    starts = small_table(routes.sparkSession, [(0, hub), (1, hub)], "search int, node bigint")
+    per_airport = (
+        fewest_legs(edges, starts)
+        .groupBy(F.col("node").alias("airport_id"))
+        .agg(
+            F.min(F.when(F.col("search") == 0, F.col("legs"))).alias("legs_from_hub"),
+            F.min(F.when(F.col("search") == 1, F.col("legs"))).alias("legs_to_hub"),
+        )
     )
     hub_id = F.lit(hub).cast("bigint").alias("hub_id")
     return airports.select("airport_id", hub_id).join(per_airport, "airport_id", "left")
 
 
 def airport_pagerank(routes: DataFrame, airports: DataFrame, damping: float = 0.85) -> DataFrame:
-    """Each airport's PageRank, within 0.1 percent. Repeated routes between two airports count once."""
+    """Each airport's PageRank, within 0.1 percent. All routes of an airport pair count as one."""
     edges = _legs(routes, airports).where("origin <> node").select("origin", "node")
     return pagerank(_nodes(airports), edges, damping).withColumnRenamed("node", "airport_id")
 
@@ -76,7 +75,7 @@ def _nodes(airports: DataFrame) -> DataFrame:
 
 
 def _legs(routes: DataFrame, airports: DataFrame) -> DataFrame:
-    """Each ordered pair of known airports, from ``origin`` to ``node``, with its ``route_count``."""
+    """Each ordered pair of known airports, ``origin`` to ``node``, with its ``route_count``."""
     known = [
         Lookup(parent_ids(airports, end), [end.id_column], "left_semi")
         for end in (SOURCE, DESTINATION)

@@ -82,8 +82,11 @@ def missing_id_filters(
     if not large or not may_broadcast(routes.sparkSession):
         return filters
 
-    used = routes.select(*large).unpivot([], None, "link", "id").distinct()
-    known = union_all(filters[link].table.unpivot([], None, "link", "id") for link in large.values())
+    def stacked(ids: DataFrame) -> DataFrame:
+        return ids.unpivot([], None, "link", "id")
+
+    used = stacked(routes.select(*large)).distinct()
+    known = union_all(stacked(filters[link].table) for link in large.values())
     lacking = materialize(used.join(known, ["link", "id"], "left_anti"))
     for name, link in large.items():
         ids = lacking.where(F.col("link") == name).select(F.col("id").alias(name))

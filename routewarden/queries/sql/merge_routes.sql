@@ -20,6 +20,7 @@ placed AS (
     FROM added
 )
 SELECT line_id,
-    (stored_id + if(span < (2 ^ 63 - stored_id) / 1024, with_gaps, without_gaps))::BIGINT AS route_id,
+    (stored_id + if(span < (2 ^ 63 - stored_id) / 1024, with_gaps, without_gaps))::BIGINT
+        AS route_id,
     * EXCLUDE (line_id, stored_id, span, with_gaps, without_gaps)
 FROM placed

@@ -5,7 +5,8 @@ holders AS (
 )
 SELECT route_id, ref_kind, ref_id AS old_id,
     if(count(holder) = 1, min(holder), NULL) AS new_id,
-    CASE count(holder) WHEN 0 THEN 'unmatched' WHEN 1 THEN 'repaired' ELSE 'ambiguous' END AS outcome
+    CASE count(holder) WHEN 0 THEN 'unmatched' WHEN 1 THEN 'repaired' ELSE 'ambiguous' END
+        AS outcome
 FROM coded_links
 ANTI JOIN parents USING (parent_table, ref_id)
 LEFT JOIN holders USING (parent_table, code)

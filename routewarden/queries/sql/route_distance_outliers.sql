@@ -12,7 +12,9 @@ flights AS (
     JOIN located s ON s.airport_id = source_airport_id
     JOIN located d ON d.airport_id = destination_airport_id
 )
-SELECT *, avg(distance_km) OVER same_type AS avg_km, stddev_pop(distance_km) OVER same_type AS std_km
+SELECT *,
+    avg(distance_km) OVER same_type AS avg_km,
+    stddev_pop(distance_km) OVER same_type AS std_km
 FROM flights
 WHERE aircraft_type <> ''
 WINDOW same_type AS (PARTITION BY aircraft_type)

@@ -22,6 +22,8 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Jobs that iterate or run many checks reuse more generated classes than the default 100.
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LEAST_BYTES_PER_TASK = 256 << 10
+_FEW_ROW_GROUPS = 32 << 20
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size estimate, but at most the size of the table's inputs.
@@ -24,5 +27,19 @@ def may_broadcast(spark: SparkSession) -> bool:
     return _broadcast_limit(spark) > 0
 
 
+def on_idle_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a small table out by a unique key, ahead of work that is costly per row.
+
+    A few megabytes of Parquet are a single row group, which only one task can read. A table that
+    keeps all cores busy by itself, or a stream, is left as it is.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks, key) if tasks > 1 and size < _FEW_ROW_GROUPS else rows
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

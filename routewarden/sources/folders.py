@@ -142,6 +142,14 @@ class KeyedTable:
             self._versions.replace(self.read())
 
 
+def publish(rows: DataFrame, path: str, split_by: str | None = None) -> VersionedTable:
+    """Make ``rows`` the next version of the table at ``path``."""
+    stored_columns = rows.drop(split_by) if split_by else rows
+    table = VersionedTable(rows.sparkSession, path, stored_columns.schema.toDDL())
+    table.replace(rows, split_by)
+    return table
+
+
 def read_or_empty(spark: SparkSession, path: str, ddl: str, **options: bool) -> DataFrame:
     """A job's Parquet output, which has no rows until the job first writes it."""
     if not filesystem.exists(spark, path):

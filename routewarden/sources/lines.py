@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routewarden.functions import delimited
 from routewarden.functions.conversion import to_declared_type
 from routewarden.schemas import Table
+from routewarden.sizes import on_idle_cores
 
 BLANK = "blank"
 BAD_QUOTING = "bad_quoting"
@@ -16,7 +17,8 @@ BAD_QUOTING = "bad_quoting"
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields`` and its ``defect``: blank, bad_quoting, or null if it has none."""
     line, fields, defect = _splitting()
-    return lines.select("*", line).select("*", fields).select(*lines.columns, "fields", defect)
+    split = on_idle_cores(lines, "line_id").select("*", line).select("*", fields)
+    return split.select(*lines.columns, "fields", defect)
 
 
 def raw_rows(lines: DataFrame, table: Table) -> DataFrame:

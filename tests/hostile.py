@@ -22,7 +22,8 @@ _NEVER_NULL = {
     "run_timestamp",
 }
 _AWKWARD_TEXTS = ["", " ", "ß", "ſıa", "\\N", "NULL", 'a"b', "a,b", "a\nb", "\tAB", "😀", "ｚ", "é"]
-_AWKWARD_FIELDS = ['"', '""', '"\\"', '" 7 "', "-3", "1e1", ".5", "7.", "\t7", "٧", " ", '"a,""b"', "\r"]
+_AWKWARD_NUMBERS = ['" 7 "', "-3", "1e1", ".5", "7.", "\t7", "٧"]
+_AWKWARD_FIELDS = [*_AWKWARD_NUMBERS, '"', '""', '"\\"', " ", '"a,""b"', "\r"]
 
 
 def write_hostile_copy(source: str, target: Path) -> None:

@@ -24,7 +24,7 @@ def config(spark, tmp_path, data_root, monkeypatch) -> Config:
     return Config.read(spark, tmp_path / "routewarden.toml")
 
 
-def test_a_cycle_and_the_jobs_that_follow_it(config, capsys):
+def test_a_cycle_and_the_jobs_that_follow_it(config, data_dir, capsys):
     assert main(["cycle", "--at", "2024-01-02T03:04:05"]) == 0
     assert "incomplete_routes" in capsys.readouterr().out
     assert values(config.history.read(), "run_timestamp") == ["2024-01-02 12:04:05"] * 6
@@ -36,6 +36,7 @@ def test_a_cycle_and_the_jobs_that_follow_it(config, capsys):
         "enforce",
         "clean",
         "repair",
+        f"score {data_dir}/route_reviews.parquet",
         "stream daily-quality",
     ):
         assert main(command.split()) == 0

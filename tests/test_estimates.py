@@ -9,8 +9,7 @@ from routewarden.plans import estimates
 from routewarden.queries import audits
 from routewarden.schemas import ROUTE_KEY
 from routewarden.sources.parquet import ParquetFolder
-from tests.rows import bag, routes_of
-from tests.test_network import haversine_km
+from tests.rows import bag, haversine_km, routes_of
 
 
 @pytest.fixture(params=["data_dir", "hostile_dir"])
@@ -80,10 +79,11 @@ def test_distance_quantiles(spark, data):
 
 
 def test_the_sample_is_stratified_even_and_repeatable(spark, data):
-    groups = {airline: sorted(r.route_id for r in rows) for airline, rows in by_airline(data).items()}
+    groups = {key: sorted(r.route_id for r in rows) for key, rows in by_airline(data).items()}
+    drawn = {airline: min(len(ids), 20) for airline, ids in groups.items()}
     sample = bag(audits.review_sample(spark, data.path))
     assert Counter(row[1:] for row in sample) == {
-        (airline, len(ids) / min(len(ids), 20)): min(len(ids), 20) for airline, ids in groups.items()
+        (airline, len(groups[airline]) / size): size for airline, size in drawn.items()
     }
     places = [
         (groups[airline].index(route_id) + 0.5) / len(groups[airline])

@@ -15,7 +15,6 @@ from routewarden.jobs.incremental import IncrementalSummary
 from routewarden.jobs.load import LOAD_COUNTS_DDL, run_load
 from routewarden.jobs.report import run_report
 from routewarden.jobs.validation import History, run_validation
-from routewarden.plans.references import stored_parents
 from routewarden.plans.summary import anomaly_summary
 from routewarden.queries.scratch import copy_tables, new_database
 from routewarden.schemas import AIRLINES, AIRPORTS, ANOMALY_TYPES, LINES_DDL, ROUTES
@@ -39,6 +38,7 @@ from tests.rows import (
 )
 
 INSTANT = datetime(2024, 1, 2, 3, 4, 5, tzinfo=UTC)
+TOP_DDL = "airline_id bigint, route_count bigint, airline_rank bigint"
 
 
 @pytest.fixture
@@ -170,7 +170,7 @@ class TestReport:
         report = run_report(small_tables(spark), reports, small_deliveries(spark))
         assert six_counts(report) == [2, 2, 3, 2, 4, 0]
         assert set(values(report, "report_source")) == {"tables"}
-        top = reports.read("top_10_airlines", "airline_id long, route_count long, airline_rank long")
+        top = reports.read("top_10_airlines", TOP_DDL)
         assert [tuple(row) for row in top.collect()][-2:] == [(None, 2, 4), (77, 1, 5)]
 
     @pytest.mark.parametrize("failure", ["connecting", "querying"])
@@ -181,7 +181,7 @@ class TestReport:
         report = run_report(tables, reports, small_deliveries(spark))
         assert six_counts(report) == [2, 2, 3, 1, 4, 0]
         assert set(values(report, "report_source")) == {"files"}
-        top = reports.read("top_10_airlines", "airline_id long, route_count long, airline_rank long")
+        top = reports.read("top_10_airlines", TOP_DDL)
         assert values(top, "airline_rank") == [1, 2, 2, 3]
 
     def test_without_any_source_nothing_is_saved_or_logged(self, reports, history):
@@ -268,7 +268,7 @@ class TestMaintenance:
     def test_the_newest_export_wins_an_upsert(self, spark, database):
         stored = [(1, "Old"), (2, ""), (3, "Same"), (4, "Kept")]
         database.append(AIRPORTS, records(spark, AIRPORTS, "airport_id airport_name", stored), "a")
-        versions = [(INSTANT, "1,New"), (None, "1,Undated"), (None, "2"), (None, "3,Same"), (None, "5")]
+        versions = [(INSTANT, "1,New"), *((None, t) for t in ("1,Undated", "2", "3,Same", "5"))]
         rows = [(i, "file", i, *version) for i, version in enumerate(versions)]
         lines = small_table(spark, rows, LINES_DDL)
         merged = maintenance.upsert(database, AIRPORTS, lines)

@@ -16,8 +16,6 @@ from routewarden.session import small_table
 from routewarden.sources.parquet import ParquetFolder
 from tests.rows import bag, mapping, parents_of, routes_of, small_tables, values
 
-QUALITY_DDL = "route_count long, error_count long, roc_auc double, brier_score double"
-
 
 @pytest.fixture(params=["data_dir", "hostile_dir"])
 def data(request, spark) -> ParquetFolder:
@@ -30,11 +28,12 @@ def exact_profiles(routes, airports) -> np.ndarray:
     for airline, source, destination in routes.select(*ROUTE_KEY).collect():
         leaving[source].append((airline, destination))
         arriving[destination] += 1
-    counts = [
-        [len(leaving[i]), arriving[i], *(len({r[end] for r in leaving[i]} - {None}) for end in (0, 1))]
-        for i in values(airports, "airport_id")
-    ]
-    return np.log1p(counts)
+
+    def counts(airport: int) -> list[int]:
+        distinct = [len({route[end] for route in leaving[airport]} - {None}) for end in (0, 1)]
+        return [len(leaving[airport]), arriving[airport], *distinct]
+
+    return np.log1p([counts(airport) for airport in values(airports, "airport_id")])
 
 
 def check_peer_groups(routes, airports) -> None:
@@ -104,7 +103,8 @@ class TestErrorScores:
         assert {sign: sorted(r.route_id for r in rows if r[sign]) for sign in expected} == expected
 
     def test_the_latest_decided_review_is_the_verdict(self, spark):
-        given = [(1, 2, True), (1, 1, False), (1, 3, None), (2, 1, True), (2, 1, False), (3, 1, None)]
+        given = [(1, 2, True), (1, 1, False), (1, 3, None)]
+        given += [(2, 1, True), (2, 1, False), (3, 1, None)]
         assert set(bag(route_errors.verdicts(reviews_of(spark, given)))) == {(1, True), (2, False)}
 
     def test_held_out_verdicts_are_predicted_but_never_learned(self, spark, data_dir, reports):
@@ -112,7 +112,7 @@ class TestErrorScores:
         inputs = data.routes, stored_parents(data)
         scored = route_errors.score_routes(*inputs, data.reviews, reports)
         held_out = scored.where("data_split = 'test'").collect()
-        quality = reports.read("route_error_quality", QUALITY_DDL).first()
+        quality = reports.read(route_errors.QUALITY_REPORT, route_errors.QUALITY_DDL).first()
         assert quality.route_count == len(held_out)
         assert quality.roc_auc == pytest.approx(roc_area(held_out))
         assert quality.roc_auc >= 0.85
@@ -149,7 +149,7 @@ class TestNeighbours:
 
     def test_clusters_outliers_and_a_crowd_of_copies(self, spark):
         chance = np.random.default_rng(0)
-        clouds = [chance.normal(at, spread, (3000, 5)) for at, spread in ((0, 1), (2, 0.01), (9, 3))]
+        clouds = [chance.normal(*cloud, (3000, 5)) for cloud in ((0, 1), (2, 0.01), (9, 3))]
         self.check(spark, np.vstack([*clouds, np.ones((3000, 5)), np.full((1, 5), 1000)]))
 
     def test_a_lattice_full_of_ties(self, spark, no_broadcast):

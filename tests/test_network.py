@@ -1,6 +1,5 @@
 """The graph, clustering and similarity operators against brute force."""
 
-import math
 import random
 from collections import defaultdict
 from decimal import Decimal
@@ -16,7 +15,7 @@ from routewarden.queries.network import airport_pagerank
 from routewarden.schemas import AIRPORTS
 from routewarden.session import small_table
 from routewarden.sources.parquet import ParquetFolder
-from tests.rows import bag, mapping, parents_of, records, routes_of, values
+from tests.rows import bag, haversine_km, mapping, parents_of, records, routes_of, values
 
 ODD_LEGS = [(1, 1), (1, None), (None, 2), (1, 10**9), (10**9, 2)]
 
@@ -74,18 +73,13 @@ def solved_pagerank(nodes, legs) -> dict:
     return dict(zip(nodes, scores, strict=True))
 
 
-def haversine_km(one, other) -> float:
-    (north, east), (north2, east2) = (map(math.radians, place) for place in (one, other))
-    across = math.cos(north) * math.cos(north2) * math.sin((east - east2) / 2) ** 2
-    return 2 * 6371 * math.asin(math.sqrt(math.sin((north - north2) / 2) ** 2 + across))
-
-
 def test_components_of_a_sparse_graph_a_star_and_a_long_chain(spark, no_broadcast):
     nodes = range(3400)
     star = [(1899, leaf) for leaf in range(400, 1899)]
     legs = random_legs(400, 200) + star + list(pairwise(shuffled(range(1900, 3400))))
     assert set(bag(network.network_components(*graph(spark, nodes, legs)))) == {
-        (node, lowest, size, lowest == 400) for node, (lowest, size) in components(nodes, legs).items()
+        (node, lowest, size, lowest == 400)
+        for node, (lowest, size) in components(nodes, legs).items()
     }
 
 
@@ -119,7 +113,8 @@ def test_pagerank_with_a_hot_hub_dead_ends_and_slow_cycles(spark, no_broadcast):
     legs = random_legs(100, 150) + [(0, leaf) for leaf in range(200)] + [(0, 1)] * 50
     legs += [*pairwise(range(199, 290)), (289, 288), (291, 292), (292, 291), (293, 291)]
     ranked = network.airport_pagerank(*graph(spark, nodes, legs))
-    assert mapping(ranked, "airport_id", "score") == pytest.approx(solved_pagerank(nodes, legs), 1e-3)
+    scores = mapping(ranked, "airport_id", "score")
+    assert scores == pytest.approx(solved_pagerank(nodes, legs), 1e-3)
     assert mapping(ranked, "airport_id", "out_degree") == {
         node: len({b for a, b in legs if a == node != b}) for node in nodes
     }
@@ -160,7 +155,8 @@ def test_similar_sets_misses_no_pair(spark, no_broadcast, threshold):
     chance, sets = random.Random(3), []
     for _ in range(40):
         base = chance.sample(range(1, chance.choice([700, 5000])), chance.choice([3, 6, 30, 600]))
-        sets += [{0} | {i for i in base if chance.random() < keep} for keep in (1, 1, 0.7, 0.5, 0.4)]
+        for kept_share in (1, 1, 0.7, 0.5, 0.4):
+            sets.append({0} | {item for item in base if chance.random() < kept_share})
     rows = [(set_id, item) for set_id, items in enumerate(sets) for item in items]
     members = small_table(spark, rows + rows[:100], "set_id bigint, item bigint")
     assert set(bag(similar_sets(members, threshold, min_size=5))) == {

@@ -105,8 +105,9 @@ def test_breakdowns_add_up_to_the_summary(routes, parents):
 
 
 def test_one_way_routes(spark):
-    keys = [(1, 1, 2), (1, 2, 1), (2, 1, 2), (1, 3, 3), (1, 4, 5), (1, 4, 5), (None, 5, 4), (1, 6, 7)]
-    assert set(bag(audits.one_way_routes(routes_of(spark, [*keys, (1, 8, None)])))) == {
+    keys = [(1, 1, 2), (1, 2, 1), (2, 1, 2), (1, 3, 3), (1, 4, 5), (1, 4, 5), (None, 5, 4)]
+    keys += [(1, 6, 7), (1, 8, None)]
+    assert set(bag(audits.one_way_routes(routes_of(spark, keys)))) == {
         (2, 1, 2, 1, True),
         (1, 4, 5, 2, True),
         (1, 6, 7, 1, False),

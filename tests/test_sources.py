@@ -21,7 +21,7 @@ from tests.rows import bag, parents_of, records, routes_of, settings, values
 AWKWARD_TEXTS = [
     *[" padded ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "\\N", "NA", "NULL"],
     *["two\nlines", "two\r\nlines", "lone\rreturn", "ends\r", "#hash", "\ttab", "😀é", " "],
-    *["﻿mark", "nul\0byte", "x" * 50_000],
+    *["\ufeffmark", "nul\0byte", "x" * 50_000],
 ]
 
 
@@ -125,8 +125,8 @@ class TestFolders:
 
     def test_intermediate_tables_go_to_the_shared_folder(self, spark):
         written = snapshot(numbers(spark, 1, 5), top=F.max("id"))
-        shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-        assert written.folder.path.startswith(shared)
+        shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        assert written.folder.path.startswith(shared or spark.sparkContext.getCheckpointDir())
         assert (written.row_count, written.metrics["top"]) == (2, 5)
         written.discard()
         assert not Path(written.folder.path.removeprefix("file:")).exists()

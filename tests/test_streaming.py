@@ -29,7 +29,10 @@ class Case(NamedTuple):
 
 CASES = {
     "stream_load_routes": Case(
-        RouteLoader, ["route_lines"], lambda feed, _: [feed.stream_lines(ROUTES)], RouteLoader.routes
+        RouteLoader,
+        ["route_lines"],
+        lambda feed, _: [feed.stream_lines(ROUTES)],
+        RouteLoader.routes,
     ),
     "stream_upsert_airlines": Case(
         AirlineUpserter,
