@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may be a glob, names anything."""
+    system, target = _resolve(spark, pattern)
+    return bool(system.globStatus(target))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, target = _resolve(spark, path)
     system.mkdirs(target)

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routewarden.functions.predicates import any_null
@@ -42,7 +42,7 @@ def busiest_airports(routes: DataFrame, share: float = 0.002) -> DataFrame:
     candidate = F.when(F.expr(f"{SOURCE.id_column} IN ({listed})"), source).alias(SOURCE.id_column)
     counts = sources.groupBy(candidate).agg(F.count("*").alias("approx_routes"))
     part, whole = Fraction(str(share)).as_integer_ratio()
-    return counts.withColumn("all_routes", F.sum("approx_routes").over(Window.partitionBy())).where(
+    return counts.withColumn("all_routes", counts.agg(F.sum("approx_routes")).scalar()).where(
         source.isNotNull() & (F.col("approx_routes") * whole >= F.col("all_routes") * part)
     )
 

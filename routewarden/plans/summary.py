@@ -56,30 +56,24 @@ def add_up(counted: DataFrame) -> DataFrame:
 
 def summarize(counted: DataFrame, parents: Parents, drop_null_keys: bool = False) -> DataFrame:
     """The six counts from tallies that have one row per role and ID."""
-    tally = F.col("tally")
+    tally, amount = F.col("tally"), F.col("amount")
+    takes_part = F.isnotnull("ref_id") if drop_null_keys else F.lit(True)
+    departures = Moments.of(amount, frequency=F.when(takes_part, 1))
+    spread = counted.where(tally == SOURCE.kind).agg(departures.centred()).scalar()
     parent = F.when(tally == AIRLINE.kind, AIRLINE.parent.name).otherwise(SOURCE.parent.name)
-    known = parents.stacked(F.lit(True).alias("is_known"))
-    matched = counted.withColumn("parent_table", parent).join(known, list(PARENT_KEY), "left")
+    matched = (
+        counted.withColumn("parent_table", parent)
+        .join(parents.stacked(F.lit(True).alias("is_known")), list(PARENT_KEY), "left")
+        .withColumn("spread", spread)
+    )
 
-    counts_as = {name: tally == name for name in (DUPLICATES, INCOMPLETE)}
+    totals = {name: sum_where(tally == name, amount) for name in (DUPLICATES, INCOMPLETE)}
     for link in FOREIGN_KEYS:
-        counts_as[link.anomaly_type] = (tally == link.kind) & F.isnull("is_known")
-    is_airport = tally == SOURCE.kind
-    if drop_null_keys:
-        is_airport &= F.isnotnull("ref_id")
-
-    # N routes give fewer than √(2N) different counts, so one task can finish on their histogram.
-    histogram = matched.groupBy(F.when(is_airport, F.col("amount")).alias("departures")).agg(
-        F.count_if(is_airport).alias("airports"),
-        *(sum_where(applies, "amount").alias(name) for name, applies in counts_as.items()),
-    )
-    spread = Moments.of(F.col("departures"), F.col("airports")).over(Window.partitionBy())
-    outlying = is_outlier(F.col("departures"), F.col("spread"))
-    totals = histogram.withColumn("spread", spread.centred()).agg(
-        sum_where(outlying, "airports").alias("outlier_airports"),
-        *(F.sum(name).alias(name) for name in counts_as),
-    )
-    return totals.fillna(0).unpivot([], list(ANOMALY_TYPES), "anomaly_type", "anomaly_count")
+        totals[link.anomaly_type] = sum_where((tally == link.kind) & F.isnull("is_known"), amount)
+    outlying = (tally == SOURCE.kind) & takes_part & is_outlier(amount, F.col("spread"))
+    totals["outlier_airports"] = F.count_if(outlying)
+    one_row = matched.agg(*(totals[name].alias(name) for name in ANOMALY_TYPES))
+    return one_row.unpivot([], None, "anomaly_type", "anomaly_count")
 
 
 def summary_bars(summary: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Layouts of the flight tables and the keys that tie them together."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 
@@ -17,6 +18,10 @@ class Field:
         return self.sql_type == "string"
 
 
+def ddl_of(fields: Iterable[Field]) -> str:
+    return ", ".join(f"{field.name} {field.sql_type}" for field in fields)
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. Its first field is the primary key, delivered unless ``generated_key``."""
@@ -36,7 +41,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{field.name} {field.sql_type}" for field in self.fields)
+        return ddl_of(self.fields)
 
     @property
     def delivered_fields(self) -> tuple[Field, ...]:

@@ -31,7 +31,9 @@ class BatchTable:
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch; none before the first write."""
         folder = self.path if batch is None else self.folder(batch)
-        return read_or_empty(self.spark, folder, self.ddl, recursiveFileLookup=True)
+        if not filesystem.exists(self.spark, folder):
+            return small_table(self.spark, [], self.ddl)
+        return self.spark.read.schema(self.ddl).parquet(folder, recursiveFileLookup=True)
 
     def has(self, batch: str) -> bool:
         return filesystem.exists(self.spark, self.folder(batch))
@@ -150,13 +152,6 @@ def publish(rows: DataFrame, path: str, split_by: str | None = None) -> Versione
     return table
 
 
-def read_or_empty(spark: SparkSession, path: str, ddl: str, **options: bool) -> DataFrame:
-    """A job's Parquet output, which has no rows until the job first writes it."""
-    if not filesystem.exists(spark, path):
-        return small_table(spark, [], ddl)
-    return spark.read.schema(ddl).parquet(path, **options)
-
-
 def folder_name(label: str) -> str:
     """A free-form label as a single path element, without slashes, colons or glob characters."""
     return quote(label, safe="")

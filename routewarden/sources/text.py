@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routewarden import filesystem
 from routewarden.operators.lookup import Lookup, look_up
 from routewarden.schemas import Table
-from routewarden.sources.base import DATA_ERRORS, error_text, is_unreadable_input
+from routewarden.sources.base import DATA_ERRORS, error_text
 from routewarden.workspace import materialize
 
 _SPLIT = ("file_path", "file_block_start")
@@ -27,41 +28,33 @@ class TextFiles:
 
     def lines(self, table: Table, skipped: list[str] | None = None) -> DataFrame:
         """All lines, numbered in the order of the files' paths and then within each file."""
-        named = list(self.paths.get(table.name, []))
-        found = [path for path in named if skipped is None or self._exists(path, skipped)]
-        if not found:
-            raise FileNotFoundError(f"no file of {table.name} among {named}")
-        scan = self._scan(found)
-        return _numbered(scan) if skipped is None else self._readable_lines(scan, skipped)
-
-    def _scan(self, paths: list[str]) -> DataFrame:
+        named = self.paths.get(table.name, [])
+        absent = [path for path in named if not filesystem.has_match(self.spark, path)]
+        found = [path for path in named if path not in absent]
+        if not found or (absent and skipped is None):
+            raise FileNotFoundError(f"no delivered {table.name} at {absent}")
         # Only a line feed ends a line; a carriage return elsewhere is part of the text.
-        lines = self.spark.read.text(paths, lineSep="\n")
-        return lines.select("value", "_metadata.*").select("value", *_SPLIT, _MODIFIED)
-
-    def _exists(self, path: str, skipped: list[str]) -> bool:
+        text = self.spark.read.text(found, lineSep="\n")
+        scan = text.select("value", "_metadata.*").select("value", *_SPLIT, _MODIFIED)
+        if skipped is None:
+            return _numbered(scan)
+        skipped.extend(f"no file at {path}" for path in absent)
+        return _readable_lines(scan, skipped)
+
+
+def _readable_lines(scan: DataFrame, skipped: list[str]) -> DataFrame:
+    """Leave a damaged file out whole; ``ignoreCorruptFiles`` would keep its first lines."""
+    left_out = set()
+    while True:
         try:
-            self._scan([path])
+            return _numbered(scan)
         except DATA_ERRORS as error:
-            if not is_unreadable_input(error):
+            damaged = _damaged_file(error)
+            if damaged is None or damaged in left_out:
                 raise
+            left_out.add(damaged)
             skipped.append(error_text(error))
-            return False
-        return True
-
-    def _readable_lines(self, scan: DataFrame, skipped: list[str]) -> DataFrame:
-        """Leave a damaged file out whole; ``ignoreCorruptFiles`` would keep its first lines."""
-        left_out = set()
-        while True:
-            try:
-                return _numbered(scan)
-            except DATA_ERRORS as error:
-                damaged = _damaged_file(error)
-                if damaged is None or damaged in left_out:
-                    raise
-                left_out.add(damaged)
-                skipped.append(error_text(error))
-                scan = scan.where(~F.col("file_path").isin(damaged, damaged.replace(":///", ":/")))
+            scan = scan.where(~F.col("file_path").isin(damaged, damaged.replace(":///", ":/")))
 
 
 def _damaged_file(error: Exception) -> str | None:

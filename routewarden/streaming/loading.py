@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routewarden.plans.corrections import VERSION_ORDER, newest_versions
-from routewarden.schemas import AIRLINES, ROUTES
-from routewarden.sources.folders import KeyedTable, read_or_empty
+from routewarden.schemas import AIRLINES, ROUTES, ddl_of
+from routewarden.sources.folders import BatchTable, KeyedTable, staging_folder
 from routewarden.sources.lines import BLANK, typed_lines
 from routewarden.streaming.job import StreamJob
 
@@ -20,33 +20,49 @@ class RouteLoader(StreamJob):
     """
 
     def start(self, route_lines: DataFrame) -> StreamingQuery:
-        unseen = route_lines.select("file_name", "line_no", "raw_line").dropDuplicates()
-        is_loaded = F.isnull("defect")
-        rows = (
-            typed_lines(unseen, ROUTES)
-            .where(is_loaded | (F.col("defect") != BLANK))
-            .select(
-                "file_name",
-                "line_no",
-                *ROUTES.delivered_columns,
-                F.when(~is_loaded, F.col("raw_line")).alias("raw_line"),
-                F.when(is_loaded, "loaded").otherwise("quarantined").alias("outcome"),
-            )
+        # Unlike dropDuplicates, an aggregate merges a line's copies before they are shuffled.
+        # In a stream the current time is that of the batch, and is the same if it is replayed.
+        this_batch = F.current_timestamp()
+        unseen = (
+            route_lines.withColumn("batch", this_batch)
+            .groupBy("file_name", "line_no", "raw_line")
+            .agg(F.min("batch").alias("first_batch"))
+            .where(F.col("first_batch") == this_batch)
         )
-        writer = rows.writeStream.format("parquet").partitionBy("outcome")
-        return self._start(writer.option("path", f"{self.folder}/lines"))
+        lines = typed_lines(unseen, ROUTES).where(~F.equal_null("defect", F.lit(BLANK)))
+        return self._start(lines.writeStream.outputMode("update").foreachBatch(self._store))
 
     def routes(self) -> DataFrame:
-        return self._stored("loaded").select("file_name", "line_no", *ROUTES.delivered_columns)
+        return self._routes.read()
 
     def quarantine(self) -> DataFrame:
         """The lines whose quoting is broken."""
-        return self._stored("quarantined").select("file_name", "line_no", "raw_line")
+        return self._quarantine.read()
 
-    def _stored(self, outcome: str) -> DataFrame:
-        ddl = f"file_name string, line_no int, {ROUTES.ddl}, raw_line string, outcome string"
-        lines = read_or_empty(self.spark, f"{self.folder}/lines", ddl)
-        return lines.where(F.col("outcome") == outcome)
+    @cached_property
+    def _routes(self) -> BatchTable:
+        ddl = f"file_name string, line_no int, {ddl_of(ROUTES.delivered_fields)}"
+        return BatchTable(self.spark, f"{self.folder}/routes", ddl)
+
+    @cached_property
+    def _quarantine(self) -> BatchTable:
+        ddl = "file_name string, line_no int, raw_line string"
+        return BatchTable(self.spark, f"{self.folder}/quarantine", ddl)
+
+    def _store(self, lines: DataFrame, batch_id: int) -> None:
+        """A replayed batch is written again, which Spark's state needs, but is not added again."""
+        is_broken = F.isnotnull("defect")
+        staged = staging_folder(self.spark, self.folder)
+        lines.select(
+            "file_name",
+            "line_no",
+            *ROUTES.delivered_columns,
+            F.when(is_broken, F.col("raw_line")).alias("raw_line"),
+            is_broken.alias("broken"),
+        ).write.parquet(staged.path, mode="append", partitionBy="broken")
+        self._routes.adopt(f"{staged.path}/broken=false", str(batch_id))
+        self._quarantine.adopt(f"{staged.path}/broken=true", str(batch_id))
+        staged.remove()
 
 
 class AirlineUpserter(StreamJob):

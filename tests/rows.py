@@ -120,7 +120,8 @@ def haversine_km(one, other) -> float:
 
 def final_plan(frame: DataFrame) -> str:
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plans = frame._jdf.queryExecution().executedPlan().toString()
+    return plans.split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

@@ -16,8 +16,8 @@ from routewarden.jobs.load import LOAD_COUNTS_DDL, run_load
 from routewarden.jobs.report import run_report
 from routewarden.jobs.validation import History, run_validation
 from routewarden.plans.summary import anomaly_summary
-from routewarden.queries.scratch import copy_tables, new_database
-from routewarden.schemas import AIRLINES, AIRPORTS, ANOMALY_TYPES, LINES_DDL, ROUTES
+from routewarden.queries.scratch import copy_tables, empty_relational_database, new_database
+from routewarden.schemas import AIRLINES, AIRPORTS, ANOMALY_TYPES, LINES_DDL, ROUTES, TABLES
 from routewarden.session import small_table
 from routewarden.sources.base import DATA_ERRORS
 from routewarden.sources.jdbc import JdbcDatabase
@@ -173,6 +173,14 @@ class TestReport:
         top = reports.read("top_10_airlines", TOP_DDL)
         assert [tuple(row) for row in top.collect()][-2:] == [(None, 2, 4), (77, 1, 5)]
 
+    def test_tables_in_a_relational_database(self, spark, reports):
+        tables, database = small_tables(spark), empty_relational_database(spark)
+        for table in TABLES:
+            database.append(table, tables.read(table))
+        assert six_counts(run_report(database, reports)) == [2, 2, 3, 2, 4, 0]
+        status = checks.run_integrity_checks(database, reports).collect()
+        assert [row.row_count for row in status] == [2, 2, 3, 2, 4]
+
     @pytest.mark.parametrize("failure", ["connecting", "querying"])
     def test_all_figures_fall_back_to_the_files(self, spark, reports, failure):
         tables = failing_while_read(small_tables(spark))

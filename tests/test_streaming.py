@@ -113,6 +113,13 @@ def test_badly_quoted_lines_are_quarantined_once(spark, tmp_path):
     assert values(job.routes(), "line_no") == [3, 4]
 
 
+def test_state_is_on_disk_without_changing_the_session(spark, hostile_dir, tmp_path):
+    job = DuplicateTracker(spark, str(tmp_path))
+    job.start(ParquetFolder(spark, hostile_dir).stream(ROUTES)).awaitTermination()
+    assert any(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_each_refresh_is_logged_once(spark, tmp_path):
     feed, parents = ParquetFolder(spark, str(tmp_path)), parents_of(spark, [1, 2], [1])
     job = ContinuousValidation(spark, str(tmp_path / "job"), interval="100 milliseconds")
