@@ -49,6 +49,7 @@ def run_window_checks(tables: StoredTables, reports: ReportFolder) -> DataFrame:
     if outliers.error_text is None:
         ranks = run_check(reports, "airline_rank", lambda: volume.airline_rank(tables.read(ROUTES)))
     else:
+        reports.archive("airline_rank")
         ranks = Status("airline_rank", error_text="not run, because outlier_airports failed")
     return small_table(reports.spark, [outliers, ranks], STATUS_DDL)
 
@@ -56,14 +57,15 @@ def run_window_checks(tables: StoredTables, reports: ReportFolder) -> DataFrame:
 def run_check(reports: ReportFolder, name: str, findings: Callable[[], DataFrame]) -> Status:
     """Save a check's findings, or else the error as the one-row report ``<name>_error``.
 
-    A success empties the error report of an earlier run.
+    Afterwards only one of the two exists, so that no earlier outcome passes for this one.
     """
     try:
-        status = Status(name, row_count=reports.save(name, findings()))
+        row_count = reports.save(name, findings())
     except DATA_ERRORS as error:
-        status = Status(name, error_text=error_text(error))
-        log.warning("%s failed: %s", name, status.error_text)
-    errors = [(status.error_text,)] if status.error_text else []
-    if errors or reports.has(f"{name}_error"):
-        reports.save_small(f"{name}_error", small_table(reports.spark, errors, "error string"))
-    return status
+        text = error_text(error)
+        log.warning("%s failed: %s", name, text)
+        reports.archive(name)
+        reports.save_small(f"{name}_error", small_table(reports.spark, [(text,)], "error string"))
+        return Status(name, error_text=text)
+    reports.archive(f"{name}_error")
+    return Status(name, row_count)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routewarden.operators.keys import union_all
 from routewarden.operators.lookup import Lookup, look_up
 from routewarden.plans import summary
 from routewarden.plans.integrity import key_counts
@@ -39,8 +40,8 @@ class IncrementalSummary:
         def save_routes() -> None:
             key_counts(routes).write.parquet(f"{staged.path}/route_keys")
             keys = self.spark.read.schema(_KEYS_DDL).parquet(f"{staged.path}/route_keys")
-            added = summary.tallies(keys, F.sum("route_count"), self._newly_repeated(keys))
-            running = summary.add_up(self._tallies().unionByName(added))
+            added = summary.id_tallies(keys, F.sum("route_count")), self._added_key_tallies(keys)
+            running = summary.add_up(union_all([self._tallies(), *added]))
             running.write.parquet(f"{staged.path}/tallies")
 
         def save_parents() -> None:
@@ -61,22 +62,22 @@ class IncrementalSummary:
         known = Parents(*(self._known(table) for table in PARENTS))
         return summary.summarize(self._tallies(), known)
 
-    def _newly_repeated(self, keys: DataFrame) -> DataFrame:
-        """The keys whose second route is among the new ones."""
+    def _added_key_tallies(self, keys: DataFrame) -> DataFrame:
+        """A key counts as a duplicate in the update that brings its second route."""
         if not self._updates.batches():
-            return keys.where("route_count > 1")
+            return summary.key_tallies(keys, F.col("route_count") > 1)
         saved = self._part("route_keys", _KEYS_DDL, self._updates.batches())
         if fits_broadcast(keys):
             # A small delivery then costs a scan of the saved keys, but no shuffle of them.
             is_delivered = Lookup(keys.select(*ROUTE_KEY), ROUTE_KEY, "left_semi", nulls_match=True)
             saved = look_up(saved, is_delivered, spread_by=ROUTE_KEY)
-        return (
-            saved.withColumn("before", F.col("route_count"))
+        merged = (
+            saved.selectExpr(*ROUTE_KEY, "route_count AS before", "0 AS route_count")
             .unionByName(keys.withColumn("before", F.lit(0)))
             .groupBy(*ROUTE_KEY)
-            .agg(F.sum("before").alias("before"), F.sum("route_count").alias("after"))
-            .where("before < 2 AND after >= 2")
+            .agg(F.sum("before").alias("before"), F.sum("route_count").alias("route_count"))
         )
+        return summary.key_tallies(merged, F.expr("before < 2 AND before + route_count >= 2"))
 
     def _tallies(self) -> DataFrame:
         return self._latest("tallies", summary.TALLIES_DDL)

@@ -87,9 +87,10 @@ def _iterate(
         state, superseded = _store(results, recent), state
         if superseded:
             superseded.discard()
-        low, high, total = (state.metrics[name] or 0.0 for name in ("low", "high", "total"))
+        low, high = min(state.metrics["low"] or 0, 0), max(state.metrics["high"] or 0, 0)
         if high - low <= tolerance * (1 - high):
-            return state.rows.select("node", (F.col(f"y{block}") / total).alias("score"))
+            score = F.col(f"y{block}") / state.metrics["total"]
+            return state.rows.select("node", score.alias("score"))
         blend = _best_blend(state, recent) if block < _BLENDED_BLOCKS else F.col(f"y{block}")
         started = state.rows.withColumn("start", blend)
         stepped = _block(started.select("node", F.col("start").alias(f"y{block + 1}")), lists, hot)

@@ -6,7 +6,9 @@ chains, so from then on each pass also doubles the length of the shortcuts along
 takes a logarithmic number of passes instead of one per leg.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,39 +40,54 @@ def fewest_legs(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     is_reached = Lookup(reached.rows.select("search", "node"), ["search", "node"], "left_anti")
     remaining = materialize(look_up(edges, is_reached, spread_by=_EDGE))
-    outskirts = _follow_chains(_store(reached.rows.where("fresh")), remaining)
-    return reached.rows.where("NOT fresh").unionByName(outskirts).drop("fresh")
+    return reached.rows.unionByName(_follow_chains(reached.rows, remaining)).drop("fresh")
 
 
-def _follow_chains(reached: Snapshot, edges: DataFrame) -> DataFrame:
-    """Shortcuts are real paths and all edges stay, so they change only the number of passes."""
-    ways, longest = [edges], _chain_links(edges)
-    while _frontier_size(reached):
-        advance = partial(_advance, reached, union_all(ways))
-        if longest is None:
-            reached = advance()
-            continue
-        lengthen = partial(snapshot, _doubled(longest))
-        reached, shortcuts = run_together(edges.sparkSession, [advance, lengthen])
-        longest = shortcuts.rows if shortcuts.row_count else None
-        ways.append(shortcuts.rows)
-    return reached.rows
+def _follow_chains(core: DataFrame, edges: DataFrame) -> DataFrame:
+    """The nodes beyond the ``core``, over the edges that do not lead back into it.
+
+    Shortcuts are real paths and all edges stay, so they change only the number of passes.
+    """
+    ways, shortcuts = [edges], _shortcuts(edges)
+    next_pass = partial(_improve, core.limit(0), _offers(core, edges))
+    while True:
+        lengthen = partial(list, islice(shortcuts, 1))
+        reached, longer = run_together(edges.sparkSession, [next_pass, lengthen])
+        if not _frontier_size(reached):
+            return reached.rows
+        ways += longer
+        next_pass = partial(_advance, reached, union_all(ways))
 
 
 def _advance(reached: Snapshot, ways: DataFrame) -> Snapshot:
-    """Go one way further from each node that the last pass improved."""
-    frontier = reached.rows.where("fresh").select("search", F.col("node").alias("origin"), "legs")
+    advanced = _improve(reached.rows, _offers(reached.rows, ways))
+    reached.discard()
+    return advanced
+
+
+def _offers(reached: DataFrame, ways: DataFrame) -> DataFrame:
+    """Where one more way leads from the ``fresh`` nodes, those that the last pass improved."""
+    frontier = reached.where("fresh").select("search", F.col("node").alias("origin"), "legs")
     arrivals = look_up(ways, Lookup(frontier, ["search", "origin"], "inner"), spread_by=_EDGE)
-    offers = arrivals.select("search", "node", (F.col("legs") + F.col("length")).alias("legs"))
-    known = reached.rows.select("search", "node", "legs", F.col("legs").alias("known"))
-    is_improved = ~F.equal_null(F.min("legs"), F.min("known"))
-    advanced = _store(
-        known.unionByName(offers, allowMissingColumns=True)
+    return arrivals.selectExpr("search", "node", "legs + length AS legs")
+
+
+def _improve(known: DataFrame, offers: DataFrame) -> Snapshot:
+    is_improved = ~F.equal_null(F.min("legs"), F.min("known_legs"))
+    return _store(
+        known.selectExpr("search", "node", "legs", "legs AS known_legs")
+        .unionByName(offers, allowMissingColumns=True)
         .groupBy("search", "node")
         .agg(F.min("legs").alias("legs"), is_improved.alias("fresh"))
     )
-    reached.discard()
-    return advanced
+
+
+def _shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """The ways of 2, 4, 8, ... legs along chains, each table computed only when asked for."""
+    longest = _chain_links(edges)
+    while (doubled := snapshot(_doubled(longest))).row_count:
+        longest = doubled.rows
+        yield longest
 
 
 def _chain_links(ways: DataFrame) -> DataFrame:

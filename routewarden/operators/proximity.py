@@ -85,10 +85,10 @@ def _cube_links(points: DataFrame, cubes: DataFrame, limit: float, reach: float)
     pairs, links = _neighbours(cubes, limit).where(may_link), []
     for level in count(1):
         judged = snapshot(pairs.withColumn("linked", is_linked), open=F.count_if(~F.col("linked")))
-        links.append(judged.rows.where("linked").select("a", "b").distinct())
+        links.append(judged.rows.where("linked").select("a", "b"))
         if not judged.metrics["open"]:
-            return union_all(links)
-        is_settled = Lookup(links[-1], ["a", "b"], "left_anti")
+            return union_all(links).distinct()
+        is_settled = Lookup(links[-1].distinct(), ["a", "b"], "left_anti")
         unsettled = look_up(judged.rows, is_settled, spread_by=["one.node", "other.node"])
         pairs = _refined(unsettled, points, level, may_link)
 

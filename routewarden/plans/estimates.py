@@ -9,9 +9,9 @@ from routewarden.functions.predicates import any_null
 from routewarden.operators.ranking import first_per_group
 from routewarden.plans.volume import routes_per
 from routewarden.schemas import AIRLINE, AIRPORT_PAIR, SOURCE
-from routewarden.session import shuffle_partitions
+from routewarden.session import shuffle_partitions, small_table
 
-# 2¹³ registers give a standard error of about 1.15 percent; small counts are exact.
+# 2¹³ registers give a standard error of about 1.15 percent, and far less for small counts.
 _SKETCH_BITS = 13
 
 
@@ -37,10 +37,13 @@ def busiest_airports(routes: DataFrame, share: float = 0.002) -> DataFrame:
     # One task merges all sketches, so there is one per core rather than one per file split.
     spark = routes.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    candidates = sources.coalesce(tasks).freqItems([SOURCE.id_column], share / 2).first()[0]
-    listed = ", ".join(["NULL", *(f"{airport}L" for airport in candidates)])
-    candidate = F.when(F.expr(f"{SOURCE.id_column} IN ({listed})"), source).alias(SOURCE.id_column)
-    counts = sources.groupBy(candidate).agg(F.count("*").alias("approx_routes"))
+    frequent = sources.coalesce(tasks).freqItems([SOURCE.id_column], share / 2).first()[0]
+    candidates = F.broadcast(small_table(spark, zip(frequent), "candidate bigint"))
+    counts = (
+        sources.join(candidates, source == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias(SOURCE.id_column))
+        .agg(F.count("*").alias("approx_routes"))
+    )
     part, whole = Fraction(str(share)).as_integer_ratio()
     return counts.withColumn("all_routes", counts.agg(F.sum("approx_routes")).scalar()).where(
         source.isNotNull() & (F.col("approx_routes") * whole >= F.col("all_routes") * part)

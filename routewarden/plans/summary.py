@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewarden.functions.moments import Moments, is_outlier
-from routewarden.functions.predicates import sum_where
+from routewarden.functions.predicates import any_null, sum_where
 from routewarden.operators.keys import union_all
 from routewarden.operators.ranking import largest_first
-from routewarden.plans.integrity import duplicate_routes, incomplete_routes
+from routewarden.plans.integrity import key_counts
 from routewarden.plans.references import PARENT_KEY, Parents
-from routewarden.schemas import AIRLINE, ANOMALY_TYPES, FOREIGN_KEYS, SOURCE
+from routewarden.schemas import AIRLINE, ANOMALY_TYPES, FOREIGN_KEYS, ROUTE_KEY, SOURCE
 
 DUPLICATES = "duplicate_routes"
 INCOMPLETE = "incomplete_routes"
@@ -30,23 +30,35 @@ def anomaly_summary(routes: DataFrame, parents: Parents, drop_null_keys: bool =
     ``drop_null_keys`` is the rule for raw files: keys with a null are no duplicates, and routes
     without a source take no part in the outlier test.
     """
-    counted = tallies(routes, F.count("*"), duplicate_routes(routes, drop_null_keys))
-    return summarize(counted, parents, drop_null_keys)
+    is_duplicate = F.col("route_count") > 1
+    if drop_null_keys:
+        is_duplicate &= ~any_null(ROUTE_KEY)
+    by_id, by_key = id_tallies(routes, F.count("*")), key_tallies(key_counts(routes), is_duplicate)
+    return summarize(by_id.unionByName(by_key), parents, drop_null_keys)
 
 
-def tallies(routes: DataFrame, route_count: Column, repeated_keys: DataFrame) -> DataFrame:
-    """One ``amount`` per ``tally`` and ``ref_id``. The aggregate ``route_count`` counts routes."""
+def id_tallies(routes: DataFrame, route_count: Column) -> DataFrame:
+    """The routes of each ID in each role, counted by the aggregate ``route_count``.
 
-    def total(name: str, rows: DataFrame, amount: Column) -> DataFrame:
-        return rows.agg(F.lit(name), F.lit(None).cast("bigint"), amount)
-
-    parts = [
-        routes.groupBy(link.id_column).agg(route_count).select(F.lit(link.kind), "*")
+    Each role reads only its own column and groups by a single integer, which is Spark's fastest
+    kind of aggregation.
+    """
+    return union_all(
+        routes.groupBy(F.col(link.id_column).alias("ref_id"))
+        .agg(route_count.alias("amount"))
+        .select(F.lit(link.kind).alias("tally"), "*")
         for link in FOREIGN_KEYS
-    ]
-    parts.append(total(INCOMPLETE, incomplete_routes(routes), route_count))
-    parts.append(total(DUPLICATES, repeated_keys, F.count("*")))
-    return union_all(part.toDF("tally", "ref_id", "amount") for part in parts)
+    )
+
+
+def key_tallies(keys: DataFrame, is_duplicate: Column) -> DataFrame:
+    """The incomplete routes and the duplicates among route keys that have a ``route_count``."""
+    totals = keys.agg(
+        F.lit(None).cast("bigint").alias("ref_id"),
+        sum_where(any_null(ROUTE_KEY), "route_count").alias(INCOMPLETE),
+        F.count_if(is_duplicate).alias(DUPLICATES),
+    )
+    return totals.unpivot("ref_id", None, "tally", "amount")
 
 
 def add_up(counted: DataFrame) -> DataFrame:

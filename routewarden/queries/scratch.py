@@ -18,6 +18,15 @@ from routewarden.workspace import scratch_folder
 
 JDBC_URL_SETTING = "spark.routewarden.jdbc.url"
 
+# No log file in the working folder, and buffers that suit one bulk insert.
+_DERBY_SETTINGS = {
+    "derby.stream.error.file": os.devnull,
+    "derby.storage.pageSize": 32 << 10,
+    "derby.storage.logBufferSize": 1 << 20,
+    "derby.storage.logSwitchInterval": 64 << 20,
+    "derby.storage.checkpointInterval": 128 << 20,
+}
+
 
 def new_reports(spark: SparkSession) -> ReportFolder:
     return ReportFolder(spark, scratch_folder(spark))
@@ -49,7 +58,8 @@ def empty_relational_database(spark: SparkSession) -> JdbcDatabase:
     if not is_single_process(spark):
         raise RuntimeError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
     scheme, _, folder = filesystem.qualified(spark, scratch_folder(spark)).partition(":")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
+    for name, value in _DERBY_SETTINGS.items():
+        spark._jvm.System.getProperties().putIfAbsent(name, str(value))
     storage = "directory" if scheme == "file" else "memory"
     return JdbcDatabase(spark, f"jdbc:derby:{storage}:{folder}/database;create=true", connections=2)
 

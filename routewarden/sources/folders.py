@@ -6,7 +6,7 @@ HDFS and other hierarchical file systems. Each table is meant to have one writer
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -128,8 +128,9 @@ class KeyedTable:
         self.key, self.order, self.keep = key, order, keep
         self._versions = VersionedTable(spark, path, ddl)
 
-    def read(self) -> DataFrame:
-        winners = last_per_key(self._versions.read(), self.key, self.order)
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table. ``only`` may pick some keys, before any row is shuffled."""
+        winners = last_per_key(only(self._versions.read()), self.key, self.order)
         return winners if self.keep is None else winners.where(self.keep)
 
     def start_from(self, rows: DataFrame) -> None:

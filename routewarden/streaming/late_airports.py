@@ -1,5 +1,6 @@
 """Matching the route feed with the airport feed."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -58,22 +59,26 @@ class LateAirportTracker(StreamJob):
 
     def _revise(self, mentions: DataFrame, batch_id: int) -> None:
         batch = snapshot(mentions)
-        arrived = batch.rows.where(F.col("feed") == AIRPORTS.name).groupBy(_AIRPORT)
-        arrived = arrived.agg(F.min("exported").alias("known_from"))
-        self._airports.upsert(arrived)
+        airports, routes = (batch.rows.where(F.col("feed") == t.name) for t in (AIRPORTS, ROUTES))
+        self._airports.upsert(airports.groupBy(_AIRPORT).agg(F.min("exported").alias("known_from")))
 
         route = ["line_id", _AIRPORT, "exported"]
-        has_arrived = Lookup(arrived.select(_AIRPORT), [_AIRPORT], "left_semi")
-        reopened = look_up(self._findings.read(), has_arrived, spread_by=["line_id"])
-        new = batch.rows.where(F.col("feed") == ROUTES.name)
-        routes = new.select(*route, F.lit(False).alias("was_found")).unionByName(
+        reopened = self._findings.read(only=_mentioned_in(airports))
+        pending = routes.select(*route, F.lit(False).alias("was_found")).unionByName(
             reopened.select(*route, F.lit(True).alias("was_found"))
         )
-        judged = look_up(routes, Lookup(self._airports.read(), [_AIRPORT]), spread_by=["line_id"])
+        known = self._airports.read(only=_mentioned_in(batch.rows))
+        judged = look_up(pending, Lookup(known, [_AIRPORT]), spread_by=["line_id"])
         self._findings.upsert(judged.where(F.col("was_found") | self._findings.keep))
         batch.discard()
 
 
+def _mentioned_in(mentions: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Picks the stored rows of the mentioned airports, so that a small batch shuffles little."""
+    mentioned = Lookup(mentions.select(_AIRPORT).distinct(), [_AIRPORT], "left_semi")
+    return lambda stored: look_up(stored, mentioned, spread_by=stored.columns)
+
+
 def _mentions(lines: DataFrame, table: Table, id_column: str) -> DataFrame:
     """Which airport each line names, and when it was exported, in microseconds."""
     rows = typed_rows(lines, table).select(

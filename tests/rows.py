@@ -1,6 +1,7 @@
 """Small, made-up tables for the tests, and helpers to look at results."""
 
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -119,9 +120,10 @@ def haversine_km(one, other) -> float:
 
 
 def final_plan(frame: DataFrame) -> str:
+    """The plan as it ran, without the plans that it and its subqueries started from."""
     frame.collect()
     plans = frame._jdf.queryExecution().executedPlan().toString()
-    return plans.split("\n+- == Initial Plan ==")[0]
+    return re.sub(r"^([ :]*)\+- == Initial Plan ==\n(\1   .*\n)*", "", plans, flags=re.MULTILINE)
 
 
 @contextmanager

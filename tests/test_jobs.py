@@ -156,7 +156,10 @@ class TestChecks:
 
         checks.run_integrity_checks(tables, reports)
         assert values(reports.read("missing_airlines", ROUTES.ddl), "route_id") == [11, 12, 13]
-        assert reports.read("missing_airlines_error", "error string").isEmpty()
+        assert not reports.has("missing_airlines_error")
+
+        checks.run_integrity_checks(without(tables, "airlines"), reports)
+        assert not reports.has("missing_airlines")
 
     def test_the_window_checks_stop_at_the_first_failure(self, spark, reports):
         tables = failing_while_read(small_tables(spark))

@@ -85,8 +85,18 @@ class TestReports:
         assert reports.save("ids", numbers(spark)) == 0
         assert [file.read_text() for file in Path(reports.path, "ids").glob("*.csv")] == ["id\n"]
 
+    def test_an_earlier_report_is_never_lost(self, spark, reports):
+        reports.save_small("ids", numbers(spark, 1))
+        with pytest.raises(DATA_ERRORS):
+            reports.save("ids", failing(spark))
+        assert values(reports.read("ids", "id bigint"), "id") == [1]
+        reports.save("ids", reports.read("ids", "id bigint").selectExpr("id + 1 AS id"))
+        assert values(reports.read("ids", "id bigint"), "id") == [2]
+        archived = Path(reports.path, "_earlier").glob("*/*.csv")
+        assert [file.read_text() for file in archived] == ["id\n1\n"]
+
     def test_a_name_cannot_point_outside_its_own_subfolder(self, spark, reports):
-        for name in ("", "..", "a/b"):
+        for name in ("", "..", "a/b", "_earlier"):
             with pytest.raises(ValueError):
                 reports.save(name, numbers(spark))
 
