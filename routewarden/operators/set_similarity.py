@@ -4,7 +4,8 @@ With each set's items ordered from rare to common, two similar sets must share o
 few items (Xiao, Wang, Lin and Yu, WWW 2008). So sets meet only over rare items, never over a hub
 that all of them contain. Bounds from sizes, positions and bit signatures (Sandes, Teodoro and
 Melo, 2017) discard nearly all meetings inside the join, and the rest are counted exactly. Sets
-stay one row per item throughout, so a huge one is spread over tasks like any other rows.
+stay one row per item throughout, so a huge one is spread over tasks like any other rows, and of
+identical sets only one takes part.
 """
 
 from fractions import Fraction
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from routewarden.operators.keys import count_by
 from routewarden.operators.lookup import Lookup, look_up
 from routewarden.operators.numbering import with_row_numbers
-from routewarden.workspace import materialize
+from routewarden.workspace import materialize, materialize_if_large
 
 _SIGNATURE = ("bits0", "bits1", "bits2", "bits3")
 
@@ -29,17 +30,17 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         raise ValueError("the threshold must be above 0 and at most 1")
     ratio = Fraction(str(threshold))
     members = materialize(members.select("set_id", "item").distinct())
-    candidates = materialize(_candidates(_ranked_items(members, min_size), ratio))
-    either = F.col("sizes") - F.col("shared_count")
-    return (
-        _with_shared_count(candidates, members)
-        .where(_suffices(F.col("shared_count"), F.col("sizes"), ratio))
-        .select(
-            F.least("small_id", "large_id").alias("a"),
-            F.greatest("small_id", "large_id").alias("b"),
-            "shared_count",
-            (F.col("shared_count") / either).alias("similarity"),
-        )
+    sets = materialize(_described_sets(members, min_size))
+    distinct_sets = sets.where("set_id = leader").drop("leader")
+    candidates = materialize(_candidates(_ranked_items(members, distinct_sets), ratio))
+
+    shared, sizes = F.col("shared_count"), F.col("sizes")
+    similar = _with_shared_count(candidates, members).where(_suffices(shared, sizes, ratio))
+    return _for_all_copies(similar, sets).select(
+        F.least("one", "other").alias("a"),
+        F.greatest("one", "other").alias("b"),
+        shared,
+        (shared / (sizes - shared)).alias("similarity"),
     )
 
 
@@ -48,18 +49,31 @@ def _suffices(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
 
-def _ranked_items(members: DataFrame, min_size: int) -> DataFrame:
-    """Each ``item`` of each set, with the set's facts and how many items ``remain`` from it on."""
-    holders = Lookup(count_by(members, ["item"], "holders"), ["item"], "inner")
-    rated = look_up(members, holders, spread_by=["set_id"])
-    ordered = with_row_numbers(rated, ["set_id", "holders", "item"], "position")
+def _described_sets(members: DataFrame, min_size: int) -> DataFrame:
+    """Each set's ``size``, signature and ``leader``: the lowest ID with the same 128-bit digest."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)))
+    sets = materialize_if_large(
+        members.groupBy("set_id")
+        .agg(F.count("*").alias("size"), digest.alias("digest"), *_signature())
+        .where(F.col("size") >= min_size)
+    )
+    leaders = sets.groupBy("digest").agg(F.min("set_id").alias("leader"))
+    return look_up(sets, Lookup(leaders, ["digest"]), spread_by=["set_id"]).drop("digest")
+
 
-    sets = ordered.groupBy("set_id").agg(
-        F.count("*").alias("size"), F.max("position").alias("last"), *_signature()
+def _ranked_items(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each ``item`` of the sets, with the set's facts and how many items ``remain`` from it on."""
+    rated = look_up(
+        members,
+        Lookup(sets.select("set_id"), ["set_id"], "left_semi"),
+        Lookup(materialize_if_large(count_by(members, ["item"], "holders")), ["item"], "inner"),
+        spread_by=["set_id", "item"],
     )
-    large_enough = Lookup(sets.where(F.col("size") >= min_size), ["set_id"], "inner")
+    ordered = with_row_numbers(rated, ["set_id", "holders", "item"], "position")
+    ends = ordered.groupBy("set_id").agg(F.max("position").alias("last"))
+    facts = Lookup(materialize_if_large(sets.join(ends, "set_id")), ["set_id"], "inner")
     return (
-        look_up(ordered.where("holders > 1"), large_enough, spread_by=["item"])
+        look_up(ordered.where("holders > 1"), facts, spread_by=["item"])
         .withColumn("remain", F.col("last") - F.col("position") + 1)
         .drop("holders", "position", "last")
     )
@@ -108,3 +122,14 @@ def _with_shared_count(candidates: DataFrame, members: DataFrame) -> DataFrame:
     wanted = look_up(small_items, Lookup(candidates, ["small_id"], "inner"), spread_by=["item"])
     shared = wanted.join(members.toDF("large_id", "item"), ["large_id", "item"], "left_semi")
     return count_by(shared, candidates.columns, "shared_count")
+
+
+def _for_all_copies(similar: DataFrame, sets: DataFrame) -> DataFrame:
+    """Repeat each similar pair of leaders for every ``one`` and ``other`` set that they lead."""
+    identical = sets.where("set_id <> leader").selectExpr("leader", "leader", "2 * size", "size")
+    pairs = materialize_if_large(similar.union(identical.toDF(*similar.columns).distinct()))
+    ones = sets.selectExpr("set_id AS one", "leader AS small_id")
+    others = sets.selectExpr("set_id AS other", "leader AS large_id")
+    halves = materialize(look_up(ones, Lookup(pairs, ["small_id"], "inner"), spread_by=["one"]))
+    once = F.expr("small_id <> large_id OR one < other")
+    return look_up(others, Lookup(halves, ["large_id"], "inner", where=once), spread_by=["other"])

@@ -12,6 +12,7 @@ from routewarden.operators.lookup import Lookup, look_up
 from routewarden.operators.proximity import proximity_labels
 from routewarden.plans.references import parent_ids
 from routewarden.schemas import DESTINATION, SOURCE
+from routewarden.sizes import fits_broadcast
 from routewarden.workspace import materialize, materialize_if_large
 
 _DEGREES_PER_HOUR = 15
@@ -46,13 +47,14 @@ def distance_outliers(routes: DataFrame, airports: DataFrame, deviations: float
     """The routes that are unusually long or short for one of their aircraft types.
 
     A metre of slack keeps rounding from flagging routes of a type that all have the same length.
+    The lengths are needed twice, so they are stored if it takes shuffles to find them.
     """
-    types = F.array_distinct(F.split(ascii_upper(F.col("equipment")), " "))
-    flights = (
-        with_distance(routes, airports)
-        .select("route_id", F.explode(types).alias("aircraft_type"), "distance_km")
-        .where("aircraft_type <> ''")
-    )
+    measured = with_distance(routes, airports).select("route_id", "equipment", "distance_km")
+    if not fits_broadcast(airports):
+        measured = materialize(measured)
+    types = F.explode(F.array_distinct(F.split(ascii_upper(F.col("equipment")), " ")))
+    flights = measured.select("route_id", types.alias("aircraft_type"), "distance_km")
+    flights = flights.where("aircraft_type <> ''")
     usual = flights.groupBy("aircraft_type").agg(
         F.avg("distance_km").alias("avg_km"), F.stddev_pop("distance_km").alias("std_km")
     )

@@ -111,8 +111,11 @@ def route_anomaly_flags(routes: DataFrame, parents: Parents) -> DataFrame:
 
 def broken_references(routes: DataFrame, parents: Parents) -> DataFrame:
     """One row per route and link whose ID is null or unknown, as `route_references` has them."""
-    known = Lookup(parents.stacked(), PARENT_KEY, "left_anti")
-    return look_up(route_references(routes, "route_id"), known, spread_by=["route_id"])
+    flags = {link.kind: F.col(link.missing_flag) for link in FOREIGN_KEYS}
+    affected = with_missing_flags(routes, parents, ["route_id"]).where(any_of(flags.values()))
+    is_broken = any_of((F.col("ref_kind") == kind) & flag for kind, flag in flags.items())
+    links = route_references(affected, "route_id", *flags.values())
+    return links.where(is_broken).drop(*flags.values())
 
 
 def missing_reference_worklist(routes: DataFrame, parents: Parents) -> DataFrame:

@@ -8,6 +8,9 @@ from routewarden.sources.reports import ReportFolder
 from tests.hostile import write_hostile_copy
 from tests.rows import settings
 
+# Thousands of tiny jobs never repay the JVM's optimising compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",

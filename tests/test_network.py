@@ -8,8 +8,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from routewarden.operators import paths
-from routewarden.operators.set_similarity import similar_sets
+from routewarden.operators import paths, set_similarity
 from routewarden.plans import geography, network
 from routewarden.queries.network import airport_pagerank
 from routewarden.schemas import AIRPORTS
@@ -159,8 +158,22 @@ def test_similar_sets_misses_no_pair(spark, no_broadcast, threshold):
             sets.append({0} | {item for item in base if chance.random() < kept_share})
     rows = [(set_id, item) for set_id, items in enumerate(sets) for item in items]
     members = small_table(spark, rows + rows[:100], "set_id bigint, item bigint")
-    assert set(bag(similar_sets(members, threshold, min_size=5))) == {
+    assert set(bag(set_similarity.similar_sets(members, threshold, min_size=5))) == {
         (a, b, len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if min(len(one), len(other)) >= 5 and len(one & other) / len(one | other) >= threshold
     }
+
+
+def test_a_crowd_of_identical_sets_is_searched_as_one(spark, monkeypatch):
+    verified, verify = [], set_similarity._with_shared_count
+
+    def count_and_verify(candidates, members):
+        verified.append(candidates.count())
+        return verify(candidates, members)
+
+    monkeypatch.setattr(set_similarity, "_with_shared_count", count_and_verify)
+    members = spark.range(1, 1000 * 40).selectExpr("id div 40 AS set_id", "id % 40 AS item")
+    pairs = set_similarity.similar_sets(members, 0.5).groupBy("shared_count").count()
+    assert mapping(pairs, "shared_count", "count") == {39: 999, 40: 999 * 998 // 2}
+    assert verified == [1]
