@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from routewarden.config import Config, ConfigError
 from routewarden.jobs import checks, maintenance
@@ -18,7 +19,7 @@ from routewarden.jobs.load import run_load
 from routewarden.jobs.report import run_report
 from routewarden.jobs.validation import run_validation
 from routewarden.learning import route_errors
-from routewarden.plans.history import latest_summary
+from routewarden.plans.history import run_id
 from routewarden.plans.references import stored_parents
 from routewarden.queries.catalog import all_queries
 from routewarden.schemas import AIRLINES, AIRPORTS, REVIEWS_DDL, ROUTES, TABLES
@@ -86,7 +87,7 @@ def validate(config: Config, at: datetime) -> DataFrame:
     history = run_validation(
         config.tables, config.reports, config.history, at, config.time_zone, config.fallback
     )
-    return latest_summary(history)
+    return history.where(F.col("run_id") == run_id(at))
 
 
 def cycle(config: Config, at: datetime, stage: str | None) -> DataFrame:
@@ -95,7 +96,7 @@ def cycle(config: Config, at: datetime, stage: str | None) -> DataFrame:
     run = Cycle(
         config.deliveries, config.database, config.reports, config.history, at, config.time_zone
     )
-    return latest_summary(run.run(stage))
+    return run.run(stage).where(F.col("run_id") == run_id(at))
 
 
 def import_history(config: Config, csv_path: str) -> None:

@@ -65,8 +65,9 @@ class OwnFolder:
 
     def keep_as(self, new_path: str) -> None:
         system, target = _resolve(self._spark, self.path)
-        rename(self._spark, self.path, new_path)
+        # In this order, a shutdown cannot be emptying the folder while it is being published.
         system.cancelDeleteOnExit(target)
+        rename(self._spark, self.path, new_path)
         self.path = new_path
 
     def remove(self) -> None:

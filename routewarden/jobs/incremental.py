@@ -14,6 +14,7 @@ from routewarden.sizes import fits_broadcast
 from routewarden.sources.base import Deliveries
 from routewarden.sources.folders import BatchTable, staging_folder
 from routewarden.sources.lines import typed_rows
+from routewarden.workspace import materialize_if_large
 
 _KEYS_DDL = f"{ROUTE_KEY_DDL}, route_count bigint"
 
@@ -66,11 +67,7 @@ class IncrementalSummary:
         """A key counts as a duplicate in the update that brings its second route."""
         if not self._updates.batches():
             return summary.key_tallies(keys, F.col("route_count") > 1)
-        saved = self._part("route_keys", _KEYS_DDL, self._updates.batches())
-        if fits_broadcast(keys):
-            # A small delivery then costs a scan of the saved keys, but no shuffle of them.
-            is_delivered = Lookup(keys.select(*ROUTE_KEY), ROUTE_KEY, "left_semi", nulls_match=True)
-            saved = look_up(saved, is_delivered, spread_by=ROUTE_KEY)
+        saved = _narrowed(self._part("route_keys", _KEYS_DDL, self._updates.batches()), keys)
         merged = (
             saved.selectExpr(*ROUTE_KEY, "route_count AS before", "0 AS route_count")
             .unionByName(keys.withColumn("before", F.lit(0)))
@@ -93,3 +90,15 @@ class IncrementalSummary:
             return small_table(self.spark, [], ddl)
         folders = [f"{self._updates.folder(update)}/{part}" for update in updates]
         return self.spark.read.schema(ddl).parquet(*folders)
+
+
+def _narrowed(saved: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop saved keys that the new ones cannot repeat, as far as that goes without a shuffle."""
+    if fits_broadcast(keys):
+        delivered = keys.select(*ROUTE_KEY)
+    else:
+        delivered = materialize_if_large(keys.select("airline_id").distinct())
+    if not fits_broadcast(delivered):
+        return saved
+    is_delivered = Lookup(delivered, delivered.columns, "left_semi", nulls_match=True)
+    return look_up(saved, is_delivered, spread_by=ROUTE_KEY)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from routewarden.plans.corrections import VERSION_ORDER, newest_versions
 from routewarden.schemas import AIRLINES, ROUTES, ddl_of
-from routewarden.sources.folders import BatchTable, KeyedTable, staging_folder
+from routewarden.sources.folders import BatchTable, KeyedTable, VersionedTable
 from routewarden.sources.lines import BLANK, typed_lines
 from routewarden.streaming.job import StreamJob
 
@@ -49,20 +49,23 @@ class RouteLoader(StreamJob):
         ddl = "file_name string, line_no int, raw_line string"
         return BatchTable(self.spark, f"{self.folder}/quarantine", ddl)
 
+    @cached_property
+    def _last_batch(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/_last_batch", self._routes.ddl)
+
     def _store(self, lines: DataFrame, batch_id: int) -> None:
         """A replayed batch is written again, which Spark's state needs, but is not added again."""
         is_broken = F.isnotnull("defect")
-        staged = staging_folder(self.spark, self.folder)
-        lines.select(
+        rows = lines.select(
             "file_name",
             "line_no",
             *ROUTES.delivered_columns,
             F.when(is_broken, F.col("raw_line")).alias("raw_line"),
             is_broken.alias("broken"),
-        ).write.parquet(staged.path, mode="append", partitionBy="broken")
-        self._routes.adopt(f"{staged.path}/broken=false", str(batch_id))
-        self._quarantine.adopt(f"{staged.path}/broken=true", str(batch_id))
-        staged.remove()
+        )
+        self._last_batch.replace(rows, split_by="broken")
+        self._routes.adopt(self._last_batch.part("broken", "false").path, str(batch_id))
+        self._quarantine.adopt(self._last_batch.part("broken", "true").path, str(batch_id))
 
 
 class AirlineUpserter(StreamJob):

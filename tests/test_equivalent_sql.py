@@ -6,6 +6,7 @@ import pytest
 from routewarden.queries.catalog import all_queries
 from routewarden.queries.equivalent_sql import statements
 from tests.compare import TABLE_NAMES, assert_same_table, sql_result
+from tests.rows import settings
 
 QUERIES, SQL = all_queries(), statements()
 
@@ -34,6 +35,14 @@ def test_hostile_tables_without_broadcasts(spark, hostile_dir, no_broadcast, nam
     check(spark, name, hostile_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["run_load", "incremental_summary", "repair_route_ids", "stream_daily_quality"]
+)
+def test_when_only_the_smallest_tables_can_be_broadcast(spark, data_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"}):
+        check(spark, name, data_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(spark, empty_dir, name):
     if name in SQL:
