@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routewarden.functions.predicates import all_of
-from routewarden.session import shuffle_partitions, small_table
+from routewarden.session import shuffle_partitions
 from routewarden.sizes import estimated_bytes, fits_broadcast
 
 _SAMPLE_BYTES = 16 << 20
@@ -87,11 +87,11 @@ class HotKeys:
         key_hash = F.xxhash64(*(F.col(name).try_cast(sample.schema[name].dataType) for name in on))
         counts = sample.groupBy(key_hash.alias("key_hash")).count()
         shares = counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
-        hot = [
-            (key.key_hash, math.ceil(key.share * partitions * _SHARDS_PER_PARTITION))
+        hot = ", ".join(
+            f"({key.key_hash}L, {math.ceil(key.share * partitions * _SHARDS_PER_PARTITION)}L)"
             for key in shares.where(f"count > 1 AND share * {partitions} > 0.5").collect()
-        ]
-        shard_counts = small_table(spark, hot, "_key_hash bigint, _shards bigint") if hot else None
+        )
+        shard_counts = spark.sql(f"VALUES {hot} AS hot(_key_hash, _shards)") if hot else None
         return cls(on, key_hash, shard_counts)
 
     @property
