@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -52,6 +53,29 @@ class Snapshot:
         self.folder.remove()
 
 
+class TemporaryTables:
+    """Frees the snapshots made inside a ``with`` block when the block ends."""
+
+    current: ContextVar["TemporaryTables | None"] = ContextVar("temporary_tables", default=None)
+
+    def __enter__(self) -> "TemporaryTables":
+        self.folders: list[OwnFolder] = []
+        self._outer = self.current.get()
+        self.current.set(self)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.current.set(self._outer)
+        for folder in self.folders:
+            folder.remove()
+
+    def spare(self, result: Snapshot) -> None:
+        """Let a snapshot outlive this block, though not one around it."""
+        self.folders.remove(result.folder)
+        if self._outer:
+            self._outer.folders.append(result.folder)
+
+
 def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
     """Write ``rows`` to the shared folder and evaluate aggregate ``metrics`` in the same pass.
 
@@ -60,6 +84,8 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
     """
     spark = rows.sparkSession
     folder = _new_folder(spark)
+    if scope := TemporaryTables.current.get():
+        scope.folders.append(folder)
     path = f"{folder.path}/rows"
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
