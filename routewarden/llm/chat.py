@@ -103,7 +103,7 @@ def _final_messages(events: DataFrame) -> DataFrame:
     so_far = log.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     event, opens = F.struct("seq", "kind", "role", "text"), F.col("kind") == "message"
 
-    events = events.withColumns({"kind_order": kind_order}).withColumn(
+    events = events.withColumn("kind_order", kind_order).withColumn(
         "redelivered", F.col("seq").isNotNull() & F.lag(event).over(log).eqNullSafe(event)
     )
     steps = events.where("NOT redelivered").withColumns(
@@ -141,10 +141,11 @@ def _rendered(messages: DataFrame) -> DataFrame:
     width = F.length("header") + F.col("length") + len(_CLOSE)
     turns = turns.withColumn("stop", F.sum(width).over(so_far) - len(_CLOSE))
     span = F.struct((F.col("stop") - F.col("length")).alias("start"), "stop")
+    learned = F.when(F.col("role") == "assistant", span)
     in_order = F.sort_array(F.collect_list(F.struct("stop", "rendered")))
     return turns.groupBy("conv_id", "part").agg(
         F.array_join(in_order["rendered"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == "assistant", span))).alias("loss_spans"),
+        F.sort_array(F.collect_list(learned)).alias("loss_spans"),
     )
 
 

@@ -116,10 +116,9 @@ def _site_tree(parsed: DataFrame, min_pages: int) -> DataFrame:
         F.count("*").alias("styles"),
         (F.sum(count * F.ln(count)) / F.sum(count)).alias("sameness"),
     )
-    features = (
-        pages.select("host", F.inline("blocks"))
-        .groupBy(_site_node(), "feature")
-        .agg(F.count("*").alias("count"), *(F.sum(name).alias(name) for name in ("length", "linked")))
+    blocks = pages.select("host", F.inline("blocks"))
+    features = blocks.groupBy(_site_node(), "feature").agg(
+        F.count("*").alias("count"), *(F.sum(name).alias(name) for name in ("length", "linked"))
     )
     contents = features.groupBy("site_node").agg(
         (F.sum(F.col("length") * F.ln(count)) / F.sum("length")).alias("spread"),

@@ -1,24 +1,30 @@
 """The operators with their production settings, as functions of ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings``, each as ``<name>.parquet``.
+The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings``, each as
+``<name>.parquet``.
 """
 
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewarden.llm.bpe import decode, encode
 from routewarden.llm.columns import or_empty, word_count
+from routewarden.llm.embedding_dedup import embedding_groups
 from routewarden.llm.exact_dedup import exact_duplicates
 from routewarden.llm.html_extraction import extract_main_text
+from routewarden.llm.jaccard_join import jaccard_groups
+from routewarden.llm.line_dedup import remove_repeated_lines
 from routewarden.llm.mixing import cyclic_weights, plan_mix
 from routewarden.llm.token_counts import count_tokens
+from routewarden.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from routewarden.llm.vocabulary import Vocabulary
 
 SOURCE_WEIGHTS = (1, 2, 3)
 CONTEXT_TOKENS = 512
+TOXIC_FROM = 0.5
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -31,8 +37,14 @@ def read_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary.read(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def train_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit the model on the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix as large as the corpus takes from each document, in three epochs at most."""
+    """The words that a mix as large as the corpus takes from each document, in up to 3 epochs."""
     docs = read_table(spark, data_dir, "documents")
     sized = docs.select("doc_id", "source", word_count("text").alias("size"))
     plan = plan_mix(sized, cyclic_weights(docs, SOURCE_WEIGHTS), F.col("size"))
@@ -68,3 +80,32 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether it was held out of training."""
+    model = train_toxicity_model(spark, data_dir)
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), model)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to those of its label with a cosine of 0.93 or more, and their group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that share 80% of their words with an earlier line."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs, similarity=0.8)
+
+
+def ngram_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of those that share 85% of their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_groups(docs, similarity=0.85, shingle_words=4).drop("text_hash")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

@@ -1,8 +1,11 @@
 """Intermediate results of jobs whose shuffles are about as large as the corpus."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 
-from routewarden.workspace import Snapshot, snapshot
+from routewarden.workspace import Snapshot, TemporaryTables, snapshot
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,3 +22,16 @@ def stage(rows: DataFrame, **metrics: Column) -> Snapshot:
         return snapshot(rows, **metrics)
     finally:
         settings.set(_FREE_SHUFFLES, before)
+
+
+def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator write its result at once, and then free the tables that it staged."""
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        with TemporaryTables() as tables:
+            result = stage(operator(*arguments, **options))
+            tables.spare(result)
+        return result.rows
+
+    return run
