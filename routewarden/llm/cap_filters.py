@@ -21,6 +21,7 @@ _FEWEST_FILTERS = 1 << 16
 _MOST_CODEWORDS = 2048
 _NARROWEST_BLOCK = 32
 _GROWTH_PER_BLOCK = 4
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ class ProductCode:
         i, j = np.nonzero(np.outer(places, places) <= len(places))
         for cost in others:
             cheapest = np.sort(cheapest[:, i] + cost[:, j], axis=1)[:, : len(places)]
-        return cheapest[:, -1]
+        return cheapest[:, -1] + _ROUNDING
 
 
 def most_differing_bits(cosine: float) -> int:

@@ -172,7 +172,7 @@ def _trained(sample: pa.Table, landmarks: int, random: np.random.Generator) -> T
     in_toxic = sample["toxic"].to_numpy()[document]
 
     def mentions(side: np.ndarray) -> np.ndarray:
-        """In how many sentences each word stands; copies count once, and a document twice at most."""
+        """The sentences that have each word; copies count once, a document twice at most."""
         in_sentences, in_documents = (
             _distinct_count(which[side], unit[side], len(words)) for unit in (wording, document)
         )
