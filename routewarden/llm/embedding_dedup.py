@@ -52,7 +52,7 @@ def embedding_groups(
     items = distinct_items(rows.where("digest IS NOT NULL"))
 
     decoded = stage(_decoded(items, filters_per_vector, seed)).rows
-    differing = sum(F.bit_count(F.expr(f"{half} ^ other_{half}")) for half in ("high", "low"))
+    differing = F.expr("bit_count(own.high ^ other.high) + bit_count(own.low ^ other.low)")
     plausible = differing <= most_differing_bits(min_cosine)
     met = live_postings(_postings(decoded), plausible, _postings(key_sample(decoded)))
 

@@ -14,7 +14,8 @@ All joins are semi-joins, which stop at a line's first match, so no pair ever be
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routewarden.llm.columns import WHITE_SPACE, WORD, digest, or_empty, packed, unpacked
+from routewarden.functions.predicates import any_of
+from routewarden.llm.columns import WORD, digest, or_empty, packed, unpacked
 from routewarden.llm.jaccard import Threshold
 from routewarden.llm.neighbourhoods import live_postings, neighbourhoods
 from routewarden.llm.sketches import bit, dense_array, might_contain
@@ -22,6 +23,7 @@ from routewarden.llm.staging import leaves_only_its_result, stage
 from routewarden.operators.lookup import Lookup, key_sample, look_up
 from routewarden.sizes import estimated_bytes
 
+_OTHER_WHITE_SPACE = "\t\v\f\r"
 _FEWEST_COUNTERS, _MOST_COUNTERS = 1 << 12, 1 << 22
 _BYTES_PER_COUNTER = 1 << 10
 _RARITY_BITS = 6
@@ -74,7 +76,7 @@ def _first_occurrences(texts: DataFrame, threshold: Threshold, chunk_words: int)
     lines = stage(_distinct_lines(texts, threshold)).rows
     met = live_postings(
         _postings(lines, threshold),
-        _may_match(threshold, F.col("position"), F.col("other_position")),
+        _may_match(threshold, F.col("own.position"), F.col("other.position")),
         sample=_postings(key_sample(lines), threshold),
     )
     members = stage(neighbourhoods(met).join(lines.drop("prefix"), "node")).rows
@@ -87,8 +89,16 @@ def _document() -> Column:
     return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash")).alias("document")
 
 
+def _lines() -> Column:
+    """The lines with blanks as their only white space, as Java splits fastest at one character."""
+    text = F.col("text")
+    has_other = any_of(text.contains(character) for character in _OTHER_WHITE_SPACE)
+    blanked = F.regexp_replace(text, f"[{_OTHER_WHITE_SPACE}]", " ")
+    return F.split(F.when(has_other, blanked).otherwise(text), "\n")
+
+
 def _word_hashes(line: Column) -> Column:
-    words = F.array_remove(F.split(line, WHITE_SPACE), "")
+    words = F.array_remove(F.split(line, " "), "")
     return F.array_distinct(F.transform(words, _word_hash))
 
 
@@ -97,8 +107,8 @@ def _word_hash(word: Column) -> Column:
 
 
 def _distinct_lines(texts: DataFrame, threshold: Threshold) -> DataFrame:
-    """A ``node`` for each distinct set: its first ``place``, ``size``, signatures and ``prefix``."""
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    """A ``node`` per distinct set: its first ``place``, ``size``, signatures and ``prefix``."""
+    lines = texts.select("document", F.posexplode(_lines()).alias("number", "line"))
     sets = lines.select(F.struct("document", "number"), _word_hashes(F.col("line")))
     sets = _in_order_of_rarity(sets.toDF("place", "words"), texts)
     size = F.size("words").cast("bigint")
@@ -128,7 +138,8 @@ def _in_order_of_rarity(sets: DataFrame, texts: DataFrame) -> DataFrame:
         grade = F.get("grades", slot(word_hash)).cast("bigint")
         return F.shiftleft(grade, 63 - _RARITY_BITS).bitwiseOR(word_hash)
 
-    words = texts.select(F.explode(F.split("text", WHITE_SPACE)).alias("word"))
+    lines = texts.select(F.explode(_lines()).alias("line"))
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
     grade = F.least(F.log2(F.count("*")) * 2, F.lit(2**_RARITY_BITS - 1)).cast("tinyint")
     grades = words.groupBy(slot(_word_hash(F.col("word"))).alias("slot")).agg(grade.alias("value"))
     return sets.withColumn("grades", dense_array(grades, counters)).select(
@@ -164,13 +175,13 @@ def _postings(lines: DataFrame, threshold: Threshold) -> DataFrame:
 
 def _may_match(threshold: Threshold, skipped: Column | int, other_skipped: Column | int) -> Column:
     """The filters, for two lines that have none of the words in common that each has skipped."""
-    size, other_size = F.col("size"), F.col("other_size")
+    size, other_size = F.col("own.size"), F.col("other.size")
     both = size + other_size
     # The length filter is the positional filter with nothing skipped.
     passes = threshold.is_met(F.least(size - skipped, other_size - other_skipped), both)
     for parts in _SIGNATURES:
         names = [f"signature_{part}_of_{parts}" for part in range(parts)]
-        differing = F.expr(" + ".join(f"bit_count({name} ^ other_{name})" for name in names))
+        differing = F.expr(" + ".join(f"bit_count(own.{name} ^ other.{name})" for name in names))
         passes &= F.coalesce(threshold.is_met(both - differing, 2 * both), F.lit(True))
     return passes
 
@@ -187,7 +198,7 @@ def _with_words(members: DataFrame, texts: DataFrame) -> DataFrame:
         return F.struct(line.node.alias("node"), words.alias("words"))
 
     # As a generator's output the text is split once, not again for each wanted line.
-    split = sources.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+    split = sources.withColumn("lines", F.explode(F.array(_lines())))
     return stage(members.join(split.select(F.inline(F.transform("wanted", fetched))), "node")).rows
 
 
@@ -202,16 +213,13 @@ def _later_matches(members: DataFrame, threshold: Threshold, chunk_words: int) -
     chunks = shelved.groupBy(*shelf).agg(F.ceil(F.sum("size") / chunk_words).alias("chunks"))
     chunks = stage(chunks.where("chunks > 1"))
     shelved = look_up(shelved, Lookup(chunks.rows, shelf), spread_by=["node"])
-    described = [name for name in members.columns if name not in ("neighbourhood", "indexed")]
-    earlier = shelved.select(
-        *shelf,
-        F.pmod(F.xxhash64("node"), F.coalesce("chunks", F.lit(1))).alias("chunk"),
-        *(F.col(name).alias(f"other_{name}") for name in described),
-    )
+    line = F.struct(*members.drop("neighbourhood", "indexed", "node").columns)
+    chunk = F.pmod(F.xxhash64("node"), F.coalesce("chunks", F.lit(1)))
+    earlier = shelved.select(*shelf, chunk.alias("chunk"), line.alias("other"))
 
-    shared = F.size(F.array_intersect("words", "other_words")).cast("bigint")
-    verified = threshold.is_met(shared, F.col("size") + F.col("other_size"))
-    matches = (F.col("other_place") < F.col("place")) & _may_match(threshold, 0, 0) & verified
+    shared = F.size(F.array_intersect("own.words", "other.words")).cast("bigint")
+    verified = threshold.is_met(shared, F.expr("own.size + other.size"))
+    matches = F.expr("other.place < own.place") & _may_match(threshold, 0, 0) & verified
 
     def matched(probes: DataFrame) -> DataFrame:
         lookup = Lookup(earlier, [*shelf, "chunk"], "left_semi", where=matches)
@@ -219,6 +227,7 @@ def _later_matches(members: DataFrame, threshold: Threshold, chunk_words: int) -
 
     shelves = F.array_distinct(F.array(F.lit(True), ~F.col("indexed")))
     probes = members.withColumn("shelf", F.explode(shelves))
+    probes = probes.select(*shelf, "node", line.alias("own"))
     found = matched(probes.withColumn("chunk", F.lit(0).cast("bigint")))
     if not chunks.row_count:
         return found

@@ -6,8 +6,6 @@ millions of rows. Here the holders of a key join one neighbourhood instead, and
 same holders give the same one. Every step is linear in the postings.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +17,22 @@ from routewarden.session import shuffle_partitions
 def live_postings(postings: DataFrame, plausible: Column, sample: DataFrame) -> DataFrame:
     """The postings whose key another node has too, such that the two are ``plausible`` partners.
 
-    That condition names the other's columns ``other_<name>``. A key that is too crowded for one
-    task, as judged from a ``sample`` of the postings, is not joined: all its postings pass.
+    That condition names their columns ``own.<name>`` and ``other.<name>``. A key that is too
+    crowded for one task, as judged from a ``sample`` of the postings, is not joined: all its
+    postings pass.
     """
     crowded = F.col("key").isin(_crowded_keys(sample))
-    index = postings.where(~crowded & F.col("indexed"))
-    probes = _with_partner(postings.where(~crowded & ~F.col("indexed")), index, plausible)
-    parts = [
-        postings.where(crowded),
-        probes,
-        _with_partner(index, index, plausible),
-        _with_partner(index, probes, plausible),
-    ]
-    return reduce(DataFrame.union, parts).select("key", "node", "indexed")
+    # With the very same columns on either side of a join, Spark shuffles each half only once.
+    index = postings.where(~crowded).where("indexed").drop("indexed")
+    probes = postings.where(~crowded).where("NOT indexed").drop("indexed")
+    probes = _with_partner(probes, index, plausible)
+    met = _with_partner(index, index, plausible).union(_with_partner(index, probes, plausible))
+    return (
+        postings.where(crowded)
+        .select("key", "node", "indexed")
+        .union(met.select("key", "node", F.lit(True)))
+        .union(probes.select("key", "node", F.lit(False)))
+    )
 
 
 def neighbourhoods(postings: DataFrame) -> DataFrame:
@@ -54,9 +55,8 @@ def neighbourhoods(postings: DataFrame) -> DataFrame:
 
 
 def _with_partner(postings: DataFrame, others: DataFrame, plausible: Column) -> DataFrame:
-    others = others.toDF(*(f"other_{name}" for name in others.columns))
-    meet = (F.col("key") == F.col("other_key")) & (F.col("node") != F.col("other_node"))
-    return postings.join(others.hint("merge"), meet & plausible, "left_semi")
+    meet = F.expr("own.key = other.key AND own.node <> other.node") & plausible
+    return postings.alias("own").join(others.alias("other").hint("merge"), meet, "left_semi")
 
 
 def _crowded_keys(sample: DataFrame) -> list[int]:
