@@ -8,6 +8,7 @@ expression. One route in five is held out to measure the result.
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -44,34 +45,52 @@ SIGNS = (
 )
 
 QUALITY_REPORT = "route_error_quality"
-QUALITY_DDL = "route_count bigint, error_count bigint, roc_auc double, brier_score double"
+QUALITY_DDL = (
+    "route_count bigint, error_count bigint, roc_auc double, brier_score double, model string"
+)
 
 _HOLD_OUT_EVERY = 5
 
 
+class ModelKind(StrEnum):
+    """The regression on all signs, or two scores: for routes with and without a broken link.
+
+    Best is the regression if the verdicts are many and clear enough for it to beat the rule by
+    Akaike's criterion.
+    """
+
+    REGRESSION = "regression"
+    RULE = "rule"
+    BEST = "best"
+
+
 @dataclass(frozen=True)
 class ErrorModel:
     """The log-odds that a route is wrong: ``intercept`` plus the weights of its signs.
 
-    With ``any_sign`` only the largest weight counts.
+    Under the rule only the largest weight counts.
     """
 
     intercept: float
     weights: Mapping[str, float]
-    any_sign: bool = False
+    kind: ModelKind = ModelKind.REGRESSION
 
     def score(self) -> Column:
         terms = [F.col(sign).cast("double") * weight for sign, weight in self.weights.items()]
-        log_odds = self.intercept + (F.greatest(*terms) if self.any_sign else sum(terms))
-        return 1 / (1 + F.exp(-log_odds))
+        from_signs = F.greatest(*terms) if self.kind == ModelKind.RULE else sum(terms)
+        return 1 / (1 + F.exp(-(self.intercept + from_signs)))
 
 
 def score_routes(
-    routes: DataFrame, parents: Parents, reviews: DataFrame, reports: ReportFolder
+    routes: DataFrame,
+    parents: Parents,
+    reviews: DataFrame,
+    reports: ReportFolder,
+    kind: ModelKind = ModelKind.BEST,
 ) -> DataFrame:
     """Each route's ``data_split``, ``verdict`` and ``error_score``.
 
-    The quality on the test routes is saved as the report ``route_error_quality``.
+    The report ``route_error_quality`` names the model used and its quality on the test routes.
     """
     split = (
         F.when(F.isnull("verdict"), "unreviewed")
@@ -80,9 +99,11 @@ def score_routes(
     )
     judged = warning_signs(routes, parents).join(verdicts(reviews), "route_id", "left")
     examples = materialize(judged.withColumn("data_split", split))
-    score = fit(examples.where("data_split = 'train'")).score()
-    scored = examples.select("route_id", "data_split", "verdict", score.alias("error_score"))
-    reports.save_small(QUALITY_REPORT, quality(scored.where("data_split = 'test'")))
+    model = fit(examples.where("data_split = 'train'"), kind)
+    score = model.score().alias("error_score")
+    scored = examples.select("route_id", "data_split", "verdict", score)
+    measured = quality(scored.where("data_split = 'test'"))
+    reports.save_small(QUALITY_REPORT, measured.withColumn("model", F.lit(model.kind.value)))
     return scored
 
 
@@ -144,17 +165,19 @@ def warning_signs(routes: DataFrame, parents: Parents) -> DataFrame:
     return joined.select("route_id", *(signs[name].alias(name) for name in SIGNS)).fillna(False)
 
 
-def fit(examples: DataFrame) -> ErrorModel:
+def fit(examples: DataFrame, kind: ModelKind = ModelKind.BEST) -> ErrorModel:
     """The model for routes with ``SIGNS`` and a ``verdict``.
 
-    If the verdicts are too few or too noisy for the regression to beat "has a broken link" by
-    Akaike's criterion, that simple rule is kept.
+    Asking for the regression is an error unless both verdicts occur.
     """
     # At most two rows per combination of signs. Sorting them makes the fit repeat exactly.
     counted = examples.groupBy(*SIGNS, "verdict").count()
     counts = sorted(counted.collect())
     simple, simple_loss = _fit_broken_link_rule(counts)
-    if len({row.verdict for row in counts}) < 2:
+    one_sided = len({row.verdict for row in counts}) < 2
+    if one_sided and kind == ModelKind.REGRESSION:
+        raise ValueError("a regression needs both right and wrong routes to learn from")
+    if one_sided or ModelKind(kind) == ModelKind.RULE:
         return simple
 
     total = sum(row["count"] for row in counts)
@@ -164,7 +187,8 @@ def fit(examples: DataFrame) -> ErrorModel:
     fitted = regression.fit(
         VectorAssembler(inputCols=list(SIGNS), outputCol="features").transform(labelled)
     )
-    if fitted.summary.objectiveHistory[-1] * total + len(SIGNS) > simple_loss:
+    penalised_loss = fitted.summary.objectiveHistory[-1] * total + len(SIGNS)
+    if kind == ModelKind.BEST and penalised_loss > simple_loss:
         return simple
     return ErrorModel(fitted.intercept, dict(zip(SIGNS, fitted.coefficients.tolist(), strict=True)))
 
@@ -212,4 +236,4 @@ def _fit_broken_link_rule(counts: list) -> tuple[ErrorModel, float]:
         count * math.log1p(math.exp((-1 if verdict else 1) * (sound + weight * is_broken)))
         for (is_broken, verdict), count in tally.items()
     )
-    return ErrorModel(sound, dict.fromkeys(BROKEN_LINK_SIGNS, weight), any_sign=True), loss
+    return ErrorModel(sound, dict.fromkeys(BROKEN_LINK_SIGNS, weight), ModelKind.RULE), loss

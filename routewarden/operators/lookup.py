@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from routewarden.functions.predicates import all_of
 from routewarden.session import shuffle_partitions
 from routewarden.sizes import estimated_bytes, fits_broadcast
+from routewarden.workspace import snapshot
 
 _SAMPLE_BYTES = 16 << 20
 _SMALLEST_SAMPLE = 0.001
 _SHARDS_PER_PARTITION = 8
+_MOST_FILTERS = 200
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,8 @@ class Lookup:
     """A table to join on columns that it shares by name with the rows.
 
     ``how`` is left, inner, left_semi or left_anti. ``where`` is a further join condition. Apart
-    from ``on``, the two sides must have no column name in common.
+    from ``on``, the two sides must have no column name in common. ``many`` says that the table too
+    may have many rows of a key, whose work then is the product of its rows on both sides.
     """
 
     table: DataFrame
@@ -35,6 +38,7 @@ class Lookup:
     how: str = "left"
     nulls_match: bool = False
     where: Column | None = None
+    many: bool = False
 
 
 def look_up(
@@ -52,14 +56,38 @@ def look_up(
     joined = rows
     for lookup in lookups:
         if fits_broadcast(lookup.table):
-            joined = _join(joined, F.broadcast(lookup.table), lookup.on, lookup)
+            dealt = _over_all_tasks(joined, spread_by) if lookup.many else joined
+            joined = _join(dealt, F.broadcast(lookup.table), lookup.on, lookup)
         else:
-            hot = HotKeys.find(sample() if sample else key_sample(rows), lookup.on)
+            partners = lookup.table if lookup.many else None
+            hot = HotKeys.find(sample() if sample else key_sample(rows), lookup.on, partners)
             dealt, copied = hot.deal(joined, spread_by), hot.copy(lookup.table)
+            dealt = _over_all_tasks(dealt, hot.join_columns) if lookup.many else dealt
             joined = _join(dealt, copied, hot.join_columns, lookup).drop(HotKeys.SHARD)
     return joined
 
 
+def cut_down(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop rows that match no ``wanted`` row of integers, as far as that needs no shuffle.
+
+    A few rows become filters, by which a sorted table skips files and pages. More are broadcast
+    if they fit, and otherwise the last column is left out of account. Null equals nothing.
+    """
+    if not wanted.columns:
+        return table
+    distinct = snapshot(wanted.distinct())
+    if distinct.row_count <= _MOST_FILTERS:
+        # Parquet judges an IN list by its lowest and highest value, so each row is spelled out.
+        matches = (
+            " AND ".join(f"{name} = {number}L" for name, number in row.asDict().items())
+            for row in distinct.rows.dropna().collect()
+        )
+        return table.where(" OR ".join(matches) or "false")
+    if fits_broadcast(distinct.rows):
+        return table.join(F.broadcast(distinct.rows), wanted.columns, "semi").select(table.columns)
+    return cut_down(table, distinct.rows.drop(wanted.columns[-1]))
+
+
 def key_sample(rows: DataFrame) -> DataFrame:
     """Enough of the rows to tell which keys are hot."""
     fraction = _SAMPLE_BYTES / max(estimated_bytes(rows), 1)
@@ -81,11 +109,19 @@ class HotKeys:
     shard_counts: DataFrame | None
 
     @classmethod
-    def find(cls, sample: DataFrame, on: Sequence[str]) -> "HotKeys":
+    def find(
+        cls, sample: DataFrame, on: Sequence[str], partners: DataFrame | None = None
+    ) -> "HotKeys":
+        """With ``partners``, each sampled row weighs as many as it meets there."""
         spark = sample.sparkSession
         partitions = shuffle_partitions(spark)
-        key_hash = F.xxhash64(*(F.col(name).try_cast(sample.schema[name].dataType) for name in on))
+        types = {name: sample.schema[name].dataType.simpleString() for name in on}
+        key_hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
         counts = sample.groupBy(key_hash.alias("key_hash")).count()
+        if partners is not None:
+            met = partners.groupBy(key_hash.alias("key_hash")).agg(F.count("*").alias("met"))
+            pairs = F.col("count").cast("double") * F.col("met")
+            counts = counts.join(met, "key_hash").select("key_hash", pairs.alias("count"))
         shares = counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
         hot = ", ".join(
             f"({key.key_hash}L, {math.ceil(key.share * partitions * _SHARDS_PER_PARTITION)}L)"
@@ -115,6 +151,11 @@ class HotKeys:
         )
 
 
+def _over_all_tasks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A stated number of partitions is not merged by Spark, which sees only their few bytes."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+
+
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], lookup: Lookup) -> DataFrame:
     renamed = {name: f"_lookup_{name}" for name in on}
     conditions = [

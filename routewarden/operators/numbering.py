@@ -1,6 +1,8 @@
 """Row numbers and increasing IDs, without sorting the table in one task."""
 
+import logging
 from collections.abc import Sequence
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from routewarden.session import small_table
 from routewarden.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 LARGEST_ID = 2**63 - 1
 
 # monotonically_increasing_id() keeps the partition above bit 33 and the row's place below it.
@@ -16,6 +20,18 @@ _PLACE_BITS = 33
 _GAP_ALLOWANCE = 1024
 
 
+class IdScheme(StrEnum):
+    """How new IDs follow an order column.
+
+    Shifted IDs keep its gaps and need no shuffle. Dense IDs have no gaps and cost a sort. Auto
+    shifts unless the gaps would use up a thousandth of the IDs that are still free.
+    """
+
+    SHIFTED = "shifted"
+    DENSE = "dense"
+    AUTO = "auto"
+
+
 def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows 1, 2, 3, ... by the ``order`` columns, which together must be unique.
 
@@ -42,18 +58,27 @@ def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFr
 
 
 def with_increasing_ids(
-    rows: DataFrame, order: str, name: str, above: int, bounds_from: DataFrame | None = None
+    rows: DataFrame,
+    order: str,
+    name: str,
+    above: int,
+    bounds_from: DataFrame | None = None,
+    scheme: IdScheme = IdScheme.AUTO,
 ) -> DataFrame:
     """Add IDs that exceed ``above`` and rise with the unique integer column ``order``.
 
-    Shifting ``order`` does that without a shuffle. Only if its gaps would waste too many IDs are
-    the rows numbered densely. ``bounds_from`` may be a cheaper table that holds every value of
-    ``order``.
+    ``bounds_from`` may be a cheaper table that holds every value of ``order``.
     """
     lowest, highest = (bounds_from or rows).agg(F.min(order), F.max(order)).first()
     if lowest is None:
         return rows.withColumn(name, F.col(order))
-    if highest - lowest < (LARGEST_ID - above) // _GAP_ALLOWANCE:
+    span, free = highest - lowest, LARGEST_ID - above
+    if IdScheme(scheme) == IdScheme.AUTO:
+        scheme = IdScheme.SHIFTED if span < free // _GAP_ALLOWANCE else IdScheme.DENSE
+    log.info("%s continues above %d by the %s scheme", name, above, scheme)
+    if scheme == IdScheme.SHIFTED:
+        if span >= free:
+            raise OverflowError(f"no room above {above} for the gaps in {order}; number densely")
         return rows.withColumn(name, F.col(order) - lowest + (above + 1))
     numbered = with_row_numbers(rows, [order], name)
     if numbered.count() > LARGEST_ID - above:

@@ -12,8 +12,7 @@ from routewarden.operators.lookup import Lookup, look_up
 from routewarden.operators.proximity import proximity_labels
 from routewarden.plans.references import parent_ids
 from routewarden.schemas import DESTINATION, SOURCE
-from routewarden.sizes import fits_broadcast
-from routewarden.workspace import materialize, materialize_if_large
+from routewarden.workspace import is_large, materialize, materialize_if_large
 
 _DEGREES_PER_HOUR = 15
 _METRE_KM = 0.001
@@ -50,7 +49,7 @@ def distance_outliers(routes: DataFrame, airports: DataFrame, deviations: float
     The lengths are needed twice, so they are stored if it takes shuffles to find them.
     """
     measured = with_distance(routes, airports).select("route_id", "equipment", "distance_km")
-    if not fits_broadcast(airports):
+    if is_large(airports):
         measured = materialize(measured)
     types = F.explode(F.array_distinct(F.split(ascii_upper(F.col("equipment")), " ")))
     flights = measured.select("route_id", types.alias("aircraft_type"), "distance_km")

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routewarden.operators.keys import union_all
-from routewarden.operators.lookup import Lookup, look_up
+from routewarden.operators.lookup import Lookup, cut_down, look_up
 from routewarden.schemas import FOREIGN_KEYS, PARENTS, ForeignKey, Table
-from routewarden.sizes import fits_broadcast, may_broadcast
+from routewarden.sizes import may_broadcast
 from routewarden.sources.base import Deliveries, StoredTables
 from routewarden.sources.lines import delivered_ids
-from routewarden.workspace import materialize
+from routewarden.workspace import is_large, materialize
 
 PARENT_KEY = ("parent_table", "ref_id")
 
@@ -36,6 +36,18 @@ class Parents(NamedTuple):
             for table in PARENTS
         )
 
+    def named_by(self, routes: DataFrame) -> "Parents":
+        """Large parents cut down towards the IDs in ``routes``, so that few routes read little."""
+
+        def needed(table: Table) -> DataFrame:
+            parent = self.of(table)
+            if not is_large(parent.select(table.key)):
+                return parent
+            ids = F.array(*(link.id_column for link in FOREIGN_KEYS if link.parent == table))
+            return cut_down(parent, routes.select(F.explode(ids).alias(table.key)))
+
+        return Parents(*map(needed, PARENTS))
+
 
 def stored_parents(tables: StoredTables) -> Parents:
     return Parents(*(tables.read(table) for table in PARENTS))
@@ -78,7 +90,7 @@ def missing_id_filters(
         link: Lookup(parent_ids(parent, link), [link.id_column], "left_anti")
         for link, parent in parents.items()
     }
-    large = {link.id_column: link for link in parents if not fits_broadcast(filters[link].table)}
+    large = {link.id_column: link for link in parents if is_large(filters[link].table)}
     if not large or not may_broadcast(routes.sparkSession):
         return filters
 

@@ -98,10 +98,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return snapshot(rows).rows
 
 
+def is_large(table: DataFrame) -> bool:
+    """Whether the table is beyond broadcasting, so that a plan on it writes intermediate tables.
+
+    The shared folder is demanded at every size, or a trial would pass where the full run fails.
+    """
+    shared_folder(table.sparkSession)
+    return not fits_broadcast(table)
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Like `materialize`, unless so little is read that computing it again is cheaper.
 
     Use it on an aggregate that is looked up: Spark takes that to be as large as its input, whereas
     the written table often proves small enough to broadcast.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return materialize(rows) if is_large(rows) else rows

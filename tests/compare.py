@@ -20,10 +20,9 @@ TABLE_NAMES = (
 
 def sql_result(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_NAMES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 

@@ -115,7 +115,7 @@ class TestErrorScores:
         quality = reports.read(route_errors.QUALITY_REPORT, route_errors.QUALITY_DDL).first()
         assert quality.route_count == len(held_out)
         assert quality.roc_auc == pytest.approx(roc_area(held_out))
-        assert quality.roc_auc >= 0.85
+        assert quality.roc_auc >= 0.85 and quality.model == "regression"
 
         flipped = data.reviews.withColumn("is_error", F.expr("is_error <> (route_id % 5 = 0)"))
         again = route_errors.score_routes(*inputs, flipped, reports)
@@ -132,6 +132,14 @@ class TestErrorScores:
         scores = mapping(scored, "route_id", "error_score")
         assert sorted(i for i in scores if scores[i] > scores[1]) == [6, 7, 8, 9, 11, 12, 13]
 
+    @pytest.mark.parametrize(("kind", "used"), [("best", "rule"), ("regression", "regression")])
+    def test_the_model_is_a_choice_and_is_reported(self, spark, reports, kind, used):
+        tables, reviews = small_tables(spark), reviews_of(spark, [(1, 1, True), (6, 1, False)])
+        inputs = tables.read(ROUTES), stored_parents(tables), reviews
+        route_errors.score_routes(*inputs, reports, route_errors.ModelKind(kind))
+        quality = reports.read(route_errors.QUALITY_REPORT, route_errors.QUALITY_DDL)
+        assert values(quality, "model") == [used]
+
 
 class TestNeighbours:
     @staticmethod

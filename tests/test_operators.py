@@ -11,7 +11,12 @@ from routewarden.functions.moments import Moments, is_outlier
 from routewarden.operators import outliers, ranking
 from routewarden.operators.keys import first_per_key, last_per_key
 from routewarden.operators.lookup import Lookup, look_up
-from routewarden.operators.numbering import LARGEST_ID, with_increasing_ids, with_row_numbers
+from routewarden.operators.numbering import (
+    LARGEST_ID,
+    IdScheme,
+    with_increasing_ids,
+    with_row_numbers,
+)
 from routewarden.session import small_table
 from tests.rows import bag, final_plan, mapping, settings, values
 
@@ -28,6 +33,15 @@ def skewed(spark):
 
 
 class TestLookup:
+    @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+    def test_a_crowd_with_few_rows_but_most_pairs_is_spread(self, spark, broadcast_limit):
+        rows = spark.range(20_000).selectExpr("id", "if(id < 500, -1, id) AS key")
+        partners = Lookup(rows.toDF("partner", "key"), ["key"], "inner", many=True)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            pairs = look_up(rows, partners, spread_by=["id"])
+            sizes = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+        assert sum(sizes) == 500**2 + 19_500 and max(sizes) < sum(sizes) / 3
+
     @pytest.fixture
     def table(self, spark):
         rows = [(key, 2 * key) for key in range(500)] + [(0, -1), (None, -2)]
@@ -66,6 +80,19 @@ class TestNumbering:
         assert mapping(rows, "n", "new_id") == {-3: 101, 7: 111, 20: 124}
         assert "Exchange" not in final_plan(rows)
 
+    def test_the_id_scheme_can_be_fixed_and_is_logged(self, spark, caplog):
+        def new_ids(orders: list[int], scheme: IdScheme) -> list[int]:
+            rows = with_increasing_ids(counts_of(spark, orders), "n", "id", 0, scheme=scheme)
+            return values(rows, "id")
+
+        with caplog.at_level("INFO", "routewarden"):
+            assert new_ids([5, 9], IdScheme.DENSE) == [1, 2]
+            assert new_ids([5, 2**62], IdScheme.SHIFTED) == [1, 2**62 - 4]
+            assert new_ids([5, 2**62], IdScheme.AUTO) == [1, 2]
+        assert [message.split()[-2] for message in caplog.messages] == ["dense", "shifted", "dense"]
+        with pytest.raises(OverflowError):
+            new_ids([-1, LARGEST_ID], IdScheme.SHIFTED)
+
     def test_wide_gaps_are_closed(self, spark):
         rows = counts_of(spark, [LARGEST_ID, 0, -LARGEST_ID - 1])
         numbered = with_increasing_ids(rows, "n", "new_id", above=LARGEST_ID - 3)
