@@ -1,20 +1,26 @@
 """The fewest legs from a start node to every other, for paths of any length.
 
 The search first spreads one leg per pass. In a network with hubs that reaches most nodes within a
-few passes, after which only the edges into the remaining nodes are kept. What remains is mostly
-chains, so from then on each pass also doubles the length of the shortcuts along them, and a chain
-takes a logarithmic number of passes instead of one per leg.
+few passes, after which only the edges into the remaining nodes are kept. Those are dealt into
+shards that keep connected edges together, and each pass searches every shard to its end. So a long,
+thin shape takes one pass per shard that it spans instead of one per leg. Chains across shards also
+get shortcuts, whose length doubles with every pass.
 """
 
+import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routewarden.operators.components import component_labels
 from routewarden.operators.keys import union_all
 from routewarden.operators.lookup import Lookup, look_up
+from routewarden.operators.numbering import with_row_numbers
 from routewarden.session import run_together
 from routewarden.workspace import Snapshot, materialize, snapshot
 
@@ -23,11 +29,11 @@ _EDGE = ("search", "origin", "node")
 _LONGEST_SHORTCUT = 2**24
 
 
-def fewest_legs(edges: DataFrame, starts: DataFrame) -> DataFrame:
+def fewest_legs(edges: DataFrame, starts: DataFrame, shard_size: int = 500_000) -> DataFrame:
     """The ``legs`` to each reachable ``node``, for several searches at once.
 
     ``edges`` leads from ``origin`` to ``node``, and ``starts`` names the first ``node``. In both,
-    ``search`` says which search the row belongs to.
+    ``search`` says which search the row belongs to. One task searches ``shard_size`` edges at most.
     """
     edges = edges.select(*_EDGE, F.lit(1).alias("length"))
     reached = _store(starts.selectExpr("search", "node", "0 AS legs", "true AS fresh"))
@@ -39,24 +45,74 @@ def fewest_legs(edges: DataFrame, starts: DataFrame) -> DataFrame:
         return reached.rows.drop("fresh")
 
     is_reached = Lookup(reached.rows.select("search", "node"), ["search", "node"], "left_anti")
-    remaining = materialize(look_up(edges, is_reached, spread_by=_EDGE))
-    return reached.rows.unionByName(_follow_chains(reached.rows, remaining)).drop("fresh")
+    remaining = snapshot(look_up(edges, is_reached, spread_by=_EDGE))
+    return reached.rows.unionByName(_beyond(reached.rows, remaining, shard_size)).drop("fresh")
 
 
-def _follow_chains(core: DataFrame, edges: DataFrame) -> DataFrame:
+def _beyond(core: DataFrame, edges: Snapshot, shard_size: int) -> DataFrame:
     """The nodes beyond the ``core``, over the edges that do not lead back into it.
 
     Shortcuts are real paths and all edges stay, so they change only the number of passes.
     """
-    ways, shortcuts = [edges], _shortcuts(edges)
-    next_pass = partial(_improve, core.limit(0), _offers(core, edges))
-    while True:
-        lengthen = partial(list, islice(shortcuts, 1))
-        reached, longer = run_together(edges.sparkSession, [next_pass, lengthen])
-        if not _frontier_size(reached):
-            return reached.rows
-        ways += longer
-        next_pass = partial(_advance, reached, union_all(ways))
+    if edges.row_count <= shard_size:
+        whole = edges.rows.withColumn("shard", F.lit(0))
+        return _improve(core.limit(0), _searched(core, whole)).rows
+    sharded = _in_shards(edges.rows, shard_size)
+    ways, shortcuts = [], _shortcuts(edges.rows)
+    reached = _improve(core.limit(0), _searched(core, sharded))
+    while _frontier_size(reached):
+        offers = _searched(reached.rows, sharded)
+        if ways:
+            offers = offers.unionByName(_offers(reached.rows, union_all(ways)))
+        steps = [partial(_improve, reached.rows, offers), partial(list, islice(shortcuts, 1))]
+        advanced, longer = run_together(core.sparkSession, steps)
+        reached.discard()
+        reached, ways = advanced, ways + longer
+    return reached.rows
+
+
+def _in_shards(edges: DataFrame, shard_size: int) -> DataFrame:
+    """Cut the edges into runs, ordered by connected component and within one by origin."""
+    labels = component_labels(edges.select("origin", "node").toDF("a", "b")).toDF("origin", "label")
+    labelled = materialize(look_up(edges, Lookup(labels, ["origin"]), spread_by=_EDGE))
+    numbered = with_row_numbers(labelled, ["search", "label", "origin", "node"], "place")
+    return numbered.selectExpr(*_EDGE, f"place div {shard_size} AS shard")
+
+
+def _searched(reached: DataFrame, sharded: DataFrame) -> DataFrame:
+    """Everywhere that the edges of each shard alone lead from the ``fresh`` nodes."""
+
+    def search(edges: pa.Table) -> pa.Table:
+        onward, queue, found = defaultdict(list), [], {}
+        columns = (edges[name].to_pylist() for name in ("origin", "node", "legs"))
+        for origin, node, legs in zip(*columns, strict=True):
+            onward[origin].append(node)
+            if legs is not None:
+                heapq.heappush(queue, (legs + 1, node))
+        while queue:
+            legs, node = heapq.heappop(queue)
+            if node not in found:
+                found[node] = legs
+                for following in onward.get(node, ()):
+                    heapq.heappush(queue, (legs + 1, following))
+        return pa.table(
+            {
+                "search": pa.repeat(edges["search"][0], len(found)),
+                "node": pa.array(list(found), pa.int64()),
+                "legs": pa.array(list(found.values()), pa.int32()),
+            }
+        )
+
+    started = look_up(sharded, Lookup(_frontier(reached), ["search", "origin"]), spread_by=_EDGE)
+    search_type = sharded.schema["search"].dataType.simpleString()
+    return started.groupBy("search", "shard").applyInArrow(
+        search, f"search {search_type}, node bigint, legs int"
+    )
+
+
+def _frontier(reached: DataFrame) -> DataFrame:
+    """The ``fresh`` nodes, those that the last pass improved, as origins."""
+    return reached.where("fresh").select("search", F.col("node").alias("origin"), "legs")
 
 
 def _advance(reached: Snapshot, ways: DataFrame) -> Snapshot:
@@ -66,9 +122,9 @@ def _advance(reached: Snapshot, ways: DataFrame) -> Snapshot:
 
 
 def _offers(reached: DataFrame, ways: DataFrame) -> DataFrame:
-    """Where one more way leads from the ``fresh`` nodes, those that the last pass improved."""
-    frontier = reached.where("fresh").select("search", F.col("node").alias("origin"), "legs")
-    arrivals = look_up(ways, Lookup(frontier, ["search", "origin"], "inner"), spread_by=_EDGE)
+    """Where one more way leads from the frontier."""
+    frontier = Lookup(_frontier(reached), ["search", "origin"], "inner")
+    arrivals = look_up(ways, frontier, spread_by=_EDGE)
     return arrivals.selectExpr("search", "node", "legs + length AS legs")
 
 

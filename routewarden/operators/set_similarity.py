@@ -107,7 +107,7 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
     most_shared = F.least("small.remain", "large.remain", F.shiftright(sizes - unshared, 1))
     is_ordered = F.struct("small.size", "small.set_id") < F.struct("large.size", "large.set_id")
     could_match = is_ordered & _suffices(most_shared, sizes, threshold)
-    partners = Lookup(small, ["item"], "inner", where=could_match)
+    partners = Lookup(small, ["item"], "inner", where=could_match, many=True)
     return (
         look_up(large, partners, spread_by=["large.set_id"])
         .select("small.set_id", "large.set_id", sizes)
@@ -119,7 +119,8 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
 def _with_shared_count(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Look up each item of the smaller set in the larger one."""
     small_items = members.toDF("small_id", "item")
-    wanted = look_up(small_items, Lookup(candidates, ["small_id"], "inner"), spread_by=["item"])
+    partners = Lookup(candidates, ["small_id"], "inner", many=True)
+    wanted = look_up(small_items, partners, spread_by=["small_id", "item"])
     shared = wanted.join(members.toDF("large_id", "item"), ["large_id", "item"], "left_semi")
     return count_by(shared, candidates.columns, "shared_count")
 
@@ -130,6 +131,7 @@ def _for_all_copies(similar: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = materialize_if_large(similar.union(identical.toDF(*similar.columns).distinct()))
     ones = sets.selectExpr("set_id AS one", "leader AS small_id")
     others = sets.selectExpr("set_id AS other", "leader AS large_id")
-    halves = materialize(look_up(ones, Lookup(pairs, ["small_id"], "inner"), spread_by=["one"]))
+    halves = look_up(ones, Lookup(pairs, ["small_id"], "inner", many=True), spread_by=["one"])
     once = F.expr("small_id <> large_id OR one < other")
-    return look_up(others, Lookup(halves, ["large_id"], "inner", where=once), spread_by=["other"])
+    partners = Lookup(materialize(halves), ["large_id"], "inner", where=once, many=True)
+    return look_up(others, partners, spread_by=["other"])

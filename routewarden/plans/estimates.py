@@ -9,7 +9,6 @@ from routewarden.functions.predicates import any_null
 from routewarden.operators.ranking import first_per_group
 from routewarden.plans.volume import routes_per
 from routewarden.schemas import AIRLINE, AIRPORT_PAIR, SOURCE
-from routewarden.session import shuffle_partitions, small_table
 
 # 2¹³ registers give a standard error of about 1.15 percent, and far less for small counts.
 _SKETCH_BITS = 13
@@ -29,25 +28,13 @@ def airline_reach(routes: DataFrame) -> DataFrame:
 def busiest_airports(routes: DataFrame, share: float = 0.002) -> DataFrame:
     """The departure airports with at least ``share`` of all routes that have a source.
 
-    A frequent-items sketch of 2 / ``share`` counters names candidates and cannot miss such an
-    airport. Only those are then counted, so nothing that grows with the data is shuffled.
+    It takes one scan of one column, which each task reduces to a count per airport. That is faster
+    than Spark's frequent-items sketch, and exact.
     """
-    source = F.col(SOURCE.id_column)
-    sources = routes.select(source).where(source.isNotNull())
-    # One task merges all sketches, so there is one per core rather than one per file split.
-    spark = routes.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    frequent = sources.coalesce(tasks).freqItems([SOURCE.id_column], share / 2).first()[0]
-    candidates = F.broadcast(small_table(spark, zip(frequent), "candidate bigint"))
-    counts = (
-        sources.join(candidates, source == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias(SOURCE.id_column))
-        .agg(F.count("*").alias("approx_routes"))
-    )
+    counts = routes_per(routes, SOURCE, "approx_routes", drop_null_keys=True)
+    totalled = counts.withColumn("all_routes", counts.agg(F.sum("approx_routes")).scalar())
     part, whole = Fraction(str(share)).as_integer_ratio()
-    return counts.withColumn("all_routes", counts.agg(F.sum("approx_routes")).scalar()).where(
-        source.isNotNull() & (F.col("approx_routes") * whole >= F.col("all_routes") * part)
-    )
+    return totalled.where(F.col("approx_routes") * whole >= F.col("all_routes") * part)
 
 
 def review_sample(routes: DataFrame, per_airline: int = 20, seed: int = 0) -> DataFrame:

@@ -9,7 +9,7 @@ from routewarden.plans import estimates
 from routewarden.queries import audits
 from routewarden.schemas import ROUTE_KEY
 from routewarden.sources.parquet import ParquetFolder
-from tests.rows import bag, haversine_km, routes_of
+from tests.rows import bag, final_plan, haversine_km, routes_of
 
 
 @pytest.fixture(params=["data_dir", "hostile_dir"])
@@ -51,6 +51,10 @@ def test_busiest_airports(spark, data):
     }
 
 
+def test_the_busiest_airports_take_one_scan(spark, data):
+    assert final_plan(estimates.busiest_airports(data.routes)).count("FileScan") == 1
+
+
 def test_an_airport_exactly_on_the_share_is_found_among_singletons(spark):
     routes = spark.range(500_000).selectExpr("if(id % 500 = 0, -1, id) AS source_airport_id")
     assert bag(estimates.busiest_airports(routes)) == {(-1, 1000, 500_000): 1}

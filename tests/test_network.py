@@ -93,8 +93,8 @@ def test_components_of_a_sparse_graph_a_star_and_a_long_chain(spark, no_broadcas
 )
 def test_reachability_takes_few_passes(spark, monkeypatch, legs):
     legs = legs + both_ways((0, leaf) for leaf in range(1, 20))
-    passes, advance = [], paths._advance
-    monkeypatch.setattr(paths, "_advance", lambda *given: passes.append(1) or advance(*given))
+    passes, improve = [], paths._improve
+    monkeypatch.setattr(paths, "_improve", lambda *given: passes.append(1) or improve(*given))
     outward, inward = distances(0, legs), distances(0, [leg[::-1] for leg in legs])
     assert set(bag(network.hub_reachability(*graph(spark, range(600), legs)))) == {
         (node, 0, outward.get(node), inward.get(node)) for node in range(600)
@@ -102,6 +102,23 @@ def test_reachability_takes_few_passes(spark, monkeypatch, legs):
     assert len(passes) < 40
 
 
+@pytest.mark.parametrize(
+    ("shape", "shard_size"), [("ladder", 10**6), ("ladder", 700), ("chain", 300)]
+)
+def test_long_shapes_take_few_passes_also_across_shards(spark, monkeypatch, shape, shard_size):
+    if shape == "ladder":
+        legs = [(node, node + 2) for node in range(998)] + [(2 * i, 2 * i + 1) for i in range(500)]
+    else:
+        legs = pairwise([0, *random.Random(0).sample(range(1, 400), 399)])
+    legs = both_ways(legs)
+    passes, improve = [], paths._improve
+    monkeypatch.setattr(paths, "_improve", lambda *given: passes.append(1) or improve(*given))
+    edges = small_table(spark, [(1, *leg) for leg in legs], "search int, origin long, node long")
+    found = paths.fewest_legs(edges, edges.selectExpr("search", "0L AS node").limit(1), shard_size)
+    assert mapping(found, "node", "legs") == distances(0, legs)
+    assert len(passes) < 20
+
+
 def test_loops_count_towards_the_hub_but_unknown_ends_do_not(spark):
     routes, airports = graph(spark, [0, 1, 2], [(2, 2), (2, 2)])
     assert set(values(network.hub_reachability(routes, airports), "hub_id")) == {2}
