@@ -11,7 +11,7 @@ from routewarden.jobs.checks import run_integrity_checks, run_window_checks
 from routewarden.jobs.load import run_load
 from routewarden.jobs.validation import History, run_validation
 from routewarden.plans.history import run_id
-from routewarden.sources.base import Deliveries
+from routewarden.sources.base import Deliveries, require_success
 from routewarden.sources.database import Database
 from routewarden.sources.reports import ReportFolder
 
@@ -34,7 +34,9 @@ class Cycle:
     def run(self, stage: str | None = None) -> DataFrame:
         """Run the named stage, or else all that have not finished, and return the history.
 
-        Every stage is safe to repeat, so the marks of finished stages only save time.
+        Every stage is safe to repeat, so the marks of finished stages only save time. If a file or
+        a check fails, the stage does the rest of its work and raises `JobFailed`: nothing is
+        logged.
         """
         if stage is not None and stage not in STAGES:
             raise ValueError(f"no stage {stage!r}; there are {', '.join(STAGES)}")
@@ -53,16 +55,10 @@ class Cycle:
             case "create":
                 database.create()
             case "load":
-                run_load(self.deliveries, database, reports, load_id=run_id(self.instant))
+                require_success(run_load(self.deliveries, database, reports, run_id(self.instant)))
             case "check":
-                _require_success(run_integrity_checks(database, reports))
+                require_success(run_integrity_checks(database, reports))
             case "analyse":
-                _require_success(run_window_checks(database, reports))
+                require_success(run_window_checks(database, reports))
             case "validate":
                 run_validation(database, reports, self.history, self.instant, self.time_zone)
-
-
-def _require_success(status: DataFrame) -> None:
-    failed = [f"{row.check_name}: {row.error_text}" for row in status.collect() if row.error_text]
-    if failed:
-        raise RuntimeError("; ".join(failed))

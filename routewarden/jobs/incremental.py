@@ -1,20 +1,20 @@
 """The anomaly summary, brought up to date from each delivery instead of from all routes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewarden.operators.keys import union_all
-from routewarden.operators.lookup import Lookup, look_up
 from routewarden.plans import summary
 from routewarden.plans.integrity import key_counts
 from routewarden.plans.references import Parents, delivered_parents
 from routewarden.schemas import PARENTS, ROUTE_KEY, ROUTE_KEY_DDL, ROUTES, Table
 from routewarden.session import run_together, small_table
-from routewarden.sizes import fits_broadcast
 from routewarden.sources.base import Deliveries
-from routewarden.sources.folders import BatchTable, staging_folder
+from routewarden.sources.folders import BatchTable, SortedByHash, live_segments, staging_folder
 from routewarden.sources.lines import typed_rows
-from routewarden.workspace import materialize_if_large
+from routewarden.workspace import TemporaryTables, materialize
 
 _KEYS_DDL = f"{ROUTE_KEY_DDL}, route_count bigint"
 
@@ -24,34 +24,45 @@ class IncrementalSummary:
 
     Each update saves the counts of its own route keys, and the running tallies and known parent
     IDs, whose size follows the parent tables. The earlier key counts serve only to tell which keys
-    the new routes repeat. One rename publishes all parts, so an update counts wholly or not at all.
+    the new routes repeat; they are sorted by airline and route, so a delivery reads only the pages
+    of its own. One rename publishes all parts, so an update counts wholly or not at all.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._updates = BatchTable(spark, path, _KEYS_DDL)
+        self._keys = SortedByHash(spark, _KEYS_DDL, ROUTE_KEY)
 
     def add(self, routes: DataFrame, parents: Parents, update_id: str) -> None:
         """Count further routes and parents, unless an update of this name has been counted."""
         earlier = self._updates.batches()
         if any(name.partition("-")[2] == update_id for name in earlier):
             return
-        staged = staging_folder(self.spark, self._updates.path)
+        number, staged = len(earlier), staging_folder(self.spark, self._updates.path)
 
-        def save_routes() -> None:
-            key_counts(routes).write.parquet(f"{staged.path}/route_keys")
-            keys = self.spark.read.schema(_KEYS_DDL).parquet(f"{staged.path}/route_keys")
+        def save_keys(keys: DataFrame) -> None:
+            if absorbed := live_segments(number - 1) - live_segments(number):
+                merged = keys.unionByName(self._saved_keys(absorbed)).groupBy(*ROUTE_KEY)
+                keys = merged.agg(F.sum("route_count").alias("route_count"))
+            self._keys.write(keys, f"{staged.path}/route_keys")
+
+        def save_tallies(keys: DataFrame) -> None:
             added = summary.id_tallies(keys, F.sum("route_count")), self._added_key_tallies(keys)
             running = summary.add_up(union_all([self._tallies(), *added]))
             running.write.parquet(f"{staged.path}/tallies")
 
+        def save_routes() -> None:
+            keys = materialize(key_counts(routes))
+            run_together(self.spark, [partial(save_keys, keys), partial(save_tallies, keys)])
+
         def save_parents() -> None:
             for table in PARENTS:
                 known = self._known(table).unionByName(parents.of(table).select(table.key))
                 known.distinct().write.parquet(f"{staged.path}/{table.name}")
 
-        run_together(self.spark, [save_routes, save_parents])
-        staged.keep_as(self._updates.folder(f"{len(earlier):09d}-{update_id}"))
+        with TemporaryTables():
+            run_together(self.spark, [save_routes, save_parents])
+        staged.keep_as(self._updates.folder(f"{number:09d}-{update_id}"))
 
     def add_delivery(self, deliveries: Deliveries, update_id: str) -> None:
         """Count a delivery as it is: all its IDs become known and no route is turned away."""
@@ -67,7 +78,7 @@ class IncrementalSummary:
         """A key counts as a duplicate in the update that brings its second route."""
         if not self._updates.batches():
             return summary.key_tallies(keys, F.col("route_count") > 1)
-        saved = _narrowed(self._part("route_keys", _KEYS_DDL, self._updates.batches()), keys)
+        saved = self._saved_keys(live_segments(len(self._updates.batches()) - 1), near=keys)
         merged = (
             saved.selectExpr(*ROUTE_KEY, "route_count AS before", "0 AS route_count")
             .unionByName(keys.withColumn("before", F.lit(0)))
@@ -83,22 +94,12 @@ class IncrementalSummary:
         return self._latest(table.name, f"{table.key} bigint")
 
     def _latest(self, part: str, ddl: str) -> DataFrame:
-        return self._part(part, ddl, self._updates.batches()[-1:])
-
-    def _part(self, part: str, ddl: str, updates: list[str]) -> DataFrame:
+        updates = self._updates.batches()
         if not updates:
             return small_table(self.spark, [], ddl)
-        folders = [f"{self._updates.folder(update)}/{part}" for update in updates]
-        return self.spark.read.schema(ddl).parquet(*folders)
-
-
-def _narrowed(saved: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop saved keys that the new ones cannot repeat, as far as that goes without a shuffle."""
-    if fits_broadcast(keys):
-        delivered = keys.select(*ROUTE_KEY)
-    else:
-        delivered = materialize_if_large(keys.select("airline_id").distinct())
-    if not fits_broadcast(delivered):
-        return saved
-    is_delivered = Lookup(delivered, delivered.columns, "left_semi", nulls_match=True)
-    return look_up(saved, is_delivered, spread_by=ROUTE_KEY)
+        return self.spark.read.schema(ddl).parquet(f"{self._updates.folder(updates[-1])}/{part}")
+
+    def _saved_keys(self, numbers: set[int], near: DataFrame | None = None) -> DataFrame:
+        updates = self._updates.batches()
+        folders = [f"{self._updates.folder(updates[number])}/route_keys" for number in numbers]
+        return self._keys.read(folders, near)

@@ -10,6 +10,7 @@ from routewarden.plans.references import delivered_parents, stored_parents
 from routewarden.schemas import ROUTE_KEY, ROUTES
 from routewarden.session import run_together
 from routewarden.sources.base import DATA_ERRORS, Deliveries, StoredTables, error_text
+from routewarden.sources.jdbc import JdbcDatabase
 from routewarden.sources.lines import typed_rows
 from routewarden.sources.reports import ReportFolder
 from routewarden.workspace import materialize
@@ -47,7 +48,10 @@ def run_report(
 
 
 def _from_tables(tables: StoredTables) -> list[DataFrame]:
-    routes = tables.read(ROUTES)
+    routes = tables.read(ROUTES).select(*ROUTE_KEY)
+    if isinstance(tables, JdbcDatabase):
+        # Each scan would be a further read of the database, and at a different moment.
+        routes = materialize(routes)
     counts = summary.anomaly_summary(routes, stored_parents(tables))
     return _computed(counts, volume.top_airlines(routes))
 

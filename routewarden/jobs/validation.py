@@ -1,12 +1,15 @@
 """Validation: the report, stamped and added to a history."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routewarden import filesystem
 from routewarden.jobs.report import run_report
+from routewarden.operators.keys import union_all
 from routewarden.plans.history import run_id, stamp_run
 from routewarden.schemas import ANOMALY_TYPES, HISTORY_DDL
 from routewarden.sources.base import Deliveries, StoredTables
@@ -32,9 +35,18 @@ class History:
             rows = rows.withColumn("run_id", F.lit(None).cast("string"))
         self._table.append(rows.to(StructType.fromDDL(HISTORY_DDL)), name)
 
-    def import_csv(self, path: str, name: str = "imported") -> None:
-        """Add a history that was kept as CSV with a header, in three columns or all four."""
-        self.append(self._table.spark.read.csv(path, HISTORY_DDL, header=True), name)
+    def import_csv(self, path: str) -> None:
+        """Add a history that was kept as CSV with a header, in three columns or all four.
+
+        Of a file that was imported before, only the rows that it has gained since are added.
+        """
+        spark = self._table.spark
+        source = f"import-{uuid.uuid5(uuid.NAMESPACE_URL, filesystem.qualified(spark, path)).hex}"
+        earlier = [name for name in self._table.batches() if name.startswith(source)]
+        rows = spark.read.csv(path, HISTORY_DDL, header=True)
+        if earlier:
+            rows = rows.exceptAll(union_all(map(self._table.read, earlier)))
+        self.append(rows, f"{source}-{len(earlier)}")
 
 
 def run_validation(

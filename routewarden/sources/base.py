@@ -21,8 +21,24 @@ class StoredTables(Protocol):
 class Deliveries(Protocol):
     """The raw lines of the delivered files of each table, laid out as ``schemas.LINES_DDL``."""
 
-    def lines(self, table: Table, skipped: list[str] | None = None) -> DataFrame:
-        """An unreadable file is an error, unless ``skipped`` is given to take a note of it."""
+    def lines(
+        self, table: Table, skipped: list[str] | None = None, taken: set[str] | None = None
+    ) -> DataFrame:
+        """An unreadable file is an error, unless ``skipped`` is given to take a note of it.
+
+        A source that can skip files leaves out those in ``taken``, and adds the ones that it reads.
+        """
+
+
+class JobFailed(RuntimeError):
+    """A job stopped, because going on would have published wrong figures."""
+
+
+def require_success(status: DataFrame) -> None:
+    """Raise if a row of a status table, named by its first column, has an ``error_text``."""
+    failed = [f"{row[0]}: {row.error_text}" for row in status.collect() if row.error_text]
+    if failed:
+        raise JobFailed("; ".join(failed))
 
 
 def error_text(error: Exception) -> str:

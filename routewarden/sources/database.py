@@ -1,17 +1,44 @@
 """The stored tables as a database in Spark's catalog."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routewarden import filesystem
-from routewarden.schemas import TABLES, Table
+from routewarden.operators.numbering import IdScheme
+from routewarden.schemas import AIRPORTS, TABLES, Table
 from routewarden.sources.folders import BatchTable, VersionedTable
 
 REJECTED_LINES_DDL = (
     "table_name string, line_id bigint, file_name string, line_no int, reason string,"
     " raw_line string, load_id string"
 )
+_REVISED = re.compile(r"(?:([0-9]+)-)?(.*)", re.DOTALL)
+
+
+class Quarantine:
+    """Rejected lines by the load that turned them away.
+
+    Judging a load's lines again gives them a new revision, and only the latest is read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._batches = BatchTable(spark, path, REJECTED_LINES_DDL)
+
+    def read(self, *names: str) -> DataFrame:
+        """The lines that are still rejected, of the named loads or else of all."""
+        latest = self.revisions()
+        current = [_revised(name, latest[name]) for name in names or latest if name in latest]
+        return self._batches.read_each(current)
+
+    def revisions(self) -> dict[str, int]:
+        """The number of the latest revision of each load's lines, from 0."""
+        numbered = (_REVISED.fullmatch(batch).groups("0") for batch in self._batches.batches())
+        return {name: number for number, name in sorted((int(n), name) for n, name in numbered)}
+
+    def adopt(self, written: str, name: str, revision: int = 0) -> None:
+        self._batches.adopt(written, _revised(name, revision))
 
 
 class Database:
@@ -19,14 +46,22 @@ class Database:
 
     Appends happen once per batch name and replacements are all or nothing. The files are the
     truth: after a write, or in a session without a metastore, the catalog is pointed at them.
+    ``route_ids`` says how loads and merges number new routes.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
-        self.spark, self.name = spark, name
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str | None = None,
+        route_ids: IdScheme = IdScheme.AUTO,
+    ):
+        self.spark, self.name, self.route_ids = spark, name, IdScheme(route_ids)
         default = f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}.db"
         self.location = filesystem.qualified(spark, location or default)
-        self.rejected_lines = BatchTable(
-            spark, f"{self.location}/rejected_lines", REJECTED_LINES_DDL
+        self.rejected_lines = Quarantine(spark, f"{self.location}/rejected_lines")
+        self.retired_airports = BatchTable(
+            spark, f"{self.location}/retired_airports", f"{AIRPORTS.ddl}, survivor_id bigint"
         )
         self._files = {
             table: VersionedTable(spark, f"{self.location}/{table.name}", table.ddl)
@@ -122,6 +157,10 @@ class Database:
         self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {folder}")
 
 
+def _revised(name: str, revision: int) -> str:
+    return f"{revision}-{name}" if revision else name
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

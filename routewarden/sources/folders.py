@@ -6,17 +6,22 @@ HDFS and other hierarchical file systems. Each table is meant to have one writer
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from routewarden import filesystem
 from routewarden.operators.keys import last_per_key
+from routewarden.operators.lookup import cut_down
 from routewarden.session import small_table
+from routewarden.workspace import is_large
 
 _BATCH = "batch-"
+_PAGE_ROWS = 2000
 _VERSION = re.compile(r"v[0-9]{9}")
 
 
@@ -35,6 +40,12 @@ class BatchTable:
             return small_table(self.spark, [], self.ddl)
         return self.spark.read.schema(self.ddl).parquet(folder, recursiveFileLookup=True)
 
+    def read_each(self, batches: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's batches."""
+        if not batches:
+            return small_table(self.spark, [], self.ddl)
+        return self.spark.read.schema(self.ddl).parquet(*map(self.folder, batches))
+
     def has(self, batch: str) -> bool:
         return filesystem.exists(self.spark, self.folder(batch))
 
@@ -92,7 +103,10 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, split_by: str | None = None) -> None:
         """Publish ``rows``, which may derive from the current version, as the next one."""
-        staged = _stage(rows, self.path, split_by)
+        self.replace_by(_stage(rows, self.path, split_by))
+
+    def replace_by(self, staged: filesystem.OwnFolder) -> None:
+        """Publish a `staging_folder` as the next version."""
         staged.keep_as(self._folder(self._last_version() + 1))
         self._written.append(staged)
         if len(self._written) > self.KEPT_VERSIONS:
@@ -109,9 +123,10 @@ class VersionedTable:
 class KeyedTable:
     """A table with one row per key, where the row that is highest in ``order`` wins.
 
-    A winner that fails the condition ``keep`` takes its key out of the table. An upsert appends
-    only its own rows and reading picks the winners; now and then the table is rewritten without
-    the losers. So a small change does not cost a rewrite, and repeating an upsert does no harm.
+    A winner that fails the condition ``keep`` takes its key out of the table. An upsert appends a
+    segment and reading picks the winners, so repeating an upsert does no harm. Segments are merged
+    as `live_segments` says, and are sorted by ``found_by``, the key unless given. So a small change
+    costs no rewrite, and a few keys are read from a few pages.
     """
 
     UPSERTS_PER_REWRITE = 16
@@ -124,25 +139,97 @@ class KeyedTable:
         key: Sequence[str],
         order: Sequence[Column | str],
         keep: Column | None = None,
+        found_by: Sequence[str] | None = None,
     ):
         self.key, self.order, self.keep = key, order, keep
-        self._versions = VersionedTable(spark, path, ddl)
-
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table. ``only`` may pick some keys, before any row is shuffled."""
-        winners = last_per_key(only(self._versions.read()), self.key, self.order)
+        self._layout = SortedByHash(spark, ddl, found_by or key)
+        self._segments = BatchTable(spark, path, ddl)
+        self._written: dict[int, filesystem.OwnFolder] = {}
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table, or a part with all rows that agree with one of ``near`` in ``found_by``."""
+        rows = self._layout.read(self._folders(self._live(self._last())), near)
+        winners = last_per_key(rows, self.key, self.order)
         return winners if self.keep is None else winners.where(self.keep)
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the table's first rows, unless it has been written before."""
-        if self._versions.is_new():
-            self._versions.replace(rows)
+        if self._last() < 0:
+            self.upsert(rows)
 
     def upsert(self, rows: DataFrame) -> None:
-        current = self._versions.current
-        current.append(rows, uuid.uuid4().hex)
-        if len(current.batches()) >= self.UPSERTS_PER_REWRITE:
-            self._versions.replace(self.read())
+        """Add the rows. They are read twice, so costly ones should be materialized."""
+        number = self._last() + 1
+        rows = self._layout.conformed(rows)
+        if absorbed := self._live(number - 1) - self._live(number):
+            merged = rows.unionByName(self._layout.read(self._folders(absorbed)))
+            rows = last_per_key(merged, self.key, self.order)
+        staged = self._written[number] = staging_folder(rows.sparkSession, self._segments.path)
+        self._layout.write(rows, staged.path)
+        staged.keep_as(*self._folders([number]))
+        # Readers may still be busy with the segments that this upsert has just absorbed.
+        for stale in set(self._written) - self._live(number - 1) - {number}:
+            self._written.pop(stale).remove()
+
+    def _last(self) -> int:
+        return max(map(int, self._segments.batches()), default=-1)
+
+    def _live(self, last: int) -> set[int]:
+        return live_segments(last, self.UPSERTS_PER_REWRITE)
+
+    def _folders(self, numbers: Iterable[int]) -> list[str]:
+        return [self._segments.folder(f"{number:09d}") for number in sorted(numbers)]
+
+
+def live_segments(last: int, merged_at: int = KeyedTable.UPSERTS_PER_REWRITE) -> set[int]:
+    """Of the segments 0 to ``last``, those that together hold every row.
+
+    With ``merged_at`` 16, every 16th takes in the 15 before it, every 256th the 255 before it, and
+    so on. Segment 0, often by far the largest, is never merged. A row is thus rewritten only a
+    logarithmic number of times.
+    """
+    live, span = set(), 1
+    while last > 0:
+        while last % (span * merged_at) == 0:
+            span *= merged_at
+        live.add(last)
+        last -= span
+    return live | {0} if last == 0 else live
+
+
+@dataclass(frozen=True)
+class SortedByHash:
+    """Parquet files sorted by the hashes of ``columns``, so that their statistics find rows."""
+
+    spark: SparkSession
+    ddl: str
+    columns: Sequence[str]
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The declared columns with their types; null where the rows lack one."""
+        return rows.to(StructType.fromDDL(self.ddl))
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        rows, hashes = self.conformed(rows), self._hashes()
+        # The last term lets the rows of a hot value be split over files.
+        ranged = rows.withColumns(hashes).repartitionByRange(*hashes, F.xxhash64(*rows.columns))
+        writer = ranged.sortWithinPartitions(*hashes).write
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(folder, mode="append")
+
+    def read(self, folders: Sequence[str], near: DataFrame | None = None) -> DataFrame:
+        """All rows, or a part that has all that agree with a row of ``near``; nulls agree."""
+        if not folders:
+            return small_table(self.spark, [], self.ddl)
+        hashes = self._hashes()
+        ddl = ", ".join([self.ddl, *(f"{name} bigint" for name in hashes)])
+        rows = self.spark.read.schema(ddl).parquet(*folders)
+        if near is not None and is_large(rows):
+            wanted = self.conformed(near.select(*self.columns)).withColumns(hashes)
+            rows = cut_down(rows, wanted.select(*hashes))
+        return rows.drop(*hashes)
+
+    def _hashes(self) -> dict[str, Column]:
+        return {f"{name}_hash": F.xxhash64(name) for name in self.columns}
 
 
 def publish(rows: DataFrame, path: str, split_by: str | None = None) -> VersionedTable:

@@ -29,7 +29,9 @@ class ParquetFolder:
     def read(self, table: Table) -> DataFrame:
         return self._read(table.name, table.ddl)
 
-    def lines(self, table: Table, skipped: list[str] | None = None) -> DataFrame:
+    def lines(
+        self, table: Table, skipped: list[str] | None = None, taken: set[str] | None = None
+    ) -> DataFrame:
         """A table of lines is read whole or not at all, so nothing is ever added to ``skipped``."""
         return self._read(f"{table.entity}_lines", LINES_DDL)
 

@@ -1,8 +1,16 @@
-"""Delivered text files as a table of numbered lines."""
+"""Delivered text files as a table of numbered lines.
 
-from collections.abc import Mapping, Sequence
+A first pass counts the lines of each file split, which also shows whether all files can be read.
+The lines are then numbered while the job scans them, so they are never copied or shuffled.
+"""
+
+import gzip
+import io
+import zlib
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +22,7 @@ from routewarden.workspace import materialize
 
 _SPLIT = ("file_path", "file_block_start")
 _MODIFIED = "file_modification_time"
+_LARGEST_TESTED_FILE = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -26,62 +35,105 @@ class TextFiles:
     spark: SparkSession
     paths: Mapping[str, Sequence[str]]
 
-    def lines(self, table: Table, skipped: list[str] | None = None) -> DataFrame:
-        """All lines, numbered in the order of the files' paths and then within each file."""
+    def lines(
+        self, table: Table, skipped: list[str] | None = None, taken: set[str] | None = None
+    ) -> DataFrame:
+        """All lines, numbered in the order of the files' paths and then within each file.
+
+        The files must stay as they are until the result has been used.
+        """
         named = self.paths.get(table.name, [])
         absent = [path for path in named if not filesystem.has_match(self.spark, path)]
         found = [path for path in named if path not in absent]
         if not found or (absent and skipped is None):
             raise FileNotFoundError(f"no delivered {table.name} at {absent}")
+        if skipped is not None:
+            skipped.extend(f"no file at {path}" for path in absent)
+        scan, shifts = self._counted(found, set(taken or ()), skipped)
+        if taken is not None:
+            taken.update(row.file_path for row in shifts.select("file_path").distinct().collect())
+        return look_up(scan, Lookup(shifts, _SPLIT), spread_by=["place"]).select(
+            (F.col("place") + F.col("id_shift")).alias("line_id"),
+            "file_name",
+            (F.col("place") + F.col("number_shift")).cast("int").alias("line_no"),
+            F.col(_MODIFIED).alias("exported_at"),
+            F.col("value").alias("raw_line"),
+        )
+
+    def _counted(
+        self, paths: list[str], left_out: set[str], skipped: list[str] | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Leave damaged files out whole; ``ignoreCorruptFiles`` would keep their first lines.
+
+        The first failure has all gzip files tested in one pass. Only other damage, which is rare,
+        takes a pass per file.
+        """
+        tested = False
+        while True:
+            scan = self._scan(paths, left_out)
+            try:
+                return scan, materialize(_shifts(scan))
+            except DATA_ERRORS as error:
+                failed = _damaged_file(error)
+                if skipped is None or failed is None or failed in left_out:
+                    raise
+                damaged = {failed: error_text(error)}
+            if not tested:
+                damaged, tested = damaged | self._damaged_gzip_files(paths), True
+            skipped.extend(damaged[path] for path in sorted(set(damaged) - left_out))
+            left_out |= set(damaged)
+
+    def _scan(self, paths: list[str], left_out: set[str]) -> DataFrame:
         # Only a line feed ends a line; a carriage return elsewhere is part of the text.
-        text = self.spark.read.text(found, lineSep="\n")
-        scan = text.select("value", "_metadata.*").select("value", *_SPLIT, _MODIFIED)
-        if skipped is None:
-            return _numbered(scan)
-        skipped.extend(f"no file at {path}" for path in absent)
-        return _readable_lines(scan, skipped)
-
-
-def _readable_lines(scan: DataFrame, skipped: list[str]) -> DataFrame:
-    """Leave a damaged file out whole; ``ignoreCorruptFiles`` would keep its first lines."""
-    left_out = set()
-    while True:
-        try:
-            return _numbered(scan)
-        except DATA_ERRORS as error:
-            damaged = _damaged_file(error)
-            if damaged is None or damaged in left_out:
-                raise
-            left_out.add(damaged)
-            skipped.append(error_text(error))
-            scan = scan.where(~F.col("file_path").isin(damaged, damaged.replace(":///", ":/")))
+        text = self.spark.read.text(paths, lineSep="\n").select("value", "_metadata.*")
+        wanted = text.where(~F.col("file_path").isin(left_out)).select("value", *_SPLIT, _MODIFIED)
+        return _with_fixed_tasks(wanted.withColumn("place", F.monotonically_increasing_id()))
+
+    def _damaged_gzip_files(self, paths: list[str]) -> dict[str, str]:
+        def damaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for path, content in zip(batch["file_path"], batch["content"], strict=True):
+                    try:
+                        with gzip.open(io.BytesIO(content.as_py())) as stream:
+                            while stream.read(1 << 20):
+                                pass
+                    except (OSError, EOFError, zlib.error) as error:
+                        note = f"cannot unpack {path}: {error}"
+                        yield pa.record_batch({"file_path": [path.as_py()], "note": [note]})
+
+        files = self.spark.read.load(paths, "binaryFile", pathGlobFilter="*.gz")
+        files = files.where(F.col("length") <= _LARGEST_TESTED_FILE)
+        contents = files.select("_metadata.file_path", "content")
+        return dict(contents.mapInArrow(damaged, "file_path string, note string").collect())
+
+
+def _with_fixed_tasks(scan: DataFrame) -> DataFrame:
+    """The same rows, dealt to tasks once and for all, without leaving the JVM.
+
+    Spark cuts files anew for each job, by the cores that it has just then. A line's place in its
+    task has to be the same when it is counted and when it is numbered.
+    """
+    spark, rows = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
 
 
 def _damaged_file(error: Exception) -> str | None:
-    """The URI that a failed read names."""
+    """The URI that a failed read names, spelled as the scan spells it."""
     _, found, rest = error_text(error).partition("while reading file ")
-    return rest.split(" ")[0].removesuffix(".") if found else None
+    return rest.split(" ")[0].removesuffix(".").replace(":///", ":/") if found else None
 
 
-def _numbered(scan: DataFrame) -> DataFrame:
-    """Number lines within each file split, then add the sizes of the splits before it.
+def _shifts(scan: DataFrame) -> DataFrame:
+    """For each file split, what turns the ``place`` of a line into its ID and into its number.
 
     The one window over everything sees a row per split, as many as Spark's own file listing.
     """
-    lines = materialize(scan.withColumn("place", F.monotonically_increasing_id()))
-    splits = lines.groupBy(*_SPLIT).agg(F.max("place").alias("last"), F.count("*").alias("size"))
+    splits = scan.groupBy(*_SPLIT).agg(F.max("place").alias("last"), F.count("*").alias("size"))
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
     escaped_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    shifts = splits.select(
+    return splits.select(
         *_SPLIT,
         F.url_decode(escaped_name).alias("file_name"),
         (F.sum("size").over(Window.orderBy(*_SPLIT)) - F.col("last")).alias("id_shift"),
         (F.sum("size").over(in_file) - F.col("last")).alias("number_shift"),
     )
-    return look_up(lines, Lookup(materialize(shifts), _SPLIT), spread_by=["place"]).select(
-        (F.col("place") + F.col("id_shift")).alias("line_id"),
-        "file_name",
-        (F.col("place") + F.col("number_shift")).cast("int").alias("line_no"),
-        F.col(_MODIFIED).alias("exported_at"),
-        F.col("value").alias("raw_line"),
-    )

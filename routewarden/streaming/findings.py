@@ -10,9 +10,11 @@ from routewarden.operators.keys import repeated_keys
 from routewarden.plans.deliveries import daily_quality
 from routewarden.plans.integrity import broken_references
 from routewarden.plans.references import Parents
-from routewarden.schemas import ROUTE_KEY, ROUTE_KEY_DDL
+from routewarden.schemas import ROUTE_KEY, ROUTE_KEY_DDL, ROUTES
 from routewarden.sources.folders import BatchTable, KeyedTable, VersionedTable
+from routewarden.sources.lines import typed_rows
 from routewarden.streaming.job import StreamJob
+from routewarden.workspace import materialize
 
 
 class OrphanAlerts(StreamJob):
@@ -22,10 +24,10 @@ class OrphanAlerts(StreamJob):
         problem = F.when(F.isnull("ref_id"), "null_id").otherwise("unknown_id")
 
         def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-            alerts = broken_references(batch, parents).withColumn("problem", problem)
-            self._table.append(alerts.drop("parent_table"), str(batch_id))
+            broken = broken_references(batch, parents.named_by(batch)).drop("parent_table")
+            self._table.append(broken.withColumn("problem", problem), str(batch_id))
 
-        return self._start(routes.writeStream.foreachBatch(raise_alerts))
+        return self._start(routes.writeStream, raise_alerts)
 
     def alerts(self) -> DataFrame:
         return self._table.read()
@@ -45,7 +47,7 @@ class DuplicateTracker(StreamJob):
             routes, ROUTE_KEY, first.alias("first_route_id"), last.alias("last_route_id")
         )
         changes = repeated.writeStream.outputMode("update")
-        return self._start(changes.foreachBatch(lambda changed, _: self._table.upsert(changed)))
+        return self._start(changes, lambda changed, _: self._table.upsert(materialize(changed)))
 
     def duplicates(self) -> DataFrame:
         return self._table.read()
@@ -71,11 +73,12 @@ class DailyQualityMonitor(StreamJob):
         def add_counts(lines: DataFrame, batch_id: int) -> None:
             if not self._table.read().where(F.col("last_batch") >= batch_id).isEmpty():
                 return
-            days = self.days().unionByName(daily_quality(lines, parents)).groupBy("export_day")
+            counts = daily_quality(lines, parents.named_by(typed_rows(lines, ROUTES)))
+            days = self.days().unionByName(counts).groupBy("export_day")
             totals = days.agg(*(F.sum(name).alias(name) for name in self._COUNTS))
             self._table.replace(totals.withColumn("last_batch", F.lit(batch_id).cast("bigint")))
 
-        return self._start(route_lines.writeStream.foreachBatch(add_counts))
+        return self._start(route_lines.writeStream, add_counts)
 
     def days(self) -> DataFrame:
         return self._table.read().drop("last_batch")

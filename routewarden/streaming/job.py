@@ -1,11 +1,13 @@
 """What all streaming jobs share: a folder, a checkpoint and a way to start."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from routewarden.workspace import TemporaryTables, shared_folder
+
 # No job may forget a key, because copies and corrections can be arbitrarily late. So there are no
 # watermarks, and the state lives on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
@@ -27,11 +29,20 @@ class StreamJob:
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         self.spark, self.folder, self.interval = spark, folder, interval
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(
+        self, writer: DataStreamWriter, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Have each batch handled, and then free the intermediate tables that this took."""
+
+        def handle_and_free(batch: DataFrame, batch_id: int) -> None:
+            with TemporaryTables():
+                handle(batch, batch_id)
+
+        shared_folder(self.spark)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
         with _state_on_disk(self.spark):
-            return writer.start()
+            return writer.foreachBatch(handle_and_free).start()
 
 
 @contextmanager

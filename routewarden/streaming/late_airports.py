@@ -1,6 +1,5 @@
 """Matching the route feed with the airport feed."""
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from routewarden.schemas import AIRPORTS, ROUTES, SOURCE, Table
 from routewarden.sources.folders import KeyedTable
 from routewarden.sources.lines import typed_rows
 from routewarden.streaming.job import StreamJob
-from routewarden.workspace import snapshot
+from routewarden.workspace import materialize
 
 _AIRPORT = SOURCE.id_column
 
@@ -29,7 +28,7 @@ class LateAirportTracker(StreamJob):
         mentions = _mentions(route_lines, ROUTES, _AIRPORT).unionByName(
             _mentions(airport_lines, AIRPORTS, AIRPORTS.key)
         )
-        return self._start(mentions.writeStream.foreachBatch(self._revise))
+        return self._start(mentions.writeStream, self._revise)
 
     def findings(self) -> DataFrame:
         """Each such route line, with the ``status`` late or never and its ``wait_seconds``."""
@@ -55,28 +54,24 @@ class LateAirportTracker(StreamJob):
             key=["line_id", _AIRPORT],
             order=[-F.col("known_from")],
             keep=F.expr("known_from IS NULL OR known_from > exported"),
+            found_by=[_AIRPORT],
         )
 
     def _revise(self, mentions: DataFrame, batch_id: int) -> None:
-        batch = snapshot(mentions)
-        airports, routes = (batch.rows.where(F.col("feed") == t.name) for t in (AIRPORTS, ROUTES))
-        self._airports.upsert(airports.groupBy(_AIRPORT).agg(F.min("exported").alias("known_from")))
+        batch = materialize(mentions)
+        airports, routes = (batch.where(F.col("feed") == t.name) for t in (AIRPORTS, ROUTES))
+        arrived = airports.groupBy(_AIRPORT).agg(F.min("exported").alias("known_from"))
+        self._airports.upsert(arrived)
 
         route = ["line_id", _AIRPORT, "exported"]
-        reopened = self._findings.read(only=_mentioned_in(airports))
+        has_arrived = Lookup(arrived.select(_AIRPORT), [_AIRPORT], "left_semi")
+        reopened = look_up(self._findings.read(near=airports), has_arrived, spread_by=["line_id"])
         pending = routes.select(*route, F.lit(False).alias("was_found")).unionByName(
             reopened.select(*route, F.lit(True).alias("was_found"))
         )
-        known = self._airports.read(only=_mentioned_in(batch.rows))
-        judged = look_up(pending, Lookup(known, [_AIRPORT]), spread_by=["line_id"])
-        self._findings.upsert(judged.where(F.col("was_found") | self._findings.keep))
-        batch.discard()
-
-
-def _mentioned_in(mentions: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Picks the stored rows of the mentioned airports, so that a small batch shuffles little."""
-    mentioned = Lookup(mentions.select(_AIRPORT).distinct(), [_AIRPORT], "left_semi")
-    return lambda stored: look_up(stored, mentioned, spread_by=stored.columns)
+        known = Lookup(self._airports.read(near=batch), [_AIRPORT])
+        judged = look_up(pending, known, spread_by=["line_id"])
+        self._findings.upsert(materialize(judged.where(F.col("was_found") | self._findings.keep)))
 
 
 def _mentions(lines: DataFrame, table: Table, id_column: str) -> DataFrame:

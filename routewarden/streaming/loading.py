@@ -1,16 +1,24 @@
 """Keeping stored tables current from streams of delivered lines."""
 
+import uuid
+from collections.abc import Iterator
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from routewarden.jobs.load import highest_route_id
+from routewarden.operators.numbering import with_row_numbers
 from routewarden.plans.corrections import VERSION_ORDER, newest_versions
 from routewarden.schemas import AIRLINES, ROUTES, ddl_of
+from routewarden.sources.database import Database
 from routewarden.sources.folders import BatchTable, KeyedTable, VersionedTable
 from routewarden.sources.lines import BLANK, typed_lines
 from routewarden.streaming.job import StreamJob
+from routewarden.workspace import materialize
 
 
 class RouteLoader(StreamJob):
@@ -19,18 +27,21 @@ class RouteLoader(StreamJob):
     A line is the same if its file name, line number and text are. Foreign keys are not enforced.
     """
 
-    def start(self, route_lines: DataFrame) -> StreamingQuery:
-        # Unlike dropDuplicates, an aggregate merges a line's copies before they are shuffled.
-        # In a stream the current time is that of the batch, and is the same if it is replayed.
-        this_batch = F.current_timestamp()
-        unseen = (
-            route_lines.withColumn("batch", this_batch)
-            .groupBy("file_name", "line_no", "raw_line")
-            .agg(F.min("batch").alias("first_batch"))
-            .where(F.col("first_batch") == this_batch)
-        )
+    def start(self, route_lines: DataFrame, database: Database | None = None) -> StreamingQuery:
+        """With a ``database``, the routes are also appended to its table, under new IDs."""
+
+        def store(lines: DataFrame, batch_id: int) -> None:
+            self._store(lines, batch_id)
+            if database:
+                self._append_to(database, batch_id)
+
+        # Spark's state holds 32 bytes per line, and nothing but that state decides what is new.
+        line = route_lines.select("file_name", "line_no", "raw_line")
+        digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+        named = line.select("*", digest.alias("digest"))
+        unseen = _without_copies_in_a_task(named).dropDuplicates(["digest"])
         lines = typed_lines(unseen, ROUTES).where(~F.equal_null("defect", F.lit(BLANK)))
-        return self._start(lines.writeStream.outputMode("update").foreachBatch(self._store))
+        return self._start(lines.writeStream, store)
 
     def routes(self) -> DataFrame:
         return self._routes.read()
@@ -67,14 +78,39 @@ class RouteLoader(StreamJob):
         self._routes.adopt(self._last_batch.part("broken", "false").path, str(batch_id))
         self._quarantine.adopt(self._last_batch.part("broken", "true").path, str(batch_id))
 
+    def _append_to(self, database: Database, batch_id: int) -> None:
+        name = f"stream-{uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex}-{batch_id}"
+        database.create([ROUTES])
+        if not database.has_batch(ROUTES, name):
+            added, above = self._routes.read(str(batch_id)), highest_route_id(database.read(ROUTES))
+            numbered = with_row_numbers(added, ["file_name", "line_no"], "number")
+            database.append(ROUTES, numbered.withColumn("route_id", F.col("number") + above), name)
+
 
 class AirlineUpserter(StreamJob):
     """Keeps each airline at its newest delivered version; a late, older file changes nothing."""
 
-    def start(self, airline_lines: DataFrame, initial: DataFrame) -> StreamingQuery:
-        """``initial`` is the table to begin with. Having no version, it loses to every line."""
+    def start(
+        self, airline_lines: DataFrame, initial: DataFrame, database: Database | None = None
+    ) -> StreamingQuery:
+        """``initial`` is the table to begin with. Having no version, it loses to every line.
+
+        With a ``database``, the airlines that a batch names are also brought up to date there.
+        """
+
+        def apply(lines: DataFrame, batch_id: int) -> None:
+            delivered = newest_versions(lines, AIRLINES)
+            self._table.upsert(delivered)
+            if database:
+                named = materialize(delivered.select(AIRLINES.key))
+                current = self._table.read(near=named).join(named, AIRLINES.key, "left_semi")
+                others = database.read(AIRLINES).join(named, AIRLINES.key, "left_anti")
+                database.replace(AIRLINES, others.unionByName(current.select(AIRLINES.columns)))
+
+        if database:
+            database.create([AIRLINES])
         self._table.start_from(initial.select(AIRLINES.columns))
-        return self._start(airline_lines.writeStream.foreachBatch(self._apply))
+        return self._start(airline_lines.writeStream, apply)
 
     def airlines(self) -> DataFrame:
         """The table, with the ``line_id`` that each row is from; null if it was never delivered."""
@@ -85,5 +121,12 @@ class AirlineUpserter(StreamJob):
         ddl = f"{AIRLINES.ddl}, exported_at timestamp, line_id bigint"
         return KeyedTable(self.spark, f"{self.folder}/airlines", ddl, [AIRLINES.key], VERSION_ORDER)
 
-    def _apply(self, lines: DataFrame, batch_id: int) -> None:
-        self._table.upsert(newest_versions(lines, AIRLINES))
+
+def _without_copies_in_a_task(lines: DataFrame) -> DataFrame:
+    """Merge a line's copies before the shuffle, which ``dropDuplicates`` on a stream does not."""
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    return lines.mapInArrow(firsts, lines.schema)

@@ -8,36 +8,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from routewarden.functions.predicates import any_null
+from routewarden.functions.moments import Moments, is_outlier
+from routewarden.functions.predicates import any_null, sum_where
 from routewarden.jobs.validation import History
 from routewarden.operators.keys import count_by
 from routewarden.plans.history import stamp_run
-from routewarden.plans.references import Parents
-from routewarden.plans.summary import DUPLICATES, INCOMPLETE, add_up, summarize
-from routewarden.schemas import ANOMALY_TYPES, FOREIGN_KEYS, ROUTE_KEY, ROUTE_KEY_DDL, SUMMARY_DDL
+from routewarden.plans.references import PARENT_KEY, Parents
+from routewarden.plans.summary import DUPLICATES, INCOMPLETE
+from routewarden.schemas import (
+    ANOMALY_TYPES,
+    FOREIGN_KEYS,
+    ROUTE_KEY,
+    ROUTE_KEY_DDL,
+    SOURCE,
+    SUMMARY_DDL,
+)
 from routewarden.session import small_table
 from routewarden.sources.folders import KeyedTable, VersionedTable
 from routewarden.streaming.job import StreamJob
+from routewarden.workspace import materialize
 
 _TALLY_KEY = ("tally", *ROUTE_KEY)
+# The totals of this name are a histogram: how many airports have each number of departures.
+_AIRPORTS = "airports"
 
 
 class ContinuousValidation(StreamJob):
     """Refreshes the six anomaly counts after each batch, and logs each refresh once.
 
     Spark's state holds a tally per route key and per ID. The tallies of IDs and of repeated keys
-    are mirrored in a table, and a refresh reads only that table, never the routes.
+    are mirrored in a table, which tells by how much a batch has changed them. Only those changes
+    are applied to the running totals, so a refresh reads neither the routes nor all tallies.
     """
 
     def start(self, routes: DataFrame, parents: Parents, time_zone: str = "UTC") -> StreamingQuery:
+        """Each route is judged by the ``parents`` as they are when it arrives."""
+
         def refresh(changed: DataFrame, batch_id: int) -> None:
+            changed, totals = materialize(changed), self._totals.read()
+            # The mirror follows the totals, so a replay finds either the old tallies or no work.
+            if totals.where(F.col("last_batch") >= batch_id).isEmpty():
+                grown = materialize(_with_counts_before(changed, self._tallies.read(near=changed)))
+                changes = _changes(grown, parents.named_by(changed))
+                self._totals.replace(_applied(totals, changes, batch_id))
             self._tallies.upsert(changed)
-            self._summary.replace(summarize(_per_id(self._tallies.read()), parents))
+            self._summary.replace(_six_counts(self._totals.read()))
             stamped = stamp_run(self._summary.read(), datetime.now(UTC), time_zone)
             self.history.append(stamped, f"refresh-{batch_id}")
 
-        changes = _running_tallies(routes).writeStream.outputMode("update")
-        return self._start(changes.foreachBatch(refresh))
+        return self._start(_running_tallies(routes).writeStream.outputMode("update"), refresh)
 
     def summary(self) -> DataFrame:
         """The counts of the last refresh; zeros before the first."""
@@ -53,6 +72,11 @@ class ContinuousValidation(StreamJob):
     def _summary(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/summary", SUMMARY_DDL)
 
+    @cached_property
+    def _totals(self) -> VersionedTable:
+        ddl = "total string, departures bigint, amount bigint, last_batch bigint"
+        return VersionedTable(self.spark, f"{self.folder}/totals", ddl)
+
     @cached_property
     def _tallies(self) -> KeyedTable:
         ddl = f"tally string, {ROUTE_KEY_DDL}, route_count bigint"
@@ -76,13 +100,56 @@ def _running_tallies(routes: DataFrame) -> DataFrame:
     return counted.where((F.col("tally") != DUPLICATES) | (F.col("route_count") > 1))
 
 
-def _per_id(running: DataFrame) -> DataFrame:
-    """Running tallies as `summarize` takes them, where a repeated key counts as one."""
-    is_key = F.col("tally") == DUPLICATES
-    return add_up(
-        running.select(
-            "tally",
-            F.when(~is_key, F.coalesce(*ROUTE_KEY)).alias("ref_id"),
-            F.when(is_key, 1).otherwise(F.col("route_count")).alias("amount"),
-        )
+def _with_counts_before(changed: DataFrame, mirrored: DataFrame) -> DataFrame:
+    """Each changed tally with its count ``before`` and ``after`` the batch."""
+    both = changed.withColumnRenamed("route_count", "after").unionByName(
+        mirrored.withColumnRenamed("route_count", "before"), allowMissingColumns=True
+    )
+    counts = (F.max(name).alias(name) for name in ("before", "after"))
+    paired = both.groupBy(*_TALLY_KEY).agg(*counts)
+    return paired.where("after IS NOT NULL").fillna(0, "before")
+
+
+def _changes(grown: DataFrame, parents: Parents) -> DataFrame:
+    """The ``amount`` that each changed tally adds to a count, or moves in the histogram."""
+    tally, before, after = F.col("tally"), F.col("before"), F.col("after")
+    parent = F.coalesce(*(F.when(tally == link.kind, link.parent.name) for link in FOREIGN_KEYS))
+    # Tallies of whole keys have no parent; their hash keeps them from meeting in one task.
+    ref_id = F.when(parent.isNull(), F.xxhash64(*ROUTE_KEY)).otherwise(F.coalesce(*ROUTE_KEY))
+    known = parents.stacked(F.lit(True).alias("is_known"))
+    matched = grown.withColumns({"parent_table": parent, "ref_id": ref_id})
+    matched = matched.join(known, list(PARENT_KEY), "left")
+
+    def change(applies: Column, total: str, amount: Column, departures: Column | None = None):
+        entry = F.struct(F.lit(total), F.lit(departures), F.when(applies, amount))
+        return entry.cast("struct<total: string, departures: bigint, amount: bigint>")
+
+    is_unknown, is_source = F.isnull("is_known"), tally == SOURCE.kind
+    changes = F.array(
+        *(
+            change((tally == link.kind) & is_unknown, link.anomaly_type, after - before)
+            for link in FOREIGN_KEYS
+        ),
+        change((tally == DUPLICATES) & (before == 0), DUPLICATES, F.lit(1)),
+        change(tally == INCOMPLETE, INCOMPLETE, after - before),
+        change(is_source, _AIRPORTS, F.lit(1), departures=after),
+        change(is_source & (before > 0), _AIRPORTS, F.lit(-1), departures=before),
+    )
+    return matched.select(F.inline(changes)).where("amount IS NOT NULL")
+
+
+def _applied(totals: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+    both = totals.drop("last_batch").unionByName(changes)
+    summed = both.groupBy("total", "departures").agg(F.sum("amount").alias("amount"))
+    return summed.where("amount <> 0").withColumn("last_batch", F.lit(batch_id).cast("bigint"))
+
+
+def _six_counts(totals: DataFrame) -> DataFrame:
+    total, departures, amount = F.col("total"), F.col("departures"), F.col("amount")
+    spread = totals.where(total == _AIRPORTS).agg(Moments.of(departures, amount).centred())
+    counted = {name: total == name for name in ANOMALY_TYPES}
+    counted["outlier_airports"] = is_outlier(departures, F.col("spread"))
+    one_row = totals.withColumn("spread", spread.scalar()).agg(
+        *(sum_where(counts, amount).alias(name) for name, counts in counted.items())
     )
+    return one_row.unpivot([], None, "anomaly_type", "anomaly_count")

@@ -49,7 +49,7 @@ class Tables:
             raise FileNotFoundError(f"no table {table.name}")
         return self.frames[table.name]
 
-    def lines(self, table: Table, skipped=None) -> DataFrame:
+    def lines(self, table: Table, skipped=None, taken=None) -> DataFrame:
         return self.read(table)
 
 

@@ -8,12 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from routewarden import workspace
+from routewarden.queries.catalog import all_queries
 from routewarden.queries.scratch import empty_relational_database, new_database
 from routewarden.schemas import AIRLINES, AIRPORTS, ROUTES
 from routewarden.session import small_table
+from routewarden.sources import text as text_source
 from routewarden.sources.base import DATA_ERRORS
 from routewarden.sources.database import Database
-from routewarden.sources.folders import BatchTable, KeyedTable, VersionedTable
+from routewarden.sources.folders import BatchTable, KeyedTable, VersionedTable, live_segments
+from routewarden.sources.jdbc import JdbcDatabase, UnsafeConnection
 from routewarden.sources.text import TextFiles
 from routewarden.workspace import SHARED_FOLDER_SETTING, snapshot
 from tests.rows import bag, parents_of, records, routes_of, settings, values
@@ -63,6 +67,18 @@ class TestTextFiles:
         with pytest.raises(DATA_ERRORS):
             files.lines(ROUTES)
 
+    def test_no_line_is_stored_and_passes_do_not_grow_with_the_damage(
+        self, spark, tmp_path, monkeypatch
+    ):
+        (tmp_path / "good.dat.gz").write_bytes(gzip.compress(b"good\n"))
+        for number in range(4):
+            (tmp_path / f"bad {number}.dat.gz").write_text("not gzip")
+        stored, skipped, store = [], [], text_source.materialize
+        monkeypatch.setattr(text_source, "materialize", lambda t: stored.append(t) or store(t))
+        lines = TextFiles(spark, {"routes": [str(tmp_path)]}).lines(ROUTES, skipped)
+        assert values(lines, "raw_line") == ["good"] and len(skipped) == 4
+        assert ["value" in rows.columns for rows in stored] == [False, False]
+
 
 class TestReports:
     def test_awkward_text_survives_for_spark_and_other_readers(self, spark, reports):
@@ -133,6 +149,24 @@ class TestFolders:
             table.upsert(small_table(spark, rows, ddl))
         assert bag(table.read()) == {(1, 2): 1, (None, 5): 1}
 
+    def test_segments_merge_like_the_digits_of_a_counter(self):
+        live = {last: sorted(live_segments(last, merged_at=10)) for last in (-1, 0, 2, 10, 121)}
+        assert live == {-1: [], 0: [0], 2: [0, 1, 2], 10: [0, 10], 121: [0, 100, 110, 120, 121]}
+
+    @pytest.mark.parametrize("broadcast_limit", ["10m", "1"])
+    @pytest.mark.parametrize(
+        "name", ["airline_rank", "missing_source_airports", "route_distance_outliers"]
+    )
+    def test_a_cluster_without_a_shared_folder_fails_alike_at_every_size(
+        self, spark, data_dir, monkeypatch, name, broadcast_limit
+    ):
+        monkeypatch.setattr(workspace, "is_single_process", lambda _: False)
+        monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "made.up.setting")
+        monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+        limit = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+        with limit, pytest.raises(RuntimeError, match="all executors share"):
+            all_queries()[name](spark, data_dir)
+
     def test_intermediate_tables_go_to_the_shared_folder(self, spark):
         written = snapshot(numbers(spark, 1, 5), top=F.max("id"))
         shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
@@ -194,6 +228,18 @@ class TestJdbc:
         assert values(database.read(ROUTES), "airline_id") == [1, 4, 4, 4, 4]
         assert database.query("SELECT COUNT(*) AS n FROM routes").collect()[0][0] == 5
 
+    def test_one_far_key_does_not_put_all_rows_in_one_task(self, spark):
+        database = JdbcDatabase(spark, empty_relational_database(spark).url, connections=4)
+        database.append(ROUTES, records(spark, ROUTES, "route_id", zip([*range(400), 2**62])))
+        sizes = bag(database.read(ROUTES).select(F.spark_partition_id()))
+        assert sizes.total() == 401 and max(sizes.values()) <= 150
+
+    def test_a_url_without_a_dialect_is_refused_with_a_hint(self, spark):
+        with pytest.raises(UnsafeConnection, match="jdbc:mysql") as refusal:
+            # The host and the password are made up for the test.
+            JdbcDatabase(spark, "jdbc:mariadb://db.example.com/flights?password=swordfish")
+        assert "swordfish" not in str(refusal.value)
+
     def test_a_failed_read_is_an_error(self, spark):
         with pytest.raises(DATA_ERRORS):
             empty_relational_database(spark).read(AIRPORTS)
