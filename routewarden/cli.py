@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -12,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routewarden.config import Config, ConfigError
-from routewarden.jobs import checks, maintenance
+from routewarden.jobs import checks, maintenance, relational
+from routewarden.jobs.cleanup import run_cleanup
 from routewarden.jobs.cycle import STAGES, Cycle
+from routewarden.jobs.findings import FindingsTracker
 from routewarden.jobs.incremental import IncrementalSummary
-from routewarden.jobs.load import run_load
+from routewarden.jobs.load import readmit_routes, run_load
 from routewarden.jobs.report import run_report
 from routewarden.jobs.validation import run_validation
 from routewarden.learning import route_errors
@@ -24,10 +27,13 @@ from routewarden.plans.references import stored_parents
 from routewarden.queries.catalog import all_queries
 from routewarden.schemas import AIRLINES, AIRPORTS, REVIEWS_DDL, ROUTES, TABLES
 from routewarden.session import build_session
-from routewarden.sources.folders import publish
+from routewarden.sources.base import JobFailed
+from routewarden.sources.database import Database
+from routewarden.sources.folders import folder_name, publish
 from routewarden.streaming.findings import DailyQualityMonitor, DuplicateTracker, OrphanAlerts
 from routewarden.streaming.late_airports import LateAirportTracker
 from routewarden.streaming.loading import AirlineUpserter, RouteLoader
+from routewarden.streaming.text_deliveries import TextDeliveries
 from routewarden.streaming.validation import ContinuousValidation
 
 _SHOWN_ROWS = 40
@@ -35,16 +41,17 @@ _TABLES = {table.name: table for table in TABLES}
 
 # Each streaming job, and the arguments of its start method.
 _STREAMS = {
-    "load-routes": (RouteLoader, lambda c: [c.feeds.stream_lines(ROUTES)]),
+    "text-deliveries": (TextDeliveries, lambda c: [c.inbox]),
+    "load-routes": (RouteLoader, lambda c: [c.line_feeds.stream_lines(ROUTES), c.database]),
     "upsert-airlines": (
         AirlineUpserter,
-        lambda c: [c.feeds.stream_lines(AIRLINES), c.tables.read(AIRLINES)],
+        lambda c: [c.line_feeds.stream_lines(AIRLINES), c.tables.read(AIRLINES), c.database],
     ),
     "orphan-alerts": (OrphanAlerts, lambda c: [c.feeds.stream(ROUTES), stored_parents(c.tables)]),
     "duplicate-routes": (DuplicateTracker, lambda c: [c.feeds.stream(ROUTES)]),
     "daily-quality": (
         DailyQualityMonitor,
-        lambda c: [c.feeds.stream_lines(ROUTES), stored_parents(c.tables)],
+        lambda c: [c.line_feeds.stream_lines(ROUTES), stored_parents(c.tables)],
     ),
     "validation": (
         ContinuousValidation,
@@ -52,7 +59,7 @@ _STREAMS = {
     ),
     "late-airports": (
         LateAirportTracker,
-        lambda c: [c.feeds.stream_lines(ROUTES), c.feeds.stream_lines(AIRPORTS)],
+        lambda c: [c.line_feeds.stream_lines(ROUTES), c.line_feeds.stream_lines(AIRPORTS)],
     ),
 }
 
@@ -67,6 +74,24 @@ def load(config: Config, load_id: str, allow_orphans: bool) -> DataFrame:
     return run_load(config.deliveries, config.database, config.reports, load_id, not allow_orphans)
 
 
+def readmit(config: Config) -> DataFrame:
+    """Store the quarantined routes whose airline and airports are known by now."""
+    return readmit_routes(config.database).selectExpr("count(*) AS admitted_so_far")
+
+
+def load_relational(config: Config, load_id: str) -> DataFrame:
+    """Load the delivered files into the relational database, creating its tables if absent."""
+    name = f"load_{uuid.uuid5(uuid.NAMESPACE_URL, config.output(load_id)).hex}"
+    folder = config.output(f"relational_loads/{folder_name(load_id)}")
+    staging = Database(config.spark, name, folder, config.route_ids)
+    return relational.load_relational(config.deliveries, config.relational, staging, config.reports)
+
+
+def export(config: Config) -> None:
+    """Add the stored rows that the relational database lacks to it."""
+    relational.export_tables(config.tables, config.relational)
+
+
 def check(config: Config) -> DataFrame:
     """Save the five integrity reports."""
     return checks.run_integrity_checks(config.tables, config.reports)
@@ -99,6 +124,13 @@ def cycle(config: Config, at: datetime, stage: str | None) -> DataFrame:
     return run.run(stage).where(F.col("run_id") == run_id(at))
 
 
+def track(config: Config, at: datetime) -> DataFrame:
+    """Save each finding as new, open or resolved against the run before."""
+    tracker, tables = FindingsTracker(config.spark, config.output("findings")), config.tables
+    tracked = tracker.record(tables.read(ROUTES), stored_parents(tables), run_id(at))
+    return tracked.groupBy("anomaly_type", "status").count()
+
+
 def import_history(config: Config, csv_path: str) -> None:
     """Add a validation history that was kept as CSV."""
     config.history.import_csv(csv_path)
@@ -121,6 +153,18 @@ def merge(config: Config, table: str) -> DataFrame:
     return merged.groupBy("merge_action").count()
 
 
+def merge_airports(config: Config, within_km: float) -> DataFrame:
+    """Retire duplicate airport records, and point their routes at the surviving ones."""
+    maintenance.merge_duplicate_airports(config.database, within_km)
+    return config.database.retired_airports.read().selectExpr("count(*) AS retired_so_far")
+
+
+def cleanup(config: Config, within_km: float) -> DataFrame:
+    """Publish all three tables repaired, merged and free of integrity findings."""
+    published = run_cleanup(config.tables, config.output("clean_tables"), within_km)
+    return published.outcomes.groupBy("outcome").count()
+
+
 def enforce(config: Config) -> DataFrame:
     """Store the routes that satisfy the foreign keys apart from those that do not."""
     split = maintenance.enforce_foreign_keys(config.tables, config.output("enforced_routes"))
@@ -139,13 +183,14 @@ def repair(config: Config) -> DataFrame:
     return repaired.outcomes.groupBy("ref_kind", "outcome").count()
 
 
-def score(config: Config, reviews: str) -> DataFrame:
+def score(config: Config, reviews: str, model: route_errors.ModelKind) -> DataFrame:
     """Store each route's chance of being wrong, and show the quality on held-out reviews."""
     scored = route_errors.score_routes(
         config.tables.read(ROUTES),
         stored_parents(config.tables),
         config.spark.read.schema(REVIEWS_DDL).parquet(reviews),
         config.reports,
+        model,
     )
     publish(scored, config.output("error_scores"))
     return config.reports.read(route_errors.QUALITY_REPORT, route_errors.QUALITY_DDL)
@@ -183,9 +228,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if "config" in options:
             options["config"] = Config.read(build_session(), options["config"])
         result = command(**options)
-    except ConfigError as error:
+    except (ConfigError, JobFailed) as error:
         print(error, file=sys.stderr)
-        return 2
+        return 2 if isinstance(error, ConfigError) else 1
     if result is None:
         return 0
     result.show(_SHOWN_ROWS, truncate=False)
@@ -207,21 +252,28 @@ def _parser() -> argparse.ArgumentParser:
         if "at" in parameters:
             now = datetime.now(UTC).replace(microsecond=0)
             options.add_argument("--at", type=_instant, default=now, help="the run's ISO instant")
+        if "within_km" in parameters:
+            meaning = "airport records this close are duplicates"
+            options.add_argument("--within-km", type=float, default=1.0, help=meaning)
+        if "load_id" in parameters:
+            options.add_argument("load_id", help="the delivery's name; repeat it to finish a load")
         return options
 
     add(create)
     options = add(load)
-    options.add_argument("load_id", help="the delivery's name; repeat it to finish a stopped load")
     options.add_argument("--allow-orphans", action="store_true", help="do not enforce foreign keys")
-    for command in (check, analyse, report, validate):
+    for command in (readmit, load_relational, export, check, analyse, report, validate, track):
         add(command)
     add(cycle).add_argument("--stage", choices=STAGES, help="run only this stage")
     add(import_history).add_argument("csv_path")
     add(update_summary).add_argument("update_id", help="the delivery's name; each counts once")
     add(merge).add_argument("table", choices=_TABLES)
-    for command in (enforce, clean, repair):
+    for command in (enforce, clean, repair, merge_airports, cleanup):
         add(command)
-    add(score).add_argument("reviews", help="the Parquet table of manual reviews")
+    options = add(score)
+    options.add_argument("reviews", help="the Parquet table of manual reviews")
+    kinds = route_errors.ModelKind
+    options.add_argument("--model", type=kinds, choices=list(kinds), default=kinds.BEST)
     options = add(stream)
     options.add_argument("job", choices=_STREAMS)
     options.add_argument("--every", help='keep running at an interval such as "1 minute"')

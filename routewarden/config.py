@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from routewarden.jobs.validation import History
+from routewarden.operators.numbering import IdScheme
 from routewarden.schemas import TABLES
 from routewarden.sources.base import Deliveries, StoredTables
 from routewarden.sources.database import Database
@@ -18,10 +19,11 @@ from routewarden.sources.jdbc import JdbcDatabase
 from routewarden.sources.parquet import ParquetFolder
 from routewarden.sources.reports import ReportFolder
 from routewarden.sources.text import TextFiles
+from routewarden.streaming.text_deliveries import TextDeliveries
 
 
 class ConfigError(Exception):
-    """A command needs a setting that the file lacks."""
+    """A command needs a setting that the file lacks or gets wrong."""
 
 
 @dataclass(frozen=True)
@@ -42,15 +44,25 @@ class Config:
     def database(self) -> Database:
         """The tables that loads and merges write to."""
         name = self._required("database", "name")
-        return Database(self.spark, name, self._optional("database", "location"))
+        return Database(self.spark, name, self._optional("database", "location"), self.route_ids)
+
+    @property
+    def route_ids(self) -> IdScheme:
+        scheme = self._optional("database", "route_ids") or IdScheme.AUTO
+        if scheme not in list(IdScheme):
+            raise ConfigError(f"[database] route_ids is one of {', '.join(IdScheme)}")
+        return IdScheme(scheme)
+
+    @cached_property
+    def relational(self) -> JdbcDatabase:
+        """The relational database that tables are loaded or exported into."""
+        return self._jdbc("relational")
 
     @cached_property
     def tables(self) -> StoredTables:
         """The tables that are checked: those of `database`, unless others are named."""
-        if url := self._optional("tables", "jdbc_url"):
-            properties = self._optional("tables", "jdbc_properties") or {}
-            expanded = {name: os.path.expandvars(str(value)) for name, value in properties.items()}
-            return JdbcDatabase(self.spark, url, expanded)
+        if self._optional("tables", "jdbc_url"):
+            return self._jdbc("tables")
         if folder := self._optional("tables", "parquet"):
             return ParquetFolder(self.spark, folder)
         return self.database
@@ -76,6 +88,17 @@ class Config:
         folder = self._required("feeds", "parquet")
         return ParquetFolder(self.spark, folder, self._optional("feeds", "files_per_batch"))
 
+    @property
+    def inbox(self) -> str:
+        return self._required("feeds", "inbox")
+
+    @property
+    def line_feeds(self) -> ParquetFolder | TextDeliveries:
+        """Where streams get lines: from the files that land in the inbox, if one is named."""
+        if self._optional("feeds", "inbox"):
+            return TextDeliveries(self.spark, self.output("streams/text-deliveries"))
+        return self.feeds
+
     @property
     def reports(self) -> ReportFolder:
         return ReportFolder(self.spark, self.output("reports"))
@@ -91,6 +114,16 @@ class Config:
     def output(self, name: str) -> str:
         return f"{self._required('output', 'folder')}/{name}"
 
+    def _jdbc(self, section: str) -> JdbcDatabase:
+        url = self._required(section, "jdbc_url")
+        properties = self._optional(section, "jdbc_properties") or {}
+        expanded = {name: os.path.expandvars(str(value)) for name, value in properties.items()}
+        connections = self.settings[section].get("connections", JdbcDatabase.connections)
+        try:
+            return JdbcDatabase(self.spark, url, expanded, connections)
+        except ValueError as error:
+            raise ConfigError(f"[{section}] {error}") from error
+
     def _optional(self, section: str, name: str) -> Any:
         return self.settings.get(section, {}).get(name)
 

@@ -10,10 +10,11 @@ from routewarden.jobs.load import highest_route_id
 from routewarden.operators.numbering import with_increasing_ids
 from routewarden.plans import corrections, integrity
 from routewarden.plans.references import stored_parents
-from routewarden.schemas import ROUTES, Table
+from routewarden.schemas import AIRPORTS, ROUTES, Table
 from routewarden.sources.base import StoredTables
 from routewarden.sources.database import Database
 from routewarden.sources.folders import publish
+from routewarden.workspace import TemporaryTables, materialize
 
 
 class SplitRoutes(NamedTuple):
@@ -79,12 +80,30 @@ def merge_routes(database: Database, route_lines: DataFrame) -> DataFrame:
         name="route_id",
         above=highest_route_id(stored),
         bounds_from=route_lines,
+        scheme=database.route_ids,
     )
     batch = f"merge-{uuid.uuid4().hex}"
     database.append(ROUTES, added, batch)
     return database.read_batch(ROUTES, batch)
 
 
+def merge_duplicate_airports(database: Database, limit_km: float = 1.0) -> DataFrame:
+    """Keep the lowest ID of each cluster of airport records, and point its routes at that one.
+
+    The others go to ``database.retired_airports``. They leave the airports only after the routes
+    have moved, so a stop never leaves a route dangling, and a repeat finishes the merge. Returns
+    the stored routes with the IDs that this run replaced.
+    """
+    with TemporaryTables():
+        airports = database.read(AIRPORTS)
+        retired = materialize(corrections.retired_airports(airports, limit_km))
+        unrecorded = retired.exceptAll(database.retired_airports.read())
+        database.retired_airports.append(unrecorded, uuid.uuid4().hex)
+        routes = database.replace(ROUTES, corrections.redirected(database.read(ROUTES), retired))
+        database.replace(AIRPORTS, airports.join(retired, AIRPORTS.key, "left_anti"))
+    return routes
+
+
 def _publish_split(judged: DataFrame, path: str) -> SplitRoutes:
     """One write for both halves, so that they replace the earlier pair in the same instant."""
     table = publish(judged, path, split_by="accepted")

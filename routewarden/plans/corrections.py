@@ -7,14 +7,17 @@ from routewarden.functions.codes import normal_code
 from routewarden.functions.predicates import any_null, any_of
 from routewarden.operators.keys import first_per_key, last_per_key, repeated_keys
 from routewarden.operators.lookup import Lookup, key_sample, look_up
+from routewarden.plans.geography import duplicate_airport_clusters
 from routewarden.plans.integrity import broken_references
 from routewarden.plans.references import PARENT_KEY, Parents, with_missing_flags
-from routewarden.schemas import FOREIGN_KEYS, ROUTE_KEY, ROUTES, Table
+from routewarden.schemas import AIRPORT_PAIR, FOREIGN_KEYS, ROUTE_KEY, ROUTES, Table
 from routewarden.sources.lines import identified_rows, typed_rows
 from routewarden.workspace import materialize_if_large
 
 # Of two lines for one ID the later export is newer, then the later delivery. Null is oldest.
 VERSION_ORDER = ("exported_at", "line_id")
+# The replaced ID of each end of a redirected route; null where that end did not change.
+OLD_IDS = ("old_source_id", "old_destination_id")
 
 
 def with_quarantine_reason(routes: DataFrame, parents: Parents) -> DataFrame:
@@ -64,8 +67,8 @@ def id_repairs(routes: DataFrame, parents: Parents) -> DataFrame:
     )
 
 
-def apply_repairs(routes: DataFrame, repairs: DataFrame) -> DataFrame:
-    """All routes, with the IDs that `id_repairs` recovered filled in."""
+def apply_repairs(routes: DataFrame, repairs: DataFrame, flag: str | None = None) -> DataFrame:
+    """All routes, with the IDs that `id_repairs` recovered filled in and marked in ``flag``."""
     new_ids = [
         F.max(F.when(F.col("ref_kind") == link.kind, F.col("new_id"))).alias(f"new_{link.kind}")
         for link in FOREIGN_KEYS
@@ -74,7 +77,29 @@ def apply_repairs(routes: DataFrame, repairs: DataFrame) -> DataFrame:
     repaired = {
         link.id_column: F.coalesce(f"new_{link.kind}", link.id_column) for link in FOREIGN_KEYS
     }
-    return routes.join(per_route, "route_id", "left").withColumns(repaired).select(routes.columns)
+    marks = {flag: any_of(F.isnotnull(f"new_{link.kind}") for link in FOREIGN_KEYS)} if flag else {}
+    joined = routes.join(per_route, "route_id", "left")
+    return joined.withColumns(repaired | marks).select(*routes.columns, *marks)
+
+
+def retired_airports(airports: DataFrame, limit_km: float = 1.0) -> DataFrame:
+    """The duplicate airport records, each with its cluster's lowest ID as ``survivor_id``."""
+    clusters = duplicate_airport_clusters(airports, limit_km).where("airport_id <> cluster_id")
+    survivors = clusters.selectExpr("airport_id", "cluster_id AS survivor_id")
+    return airports.join(survivors, "airport_id")
+
+
+def redirected(routes: DataFrame, retired: DataFrame) -> DataFrame:
+    """The routes with each retired airport replaced by its survivor, and the `OLD_IDS`."""
+    ends = dict(zip(AIRPORT_PAIR, OLD_IDS, strict=True))
+    survivors = retired.select("airport_id", "survivor_id")
+    lookups = (Lookup(survivors.toDF(end, f"new_{end}"), [end]) for end in ends)
+    changes = {}
+    for end, old in ends.items():
+        changes[end] = F.coalesce(f"new_{end}", end)
+        changes[old] = F.when(F.isnotnull(f"new_{end}"), F.col(end))
+    joined = look_up(routes, *lookups, spread_by=["route_id"])
+    return joined.withColumns(changes).select(*routes.columns, *OLD_IDS)
 
 
 def newest_versions(lines: DataFrame, table: Table) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewarden.jobs import load
+from routewarden.jobs import load, relational
 from routewarden.operators.keys import union_all
 from routewarden.plans import deliveries
 from routewarden.plans.references import stored_parents
@@ -13,9 +13,9 @@ from routewarden.queries.scratch import (
     new_database,
     new_reports,
 )
-from routewarden.schemas import AIRLINES, AIRPORTS, ROUTES, TABLES, Table
+from routewarden.schemas import AIRLINES, AIRPORTS, PARENTS, ROUTE_KEY, ROUTES, TABLES, Table
 from routewarden.session import small_table
-from routewarden.sources.lines import raw_rows
+from routewarden.sources.lines import raw_rows, typed_rows
 from routewarden.sources.parquet import ParquetFolder
 
 _LOAD_ID = "delivery"
@@ -132,6 +132,31 @@ def read_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(ROUTES)
 
 
+def load_relational_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and contents of a relational database after loading the deliveries into it."""
+    data, target = ParquetFolder(spark, data_dir), empty_relational_database(spark)
+    relational.load_relational(data, target, new_database(spark), new_reports(spark))
+    return relational.stored_columns(target)
+
+
+def readmit_rejected_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes quarantined before their parents came, and their fate when judged again."""
+    data = ParquetFolder(spark, data_dir)
+    database = copy_tables(data, new_database(spark), *TABLES)
+    load.TableLoad(database, ROUTES, _LOAD_ID).run(data)
+    first = database.rejected_lines.read().withColumnRenamed("reason", "first_reason")
+    for parent in PARENTS:
+        load.TableLoad(database, parent, _LOAD_ID).run(data)
+    admitted = load.readmit_routes(database).select("line_id", "route_id")
+    final = database.rejected_lines.read().where(F.col("table_name") == ROUTES.name)
+    return (
+        typed_rows(first, ROUTES)
+        .select("line_id", *ROUTE_KEY, "first_reason")
+        .join(final.selectExpr("line_id", "reason AS final_reason"), "line_id", "left")
+        .join(admitted, "line_id", "left")
+    )
+
+
 def write_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports after exporting them as a CSV report and reading that back."""
     reports = new_reports(spark)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewarden.jobs import maintenance
+from routewarden.jobs import cleanup, maintenance
 from routewarden.queries.scratch import copy_tables, new_database
-from routewarden.schemas import AIRPORTS, ROUTES
+from routewarden.schemas import AIRPORTS, ROUTE_KEY, ROUTES
 from routewarden.sources.parquet import ParquetFolder
 from routewarden.workspace import scratch_folder
 
@@ -43,3 +43,17 @@ def merge_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ParquetFolder(spark, data_dir)
     database = copy_tables(data, new_database(spark), ROUTES)
     return maintenance.merge_routes(database, data.lines(ROUTES))
+
+
+def merge_duplicate_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored routes after pointing those of duplicate airport records at the surviving one."""
+    database = copy_tables(ParquetFolder(spark, data_dir), new_database(spark), AIRPORTS, ROUTES)
+    return maintenance.merge_duplicate_airports(database)
+
+
+def run_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish repaired, merged and cleaned tables, and return what became of each route."""
+    published = cleanup.run_cleanup(ParquetFolder(spark, data_dir), scratch_folder(spark))
+    return published.outcomes.select(
+        "route_id", *ROUTE_KEY, "was_repaired", "was_redirected", "outcome"
+    )

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routewarden.jobs import report, validation
 from routewarden.jobs.cycle import Cycle
+from routewarden.jobs.findings import FindingsTracker
 from routewarden.jobs.incremental import IncrementalSummary
 from routewarden.plans import history, summary, volume
-from routewarden.plans.references import stored_parents
+from routewarden.plans.references import Parents, delivered_parents, stored_parents
 from routewarden.queries.scratch import new_database, new_reports
+from routewarden.schemas import ROUTE_KEY, ROUTES
+from routewarden.sources.lines import typed_rows
 from routewarden.sources.parquet import ParquetFolder
-from routewarden.workspace import scratch_folder
+from routewarden.workspace import materialize, scratch_folder
 
 # Queries stamp their run with a fixed instant, so that the same tables give the same rows.
 RUN_INSTANT = datetime(2024, 1, 2, 3, 4, 5, tzinfo=UTC)
@@ -70,6 +73,17 @@ def incremental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "anomaly_type")
 
 
+def track_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which findings are new, still open or resolved once the deliveries have been added."""
+    data, tracker = ParquetFolder(spark, data_dir), FindingsTracker(spark, scratch_folder(spark))
+    tracker.record(data.routes, stored_parents(data), "stored")
+    delivered = materialize(typed_rows(data.lines(ROUTES), ROUTES).select(*ROUTE_KEY))
+    both = zip(stored_parents(data), delivered_parents(data), strict=True)
+    known = (materialize(old.select(new.columns).union(new).distinct()) for old, new in both)
+    routes = data.routes.select(*ROUTE_KEY).unionByName(delivered)
+    return tracker.record(routes, Parents(*known), "delivered")
+
+
 def latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that the newest run logged."""
     return history.latest_summary(ParquetFolder(spark, data_dir).history)

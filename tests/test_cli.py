@@ -6,6 +6,8 @@ import pytest
 
 from routewarden.cli import main
 from routewarden.config import Config
+from routewarden.queries.scratch import empty_relational_database
+from routewarden.schemas import ROUTES
 from tests.rows import SMALL_CASE, values
 
 
@@ -38,6 +40,10 @@ def test_a_cycle_and_the_jobs_that_follow_it(config, data_dir, capsys):
         "repair",
         f"score {data_dir}/route_reviews.parquet",
         "stream daily-quality",
+        "readmit",
+        "track",
+        "merge-airports",
+        "cleanup --within-km 0.5",
     ):
         assert main(command.split()) == 0
 
@@ -49,6 +55,32 @@ def test_failures_set_the_exit_code(config, capsys):
     assert main(["load", "monday", "--allow-orphans"]) == main(["check"]) == 0
 
 
+def test_a_cycle_with_a_missing_file_fails(config, tmp_path, capsys):
+    (tmp_path / "routes.dat").unlink()
+    assert main(["cycle"]) == 1 and "no delivered routes" in capsys.readouterr().err
+    assert config.history.read().isEmpty()
+
+
+def test_streamed_rows_reach_the_checks(config):
+    for command in ("create", "stream load-routes", "stream load-routes", "check"):
+        assert main(command.split()) == 0
+    routes = config.database.read(ROUTES)
+    assert routes.count() == routes.select("route_id").distinct().count() > 0
+    assert config.reports.read("missing_airlines", ROUTES.ddl).count() == routes.count()
+    assert main(["stream", "upsert-airlines"]) == main(["check"]) == 0
+    assert config.reports.read("missing_airlines", ROUTES.ddl).count() < routes.count() / 2
+
+
+def test_tables_are_exported_and_loaded_over_jdbc(spark, config, tmp_path):
+    database = empty_relational_database(spark)
+    with (tmp_path / "routewarden.toml").open("a") as settings:
+        settings.write(f'[relational]\njdbc_url = "{database.url}"\nconnections = 1\n')
+    assert Config.read(spark, tmp_path / "routewarden.toml").relational.connections == 1
+    for command in ("load monday", "export", "load-relational friday", "load-relational friday"):
+        assert main(command.split()) == 0
+    assert database.read(ROUTES).count() == 20
+
+
 def test_queries_are_listed_and_saved(spark, data_dir, tmp_path, capsys):
     assert main(["queries"]) == 0 and "top_airlines " in capsys.readouterr().out
     assert main(["query", "top_airlines", data_dir, "--save-to", str(tmp_path / "top")]) == 0

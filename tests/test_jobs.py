@@ -1,25 +1,38 @@
 """What the batch jobs store, and how they behave when something fails or stops."""
 
+import gzip
 import shutil
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from routewarden import filesystem
-from routewarden.jobs import checks, maintenance
+from routewarden.jobs import checks, cleanup, maintenance
 from routewarden.jobs.cycle import Cycle
+from routewarden.jobs.findings import FindingsTracker
 from routewarden.jobs.incremental import IncrementalSummary
-from routewarden.jobs.load import LOAD_COUNTS_DDL, run_load
+from routewarden.jobs.load import LOAD_COUNTS_DDL, readmit_routes, run_load
+from routewarden.jobs.relational import load_relational
 from routewarden.jobs.report import run_report
 from routewarden.jobs.validation import History, run_validation
+from routewarden.plans import corrections
 from routewarden.plans.summary import anomaly_summary
 from routewarden.queries.scratch import copy_tables, empty_relational_database, new_database
-from routewarden.schemas import AIRLINES, AIRPORTS, ANOMALY_TYPES, LINES_DDL, ROUTES, TABLES
+from routewarden.schemas import (
+    AIRLINES,
+    AIRPORT_PAIR,
+    AIRPORTS,
+    ANOMALY_TYPES,
+    LINES_DDL,
+    ROUTES,
+    TABLES,
+)
 from routewarden.session import small_table
-from routewarden.sources.base import DATA_ERRORS
+from routewarden.sources.base import DATA_ERRORS, JobFailed
 from routewarden.sources.jdbc import JdbcDatabase
 from routewarden.sources.text import TextFiles
 from tests.rows import (
@@ -88,6 +101,16 @@ def failing_while_read(tables: Tables) -> Tables:
     return Tables({**tables.frames, "routes": routes})
 
 
+def deliver(folder, *names: str) -> None:
+    for name in names:
+        (folder / f"{name}.dat").write_text("\n".join(SMALL_CASE[name]))
+
+
+@pytest.fixture
+def files(spark, tmp_path) -> TextFiles:
+    return TextFiles(spark, {name: [f"{tmp_path}/{name}.*"] for name in SMALL_CASE})
+
+
 class TestLoad:
     def test_every_line_is_accounted_for(self, spark, database, reports):
         deliveries = small_deliveries(spark)
@@ -137,6 +160,59 @@ class TestLoad:
         assert "airlines" in airlines.error_text
         assert routes.row_count == 13 and "routes.dat.gz" in routes.error_text
 
+    def test_a_repeat_loads_mended_files_once_and_judges_their_routes_again(
+        self, database, reports, files, tmp_path, until_done
+    ):
+        deliver(tmp_path, "airlines")
+        for name in ("airports", "routes"):
+            (tmp_path / f"{name}.a.dat").write_text("\n".join(SMALL_CASE[name][:2]))
+            (tmp_path / f"{name}.b.dat.gz").write_text("made up for the test: not gzip")
+        for _ in range(2):
+            counts = run_load(files, database, reports, "first").collect()
+            assert [row.row_count for row in counts] == [2, 4, 2]
+        for name, routes in (("routes", 5), ("airports", 10), ("airports", 10)):
+            rest = gzip.compress("\n".join(SMALL_CASE[name][2:]).encode())
+            (tmp_path / f"{name}.b.dat.gz").write_bytes(rest)
+            counts, _ = until_done(lambda: run_load(files, database, reports, "first"))
+            assert database.read(ROUTES).select("route_id").distinct().count() == routes
+        assert list(map(tuple, counts.collect())) == [
+            ("airports", 4, 0, 0, 4, 4, None),
+            ("airlines", 4, 0, 0, 4, 4, None),
+            ("routes", 13, 0, 3, 10, 10, None),
+        ]
+        assert database.rejected_lines.read().count() == 3
+
+    def test_quarantined_routes_are_admitted_once_their_parents_are_known(
+        self, spark, database, reports, until_done
+    ):
+        deliveries = small_deliveries(spark)
+        texts = ["A,77,,1,,2,Y,0,320", "B,77,,99,,2", '"broken', "C,10,,1,,2", "A,77,,1,,2,Y,0,320"]
+        deliveries.frames["routes"] = lines_of(spark, texts)
+        run_load(deliveries, database, reports, "first")
+        database.append(AIRLINES, parents_of(spark, airline_ids=[77]).airlines, "late")
+        for expected_stops in (2, 0):
+            admitted, stops = until_done(lambda: readmit_routes(database))
+            assert stops == expected_stops
+            assert bag(admitted, "line_id", "route_id", "equipment") == Counter(
+                [(1, 5, "320"), (5, 9, "320")]
+            )
+        assert values(database.read(ROUTES), "airline") == ["A", "A", "C"]
+        assert mapping(database.rejected_lines.read(), "line_id", "reason") == {
+            2: "unknown_source_airport",
+            3: "bad_quoting",
+        }
+
+    def test_a_relational_load_survives_stops_and_continues_ids(self, spark, reports, until_done):
+        target, deliveries = empty_relational_database(spark), small_deliveries(spark)
+        first, second = new_database(spark), new_database(spark)
+        until_done(lambda: load_relational(deliveries, target, first, reports))
+        counts = load_relational(without(deliveries, "airlines"), target, second, reports).collect()
+        assert [(row.rows_added, row.row_count) for row in counts] == [(0, 4), (0, 4), (10, 20)]
+        assert counts[1].error_text == "no table airlines"
+        assert values(target.read(AIRLINES), "airline_name")[0] == "Airline 10"
+        with pytest.raises(DATA_ERRORS):
+            target.append(ROUTES, records(spark, ROUTES, "route_id airline_id", [(-1, 77)]))
+
     def test_an_unreadable_table_has_no_count(self, spark, database, reports, tmp_path):
         database.create()
         damaged = tmp_path / "damaged.parquet"
@@ -188,7 +264,8 @@ class TestReport:
     def test_all_figures_fall_back_to_the_files(self, spark, reports, failure):
         tables = failing_while_read(small_tables(spark))
         if failure == "connecting":
-            tables = JdbcDatabase(spark, "jdbc:made-up:nowhere")
+            never_created = empty_relational_database(spark).url.removesuffix(";create=true")
+            tables = JdbcDatabase(spark, never_created)
         report = run_report(tables, reports, small_deliveries(spark))
         assert six_counts(report) == [2, 2, 3, 1, 4, 0]
         assert set(values(report, "report_source")) == {"files"}
@@ -216,6 +293,25 @@ class TestValidation:
             ("20240103T030405Z",): 6,
         }
 
+    def test_every_imported_row_arrives_once(self, history, tmp_path):
+        for name, rows in [("a", "x,1,t"), ("b", "x,1,t"), ("a", "x,1,t"), ("a", "x,1,t\ny,2,u")]:
+            (tmp_path / f"{name}.csv").write_text(f"Type,Count,Time\n{rows}\n")
+            history.import_csv(str(tmp_path / f"{name}.csv"))
+        assert values(history.read(), "anomaly_type") == ["x", "x", "y"]
+
+    @pytest.mark.parametrize("late", ["routes", "airlines"])
+    def test_a_cycle_logs_nothing_until_every_file_is_there(
+        self, database, reports, history, files, tmp_path, late
+    ):
+        deliver(tmp_path, *(name for name in SMALL_CASE if name != late))
+        cycle = Cycle(files, database, reports, history, INSTANT)
+        with pytest.raises(JobFailed, match=late):
+            cycle.run()
+        assert history.read().isEmpty() and reports.has("load_counts")
+        deliver(tmp_path, late)
+        assert six_counts(cycle.run()) == [1, 1, 2, 2, 4, 0]
+        assert (database.read(ROUTES).count(), database.rejected_lines.read().count()) == (10, 3)
+
     def test_a_cycle_survives_a_stop_at_every_step(
         self, spark, database, reports, history, until_done
     ):
@@ -250,6 +346,82 @@ def test_the_running_summary_does_not_depend_on_how_updates_divide_or_stop(
         assert bag(state.read()) == bag(whole)
 
 
+def test_findings_are_new_open_or_resolved_against_the_run_before(spark, tmp_path):
+    tracker = FindingsTracker(spark, str(tmp_path))
+
+    def record(name: str, keys: list, airlines: list) -> set:
+        tracked = tracker.record(routes_of(spark, keys), parents_of(spark, [1, 2], airlines), name)
+        return set(bag(tracked.drop("source_airport_id", "destination_airport_id")))
+
+    first = {("missing_airlines", 7, "new", 0, 1)}
+    assert record("monday", [(7, 1, 2)], []) == first
+    assert record("tuesday", [(7, 1, 2)] * 2, [7]) == {
+        ("missing_airlines", 7, "resolved", 1, 0),
+        ("duplicate_routes", 7, "new", 0, 2),
+    }
+    assert record("monday", [], []) == first
+    assert record("friday", [(7, 1, 2)] * 3, [7]) == {("duplicate_routes", 7, "open", 2, 3)}
+
+
+class TestDuplicateAirports:
+    """Airports 1, 2 and 3 are a chain with links of 890 m, and airport 4 is 1.1 km beyond it."""
+
+    @pytest.fixture
+    def tables(self, spark) -> Tables:
+        places = [(1, "A", "10"), (2, "B", "10.008"), (3, "C", "10.016"), (4, "D", "10.026")]
+        rows = [(key, code, Decimal(north), Decimal(5)) for key, code, north in places]
+        ends = [(None, 3, 4), (None, 1, 4), ("B", None, 1), (None, 9, 2), (None, None, 4)]
+        columns = "route_id airline_id source_airport source_airport_id destination_airport_id"
+        return Tables(
+            {
+                "airports": records(spark, AIRPORTS, "airport_id iata latitude longitude", rows),
+                "airlines": parents_of(spark, airline_ids=[7]).airlines,
+                "routes": records(spark, ROUTES, columns, [(i, 7, *e) for i, e in enumerate(ends)]),
+            }
+        )
+
+    def test_a_merge_that_stops_leaves_no_route_dangling(self, database, tables, monkeypatch):
+        copy_tables(tables, database, *TABLES)
+        replace = database.replace
+
+        def replace_and_stop(table, rows):
+            replace(table, rows)
+            raise Stopped
+
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(database, "replace", replace_and_stop)
+            maintenance.merge_duplicate_airports(database)
+        assert database.read(AIRPORTS).count() == 4
+        merged = maintenance.merge_duplicate_airports(database)
+        assert bag(merged, *AIRPORT_PAIR) == Counter([(1, 4), (1, 4), (None, 1), (9, 1), (None, 4)])
+        assert values(database.read(AIRPORTS), "airport_id") == [1, 4]
+        retired = database.retired_airports.read()
+        assert mapping(retired, "iata", "survivor_id") == {"B": 1, "C": 1}
+
+    def test_a_cleanup_accounts_for_every_route_and_is_final(self, tables, tmp_path):
+        clean = cleanup.run_cleanup(tables, str(tmp_path))
+        outcomes = bag(clean.outcomes, "route_id", "was_repaired", "was_redirected", "outcome")
+        assert sorted(outcomes) == [
+            (0, False, True, "published"),
+            (1, False, False, "duplicate"),
+            (2, True, True, "published"),
+            (3, False, True, "unknown_reference"),
+            (4, False, False, "incomplete"),
+        ]
+        assert values(clean.retired_airports, "airport_id") == [2, 3]
+        again = cleanup.run_cleanup(clean, str(tmp_path))
+        assert all(bag(again.read(table)) == bag(clean.read(table)) for table in TABLES)
+
+    def test_a_cleanup_that_fails_its_checks_publishes_nothing(self, tables, tmp_path, monkeypatch):
+        def lets_all_pass(routes, parents):
+            return routes.withColumn("reason", F.lit(None).cast("string"))
+
+        monkeypatch.setattr(corrections, "with_quarantine_reason", lets_all_pass)
+        with pytest.raises(JobFailed, match="duplicate_routes"):
+            cleanup.run_cleanup(tables, str(tmp_path))
+        assert not list(tmp_path.glob("v*"))
+
+
 class TestMaintenance:
     def test_cleaning_loses_nothing_and_is_final(self, spark, tmp_path):
         tables = small_tables(spark)

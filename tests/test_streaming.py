@@ -1,5 +1,6 @@
 """Each streaming job ends with the batch answer, however its input is cut up and interrupted."""
 
+import gzip
 import shutil
 from collections.abc import Callable
 from pathlib import Path
@@ -15,6 +16,7 @@ from routewarden.sources.parquet import ParquetFolder
 from routewarden.streaming.findings import DailyQualityMonitor, DuplicateTracker, OrphanAlerts
 from routewarden.streaming.late_airports import LateAirportTracker
 from routewarden.streaming.loading import AirlineUpserter, RouteLoader
+from routewarden.streaming.text_deliveries import TextDeliveries, landing_name
 from routewarden.streaming.validation import ContinuousValidation
 from tests.compare import assert_same_table, sql_result
 from tests.rows import bag, lines_of, parents_of, routes_of, settings, values
@@ -113,6 +115,59 @@ def test_badly_quoted_lines_are_quarantined_once(spark, tmp_path):
     assert values(job.routes(), "line_no") == [3, 4]
 
 
+def test_lines_are_not_doubled_when_the_clock_has_gone_back(spark, tmp_path):
+    feed, job = ParquetFolder(spark, str(tmp_path)), RouteLoader(spark, str(tmp_path / "job"))
+    lines = lines_of(spark, ["A,1", "B,2"]).write.mode("append")
+    lines.parquet(str(tmp_path / "route_lines.parquet"))
+    job.start(feed.stream_lines(ROUTES)).awaitTermination()
+
+    forget_last_commit(job)
+    offsets = Path(job.folder, "checkpoint", "offsets", "0")
+    offsets.write_text(offsets.read_text().replace('"batchTimestampMs":1', '"batchTimestampMs":3'))
+    offsets.with_name(".0.crc").unlink()
+    lines.parquet(str(tmp_path / "route_lines.parquet"))
+    job.start(feed.stream_lines(ROUTES)).awaitTermination()
+    assert values(job.routes(), "airline") == ["A", "B"]
+
+
+def test_files_are_numbered_as_they_land_and_feed_other_jobs(spark, tmp_path):
+    # The damaged files are made up for the test.
+    arrivals = [
+        [
+            (9, "a, b+%é.dat", b"\xef\xbb\xbf\xef\xbb\xbfA\r\n\nB\r\xc2\x85"),
+            (10, "two.dat.gz", gzip.compress(b"C,") + gzip.compress(b"1\nD\n")),
+            (11, "cut.dat.gz", gzip.compress(b"lost\n" * 500_000)[:-4]),
+            (12, "wide.dat", "lost".encode("utf-16")),
+            (13, "mark.dat", b"\xef\xbb\xbf"),
+            (14, "empty.dat.gz", b""),
+        ],
+        [(100, "_two.dat", b"E\n"), (101, "_two.dat", b"E\n")],
+        [],
+    ]
+    inbox, job = tmp_path / "inbox", TextDeliveries(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    (inbox / "stray.dat").write_text("lost")
+    for files in arrivals:
+        for file_id, name, content in files:
+            exported = file_id % 2 or None
+            (inbox / landing_name(file_id, "routes", name, exported)).write_bytes(content)
+        job.start(str(inbox)).awaitTermination()
+        if files:
+            forget_last_commit(job)
+
+    shown = "file_name", "unix_micros(exported_at)", "line_no", "raw_line"
+    assert job.all_lines().orderBy("line_id").selectExpr(*shown).collect() == [
+        *[("a, b+%é.dat", 1, *line) for line in enumerate(["\ufeffA\r", "", "B\r\x85"], 1)],
+        *[("two.dat.gz", None, 1, "C,1"), ("two.dat.gz", None, 2, "D")],
+        *[("_two.dat", None, 1, "E"), ("_two.dat", 1, 1, "E")],
+    ]
+    assert values(job.quarantine(), "file_name") == ["cut.dat.gz", "stray.dat", "wide.dat"]
+    loader = RouteLoader(spark, str(tmp_path / "loader"))
+    loader.start(job.stream_lines(ROUTES)).awaitTermination()
+    assert values(loader.routes(), "airline") == ["B\r\x85", "C", "D", "E", "\ufeffA"]
+    assert job.lines(AIRPORTS).isEmpty()
+
+
 def test_state_is_on_disk_without_changing_the_session(spark, hostile_dir, tmp_path):
     job = DuplicateTracker(spark, str(tmp_path))
     job.start(ParquetFolder(spark, hostile_dir).stream(ROUTES)).awaitTermination()
