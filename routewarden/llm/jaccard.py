@@ -39,6 +39,14 @@ class Threshold:
         """How many elements a set shares with any match that is no smaller."""
         return divide_up(size * 2 * self.parts, self.parts + self.whole)
 
+    def largest_match(self, size: Numbers, most_shared: Numbers) -> Numbers:
+        """How large a match of a set can be if they share no more than ``most_shared``."""
+        return divide_up(most_shared * (self.parts + self.whole) + 1, self.parts) - 1 - size
+
+    def allows(self, differing: Numbers, both_sizes: Numbers) -> Numbers:
+        """Whether two sets can match if so many elements are in only one of them."""
+        return differing * (self.parts + self.whole) <= both_sizes * (self.whole - self.parts)
+
 
 def divide_up(number: Numbers, divisor: int) -> Numbers:
     padded = number + (divisor - 1)

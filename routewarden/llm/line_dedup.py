@@ -11,6 +11,8 @@ This is PPJoin (Xiao, Wang, Lin and Yu, WWW 2008) in DataFrame functions alone:
 All joins are semi-joins, which stop at a line's first match, so no pair ever becomes a row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +20,17 @@ from routewarden.functions.predicates import any_of
 from routewarden.llm.columns import WORD, digest, or_empty, packed, unpacked
 from routewarden.llm.jaccard import Threshold
 from routewarden.llm.neighbourhoods import live_postings, neighbourhoods
-from routewarden.llm.sketches import bit, dense_array, might_contain
+from routewarden.llm.sketches import dense_array, might_contain
 from routewarden.llm.staging import leaves_only_its_result, stage
 from routewarden.operators.lookup import Lookup, key_sample, look_up
 from routewarden.sizes import estimated_bytes
 
 _OTHER_WHITE_SPACE = "\t\v\f\r"
-_FEWEST_COUNTERS, _MOST_COUNTERS = 1 << 12, 1 << 22
-_BYTES_PER_COUNTER = 1 << 10
+_FEWEST_COUNTER_BITS, _MOST_COUNTER_BITS = 12, 21
+_BYTES_PER_COUNTER = 1 << 11
 _RARITY_BITS = 6
-# A signature needs more bits for larger sets. These are the numbers of its 64-bit parts, each with
-# the sizes of the smaller set of a pair for which it is used.
-_SIGNATURES = {1: (0, 71), 2: (72, 179), 4: (180, 2**31)}
+# Larger sets need longer signatures: from these sizes on, one per half or quarter of the words.
+_HALVED_FROM, _QUARTERED_FROM = 56, 150
 _CHUNK_WORDS = 1 << 17
 
 
@@ -74,11 +75,8 @@ def remove_repeated_lines(
 def _first_occurrences(texts: DataFrame, threshold: Threshold, chunk_words: int) -> DataFrame:
     """For each ``document``, the numbers of the lines with words that are ``kept``."""
     lines = stage(_distinct_lines(texts, threshold)).rows
-    met = live_postings(
-        _postings(lines, threshold),
-        _may_match(threshold, F.col("own.position"), F.col("other.position")),
-        sample=_postings(key_sample(lines), threshold),
-    )
+    sample = _postings(key_sample(lines), threshold)
+    met = live_postings(_postings(lines, threshold), _may_match(threshold), sample)
     members = stage(neighbourhoods(met).join(lines.drop("prefix"), "node")).rows
     repeats = _later_matches(_with_words(members, texts), threshold, chunk_words)
     kept = lines.join(repeats, "node", "anti").select("place.*")
@@ -89,100 +87,113 @@ def _document() -> Column:
     return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash")).alias("document")
 
 
-def _lines() -> Column:
-    """The lines with blanks as their only white space, as Java splits fastest at one character."""
+def _blanked() -> Column:
+    """The text with only blanks as white space in its lines, the fastest to split at."""
     text = F.col("text")
     has_other = any_of(text.contains(character) for character in _OTHER_WHITE_SPACE)
-    blanked = F.regexp_replace(text, f"[{_OTHER_WHITE_SPACE}]", " ")
-    return F.split(F.when(has_other, blanked).otherwise(text), "\n")
-
-
-def _word_hashes(line: Column) -> Column:
-    words = F.array_remove(F.split(line, " "), "")
-    return F.array_distinct(F.transform(words, _word_hash))
+    return F.when(has_other, F.regexp_replace(text, f"[{_OTHER_WHITE_SPACE}]", " ")).otherwise(text)
 
 
-def _word_hash(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), _RARITY_BITS + 1)
+def _word_set(line: Column, number: Callable[[Column], Column]) -> Column:
+    """The distinct words of a line, each as its ``number``."""
+    words = F.split(line, " ")
+    has_empty = F.concat(F.lit(" "), line, F.lit(" ")).contains("  ")
+    words = F.when(has_empty, F.array_remove(words, "")).otherwise(words)
+    return F.array_distinct(F.transform(words, number))
 
 
 def _distinct_lines(texts: DataFrame, threshold: Threshold) -> DataFrame:
     """A ``node`` per distinct set: its first ``place``, ``size``, signatures and ``prefix``."""
-    lines = texts.select("document", F.posexplode(_lines()).alias("number", "line"))
-    sets = lines.select(F.struct("document", "number"), _word_hashes(F.col("line")))
-    sets = _in_order_of_rarity(sets.toDF("place", "words"), texts)
+    lines = F.posexplode(F.split(_blanked(), "\n")).alias("number", "line")
+    sets = _in_order_of_rarity(texts.select("document", lines), texts)
     size = F.size("words").cast("bigint")
     line = F.struct(
         "place",
         size.alias("size"),
         F.slice("words", 1, (size - threshold.least_shared(size) + 1).cast("int")).alias("prefix"),
-        *_signatures(threshold),
+        *_signatures(),
     )
     described = sets.select(digest("words").alias("digest"), line.alias("line"))
     firsts = described.groupBy("digest").agg(F.min_by("line", "line.place").alias("line"))
     return firsts.select("line.*", F.monotonically_increasing_id().alias("node")).where("size > 0")
 
 
-def _in_order_of_rarity(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Sort ``words`` by their frequency in all texts, which goes into the top bits of each hash.
+def _in_order_of_rarity(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each line's ``words``, sorted by their frequency in all texts, which leads each one's hash.
 
     Words share a bounded number of counters, so that each task can hold them all. That may misplace
     a word, but alike in every line, which is all that the filters need to be exact.
     """
-    counters = min(_FEWEST_COUNTERS + estimated_bytes(texts) // _BYTES_PER_COUNTER, _MOST_COUNTERS)
+    bits = (estimated_bytes(texts) // _BYTES_PER_COUNTER).bit_length()
+    bits = min(max(bits, _FEWEST_COUNTER_BITS), _MOST_COUNTER_BITS)
+
+    def slot(word: Column | str) -> Column:
+        return F.shiftrightunsigned(F.hash(word), 32 - bits)
+
+    def graded(word: Column) -> Column:
+        word_hash = F.shiftrightunsigned(F.xxhash64(word), _RARITY_BITS + 1)
+        return F.get("grades", slot(word)).bitwiseOR(word_hash)
+
+    words = F.explode(F.split(F.replace(_blanked(), F.lit("\n"), F.lit(" ")), " "))
+    grade = F.least(F.floor(F.log2(F.count("*")) * 2), F.lit(2**_RARITY_BITS - 1))
+    counters = texts.select(words.alias("word")).groupBy(slot("word").alias("slot"))
+    grades = counters.agg(F.shiftleft(grade, 63 - _RARITY_BITS).alias("value"))
+    return lines.withColumn("grades", dense_array(grades, 1 << bits)).select(
+        F.struct("document", "number").alias("place"),
+        F.sort_array(_word_set(F.col("line"), graded)).alias("words"),
+    )
 
-    def slot(word_hash: Column) -> Column:
-        return (word_hash % counters).cast("int")
 
-    def graded(word_hash: Column) -> Column:
-        grade = F.get("grades", slot(word_hash)).cast("bigint")
-        return F.shiftleft(grade, 63 - _RARITY_BITS).bitwiseOR(word_hash)
+def _signatures() -> list[Column]:
+    """Bitmaps in which each word flips a bit, so two differ in no more bits than their sets do.
 
-    lines = texts.select(F.explode(_lines()).alias("line"))
-    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    grade = F.least(F.log2(F.count("*")) * 2, F.lit(2**_RARITY_BITS - 1)).cast("tinyint")
-    grades = words.groupBy(slot(_word_hash(F.col("word"))).alias("slot")).agg(grade.alias("value"))
-    return sets.withColumn("grades", dense_array(grades, counters)).select(
-        "place", F.sort_array(F.transform("words", graded)).alias("words")
-    )
+    There is one of ``all`` words, and for large sets those of the words with hash bit ``a``, with
+    ``b`` and with both. Exclusive or gives the bitmap of every half and quarter from them.
+    """
 
+    def flips(takes_part: Callable[[Column], Column]) -> Column:
+        def flip(bits: Column, word: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", takes_part(word), F.hash(word)))
 
-def _signatures(threshold: Threshold) -> list[Column]:
-    """Bitmaps in which each word flips a bit, so two differ in no more bits than their sets do."""
+        return F.aggregate("words", F.lit(0).cast("bigint"), flip)
 
-    def flips(part: int, parts: int) -> Column:
-        own = F.filter("words", lambda word: F.shiftright(word, 6) % parts == part)
-        nothing = F.lit(0).cast("bigint")
-        return F.aggregate(own, nothing, lambda bits, word: bits.bitwiseXOR(bit(word)))
+    def a(word: Column) -> Column:
+        return word.bitwiseAND(1)
 
-    size = F.size("words").cast("bigint")
-    smallest_match = threshold.least_shared(size)
+    def b(word: Column) -> Column:
+        return a(F.shiftright(word, 1))
+
+    halved, quartered = (F.size("words") >= size for size in (_HALVED_FROM, _QUARTERED_FROM))
     return [
-        F.when((size >= least) & (smallest_match <= most), flips(part, parts)).alias(
-            f"signature_{part}_of_{parts}"
-        )
-        for parts, (least, most) in _SIGNATURES.items()
-        for part in range(parts)
+        flips(lambda _: F.lit(1).cast("bigint")).alias("bits_all"),
+        F.when(halved, flips(a)).alias("bits_a"),
+        F.when(quartered, flips(b)).alias("bits_b"),
+        F.when(quartered, flips(lambda word: word.bitwiseAND(b(word)))).alias("bits_ab"),
     ]
 
 
 def _postings(lines: DataFrame, threshold: Threshold) -> DataFrame:
-    size = F.col("size")
-    indexed = F.col("position") <= size - threshold.least_shared_with_larger(size)
+    """Each prefix word, with the ``largest`` match possible if it is the first shared one."""
+    size, left = F.col("size"), F.col("size") - F.col("position")
     postings = lines.select("*", F.posexplode("prefix").alias("position", "key"))
-    return postings.drop("place", "prefix").withColumn("indexed", indexed)
-
-
-def _may_match(threshold: Threshold, skipped: Column | int, other_skipped: Column | int) -> Column:
-    """The filters, for two lines that have none of the words in common that each has skipped."""
-    size, other_size = F.col("own.size"), F.col("other.size")
-    both = size + other_size
-    # The length filter is the positional filter with nothing skipped.
-    passes = threshold.is_met(F.least(size - skipped, other_size - other_skipped), both)
-    for parts in _SIGNATURES:
-        names = [f"signature_{part}_of_{parts}" for part in range(parts)]
-        differing = F.expr(" + ".join(f"bit_count(own.{name} ^ other.{name})" for name in names))
-        passes &= F.coalesce(threshold.is_met(both - differing, 2 * both), F.lit(True))
+    filters = {
+        "indexed": left >= threshold.least_shared_with_larger(size),
+        "largest": threshold.largest_match(size, left),
+    }
+    return postings.withColumns(filters).drop("place", "prefix", "position")
+
+
+def _may_match(threshold: Threshold) -> Column:
+    """Whether the lines ``own`` and ``other`` pass the filters on size, position and signature."""
+
+    def differing(*parts: str) -> Column:
+        bitmaps = (" ^ ".join(f"own.bits_{n} ^ other.bits_{n}" for n in p.split()) for p in parts)
+        return F.expr(" + ".join(f"bit_count({bitmap})" for bitmap in bitmaps)).cast("bigint")
+
+    passes = F.expr("other.size <= own.largest AND own.size <= other.largest")
+    for parts in (["all"], ["a", "all a"], ["ab", "a ab", "b ab", "all a b ab"]):
+        allowed = threshold.allows(differing(*parts), F.expr("own.size + other.size"))
+        passes &= F.coalesce(allowed, F.lit(True))
     return passes
 
 
@@ -194,11 +205,11 @@ def _with_words(members: DataFrame, texts: DataFrame) -> DataFrame:
     sources = texts.where(might_contain(wanted.select(key), key)).join(wanted, "document")
 
     def fetched(line: Column) -> Column:
-        words = _word_hashes(F.get("lines", line.number))
+        words = _word_set(F.get("lines", line.number), lambda word: F.xxhash64(word))
         return F.struct(line.node.alias("node"), words.alias("words"))
 
     # As a generator's output the text is split once, not again for each wanted line.
-    split = sources.withColumn("lines", F.explode(F.array(_lines())))
+    split = sources.withColumn("lines", F.explode(F.array(F.split(_blanked(), "\n"))))
     return stage(members.join(split.select(F.inline(F.transform("wanted", fetched))), "node")).rows
 
 
@@ -208,6 +219,7 @@ def _later_matches(members: DataFrame, threshold: Threshold, chunk_words: int) -
     A neighbourhood has two shelves, and lines that are not indexed need only try the indexed one. A
     large shelf is cut into chunks. Only lines that find no match in its first go on to the others.
     """
+    members = members.withColumn("largest", threshold.largest_match(F.col("size"), F.col("size")))
     shelf = ["neighbourhood", "shelf"]
     shelved = members.withColumnRenamed("indexed", "shelf")
     chunks = shelved.groupBy(*shelf).agg(F.ceil(F.sum("size") / chunk_words).alias("chunks"))
@@ -219,7 +231,7 @@ def _later_matches(members: DataFrame, threshold: Threshold, chunk_words: int) -
 
     shared = F.size(F.array_intersect("own.words", "other.words")).cast("bigint")
     verified = threshold.is_met(shared, F.expr("own.size + other.size"))
-    matches = F.expr("other.place < own.place") & _may_match(threshold, 0, 0) & verified
+    matches = F.expr("other.place < own.place") & _may_match(threshold) & verified
 
     def matched(probes: DataFrame) -> DataFrame:
         lookup = Lookup(earlier, [*shelf, "chunk"], "left_semi", where=matches)

@@ -9,6 +9,7 @@ same holders give the same one. Every step is linear in the postings.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routewarden.llm.sketches import might_contain
 from routewarden.llm.staging import stage
 from routewarden.operators.lookup import Lookup, look_up
 from routewarden.session import shuffle_partitions
@@ -25,14 +26,19 @@ def live_postings(postings: DataFrame, plausible: Column, sample: DataFrame) ->
     # With the very same columns on either side of a join, Spark shuffles each half only once.
     index = postings.where(~crowded).where("indexed").drop("indexed")
     probes = postings.where(~crowded).where("NOT indexed").drop("indexed")
-    probes = _with_partner(probes, index, plausible)
-    met = _with_partner(index, index, plausible).union(_with_partner(index, probes, plausible))
-    return (
-        postings.where(crowded)
-        .select("key", "node", "indexed")
-        .union(met.select("key", "node", F.lit(True)))
-        .union(probes.select("key", "node", F.lit(False)))
+    met = (
+        _with_partner(index, index, plausible)
+        .withColumn("indexed", F.lit(True))
+        .unionByName(_with_partner(probes, index, plausible).withColumn("indexed", F.lit(False)))
     )
+    met = stage(met).rows
+
+    # Few postings outside the index have a partner, so only their keys are needed to find those.
+    live_probes = met.where("NOT indexed")
+    asked_for = index.where(might_contain(live_probes.select("key"), F.col("key")))
+    partners = _with_partner(asked_for, live_probes, plausible).withColumn("indexed", F.lit(True))
+    live = met.unionByName(partners).unionByName(postings.where(crowded))
+    return live.select("key", "node", "indexed")
 
 
 def neighbourhoods(postings: DataFrame) -> DataFrame:

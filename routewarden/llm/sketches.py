@@ -17,7 +17,7 @@ def dense_array(entries: DataFrame, length: int) -> Column:
     return stage(slots.agg(F.sort_array(cells)["value"].alias("values"))).rows.scalar()
 
 
-def bit(position: Column) -> Column:
+def _bit(position: Column) -> Column:
     """The 64-bit word in which only bit ``position`` modulo 64 is set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63))
 
@@ -35,7 +35,7 @@ def might_contain(keys: DataFrame, key: Column) -> Column:
         return (F.shiftrightunsigned(hashed, 18) % words).cast("int")
 
     def bits(hashed: Column) -> Column:
-        first, second, third = (bit(F.shiftright(hashed, shift)) for shift in (0, 6, 12))
+        first, second, third = (_bit(F.shiftright(hashed, shift)) for shift in (0, 6, 12))
         return first.bitwiseOR(second).bitwiseOR(third)
 
     entries = staged.rows.groupBy(slot(F.col("key")).alias("slot"))
