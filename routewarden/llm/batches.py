@@ -1,6 +1,6 @@
 """Arrow batches as flat NumPy arrays, in slices that bound a task's memory."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
 
@@ -22,11 +22,13 @@ def slices(rows: Rows, sizes: np.ndarray, limit: int) -> Iterator[Rows]:
             yield rows.slice(start, stop - start)
 
 
-def text_slices(batches: Iterator[Rows]) -> Iterator[Rows]:
+def text_slices(batches: Iterable[Rows], limit: int = SLICE_BYTES) -> Iterator[Rows]:
     """`slices` of arrays of texts, or of batches with a column ``text``."""
     for rows in batches:
         texts = rows["text"] if isinstance(rows, pa.RecordBatch) else rows
-        yield from slices(rows, pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+        yield from slices(rows, pc.binary_length(texts).to_numpy(), limit)
+        # A Python worker outlives its task, and would sit on what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def gathered(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:

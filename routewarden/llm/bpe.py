@@ -14,10 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from routewarden.llm.batches import (
-    SLICE_BYTES,
     cut_bytes,
     cut_lists,
     flat_bytes,
@@ -26,33 +24,28 @@ from routewarden.llm.batches import (
     slices,
     text_slices,
 )
-from routewarden.llm.columns import readable
+from routewarden.llm.columns import packed, readable, unpacked
 from routewarden.llm.pretokens import split_pretokens
 from routewarden.llm.vocabulary import NO_MERGE, Vocabulary
 
 _GONE = -1
+_BYTES_AT_ONCE = 2 << 20
+_IDS_AT_ONCE = 1 << 18
 _PACKED_ID = np.dtype("<u4")
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, as_bytes: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each row's whole ``text``, replacing a column of that name.
 
-    They are an array, or if ``packed`` the little-endian 32-bit integers that training shards
+    They are an array, or ``as_bytes`` the little-endian 32-bit integers that training shards
     hold. Special tokens in a text get their own ID, and none is added. A null or empty text has no
     IDs. Rows are encoded on their own and never shuffled, so repeated rows stay repeated.
     """
 
-    @F.arrow_udf("binary" if packed else "array<int>")
+    @F.arrow_udf(_ids_type(as_bytes))
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
-            pretokens, text_offsets = split_pretokens(texts, vocabulary.special_ids)
-            merged = merge_pairs(pretokens.dictionary, vocabulary)
-            ids, offsets = flat_lists(merged.take(pretokens.indices))
-            offsets = offsets[text_offsets]
-            if packed:
-                yield cut_bytes(ids.astype(_PACKED_ID), offsets * _PACKED_ID.itemsize)
-            else:
-                yield cut_lists(ids, offsets)
+        for texts in text_slices(batches, _BYTES_AT_ONCE):
+            yield _encoded(texts, vocabulary, as_bytes)
 
     # The mark keeps Spark from encoding again for each use of the column.
     return docs.withColumn("token_ids", token_ids.asNondeterministic()(readable("text")))
@@ -63,26 +56,29 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null IDs and unknown IDs give no text, and bytes that are not UTF-8 become U+FFFD.
     """
-    packed = encoded.schema["token_ids"].dataType == BinaryType()
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        unknown = len(vocabulary.pieces)
-        pieces = pa.concat_arrays([vocabulary.pieces, pa.array([b""])])
-        for rows in batches:
-            if packed:
-                data, offsets = flat_bytes(rows)
-                rows = cut_lists(data.view(_PACKED_ID), offsets // _PACKED_ID.itemsize)
-            for some in slices(rows, np.diff(rows.offsets), SLICE_BYTES // _PACKED_ID.itemsize):
-                ids = some.flatten().fill_null(unknown).to_numpy()
-                known = (ids >= 0) & (ids < unknown)
-                data, offsets = flat_bytes(pieces.take(np.where(known, ids, unknown)))
-                texts = cut_bytes(data, offsets[offsets_of(np.diff(some.offsets))]).to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        for token_ids in batches:
+            yield _decoded(token_ids, vocabulary)
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, as_bytes: bool = False) -> DataFrame:
+    """`encode` and then `decode`, in one Python process per task rather than two."""
+
+    @F.arrow_udf(f"token_ids {_ids_type(as_bytes)}, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(batches, _BYTES_AT_ONCE):
+            token_ids = _encoded(texts, vocabulary, as_bytes)
+            columns = [token_ids, _decoded(token_ids, vocabulary)]
+            yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+    result = packed(docs, both.asNondeterministic()(readable("text")).alias("both"))
+    return unpacked(result, token_ids=F.col("both.token_ids"), decoded=F.col("both.decoded"))
+
+
 def merge_pairs(pretokens: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArray:
     """The token IDs of each pre-token."""
     data, offsets = flat_bytes(pretokens)
@@ -96,6 +92,33 @@ def merge_pairs(pretokens: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArr
     return cut_lists(symbols[left_over], left_over.searchsorted(offsets))
 
 
+def _ids_type(as_bytes: bool) -> str:
+    return "binary" if as_bytes else "array<int>"
+
+
+def _encoded(texts: pa.Array, vocabulary: Vocabulary, as_bytes: bool) -> pa.Array:
+    pretokens, text_offsets = split_pretokens(texts, vocabulary.special_ids)
+    ids, offsets = flat_lists(merge_pairs(pretokens.dictionary, vocabulary).take(pretokens.indices))
+    if as_bytes:
+        return cut_bytes(ids.astype(_PACKED_ID), offsets[text_offsets] * _PACKED_ID.itemsize)
+    return cut_lists(ids, offsets[text_offsets])
+
+
+def _decoded(rows: pa.Array, vocabulary: Vocabulary) -> pa.StringArray:
+    if not isinstance(rows, pa.ListArray):
+        data, offsets = flat_bytes(rows)
+        rows = cut_lists(data.view(_PACKED_ID), offsets // _PACKED_ID.itemsize)
+    unknown = len(vocabulary.pieces)
+    pieces, texts = pa.concat_arrays([vocabulary.pieces, pa.array([b""])]), []
+    for some in slices(rows, np.diff(rows.offsets), _IDS_AT_ONCE):
+        ids = some.flatten().fill_null(unknown).to_numpy()
+        ids = np.where((ids >= 0) & (ids < unknown), ids, unknown)
+        data, offsets = flat_bytes(pieces.take(ids))
+        joined = cut_bytes(data, offsets[offsets_of(np.diff(some.offsets))])
+        texts += [text.decode(errors="replace") for text in joined.to_pylist()]
+    return pa.array(texts, pa.string())
+
+
 class _PairIndex:
     """Symbols in doubly linked lists, and for each merge rank the positions of its pair.
 

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewarden.llm.bpe import decode, encode
+from routewarden.llm.bpe import round_trip
 from routewarden.llm.columns import or_empty, word_count
 from routewarden.llm.embedding_dedup import embedding_groups
 from routewarden.llm.exact_dedup import exact_duplicates
@@ -60,9 +60,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token IDs, and of the text that they decode to."""
-    vocabulary = read_vocabulary()
-    encoded = encode(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
-    return decode(encoded.select("doc_id", "token_ids"), vocabulary).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return round_trip(docs, read_vocabulary(), as_bytes=True).select(
         "doc_id",
         F.expr("length(token_ids) DIV 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

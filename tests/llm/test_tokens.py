@@ -74,7 +74,7 @@ def test_counts_do_not_depend_on_what_is_joined_in_the_tasks(spark, vocabulary,
 def test_tables_without_text(spark, vocabulary, rows):
     docs = documents(spark, rows)
     assert count_tokens(docs, vocabulary).collect() == [(1, 0, 0)] * len(rows)
-    decoded = decode(encode(docs, vocabulary, packed=True), vocabulary)
+    decoded = decode(encode(docs, vocabulary, as_bytes=True), vocabulary)
     assert decoded.collect() == [(1, None, b"", "")] * len(rows)
 
 
