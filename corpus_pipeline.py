@@ -7,7 +7,7 @@ kept. All but the last return documents with the columns that they got.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewarden.llm.bpe import decode, encode
+from routewarden.llm.bpe import round_trip
 from routewarden.llm.columns import or_empty, packed, unpacked, word_count
 from routewarden.llm.jaccard_join import drop_near_duplicates
 from routewarden.llm.line_dedup import remove_repeated_lines
@@ -61,9 +61,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether they decode to its text. A null text has none."""
-    vocabulary = read_vocabulary()
     texts = docs.select("doc_id", "source", "text", F.xxhash64(or_empty("text")).alias("text_hash"))
-    return decode(encode(texts, vocabulary), vocabulary).select(
+    return round_trip(texts, read_vocabulary()).select(
         "doc_id",
         "source",
         "token_ids",
