@@ -25,6 +25,10 @@ _MIXER = np.uint32(0x9E3779B1)
 _SHAPES = [(0, *rest) for rest in combinations(range(1, _LETTERS + _MOST_SKIPPED), _LETTERS - 1)]
 
 
+def zero_vector() -> np.ndarray:
+    return np.zeros(1 << _FEATURE_BITS, np.float32)
+
+
 class Subsequences:
     """The kernel's feature vectors of some words, with subsequences numbered by their hash."""
 
@@ -49,15 +53,15 @@ class Subsequences:
 
     def combine(self, coefficients: np.ndarray) -> np.ndarray:
         """The sum of the words' feature vectors, each times its coefficient."""
-        return self.tally(coefficients * self._scale)
+        vector = zero_vector()
+        self.tally(coefficients * self._scale, vector)
+        return vector
 
-    def tally(self, counts: np.ndarray) -> np.ndarray:
-        """The weighted count of each subsequence, given those of the words."""
-        vector = np.zeros(1 << _FEATURE_BITS, np.float32)
+    def tally(self, counts: np.ndarray, vector: np.ndarray) -> None:
+        """Add the weighted count of each subsequence to ``vector``, given those of the words."""
         at_letter = counts[self._word].astype(np.float32)
         for features, fits, weight in self._by_shape():
             np.add.at(vector, features[fits], at_letter[fits] * np.float32(weight))
-        return vector
 
     def kernel(self, other: "Subsequences") -> np.ndarray:
         """The kernel of each of these words with each of the other's."""

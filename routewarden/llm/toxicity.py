@@ -21,21 +21,24 @@ from pyspark.sql import functions as F
 
 from routewarden.llm.batches import cut_lists, text_slices
 from routewarden.llm.columns import readable
-from routewarden.llm.string_kernel import Subsequences
+from routewarden.llm.string_kernel import Subsequences, zero_vector
 
 _NOT_LETTERS = r"[^\pL\pM]+"
 _SENTENCE_END = r"(?<=\p{L}{2}[.!?])\s+|\n"
-_FEWEST_SPELLED_OUT = 3
-_WINDOW = 24
-_WORDS_AT_ONCE = 5000
-_PASSES = 5
-_NEGATIVES_PER_PASS = 600
-_COST, _DISGUISE_COST = 50.0, 5.0
-_RESEMBLING = 0.6
-_ONE_SIDED = 4
-_SIGNIFICANCE = 2.0
+_WORDS_AT_ONCE, _SAMPLE_BYTES_AT_ONCE = 5000, 1 << 20
+# So many single letters in a row spell a word, and longer words are rated in windows.
+_FEWEST_SPELLED_OUT, _WINDOW = 3, 24
+
+# An insult is so many times more frequent in toxic sentences than in clean ones, and its evidence
+# exceeds by so many nats what chance gives the best of all words.
+_ONE_SIDED, _SIGNIFICANCE = 4, 2.0
+# A word with this share of the guilt of its document's worst is blamed as well.
 _NEARLY_WORST = 0.7
-_NEWTON_STEPS = 30
+# From this kernel value on, an insult resembles a harmless word.
+_RESEMBLING = 0.6
+
+_PASSES, _NEGATIVES_PER_PASS, _NEWTON_STEPS = 5, 600, 30
+_COST, _DISGUISE_COST = 50.0, 5.0
 # The bias is fixed, so that a word like no landmark is clean whatever the examples were.
 _BIAS = -1.0
 _STEEPNESS = 3.0
@@ -105,6 +108,7 @@ def _labelled_sentences(
     )
     texts = docs.select("doc_id", readable("text").alias("text"))
     drawn = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
+    drawn = drawn.where(F.octet_length("text") <= max_bytes)
     drawn = drawn.groupBy("toxic", "lot").agg(F.max("text").alias("text"))
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("lot"))
     sample = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
@@ -158,17 +162,42 @@ def _in_windows(words: pa.StringArray, which: np.ndarray, row: np.ndarray) -> Oc
     return windows.dictionary, which, row
 
 
+def _all_words(sentences: pa.StringArray) -> Occurrences:
+    """`_words`, a slice at a time."""
+    occurrences, rows, first_row = [], [], 0
+    for some in text_slices([sentences], _SAMPLE_BYTES_AT_ONCE):
+        words, which, row = _words(some)
+        occurrences.append(pa.DictionaryArray.from_arrays(which, words))
+        rows.append(row.astype(np.int32) + first_row)
+        first_row += len(some)
+    joined = pa.chunked_array(occurrences).unify_dictionaries().combine_chunks()
+    return joined.dictionary, joined.indices.to_numpy(), np.concatenate(rows)
+
+
 def _projected(words: pa.StringArray, direction: np.ndarray) -> np.ndarray:
-    parts = (words.slice(at, _WORDS_AT_ONCE) for at in range(0, len(words) + 1, _WORDS_AT_ONCE))
-    return np.concatenate([Subsequences(part).dot(direction) for part in parts])
+    return np.concatenate([Subsequences(words[part]).dot(direction) for part in _parts(words)])
+
+
+def _tallied(words: pa.StringArray, counts: np.ndarray) -> np.ndarray:
+    vector = zero_vector()
+    for part in _parts(words):
+        Subsequences(words[part]).tally(counts[part], vector)
+    return vector
+
+
+def _parts(words: pa.StringArray) -> list[slice]:
+    return [slice(at, at + _WORDS_AT_ONCE) for at in range(0, len(words) + 1, _WORDS_AT_ONCE)]
 
 
 def _trained(sample: pa.Table, landmarks: int, random: np.random.Generator) -> ToxicityModel:
     """Fit the machine to the insults, against the harmless words that it keeps getting wrong."""
+    model = ToxicityModel(pa.array([], pa.string()), np.zeros(0))
+    if not len(sample):
+        return model
     documents = sample["sentences"].combine_chunks()
-    words, which, sentence = _words(documents.flatten())
+    words, which, sentence = _all_words(documents.flatten())
     wording = documents.flatten().dictionary_encode().indices.to_numpy()[sentence]
-    document = documents.value_parent_indices().to_numpy()[sentence]
+    document = documents.value_parent_indices().to_numpy().astype(np.int32)[sentence]
     in_toxic = sample["toxic"].to_numpy()[document]
 
     def mentions(side: np.ndarray) -> np.ndarray:
@@ -178,7 +207,6 @@ def _trained(sample: pa.Table, landmarks: int, random: np.random.Generator) -> T
         )
         return np.minimum(in_sentences, 2 * in_documents)
 
-    model = ToxicityModel(words.slice(0, 0), np.zeros(0))
     toxic, clean = mentions(in_toxic), mentions(~in_toxic)
     harmless = np.flatnonzero((clean > 0) & (toxic <= _ONE_SIDED * clean))
     if not (toxic.any() and len(harmless)):
@@ -209,14 +237,13 @@ def _insults(
     They stand almost only in toxic sentences. Either they do so too often for chance, or they are
     their bag's worst by subsequences that do. A wrongly labelled document has none of either kind.
     """
-    share = toxic.sum() / (toxic.sum() + clean.sum())
-    features = Subsequences(words)
-    telling = _evidence(features.tally(toxic), features.tally(clean), share)
+    share = float(toxic.sum() / (toxic.sum() + clean.sum()))
+    telling = _evidence(_tallied(words, toxic), _tallied(words, clean), share)
     chance = min(np.log(len(words)) + _SIGNIFICANCE, telling.max() / 2)
     suspect = toxic > _ONE_SIDED * clean
     proven = suspect & (_evidence(toxic, clean, share) > chance)
 
-    guilt = features.dot(telling * (telling > chance)) * suspect * np.sqrt(toxic)
+    guilt = _projected(words, telling * (telling > chance)) * suspect * np.sqrt(toxic)
     worst = np.zeros(bag.max() + 1)
     np.maximum.at(worst, bag, guilt[which])
     witnesses = which[(guilt[which] > worst[bag] * _NEARLY_WORST) & (guilt[which] > chance)]
@@ -234,8 +261,9 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
 
 
 def _distinct_count(word: np.ndarray, unit: np.ndarray, words: int) -> np.ndarray:
-    pairs = pc.unique(unit.astype(np.int64) * words + word).to_numpy()
-    return np.bincount(pairs % max(words, 1), minlength=words)
+    """In how many different units each word occurs."""
+    pairs = np.sort(word.astype(np.int64) << 32 | unit)
+    return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] >> 32, minlength=words)
 
 
 def _highest(among: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
