@@ -72,7 +72,10 @@ def jaccard_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Of each of the `jaccard_groups`, the row with the lowest ID: unchanged, and only once."""
+    """Of each of the `jaccard_groups`, the row with the lowest ID: unchanged, and only once.
+
+    Different texts that have that same ID all stay.
+    """
     first = jaccard_groups(docs, **options).where("doc_id <=> component_id")
     first = first.select(F.struct("doc_id", "text_hash").alias("key"))
     kept = packed(docs, F.struct("doc_id", _text_hash()).alias("key")).join(first, "key", "semi")
