@@ -190,7 +190,8 @@ def fit(examples: DataFrame, kind: ModelKind = ModelKind.BEST) -> ErrorModel:
     penalised_loss = fitted.summary.objectiveHistory[-1] * total + len(SIGNS)
     if kind == ModelKind.BEST and penalised_loss > simple_loss:
         return simple
-    return ErrorModel(fitted.intercept, dict(zip(SIGNS, fitted.coefficients.tolist(), strict=True)))
+    weights = fitted.coefficients.toArray().tolist()
+    return ErrorModel(fitted.intercept, dict(zip(SIGNS, weights, strict=True)))
 
 
 def quality(scored: DataFrame) -> DataFrame:
