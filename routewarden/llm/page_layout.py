@@ -52,12 +52,10 @@ def read_layout(html: str) -> tuple[list[dict], list[dict]]:
     ``role`` that the markup declares for it, if any. A block has its ``node``'s index, its ``text``
     and how many characters of that are ``linked``.
     """
-    reader = _LayoutReader()
-    # To HTML a marked section is a comment; some Python versions fail on one that they don't know.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
-    reader.end_block()
-    nodes, blocks = reader.nodes, reader.blocks
+    nodes, blocks = _LayoutReader().read(html)
+    if all(nodes[block["node"]]["role"] == SURROUNDING for block in blocks):
+        # A form or a "content-sidebar-wrap" around everything says nothing about the article in it.
+        nodes, blocks = _LayoutReader(trusts_next_article=True).read(html)
 
     # To declare an article says that the rest surrounds it, unless it is a mere teaser.
     length = Counter()
@@ -70,8 +68,9 @@ def read_layout(html: str) -> tuple[list[dict], list[dict]]:
 
 
 class _LayoutReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, trusts_next_article: bool = False):
         super().__init__()
+        self._trusts_next_article = trusts_next_article
         self.nodes = [{"parent": -1, "style": "body", "role": None}]
         self.blocks: list[dict] = []
         self._open: list[tuple[str, int]] = [("", 0)]
@@ -80,6 +79,13 @@ class _LayoutReader(HTMLParser):
         self._in_link = False
         self._pending: list[str] = []
 
+    def read(self, html: str) -> tuple[list[dict], list[dict]]:
+        # To HTML a marked section is a comment; some Python versions fail on an unknown one.
+        self.feed(html.replace("<![", "<! ["))
+        self.close()
+        self._end_block()
+        return self.nodes, self.blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
             return
@@ -88,7 +94,7 @@ class _LayoutReader(HTMLParser):
         if tag == "a":
             self._in_link = "href" in attributes
         if breaks:
-            self.end_block()
+            self._end_block()
         if tag in _VOID:
             return
         while breaks and ((last := self._open[-1][0]) == "p" or tag in _ENDED_BY.get(last, ())):
@@ -98,8 +104,10 @@ class _LayoutReader(HTMLParser):
         names = _names(attributes)
         outer_role = self.nodes[node]["role"]
         role = _role(tag, attributes, names if breaks else [], outer_role)
+        if tag == "article" and self._trusts_next_article:
+            role, self._trusts_next_article = ARTICLE, False
         if tag in _CONTAINERS or role != outer_role or (breaks and names):
-            self.end_block()
+            self._end_block()
             self.nodes.append({"parent": node, "style": " ".join([tag, *names]), "role": role})
             node = len(self.nodes) - 1
         elif not (breaks or tag in _UNSEEN or self._open_tags[tag]):
@@ -115,14 +123,14 @@ class _LayoutReader(HTMLParser):
             while self._leave() != tag:
                 pass
         elif tag in _BLOCKS:
-            self.end_block()
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         if not self._unseen:
             self._pending.append(data)
             self._linked += len(data) * self._in_link
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
                 linked = min(self._linked, len(text))
@@ -134,7 +142,7 @@ class _LayoutReader(HTMLParser):
         if tag in _UNSEEN:
             self._unseen -= 1
         else:
-            self.end_block()
+            self._end_block()
             self._in_link = False
         self._open.pop()
         self._open_tags[tag] -= 1

@@ -55,6 +55,7 @@ def test_markup_helps_where_a_site_has_a_single_page(spark):
         "\n\t c&#233;<b>d</b>e<br>f<span hidden>g<span>h</span>i</span>": "a&b <i> céde f",
         "<div><a href=1>Home</a> <a href=2>About</a></div><div class='has-sidebar'>Text": "Text",
         "<table><tr><td>a<td>b<tr><td>c</table></p></div><![odd]>d": "a b c d",
+        "<form>Search<article>Wrapped<div class=ad>Buy</div></article></form>": "Wrapped",
         "<nav>Only a menu</nav>": "",
     }
     rows = [(number, f"http://host{number}.example", page) for number, page in enumerate(cases)]
