@@ -12,6 +12,8 @@ one vector of the feature space. Scoring therefore costs the same for any number
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -219,10 +221,11 @@ def _trained(sample: pa.Table, landmarks: int, random: np.random.Generator) -> T
     rating = _projected(words, Subsequences(insults).combine(np.ones(len(insults))))
     negatives = _highest(harmless, rating, _NEGATIVES_PER_PASS)
     disguises = _disguised(insults, words.take(negatives), random)
+    virtual = [(disguises, _DISGUISE_COST), (_bare_stems(insults), -_COST)]
     hardest, per_pass = harmless[:0], (landmarks - len(insults)) // _PASSES
     for _ in range(_PASSES):
         hardest = np.append(hardest, _highest(np.setdiff1d(negatives, hardest), rating, per_pass))
-        examples = [(insults, _COST), (disguises, _DISGUISE_COST), (words.take(negatives), -_COST)]
+        examples = [(insults, _COST), (words.take(negatives), -_COST), *virtual]
         model = _support_vector_machine(examples, pa.concat_arrays([insults, words.take(hardest)]))
         rating = _projected(words, model.direction())
         negatives = np.union1d(negatives, _highest(harmless, rating, _NEGATIVES_PER_PASS))
@@ -284,6 +287,13 @@ def _disguised(
     return pa.array([random.choice(alphabet).join(halves) for halves in places], pa.string())
 
 
+def _bare_stems(insults: pa.StringArray) -> pa.StringArray:
+    """Virtual counter-examples: beginnings that insults share, but that were never one alone."""
+    words = sorted(insults.to_pylist())
+    stems = set(map(commonprefix, pairwise(words))) - {"", *words}
+    return pa.array(sorted(stems), pa.string())
+
+
 def _support_vector_machine(
     examples: list[tuple[pa.StringArray, float]], landmarks: pa.StringArray
 ) -> ToxicityModel:
