@@ -5,10 +5,10 @@ This is PPJoin (Xiao, Wang, Lin and Yu, WWW 2008) in DataFrame functions alone:
 1. Each line becomes the set of its words, ordered from rare to frequent. Equal sets count once.
 2. Prefix filter: sets that match share one of their first few words.
 3. Length and positional filter: their sizes are close, and enough words follow that shared one.
-   A parity signature (Sandes, Teodoro and Melo, 2020) also bounds how many words they can share.
+   A parity signature (Sandes, Teodoro and Melo, 2017) also bounds how many words they can share.
 4. The lines that are left are verified against the earlier ones of their neighbourhood.
 
-All joins are semi-joins, which stop at a line's first match, so no pair ever becomes a row.
+Lines meet only in semi-joins, which stop at the first match, so no pair ever becomes a row.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routewarden.functions.predicates import any_of
+from routewarden.functions.predicates import any_of, sum_where
 from routewarden.llm.columns import WORD, digest, or_empty, packed, unpacked
 from routewarden.llm.jaccard import Threshold
 from routewarden.llm.neighbourhoods import live_postings, neighbourhoods
@@ -132,7 +132,8 @@ def _in_order_of_rarity(lines: DataFrame, texts: DataFrame) -> DataFrame:
 
     def graded(word: Column) -> Column:
         word_hash = F.shiftrightunsigned(F.xxhash64(word), _RARITY_BITS + 1)
-        return F.get("grades", slot(word)).bitwiseOR(word_hash)
+        # Spark sorts an array without boxing its numbers only if it knows that none is null.
+        return F.coalesce(F.get("grades", slot(word)).bitwiseOR(word_hash), F.lit(0))
 
     words = F.explode(F.split(F.replace(_blanked(), F.lit("\n"), F.lit(" ")), " "))
     grade = F.least(F.floor(F.log2(F.count("*")) * 2), F.lit(2**_RARITY_BITS - 1))
@@ -216,33 +217,37 @@ def _with_words(members: DataFrame, texts: DataFrame) -> DataFrame:
 def _later_matches(members: DataFrame, threshold: Threshold, chunk_words: int) -> DataFrame:
     """The ``node`` of each line that matches an earlier one of its neighbourhood.
 
-    A neighbourhood has two shelves, and lines that are not indexed need only try the indexed one. A
-    large shelf is cut into chunks. Only lines that find no match in its first go on to the others.
+    A large neighbourhood is cut into chunks, and only lines without a match in the first go on to
+    the others. Its indexed lines fill the low chunks, the only ones that the other lines need try.
     """
-    members = members.withColumn("largest", threshold.largest_match(F.col("size"), F.col("size")))
-    shelf = ["neighbourhood", "shelf"]
-    shelved = members.withColumnRenamed("indexed", "shelf")
-    chunks = shelved.groupBy(*shelf).agg(F.ceil(F.sum("size") / chunk_words).alias("chunks"))
-    chunks = stage(chunks.where("chunks > 1"))
-    shelved = look_up(shelved, Lookup(chunks.rows, shelf), spread_by=["node"])
+    indexed, size = F.col("indexed"), F.col("size")
+    totals = members.groupBy("neighbourhood").agg(
+        F.ceil(sum_where(indexed, size) / chunk_words).alias("low_chunks"),
+        F.ceil(sum_where(~indexed, size) / chunk_words).alias("high_chunks"),
+        (F.sum(size) > chunk_words).alias("is_large"),
+    )
+    large = stage(totals.where("is_large"))
+    members = members.withColumn("largest", threshold.largest_match(size, size))
     line = F.struct(*members.drop("neighbourhood", "indexed", "node").columns)
-    chunk = F.pmod(F.xxhash64("node"), F.coalesce("chunks", F.lit(1)))
-    earlier = shelved.select(*shelf, chunk.alias("chunk"), line.alias("other"))
+    members = look_up(members, Lookup(large.rows, ["neighbourhood"]), spread_by=["node"])
+
+    low, high, lot = F.col("low_chunks"), F.col("high_chunks"), F.xxhash64("node")
+    first = F.lit(0).cast("bigint")
+    chunk = F.coalesce(F.when(indexed, F.pmod(lot, low)).otherwise(low + F.pmod(lot, high)), first)
+    earlier = members.select("neighbourhood", chunk.alias("chunk"), line.alias("other"))
 
     shared = F.size(F.array_intersect("own.words", "other.words")).cast("bigint")
     verified = threshold.is_met(shared, F.expr("own.size + other.size"))
     matches = F.expr("other.place < own.place") & _may_match(threshold) & verified
 
-    def matched(probes: DataFrame) -> DataFrame:
-        lookup = Lookup(earlier, [*shelf, "chunk"], "left_semi", where=matches)
+    def matched(lines: DataFrame, tried: Column) -> DataFrame:
+        probes = lines.select("neighbourhood", "node", line.alias("own"), tried.alias("chunk"))
+        lookup = Lookup(earlier, ["neighbourhood", "chunk"], "left_semi", where=matches)
         return stage(look_up(probes, lookup, spread_by=["node"]).select("node")).rows
 
-    shelves = F.array_distinct(F.array(F.lit(True), ~F.col("indexed")))
-    probes = members.withColumn("shelf", F.explode(shelves))
-    probes = probes.select(*shelf, "node", line.alias("own"))
-    found = matched(probes.withColumn("chunk", F.lit(0).cast("bigint")))
-    if not chunks.row_count:
+    found = matched(members, first)
+    if not large.row_count:
         return found
-    rest = look_up(probes, Lookup(chunks.rows, shelf, "inner"), spread_by=["node"])
-    further = F.explode(F.sequence(F.lit(1), F.col("chunks") - 1))
-    return found.union(matched(rest.join(found, "node", "anti").withColumn("chunk", further)))
+    last = F.when(indexed, low + high).otherwise(low) - 1
+    rest = members.where(last > 0).join(found, "node", "anti")
+    return found.union(matched(rest, F.explode(F.sequence(first + 1, last))))
