@@ -7,8 +7,8 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from routewarden import filesystem
 from routewarden.jobs.incremental import IncrementalSummary
 from routewarden.plans.references import Parents
 from routewarden.schemas import AIRPORTS, ROUTE_KEY, ROUTES
@@ -16,7 +16,7 @@ from routewarden.sources.parquet import ParquetFolder
 from routewarden.streaming.findings import DailyQualityMonitor, OrphanAlerts
 from routewarden.streaming.late_airports import LateAirportTracker
 from routewarden.streaming.validation import ContinuousValidation
-from routewarden.workspace import shared_folder
+from tests.leftovers import leaving_tables
 from tests.rows import mapping, parents_of, settings
 
 LARGE = 600_000
@@ -67,12 +67,12 @@ def reading_little(spark, folder: Path) -> Iterator[None]:
         java.java.net.URI(folder.as_uri()),
         log_settings.set("spark.eventLog.rolling.enabled", "false"),
     )
-    intermediate_tables = filesystem.child_names(spark, shared_folder(spark))
     context.listenerBus().waitUntilEmpty()
     log.start()
     context.addSparkListener(log)
     try:
-        yield
+        with leaving_tables(spark, 0):
+            yield
         context.listenerBus().waitUntilEmpty()
     finally:
         context.removeSparkListener(log)
@@ -80,7 +80,6 @@ def reading_little(spark, folder: Path) -> Iterator[None]:
     events = map(json.loads, (folder / "batch").read_text().splitlines())
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     assert 0 < sum(task["Input Metrics"]["Records Read"] for task in tasks) < LARGE / 10
-    assert filesystem.child_names(spark, shared_folder(spark)) == intermediate_tables
 
 
 def test_continuous_validation(spark, feed, parents, tmp_path):
@@ -116,6 +115,17 @@ def test_alerts_and_daily_quality_against_a_large_parent(spark, feed, parents, t
     assert alerts.alerts().count() == daily.days().first().missing_source_count == 2
 
 
+def test_twenty_batches_leave_no_intermediate_table(spark, parents, tmp_path):
+    feed = ParquetFolder(spark, str(tmp_path / "feed"), files_per_batch=1)
+    orphans = routes(spark, 20).withColumn("source_airport_id", -1 - F.col("route_id"))
+    orphans.write.option("maxRecordsPerFile", 1).parquet(f"{feed.path}/routes.parquet")
+    job = OrphanAlerts(spark, str(tmp_path / "job"))
+    with leaving_tables(spark, 0):
+        stream = job.start(feed.stream(ROUTES), parents)
+        stream.awaitTermination()
+    assert stream.lastProgress.batchId + 1 == job.alerts().count() == 20
+
+
 def test_the_running_summary(spark, tmp_path):
     state, parents = IncrementalSummary(spark, str(tmp_path / "state")), parents_of(spark)
     state.add(routes(spark, LARGE), parents, "large")
