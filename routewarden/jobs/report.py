@@ -13,7 +13,7 @@ from routewarden.sources.base import DATA_ERRORS, Deliveries, StoredTables, erro
 from routewarden.sources.jdbc import JdbcDatabase
 from routewarden.sources.lines import typed_rows
 from routewarden.sources.reports import ReportFolder
-from routewarden.workspace import materialize
+from routewarden.workspace import TemporaryTables, materialize, materialize_if_large
 
 log = logging.getLogger(__name__)
 
@@ -27,13 +27,14 @@ def run_report(
     instead, and ``report_source`` says so. If those fail too, the error is raised and the earlier
     reports stay as they are.
     """
-    try:
-        source, (counts, top) = "tables", _from_tables(tables)
-    except DATA_ERRORS as error:
-        if deliveries is None:
-            raise
-        log.warning("reporting from the delivered files: %s", error_text(error))
-        source, (counts, top) = "files", _from_files(deliveries)
+    with TemporaryTables():
+        try:
+            source, (counts, top) = "tables", _from_tables(tables)
+        except DATA_ERRORS as error:
+            if deliveries is None:
+                raise
+            log.warning("reporting from the delivered files: %s", error_text(error))
+            source, (counts, top) = "files", _from_files(deliveries)
 
     counts = counts.withColumn("report_source", F.lit(source))
     run_together(
@@ -52,14 +53,21 @@ def _from_tables(tables: StoredTables) -> list[DataFrame]:
     if isinstance(tables, JdbcDatabase):
         # Each scan would be a further read of the database, and at a different moment.
         routes = materialize(routes)
-    counts = summary.anomaly_summary(routes, stored_parents(tables))
-    return _computed(counts, volume.top_airlines(routes))
+    by_id = _id_tallies(routes)
+    counts = summary.anomaly_summary(routes, stored_parents(tables), by_id=by_id)
+    return _computed(counts, volume.top_of_counts(summary.airline_counts(by_id)))
 
 
 def _from_files(deliveries: Deliveries) -> list[DataFrame]:
     routes = materialize(typed_rows(deliveries.lines(ROUTES), ROUTES).select(*ROUTE_KEY))
-    counts = summary.anomaly_summary(routes, delivered_parents(deliveries), drop_null_keys=True)
-    return _computed(counts, volume.top_delivered_airlines(routes))
+    by_id, parents = _id_tallies(routes), delivered_parents(deliveries)
+    counts = summary.anomaly_summary(routes, parents, drop_null_keys=True, by_id=by_id)
+    return _computed(counts, volume.top_of_delivered_counts(summary.airline_counts(by_id)))
+
+
+def _id_tallies(routes: DataFrame) -> DataFrame:
+    """The counts per ID, which serve both the summary and the top list."""
+    return materialize_if_large(summary.id_tallies(routes, F.count("*")))
 
 
 def _computed(counts: DataFrame, top: DataFrame) -> list[DataFrame]:

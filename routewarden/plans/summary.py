@@ -24,16 +24,24 @@ INCOMPLETE = "incomplete_routes"
 TALLIES_DDL = "tally string, ref_id bigint, amount bigint"
 
 
-def anomaly_summary(routes: DataFrame, parents: Parents, drop_null_keys: bool = False) -> DataFrame:
+def anomaly_summary(
+    routes: DataFrame,
+    parents: Parents,
+    drop_null_keys: bool = False,
+    by_id: DataFrame | None = None,
+) -> DataFrame:
     """One ``anomaly_count`` per ``anomaly_type``, zeros included.
 
     ``drop_null_keys`` is the rule for raw files: keys with a null are no duplicates, and routes
-    without a source take no part in the outlier test.
+    without a source take no part in the outlier test. ``by_id`` are the routes' `id_tallies`, if
+    the caller has them already.
     """
     is_duplicate = F.col("route_count") > 1
     if drop_null_keys:
         is_duplicate &= ~any_null(ROUTE_KEY)
-    by_id, by_key = id_tallies(routes, F.count("*")), key_tallies(key_counts(routes), is_duplicate)
+    if by_id is None:
+        by_id = id_tallies(routes, F.count("*"))
+    by_key = key_tallies(key_counts(routes), is_duplicate)
     return summarize(by_id.unionByName(by_key), parents, drop_null_keys)
 
 
@@ -51,6 +59,12 @@ def id_tallies(routes: DataFrame, route_count: Column) -> DataFrame:
     )
 
 
+def airline_counts(by_id: DataFrame) -> DataFrame:
+    """The ``route_count`` of each ``airline_id``, from `id_tallies`."""
+    of_airlines = by_id.where(F.col("tally") == AIRLINE.kind)
+    return of_airlines.selectExpr("ref_id AS airline_id", "amount AS route_count")
+
+
 def key_tallies(keys: DataFrame, is_duplicate: Column) -> DataFrame:
     """The incomplete routes and the duplicates among route keys that have a ``route_count``."""
     totals = keys.agg(

@@ -72,13 +72,22 @@ def top_airlines(
     routes: DataFrame, dense: bool = False, drop_null_keys: bool = False, size: int = TOP_SIZE
 ) -> DataFrame:
     """The first ``size`` rows of `airline_rank`; of tied airlines the lower ID goes first."""
-    counts = routes_per(routes, AIRLINE, "route_count", drop_null_keys)
+    return top_of_counts(routes_per(routes, AIRLINE, "route_count", drop_null_keys), dense, size)
+
+
+def top_of_counts(counts: DataFrame, dense: bool = False, size: int = TOP_SIZE) -> DataFrame:
+    """`top_airlines`, given the ``route_count`` of each ``airline_id``."""
     return ranking.top_ranked(counts, "route_count", "airline_id", "airline_rank", size, dense)
 
 
 def top_delivered_airlines(delivered_routes: DataFrame) -> DataFrame:
     """The top list by the rules for raw files: dense ranks, no null airline, IDs as text."""
-    top = top_airlines(delivered_routes, dense=True, drop_null_keys=True)
+    return top_of_delivered_counts(routes_per(delivered_routes, AIRLINE, "route_count"))
+
+
+def top_of_delivered_counts(counts: DataFrame) -> DataFrame:
+    """`top_delivered_airlines`, given the ``route_count`` of each ``airline_id``."""
+    top = top_of_counts(counts.where("airline_id IS NOT NULL"), dense=True)
     return top.withColumn("airline_id", F.col("airline_id").cast("string"))
 
 

@@ -35,6 +35,7 @@ from routewarden.session import small_table
 from routewarden.sources.base import DATA_ERRORS, JobFailed
 from routewarden.sources.jdbc import JdbcDatabase
 from routewarden.sources.text import TextFiles
+from tests.leftovers import leaving_tables
 from tests.rows import (
     SMALL_CASE,
     Stopped,
@@ -252,6 +253,12 @@ class TestReport:
         top = reports.read("top_10_airlines", TOP_DDL)
         assert [tuple(row) for row in top.collect()][-2:] == [(None, 2, 4), (77, 1, 5)]
 
+    def test_large_tables_give_the_same_and_leave_nothing(self, spark, reports, no_broadcast):
+        with leaving_tables(spark, 0):
+            assert six_counts(run_report(small_tables(spark), reports)) == [2, 2, 3, 2, 4, 0]
+        top = reports.read("top_10_airlines", TOP_DDL)
+        assert [tuple(row) for row in top.collect()][-2:] == [(None, 2, 4), (77, 1, 5)]
+
     def test_tables_in_a_relational_database(self, spark, reports):
         tables, database = small_tables(spark), empty_relational_database(spark)
         for table in TABLES:
