@@ -5,9 +5,9 @@ import random
 import pytest
 
 import corpus_pipeline
-from routewarden import filesystem
 from routewarden.session import small_table
-from routewarden.workspace import materialize, shared_folder
+from routewarden.workspace import materialize
+from tests.leftovers import leaving_tables
 from tests.llm.corpora import prose, with_clashing_columns
 
 DOCUMENTS_DDL = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -51,9 +51,8 @@ def test_each_stage_takes_out_its_own_cases(spark, data_dir, library):
 
 
 def test_a_run_leaves_only_its_result(spark, small_dir):
-    before = set(filesystem.child_names(spark, shared_folder(spark)))
-    result = corpus_pipeline.run(spark, small_dir).toPandas()
-    assert len(set(filesystem.child_names(spark, shared_folder(spark))) - before) == 1
+    with leaving_tables(spark, 1):
+        result = corpus_pipeline.run(spark, small_dir).toPandas()
     assert result.round_trips.all() and result.doc_id.value_counts().max() in (2, 3)
 
 
