@@ -8,8 +8,9 @@ pages at a node, and entropies to the base m:
 - its content importance is 1 less the mean entropy with which its text blocks spread over pages.
 
 Entropy cannot tell an article from reader comments or rotating adverts, nor anything on a host with
-a page or two. Content therefore weighs less if it is links or declared to surround the article.
-Each page then loses the nodes of low importance, and so every branch that has no other.
+a page or two. Content therefore weighs less if it is links or declared to surround the article, and
+more inside a declared one. Each page then loses the nodes of low importance, and so every branch
+that has no other.
 
 The tree is never gathered. It is a table with a row per node, made by aggregations, so one host
 may have any share of the pages.
@@ -27,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 
 from routewarden.llm.batches import text_slices
 from routewarden.llm.columns import or_empty, readable
-from routewarden.llm.page_layout import ARTICLE, SURROUNDING, read_layout
+from routewarden.llm.page_layout import ARTICLE, INSET, SURROUNDING, read_layout
 from routewarden.llm.staging import stage
 from routewarden.operators.lookup import Lookup, look_up
 
@@ -37,7 +38,7 @@ _PAGE_DDL = """
 """
 # The more ways a node is laid out, the less of its importance comes from its content.
 _ATTENUATION = 0.9
-_SURROUNDING_WEIGHT = 0.1
+_SURROUNDING_WEIGHT, _INSET_WEIGHT = 0.1, 3.0
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.3, min_pages: int = 3) -> DataFrame:
@@ -45,7 +46,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3, min_pages: int =
 
     Text blocks are joined by one space, in page order. A node is important from ``threshold`` on.
     Repetition counts once ``min_pages`` different pages have a node; copies of a page count as one.
-    Text that stands directly in a declared article is kept even if other pages have it too.
+    The body of a declared article is kept even if other pages have it too, whereas a box inside it
+    goes if the site repeats it or it is nearly all links.
 
     A null or empty page gives the empty text. Pages whose URL is null or names no host form one
     site. Every row gets its own result, also a repeated one. Other columns are ignored. An empty
@@ -147,6 +149,7 @@ def _verdicts(parsed: DataFrame, tree: DataFrame, threshold: float) -> DataFrame
     role, importance = F.col("role"), F.col("importance")
     weighted = (
         F.when(role == ARTICLE, 1.0)
+        .when(role == INSET, importance * _INSET_WEIGHT)
         .when(role == SURROUNDING, importance * _SURROUNDING_WEIGHT)
         .otherwise(importance)
     )

@@ -13,7 +13,8 @@ _UNSEEN = {"script", "style", "title", "noscript", "template", "svg", "iframe",
 # Elements that have no end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that lay a page out, and those that only break its text into blocks.
-_CONTAINERS = set("article main section div center td".split())
+_BOXES = {"section", "div", "center"}
+_CONTAINERS = {"article", "main", "td", *_BOXES}
 _BLOCKS = set(
     "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "header hgroup hr li ol p pre summary table tbody tfoot th thead tr ul".split()
@@ -42,7 +43,7 @@ _STATE_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _TEASER_SHARE = 0.5
 
-ARTICLE, SURROUNDING = "article", "surrounding"
+ARTICLE, INSET, SURROUNDING = "article", "inset", "surrounding"
 
 
 def read_layout(html: str) -> tuple[list[dict], list[dict]]:
@@ -64,9 +65,27 @@ def read_layout(html: str) -> tuple[list[dict], list[dict]]:
     if length[ARTICLE] > length[None] * _TEASER_SHARE:
         for node in nodes:
             node["role"] = node["role"] or SURROUNDING
+    _mark_insets(nodes, blocks)
     return nodes, blocks
 
 
+def _mark_insets(nodes: list[dict], blocks: list[dict]) -> None:
+    """Set the boxes in a declared article apart from its body, the style that has most text.
+
+    Table cells stay with the body, as a column may well read the same on every page.
+    """
+    length = Counter()
+    for block in blocks:
+        if (node := nodes[block["node"]])["role"] == ARTICLE:
+            length[node["style"]] += len(block["text"]) - block["linked"]
+    body = max(length, key=length.get, default=None)
+    for node in nodes[1:]:
+        tag = node["style"].partition(" ")[0]
+        is_boxed = tag in _BOXES or (tag != "td" and nodes[node["parent"]]["role"] == INSET)
+        if is_boxed and node["role"] == ARTICLE and node["style"] != body:
+            node["role"] = INSET
+
+
 class _LayoutReader(HTMLParser):
     def __init__(self, trusts_next_article: bool = False):
         super().__init__()
@@ -92,7 +111,9 @@ class _LayoutReader(HTMLParser):
         attributes = dict(attrs)
         breaks = tag in _BLOCKS or tag in _CONTAINERS or tag in _SURROUNDING_TAGS
         if tag == "a":
-            self._in_link = "href" in attributes
+            # A headline often links to its own page.
+            in_article = self.nodes[self._open[-1][1]]["role"] == ARTICLE
+            self._in_link = "href" in attributes and not (in_article and self._open_tags["h1"])
         if breaks:
             self._end_block()
         if tag in _VOID:

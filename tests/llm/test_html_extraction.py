@@ -44,6 +44,30 @@ def test_only_the_site_tells_an_unmarked_template_from_content(spark, no_broadca
     assert alone.startswith("The Daily Example") and known_site[0] in alone
 
 
+def test_the_site_also_tells_the_template_inside_a_declared_article(spark):
+    draw = random.Random(1)
+
+    def page(title: str, first: str, second: str, quote: str, teaser: str) -> str:
+        return (
+            f"<main><div class='a'>You are reading the free edition</div><article>"
+            f"<div class='b'><h1><a href=self>{title}</a></h1></div>"
+            f"<div class='c'>{first} {second}</div><div class='d'>{quote}</div>"
+            f"<div class='e'><p class='f'>Support us with a gift</p></div>"
+            f"<div class='g'><table><tr><td>Total<td>12</table></div><div class='c'>The end</div>"
+            f"</article><div class='h'><a href=next>{teaser}</a></div></main>"
+        )
+
+    stories = [[sentence(draw) for _ in range(5)] for _ in range(8)]
+    rows = [(at, f"http://site.example/{at}", page(*story)) for at, story in enumerate(stories)]
+    assert texts_of(spark, rows) == [f"{' '.join(story[:4])} Total 12 The end" for story in stories]
+
+
+def test_an_article_under_several_addresses_keeps_its_body(spark):
+    page = "<div class=ad>Offer {}</div><article><div>The same story</div></article>"
+    rows = [(at, f"http://site.example/{at}", page.format(ad)) for at, ad in enumerate("abcde")]
+    assert texts_of(spark, rows) == ["The same story"] * 5
+
+
 def test_markup_helps_where_a_site_has_a_single_page(spark):
     cases = {
         "<header>Site</header><nav>Menu</nav><div class='cookieNotice'>Accept</div><main><article>"
