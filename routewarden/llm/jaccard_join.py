@@ -24,9 +24,9 @@ from routewarden.llm.columns import digest, or_empty, packed, readable, unpacked
 from routewarden.llm.jaccard import Numbers, Threshold, divide_up
 from routewarden.llm.links import CHUNK_LOAD, as_regions, distinct_items
 from routewarden.llm.neighbourhoods import neighbourhoods
-from routewarden.llm.sketches import might_contain
+from routewarden.llm.sketches import FILTER_CAPACITY, might_contain
 from routewarden.llm.staging import leaves_only_its_result, stage
-from routewarden.operators.lookup import Lookup, look_up
+from routewarden.operators.lookup import Lookup, key_sample, look_up
 
 # An odd 64-bit multiplier with well-mixed bits: 2**64 over the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -50,19 +50,17 @@ def jaccard_groups(
     """
     threshold = Threshold.of(similarity)
     texts = docs.select("doc_id", _text_hash(), readable("text").alias("text"))
-    screened = _screened(texts, threshold, shingle_words)
+    candidates, loners = _set_apart(texts, _screened(texts, threshold, shingle_words))
 
-    # A text that passes the filter by chance finds no partner later either.
-    has_chance = might_contain(screened.where("has_chance").select("text_hash"), F.col("text_hash"))
     shingles = _shingles("text", shingle_words, lambda size: size)["lowest"]
-    sets = texts.where(has_chance).select("doc_id", "text_hash", shingles.alias("value"))
+    sets = candidates.select("doc_id", "text_hash", shingles.alias("value"))
     sets = stage(sets.withColumns({"digest": digest("value"), "n_shingles": F.size("value")})).rows
 
     items = distinct_items(sets.where("n_shingles > 0").withColumnRenamed("doc_id", "id"))
     regions = as_regions(neighbourhoods(_rarest_shingles(items, threshold)), items)
     groups = Lookup(voronoi.join(items, regions, threshold, region_load), ["digest"])
     joined = look_up(sets.drop("value"), groups, spread_by=["doc_id"])
-    return joined.unionByName(screened.where(~has_chance), allowMissingColumns=True).select(
+    return joined.unionByName(loners, allowMissingColumns=True).select(
         "doc_id",
         F.col("n_shingles").cast("bigint"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -116,6 +114,27 @@ def _screened(texts: DataFrame, threshold: Threshold, shingle_words: int) -> Dat
     )
 
 
+def _set_apart(texts: DataFrame, screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts to compare in full, and the screened rows of all others.
+
+    A Bloom filter picks them during the scan; a text that passes it by chance finds no partner
+    later. Too many would fill the filter, and every shingle of the corpus would be shuffled. Then a
+    join picks them, which moves each text only once.
+    """
+    hashes = screened.where("has_chance").select("text_hash")
+    if hashes.count() <= FILTER_CAPACITY:
+        passes = might_contain(hashes, F.col("text_hash"))
+        return texts.where(passes), screened.where(~passes)
+
+    distinct = stage(hashes.distinct()).rows
+
+    def joined(rows: DataFrame, how: str) -> DataFrame:
+        lookup = Lookup(distinct, ["text_hash"], how)
+        return look_up(rows, lookup, spread_by=["doc_id"], sample=lambda: key_sample(screened))
+
+    return joined(texts, "left_semi"), joined(screened, "left_anti")
+
+
 def _rarest_shingles(items: DataFrame, threshold: Threshold) -> DataFrame:
     """Postings of so many of each set's rarest shingles that it shares one with every match."""
     size = F.col("size")

@@ -7,6 +7,7 @@ from routewarden.llm.staging import stage
 
 _KEYS_PER_WORD = 4
 _MOST_WORDS = 1 << 21
+FILTER_CAPACITY = _KEYS_PER_WORD * _MOST_WORDS
 
 
 def dense_array(entries: DataFrame, length: int) -> Column:
@@ -26,7 +27,7 @@ def might_contain(keys: DataFrame, key: Column) -> Column:
     """Whether the 64-bit hash ``key`` may be in the only column of ``keys``; never wrongly false.
 
     This is a blocked Bloom filter of at most 16 MB. It lets about 1% of other keys through, and
-    more once it holds over eight million.
+    more once it holds over `FILTER_CAPACITY`, some eight million.
     """
     staged = stage(keys.toDF("key"))
     words = min(staged.row_count // _KEYS_PER_WORD + 1, _MOST_WORDS)

@@ -4,7 +4,7 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from routewarden.llm import equivalent_sql, queries, voronoi
+from routewarden.llm import equivalent_sql, jaccard_join, queries, voronoi
 from routewarden.llm.jaccard import Threshold
 from routewarden.llm.jaccard_join import jaccard_groups
 from routewarden.llm.links import ITEM_LOAD, as_regions, distinct_items
@@ -67,6 +67,17 @@ def test_a_crowd_a_chain_the_bound_and_odd_rows_match_brute_force(spark, no_broa
     assert bag(found) == bag(brute_force.jaccard_groups(rows, "0.8", 5))
 
 
+def test_more_candidates_than_a_bloom_filter_holds(spark, no_broadcast, monkeypatch):
+    draw = random.Random(4)
+    texts = [prose(draw, 100) for _ in range(40)]
+    texts += [edited(draw, text, draw.randrange(4)) for text in texts[:20]] + [texts[0]] * 30
+    rows = [*enumerate(map(" ".join, texts)), (None, " ".join(texts[1])), (100, None), (101, "")]
+    monkeypatch.setattr(jaccard_join, "FILTER_CAPACITY", 10)
+    monkeypatch.delattr(jaccard_join, "might_contain")
+    found = jaccard_groups(documents(spark, rows)).drop("text_hash")
+    assert bag(found) == bag(brute_force.jaccard_groups(rows, "0.8", 5))
+
+
 def test_the_query_matches_its_sql(spark, data_dir):
     expected = sql_result(equivalent_sql.statements()["ngram_jaccard_groups"], data_dir)
     assert_same_table(queries.ngram_jaccard_groups(spark, data_dir).toArrow(), expected)
