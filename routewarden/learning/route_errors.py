@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewarden.functions.codes import contradicts_codes, normal_code
-from routewarden.functions.predicates import any_null
-from routewarden.operators.keys import last_per_key
+from routewarden.functions.predicates import any_null, any_of
+from routewarden.operators.keys import last_per_key, union_all
 from routewarden.operators.lookup import Lookup, look_up
 from routewarden.plans.audits import INACTIVE_FLAGS
 from routewarden.plans.connections import (
@@ -28,8 +28,9 @@ from routewarden.plans.connections import (
 )
 from routewarden.plans.integrity import route_anomaly_flags
 from routewarden.plans.references import Parents, parent_ids
-from routewarden.schemas import AIRLINE, FOREIGN_KEYS, ROUTE_KEY, ForeignKey
+from routewarden.schemas import AIRLINE, AIRPORT_PAIR, FOREIGN_KEYS, ROUTE_KEY, ForeignKey
 from routewarden.session import small_table
+from routewarden.sizes import bounded_task_count
 from routewarden.sources.reports import ReportFolder
 from routewarden.workspace import materialize, materialize_if_large
 
@@ -137,32 +138,22 @@ def check_precision(routes: DataFrame, parents: Parents, reviews: DataFrame) ->
 
 
 def warning_signs(routes: DataFrame, parents: Parents) -> DataFrame:
-    """Each ``route_id`` with one boolean for each of ``SIGNS``."""
-    codes = {link.code_column: normal_code(link.code_column) for link in FOREIGN_KEYS}
-    # Most connections have one route each way. Only the others need to be looked up.
-    irregular = connection_tallies(routes).where("up.count <> 1 OR down.count <> 1")
-    joined = look_up(
-        with_connection(routes).withColumns(codes),
-        *(_parent_facts(parents, link) for link in FOREIGN_KEYS),
-        Lookup(materialize_if_large(irregular), CONNECTION, nulls_match=True),
-        spread_by=["route_id"],
-    )
+    """Each ``route_id`` with one boolean for each of ``SIGNS``.
 
-    copies = F.when(F.col("upward"), F.col("up")).otherwise(F.col("down"))
-    signs = {
-        "incomplete": any_null(ROUTE_KEY),
-        "inactive_airline": F.col("airline_facts.is_inactive"),
-        "repeated": copies["count"] > 1,
-        "later_copy": copies["first"] < F.col("route_id"),
-        "self_loop": F.col("lower_end") == F.col("upper_end"),
-        "no_return": is_one_way(),
-    }
-    for link in FOREIGN_KEYS:
-        facts = F.col(f"{link.short_name}_facts")
-        contradicts = contradicts_codes(link.code_column, facts["iata"], facts["icao"])
-        signs[f"unknown_{link.short_name}"] = F.isnotnull(link.id_column) & facts.isNull()
-        signs[f"wrong_{link.short_name}_code"] = facts.isNotNull() & contradicts
-    return joined.select("route_id", *(signs[name].alias(name) for name in SIGNS)).fillna(False)
+    Each check moves only the columns that it needs, and passes on only the routes that show one of
+    its signs, as the bits of one number.
+    """
+    findings = [_link_findings(routes, parents, link) for link in FOREIGN_KEYS]
+    found = union_all([*findings, _connection_findings(routes)])
+    if tasks := bounded_task_count(routes):
+        found = found.repartition(tasks, "route_id")
+    per_route = found.groupBy("route_id").agg(F.bit_or("bits").alias("found"))
+    source, destination = map(F.col, AIRPORT_PAIR)
+    own = _bits({"incomplete": any_null(ROUTE_KEY), "self_loop": source == destination})
+    joined = routes.select("route_id", own).join(per_route, "route_id", "left")
+    bits = F.col("bits").bitwiseOR(F.coalesce("found", F.lit(0)))
+    signs = ((bits.bitwiseAND(1 << at) != 0).alias(name) for at, name in enumerate(SIGNS))
+    return joined.select("route_id", *signs)
 
 
 def fit(examples: DataFrame, kind: ModelKind = ModelKind.BEST) -> ErrorModel:
@@ -217,12 +208,48 @@ def quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def _parent_facts(parents: Parents, link: ForeignKey) -> Lookup:
-    facts = [normal_code("iata").alias("iata"), normal_code("icao").alias("icao")]
+def _link_findings(routes: DataFrame, parents: Parents, link: ForeignKey) -> DataFrame:
+    facts = [F.lit(True).alias("is_known"), *(normal_code(c).alias(c) for c in ("iata", "icao"))]
+    contradicts = contradicts_codes("code", "iata", "icao")
+    signs = {
+        f"unknown_{link.short_name}": F.isnull("is_known"),
+        f"wrong_{link.short_name}_code": F.col("is_known") & contradicts,
+    }
     if link == AIRLINE:
         facts.append(F.col("active").isin(*INACTIVE_FLAGS).alias("is_inactive"))
-    column = F.struct(*facts).alias(f"{link.short_name}_facts")
-    return Lookup(parent_ids(parents.of(link.parent), link, column), [link.id_column])
+        signs["inactive_airline"] = F.col("is_inactive")
+    recorded = Lookup(parent_ids(parents.of(link.parent), link, *facts), [link.id_column])
+    written = routes.where(F.isnotnull(link.id_column)).select(
+        "route_id", link.id_column, normal_code(link.code_column).alias("code")
+    )
+    return _findings(look_up(written, recorded, spread_by=["route_id"]), signs)
+
+
+def _connection_findings(routes: DataFrame) -> DataFrame:
+    # Most connections have one route each way. Only the others need to be looked up.
+    irregular = connection_tallies(routes).where("up.count <> 1 OR down.count <> 1")
+    joined = look_up(
+        with_connection(routes).select("route_id", "upward", *CONNECTION),
+        Lookup(materialize_if_large(irregular), CONNECTION, "inner", nulls_match=True),
+        spread_by=["route_id"],
+    )
+    copies = F.when(F.col("upward"), F.col("up")).otherwise(F.col("down"))
+    signs = {
+        "repeated": copies["count"] > 1,
+        "later_copy": copies["first"] < F.col("route_id"),
+        "no_return": is_one_way(),
+    }
+    return _findings(joined, signs)
+
+
+def _findings(rows: DataFrame, signs: Mapping[str, Column]) -> DataFrame:
+    return rows.where(any_of(signs.values())).select("route_id", _bits(signs))
+
+
+def _bits(signs: Mapping[str, Column]) -> Column:
+    """The signs that apply, each as the bit at its position in ``SIGNS``."""
+    bits = (F.when(applies, 1 << SIGNS.index(name)).otherwise(0) for name, applies in signs.items())
+    return sum(bits).alias("bits")
 
 
 def _fit_broken_link_rule(counts: list) -> tuple[ErrorModel, float]:

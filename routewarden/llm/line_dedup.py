@@ -23,6 +23,7 @@ from routewarden.llm.neighbourhoods import live_postings, neighbourhoods
 from routewarden.llm.sketches import dense_array, might_contain
 from routewarden.llm.staging import leaves_only_its_result, stage
 from routewarden.operators.lookup import Lookup, key_sample, look_up
+from routewarden.operators.ranking import first_per_group
 from routewarden.sizes import estimated_bytes
 
 _OTHER_WHITE_SPACE = "\t\v\f\r"
@@ -78,7 +79,7 @@ def _first_occurrences(texts: DataFrame, threshold: Threshold, chunk_words: int)
     sample = _postings(key_sample(lines), threshold)
     met = live_postings(_postings(lines, threshold), _may_match(threshold), sample)
     members = stage(neighbourhoods(met).join(lines.drop("prefix"), "node")).rows
-    repeats = _later_matches(_with_words(members, texts), threshold, chunk_words)
+    repeats = _later_matches(members, _words_of(members, texts), threshold, chunk_words)
     kept = lines.join(repeats, "node", "anti").select("place.*")
     return kept.groupBy("document").agg(F.collect_list("number").alias("kept"))
 
@@ -107,15 +108,17 @@ def _distinct_lines(texts: DataFrame, threshold: Threshold) -> DataFrame:
     lines = F.posexplode(F.split(_blanked(), "\n")).alias("number", "line")
     sets = _in_order_of_rarity(texts.select("document", lines), texts)
     size = F.size("words").cast("bigint")
-    line = F.struct(
+    described = sets.select(
+        *(digest("words")[half].alias(half) for half in ("high", "low")),
         "place",
         size.alias("size"),
         F.slice("words", 1, (size - threshold.least_shared(size) + 1).cast("int")).alias("prefix"),
         *_signatures(),
     )
-    described = sets.select(digest("words").alias("digest"), line.alias("line"))
-    firsts = described.groupBy("digest").agg(F.min_by("line", "line.place").alias("line"))
-    return firsts.select("line.*", F.monotonically_increasing_id().alias("node")).where("size > 0")
+    # Spark sorts by a leading number without visiting the rows, which it cannot do for a struct.
+    firsts = first_per_group(described.withColumnRenamed("place", "at"), ["high", "low"], ["at"], 1)
+    firsts = firsts.drop("high", "low", "place").withColumnRenamed("at", "place")
+    return firsts.withColumn("node", F.monotonically_increasing_id()).where("size > 0")
 
 
 def _in_order_of_rarity(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -198,7 +201,7 @@ def _may_match(threshold: Threshold) -> Column:
     return passes
 
 
-def _with_words(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _words_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``words`` of the few lines that need verifying from their documents."""
     by_document = members.groupBy("place.document")
     wanted = by_document.agg(F.collect_set(F.struct("place.number", "node")).alias("wanted"))
@@ -211,10 +214,12 @@ def _with_words(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     # As a generator's output the text is split once, not again for each wanted line.
     split = sources.withColumn("lines", F.explode(F.array(F.split(_blanked(), "\n"))))
-    return stage(members.join(split.select(F.inline(F.transform("wanted", fetched))), "node")).rows
+    return split.select(F.inline(F.transform("wanted", fetched)))
 
 
-def _later_matches(members: DataFrame, threshold: Threshold, chunk_words: int) -> DataFrame:
+def _later_matches(
+    members: DataFrame, words: DataFrame, threshold: Threshold, chunk_words: int
+) -> DataFrame:
     """The ``node`` of each line that matches an earlier one of its neighbourhood.
 
     A large neighbourhood is cut into chunks, and only lines without a match in the first go on to
@@ -228,8 +233,9 @@ def _later_matches(members: DataFrame, threshold: Threshold, chunk_words: int) -
     )
     large = stage(totals.where("is_large"))
     members = members.withColumn("largest", threshold.largest_match(size, size))
-    line = F.struct(*members.drop("neighbourhood", "indexed", "node").columns)
-    members = look_up(members, Lookup(large.rows, ["neighbourhood"]), spread_by=["node"])
+    line = F.struct(*members.drop("neighbourhood", "indexed", "node").columns, "words")
+    sized = look_up(members, Lookup(large.rows, ["neighbourhood"]), spread_by=["node"])
+    members = stage(sized.join(words, "node")).rows
 
     low, high, lot = F.col("low_chunks"), F.col("high_chunks"), F.xxhash64("node")
     first = F.lit(0).cast("bigint")
@@ -240,14 +246,15 @@ def _later_matches(members: DataFrame, threshold: Threshold, chunk_words: int) -
     verified = threshold.is_met(shared, F.expr("own.size + other.size"))
     matches = F.expr("other.place < own.place") & _may_match(threshold) & verified
 
-    def matched(lines: DataFrame, tried: Column) -> DataFrame:
+    def matched(lines: DataFrame, tried: Column, others: DataFrame) -> DataFrame:
         probes = lines.select("neighbourhood", "node", line.alias("own"), tried.alias("chunk"))
-        lookup = Lookup(earlier, ["neighbourhood", "chunk"], "left_semi", where=matches)
+        lookup = Lookup(others, ["neighbourhood", "chunk"], "left_semi", where=matches)
         return stage(look_up(probes, lookup, spread_by=["node"]).select("node")).rows
 
-    found = matched(members, first)
+    found = matched(members, first, earlier.where("chunk = 0"))
     if not large.row_count:
         return found
     last = F.when(indexed, low + high).otherwise(low) - 1
     rest = members.where(last > 0).join(found, "node", "anti")
-    return found.union(matched(rest, F.explode(F.sequence(first + 1, last))))
+    further = F.explode(F.sequence(first + 1, last))
+    return found.union(matched(rest, further, earlier.where("chunk > 0")))

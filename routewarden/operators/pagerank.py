@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from routewarden.functions.vectors import projection
 from routewarden.operators.keys import count_by
 from routewarden.operators.lookup import HotKeys, Lookup, key_sample, look_up
-from routewarden.session import shuffle_partitions
 from routewarden.workspace import Snapshot, snapshot
 
 _STEPS_PER_BLOCK = 4
@@ -28,6 +27,7 @@ _BLENDED_RESULTS = 5
 _BLENDED_BLOCKS = 20
 _EDGES_PER_ROW = 1000
 _LEAST_EDGES_PER_PARTITION = 100_000
+_MOST_EDGES_PER_PARTITION = 8_000_000
 
 
 def pagerank(
@@ -39,16 +39,18 @@ def pagerank(
     """
     graph = snapshot(edges)
     degrees = count_by(graph.rows, ["origin"], "out_degree")
-    hot = HotKeys.find(key_sample(graph.rows), ["origin"])
-    # Partitioned like every shuffle, the edges of a large graph never move again.
-    needed = 1 + graph.row_count // _LEAST_EDGES_PER_PARTITION
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    partitions = _partition_count(graph.row_count, cores)
+    hot = HotKeys.find(key_sample(graph.rows), ["origin"], partitions=partitions)
     lists = (
         _target_lists(nodes, graph.rows, degrees, hot, damping)
-        .repartition(min(needed, shuffle_partitions(nodes.sparkSession)), *hot.join_columns)
+        .repartition(partitions, *hot.join_columns)
         .persist()
     )
     try:
-        scores = _iterate(nodes, lists, hot, 1 / (1 - damping), tolerance)
+        # Only of a filled cache does Spark know how it is partitioned.
+        lists.count()
+        scores = _iterate(nodes, lists, hot, partitions, 1 / (1 - damping), tolerance)
     finally:
         lists.unpersist()
     return (
@@ -58,6 +60,16 @@ def pagerank(
     )
 
 
+def _partition_count(edge_count: int, cores: int) -> int:
+    """As few partitions of edges as keep the cores busy and each task's sums small.
+
+    In every step each partition sends one sum to each node that it reaches. Spread thinly, the
+    edges would send nearly a row each.
+    """
+    busy = min(cores, 1 + edge_count // _LEAST_EDGES_PER_PARTITION)
+    return max(busy, 1 + edge_count // _MOST_EDGES_PER_PARTITION)
+
+
 def _target_lists(
     nodes: DataFrame, edges: DataFrame, degrees: DataFrame, hot: HotKeys, damping: float
 ) -> DataFrame:
@@ -76,11 +88,11 @@ def _target_lists(
 
 
 def _iterate(
-    nodes: DataFrame, lists: DataFrame, hot: HotKeys, guess: float, tolerance: float
+    nodes: DataFrame, lists: DataFrame, hot: HotKeys, tasks: int, guess: float, tolerance: float
 ) -> DataFrame:
     """Block ``n`` adds the columns ``y<n>`` and ``moved<n>``, its move as a multiple of b."""
     start = nodes.select("node", F.lit(guess).alias("y0"), F.lit(0.0).alias("b"))
-    results = _block(start, lists, hot).withColumn("start", F.lit(guess))
+    results = _block(start, lists, hot, tasks).withColumn("start", F.lit(guess))
     state = None
     for block in count():
         recent = range(max(0, block - _BLENDED_RESULTS + 1), block + 1)
@@ -93,17 +105,18 @@ def _iterate(
             return state.rows.select("node", score.alias("score"))
         blend = _best_blend(state, recent) if block < _BLENDED_BLOCKS else F.col(f"y{block}")
         started = state.rows.withColumn("start", blend)
-        stepped = _block(started.select("node", F.col("start").alias(f"y{block + 1}")), lists, hot)
-        results = stepped.join(started, "node")
+        vectors = started.select("node", F.col("start").alias(f"y{block + 1}"))
+        results = _block(vectors, lists, hot, tasks).join(started, "node")
 
 
-def _block(vectors: DataFrame, lists: DataFrame, hot: HotKeys) -> DataFrame:
+def _block(vectors: DataFrame, lists: DataFrame, hot: HotKeys, tasks: int) -> DataFrame:
     """Apply y = 1 + Ay repeatedly to each column. The edges stay put; only the scores move."""
     names = vectors.columns[1:]
     shares = [f"{y} * weight AS {y}" for y in names]
     received = [F.expr(f"1 + sum({y}) AS {y}") for y in names]
     for _ in range(_STEPS_PER_BLOCK):
-        held = hot.copy(vectors.withColumnRenamed("node", "origin")).hint("shuffle_hash")
+        copied = hot.copy(vectors.withColumnRenamed("node", "origin"))
+        held = copied.repartition(tasks, *hot.join_columns).hint("shuffle_hash")
         sent = lists.join(held, hot.join_columns).selectExpr("explode(targets) AS node", *shares)
         vectors = sent.groupBy("node").agg(*received)
     return vectors

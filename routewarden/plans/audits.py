@@ -10,9 +10,18 @@ from routewarden.functions.predicates import any_null, sum_where
 from routewarden.operators.keys import union_all
 from routewarden.operators.lookup import Lookup, key_sample, look_up
 from routewarden.plans.connections import connection_tallies, is_one_way
-from routewarden.plans.references import PARENT_KEY, Parents, route_references
-from routewarden.schemas import AIRPORT_PAIR, DESTINATION, FOREIGN_KEYS, PARENTS, SOURCE, Table
+from routewarden.plans.references import PARENT_KEY, Parents
+from routewarden.schemas import (
+    AIRPORT_PAIR,
+    DESTINATION,
+    FOREIGN_KEYS,
+    PARENTS,
+    SOURCE,
+    ForeignKey,
+    Table,
+)
 from routewarden.session import small_table
+from routewarden.sizes import bounded_task_count
 
 INACTIVE_FLAGS = ("N", "n")
 
@@ -35,15 +44,27 @@ def invalid_airports(airports: DataFrame) -> DataFrame:
 
 
 def code_id_mismatches(routes: DataFrame, parents: Parents) -> DataFrame:
-    """The links of routes whose code is neither the IATA nor the ICAO code of the ID's record."""
-    written = route_references(routes, "route_id").withColumn("route_code", normal_code("ref_code"))
-    recorded = parents.stacked(
-        normal_code("iata").alias("parent_iata"), normal_code("icao").alias("parent_icao")
-    )
-    contradicts = contradicts_codes("route_code", "parent_iata", "parent_icao")
-    return look_up(
-        written, Lookup(recorded, PARENT_KEY, "inner", where=contradicts), spread_by=["route_id"]
-    ).select("route_id", "ref_kind", "ref_id", "route_code", "parent_iata", "parent_icao")
+    """The links of routes whose code is neither the IATA nor the ICAO code of the ID's record.
+
+    Each kind of link is joined by itself, as two IDs and a code, and only to its own parent.
+    """
+    codes = {f"parent_{kind}": normal_code(kind) for kind in ("iata", "icao")}
+    contradicts = contradicts_codes("route_code", *codes)
+
+    def mismatches(link: ForeignKey) -> DataFrame:
+        written = routes.select(
+            "route_id",
+            F.col(link.id_column).alias("ref_id"),
+            normal_code(link.code_column).alias("route_code"),
+        )
+        parent = parents.of(link.parent).withColumns(codes)
+        recorded = parent.select(F.col(link.parent.key).alias("ref_id"), *codes)
+        lookup = Lookup(recorded, ["ref_id"], "inner", where=contradicts)
+        return look_up(written, lookup, spread_by=["route_id"]).select(
+            "route_id", F.lit(link.kind).alias("ref_kind"), "ref_id", "route_code", *codes
+        )
+
+    return union_all(map(mismatches, FOREIGN_KEYS))
 
 
 def shared_codes(parents: Parents) -> DataFrame:
@@ -122,25 +143,19 @@ def one_way_routes(routes: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame, table: Table) -> DataFrame:
     """Per column: its nulls and distinct values and, for text, its blanks and greatest length.
 
-    One scan turns the table into (column, value) cells, and one shuffle counts each distinct cell.
+    Each column is read by itself as (column, value) cells, so a task counts the values of only one.
+    Keys hardly repeat, so they are not counted where they are read but dealt over small tasks.
     """
-    cells = rows.select(
-        F.posexplode(F.array(*(F.col(name).cast("string") for name in table.columns))).alias(
-            "position", "value"
-        )
-    )
-    measured = (
-        cells.groupBy("position", "value")
-        .count()
-        .groupBy("position")
-        .agg(
-            F.sum("count").alias("row_count"),
-            sum_where(F.isnull("value"), "count").alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            sum_where(is_blank(F.col("value")), "count").alias("blank_count"),
-            F.max(F.length("value")).alias("max_length"),
-        )
-    )
+
+    def cells(name: str) -> DataFrame:
+        position = F.lit(table.columns.index(name)).alias("position")
+        return rows.select(position, F.col(name).cast("string").alias("value"))
+
+    keys = cells(table.key)
+    if tasks := bounded_task_count(rows):
+        keys = keys.repartition(tasks, "value")
+    others = union_all(cells(name) for name in table.columns if name != table.key)
+    measured = union_all(map(_measure_cells, (keys, others)))
     layout = small_table(
         rows.sparkSession,
         [(position, field.name, field.is_text) for position, field in enumerate(table.fields)],
@@ -158,3 +173,18 @@ def column_profile(rows: DataFrame, table: Table) -> DataFrame:
             F.when(F.col("is_text"), F.col("max_length")).alias("max_length"),
         )
     )
+
+
+def _measure_cells(cells: DataFrame) -> DataFrame:
+    return (
+        cells.groupBy("position", "value")
+        .count()
+        .groupBy("position")
+        .agg(
+            F.sum("count").alias("row_count"),
+            sum_where(F.isnull("value"), "count").alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            sum_where(is_blank(F.col("value")), "count").alias("blank_count"),
+            F.max(F.length("value")).alias("max_length"),
+        )
+    )

@@ -7,10 +7,13 @@ to the same one. One aggregation by connection replaces a join of all routes wit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routewarden.schemas import AIRPORT_PAIR
+from routewarden.schemas import AIRPORT_PAIR, ROUTE_KEY
+from routewarden.sizes import bounded_task_count
 
 CONNECTION = ("airline_id", "lower_end", "upper_end")
 
+_RUN_BITS = 10
+
 
 def with_connection(routes: DataFrame) -> DataFrame:
     """Add ``lower_end``, ``upper_end``, and whether the route goes ``upward``. Null is lowest."""
@@ -32,7 +35,11 @@ def connection_tallies(routes: DataFrame) -> DataFrame:
         first = F.min(F.when(in_direction, F.col("route_id")))
         return F.struct(F.count_if(in_direction).alias("count"), first.alias("first"))
 
-    grouped = with_connection(routes).groupBy(*CONNECTION)
+    ids = routes.select("route_id", *ROUTE_KEY)
+    if tasks := bounded_task_count(routes):
+        # A task holds nearly a tally per route. Runs of IDs stay together, as those often merge.
+        ids = ids.repartition(tasks, F.shiftright("route_id", _RUN_BITS))
+    grouped = with_connection(ids).groupBy(*CONNECTION)
     return grouped.agg(tally(F.col("upward")).alias("up"), tally(~F.col("upward")).alias("down"))
 
 

@@ -64,6 +64,20 @@ def test_the_query_matches_brute_force_without_python_in_any_plan(spark, small_d
     assert not any(word in plan for plan in plans for word in ("Python", "Arrow", "AS grades"))
 
 
+def test_the_chunks_of_a_large_neighbourhood_are_looked_up_once(spark, monkeypatch):
+    plans, stage = [], line_dedup.stage
+
+    def recorded(rows):
+        plans.extend(rows._jdf.queryExecution().optimizedPlan().toString().splitlines())
+        return stage(rows)
+
+    monkeypatch.setattr(line_dedup, "stage", recorded)
+    rows = [(number, f"a b c d e f g h i word{number}") for number in range(60)]
+    result = remove_repeated_lines(documents(spark, rows), chunk_words=100)
+    assert bag(result.where("NOT emptied").select("doc_id")) == bag([(0,)])
+    assert sum("Join LeftOuter" in step and "_lookup_neighbourhood" in step for step in plans) == 1
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
