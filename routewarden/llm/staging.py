@@ -3,25 +3,9 @@
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from routewarden.workspace import Snapshot, TemporaryTables, snapshot
-
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stage(rows: DataFrame, **metrics: Column) -> Snapshot:
-    """Write a `snapshot`, and have Spark free the shuffle files that led to it at once.
-
-    Left to the garbage collector, those of all steps of a job would be on disk together.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return snapshot(rows, **metrics)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+from routewarden.workspace import TemporaryTables, stage
 
 
 def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
