@@ -21,3 +21,14 @@ def test_a_task_joins_no_more_rows_of_a_larger_table(spark, tmp_path_factory, mo
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert most_rows_in_a_task(160_000) < 1.5 * most_rows_in_a_task(40_000)
+
+
+def test_routes_stream_past_their_parents_unsorted(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "_MOST_BYTES_PER_TASK", 8 << 10)
+    ids = [f"if(id % 2 = 0, 0, id % 100) AS {link.id_column}" for link in FOREIGN_KEYS]
+    codes = [f"string(id % 7) AS {link.code_column}" for link in FOREIGN_KEYS]
+    routes = spark.range(20_000).selectExpr("id AS route_id", *ids, *codes)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = code_id_mismatches(routes, parents_of(spark, range(50), range(50)))
+        assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == len(ids) * 15_000
