@@ -6,7 +6,7 @@ expression. One route in five is held out to measure the result.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -30,9 +30,9 @@ from routewarden.plans.integrity import route_anomaly_flags
 from routewarden.plans.references import Parents, parent_ids
 from routewarden.schemas import AIRLINE, AIRPORT_PAIR, FOREIGN_KEYS, ROUTE_KEY, ForeignKey
 from routewarden.session import small_table
-from routewarden.sizes import bounded_task_count
+from routewarden.sizes import bounded_task_count, fits_broadcast, may_broadcast
 from routewarden.sources.reports import ReportFolder
-from routewarden.workspace import materialize, materialize_if_large
+from routewarden.workspace import is_large, materialize, materialize_if_large
 
 BROKEN_LINK_SIGNS = ("incomplete", *(f"unknown_{link.short_name}" for link in FOREIGN_KEYS))
 SIGNS = (
@@ -209,8 +209,13 @@ def quality(scored: DataFrame) -> DataFrame:
 
 
 def _link_findings(routes: DataFrame, parents: Parents, link: ForeignKey) -> DataFrame:
+    """The routes with a sign that follows from the ID and code which they give for ``link``.
+
+    If the parent is too large to broadcast, each distinct ID and code is judged once. Where the
+    suspect ones are few enough to broadcast, the routes are then still not shuffled.
+    """
     facts = [F.lit(True).alias("is_known"), *(normal_code(c).alias(c) for c in ("iata", "icao"))]
-    contradicts = contradicts_codes("code", "iata", "icao")
+    contradicts = contradicts_codes(normal_code(link.code_column), "iata", "icao")
     signs = {
         f"unknown_{link.short_name}": F.isnull("is_known"),
         f"wrong_{link.short_name}_code": F.col("is_known") & contradicts,
@@ -219,9 +224,14 @@ def _link_findings(routes: DataFrame, parents: Parents, link: ForeignKey) -> Dat
         facts.append(F.col("active").isin(*INACTIVE_FLAGS).alias("is_inactive"))
         signs["inactive_airline"] = F.col("is_inactive")
     recorded = Lookup(parent_ids(parents.of(link.parent), link, *facts), [link.id_column])
-    written = routes.where(F.isnotnull(link.id_column)).select(
-        "route_id", link.id_column, normal_code(link.code_column).alias("code")
-    )
+    mention = [link.id_column, link.code_column]
+    written = routes.where(F.isnotnull(link.id_column)).select("route_id", *mention)
+    if is_large(recorded.table) and may_broadcast(routes.sparkSession):
+        judged = written.select(mention).distinct().join(recorded.table, link.id_column, "left")
+        suspect = materialize(_findings(judged, signs, mention))
+        if fits_broadcast(suspect):
+            lookup = Lookup(suspect, mention, "inner", nulls_match=True)
+            return look_up(written, lookup, spread_by=["route_id"]).select("route_id", "bits")
     return _findings(look_up(written, recorded, spread_by=["route_id"]), signs)
 
 
@@ -242,8 +252,10 @@ def _connection_findings(routes: DataFrame) -> DataFrame:
     return _findings(joined, signs)
 
 
-def _findings(rows: DataFrame, signs: Mapping[str, Column]) -> DataFrame:
-    return rows.where(any_of(signs.values())).select("route_id", _bits(signs))
+def _findings(
+    rows: DataFrame, signs: Mapping[str, Column], key: Sequence[str] = ("route_id",)
+) -> DataFrame:
+    return rows.where(any_of(signs.values())).select(*key, _bits(signs))
 
 
 def _bits(signs: Mapping[str, Column]) -> Column:

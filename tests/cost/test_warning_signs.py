@@ -1,9 +1,10 @@
 """Without broadcasts, a route's codes do not travel through the joins of its other links."""
 
 from routewarden.learning.route_errors import warning_signs
+from routewarden.plans.references import Parents
 from routewarden.schemas import FOREIGN_KEYS
 from routewarden.workspace import materialize
-from tests.rows import parents_of
+from tests.rows import bag, parents_of, settings
 from tests.task_metrics import recorded_tasks
 
 
@@ -18,3 +19,20 @@ def test_each_code_is_shuffled_once(spark, no_broadcast, tmp_path):
     assert all(row.wrong_source_code == (row.route_id % 100 < 50) for row in rows)
     assert all(row.unknown_source != row.wrong_source_code for row in rows)
     assert sum(task.bytes_sent for task in tasks) < 2 * count * len(codes) * code_length
+
+
+def test_routes_are_not_shuffled_to_large_parents_if_few_codes_are_suspect(spark, tmp_path):
+    count = 30_000
+    ids = [f"if(id % 97 = 0, -1, id % 100) AS {link.id_column}" for link in FOREIGN_KEYS]
+    code = "CASE id % 7 WHEN 0 THEN NULL WHEN 1 THEN 'x' ELSE ' c' || id % 100 END"
+    codes = [f"{code} AS {link.code_column}" for link in FOREIGN_KEYS]
+    routes = materialize(spark.range(0, count, 1, 1).selectExpr("id AS route_id", *ids, *codes))
+    columns = ["id AS airport_id", "id AS airline_id", "'C' || id AS iata", "'N' AS active"]
+    records = materialize(spark.range(2000).selectExpr(*columns, "sha2(string(id), 512) AS icao"))
+    parents = Parents(records, records)
+    expected = bag(warning_signs(routes, parents))
+
+    small_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "32k"}
+    with settings(spark, small_broadcasts), recorded_tasks(spark, tmp_path) as tasks:
+        assert bag(warning_signs(routes, parents)) == expected
+    assert sum(task.rows_sent for task in tasks) < 4 * count
