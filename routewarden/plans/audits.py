@@ -21,7 +21,7 @@ from routewarden.schemas import (
     Table,
 )
 from routewarden.session import small_table
-from routewarden.sizes import bounded_task_count
+from routewarden.sizes import full_task_count
 
 INACTIVE_FLAGS = ("N", "n")
 
@@ -152,7 +152,7 @@ def column_profile(rows: DataFrame, table: Table) -> DataFrame:
         return rows.select(position, F.col(name).cast("string").alias("value"))
 
     keys = cells(table.key)
-    if tasks := bounded_task_count(rows):
+    if tasks := full_task_count(rows):
         keys = keys.repartition(tasks, "value")
     others = union_all(cells(name) for name in table.columns if name != table.key)
     measured = union_all(map(_measure_cells, (keys, others)))
