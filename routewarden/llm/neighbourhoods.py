@@ -23,20 +23,15 @@ def live_postings(postings: DataFrame, plausible: Column, sample: DataFrame) ->
     postings pass.
     """
     crowded = F.col("key").isin(_crowded_keys(sample))
-    # With the very same columns on either side of a join, Spark shuffles each half only once.
-    index = postings.where(~crowded).where("indexed").drop("indexed")
-    probes = postings.where(~crowded).where("NOT indexed").drop("indexed")
-    met = (
-        _with_partner(index, index, plausible)
-        .withColumn("indexed", F.lit(True))
-        .unionByName(_with_partner(probes, index, plausible).withColumn("indexed", F.lit(False)))
-    )
-    met = stage(met).rows
+    dealt = postings.where(~crowded).repartition("key")
+    every, indexed = (_picked_after_shuffle(dealt, c) for c in (F.lit(True), F.col("indexed")))
+    met = stage(_with_partner(every, indexed, plausible)).rows
 
     # Few postings outside the index have a partner, so only their keys are needed to find those.
     live_probes = met.where("NOT indexed")
+    index = postings.where(~crowded).where("indexed")
     asked_for = index.where(might_contain(live_probes.select("key"), F.col("key")))
-    partners = _with_partner(asked_for, live_probes, plausible).withColumn("indexed", F.lit(True))
+    partners = _with_partner(asked_for, live_probes, plausible)
     live = met.unionByName(partners).unionByName(postings.where(crowded))
     return live.select("key", "node", "indexed")
 
@@ -60,6 +55,14 @@ def neighbourhoods(postings: DataFrame) -> DataFrame:
     return moved.groupBy("node", "neighbourhood").agg(any_indexed)
 
 
+def _picked_after_shuffle(postings: DataFrame, wanted: Column) -> DataFrame:
+    """The ``wanted`` postings, such that both sides of a join can read the same shuffle.
+
+    Spark would move a plain filter, or the join itself, ahead of it and then shuffle twice.
+    """
+    return postings.withColumn("node", F.explode(F.when(wanted, F.array("node"))))
+
+
 def _with_partner(postings: DataFrame, others: DataFrame, plausible: Column) -> DataFrame:
     meet = F.expr("own.key = other.key AND own.node <> other.node") & plausible
     return postings.alias("own").join(others.alias("other").hint("merge"), meet, "left_semi")

@@ -1,12 +1,15 @@
 """Intermediate results of jobs whose shuffles are about as large as the corpus."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from routewarden.workspace import TemporaryTables, stage
 
+_DICTIONARIES = "parquet.enable.dictionary"
+
 
 def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator write its result at once, and then free the tables that it staged."""
@@ -19,3 +22,17 @@ def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
         return result.rows
 
     return run
+
+
+@contextmanager
+def without_dictionaries(spark: SparkSession) -> Iterator[None]:
+    """Write Parquet without dictionaries, which hashes would fill at some cost and to no avail."""
+    before = spark.conf.get(_DICTIONARIES, None)
+    spark.conf.set(_DICTIONARIES, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_DICTIONARIES)
+        else:
+            spark.conf.set(_DICTIONARIES, before)
