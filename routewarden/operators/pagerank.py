@@ -123,15 +123,18 @@ def _block(vectors: DataFrame, lists: DataFrame, hot: HotKeys, tasks: int) -> Da
 
 
 def _store(results: DataFrame, recent: range) -> Snapshot:
+    """Earlier results only steer the blend, so a float ``gap`` to the newest will do for each."""
     *earlier, block = recent
-    kept = [f"{name}{n}" for n in earlier for name in ("y", "moved")]
-    newest = [f"y{block}", f"(y{block} - start) / b AS moved{block}"]
+    kept = [f"float(gap{n} + (y{block - 1} - y{block})) AS gap{n}" for n in earlier]
+    kept += [f"float(moved{n}) AS moved{n}" for n in earlier]
+    newest = [f"y{block}", f"0F AS gap{block}", f"(y{block} - start) / b AS moved{block}"]
+    dots = {f"dot{m}_{n}": f"sum(double(moved{m}) * moved{n})" for m in recent for n in recent}
     return snapshot(
         results.selectExpr("node", "b", *kept, *newest),
         low=F.min(f"moved{block}"),
         high=F.max(f"moved{block}"),
         total=F.sum(f"y{block}"),
-        **{f"dot{m}_{n}": F.expr(f"sum(moved{m} * moved{n})") for m in recent for n in recent},
+        **{name: F.expr(dot) for name, dot in dots.items()},
     )
 
 
@@ -139,4 +142,5 @@ def _best_blend(state: Snapshot, recent: range) -> Column:
     """The results weighted, to a sum of 1, so that their blended move is as small as can be."""
     dots = np.array([[state.metrics[f"dot{m}_{n}"] for n in recent] for m in recent])
     weights = np.linalg.solve(dots + 1e-10 * np.diag(np.diag(dots)), np.ones(len(recent)))
-    return projection([f"y{n}" for n in recent], weights / weights.sum())
+    gaps = [f"gap{n}" for n in recent]
+    return F.col(f"y{recent[-1]}") + projection(gaps, weights / weights.sum())

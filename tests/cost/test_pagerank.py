@@ -26,3 +26,21 @@ def test_steps_send_far_fewer_rows_than_there_are_edges(spark, tmp_path, monkeyp
         scores = values(pagerank.pagerank(nodes, edges), "score")
     assert scores == pytest.approx([1 / size] * size)
     assert sum(sent) < size * (size - 1) / 4
+
+
+def test_only_the_newest_result_is_stored_in_double_precision(spark, monkeypatch):
+    size = 10
+    nodes = spark.range(size).toDF("node")
+    chain = spark.range(size - 1).selectExpr("id AS origin", "id + 1 AS node")
+    doubles, snapshot = [], pagerank.snapshot
+
+    def recorded(rows, **metrics):
+        doubles.append(sum(kind == "double" for _, kind in rows.dtypes))
+        return snapshot(rows, **metrics)
+
+    monkeypatch.setattr(pagerank, "snapshot", recorded)
+    scores = dict(pagerank.pagerank(nodes, chain).select("node", "score").collect())
+    solved = [1 - 0.85 ** (node + 1) for node in range(size)]
+    assert scores == pytest.approx({n: y / sum(solved) for n, y in enumerate(solved)}, 1e-3)
+    assert len(doubles) > 3
+    assert max(doubles) == 3
