@@ -2,7 +2,7 @@
 
 This is PPJoin (Xiao, Wang, Lin and Yu, WWW 2008) in DataFrame functions alone:
 
-1. Each line becomes the set of its words, ordered from rare to frequent. Equal sets count once.
+1. Each line becomes the set of its words, ordered from rare to frequent. Copies count once.
 2. Prefix filter: sets that match share one of their first few words.
 3. Length and positional filter: their sizes are close, and enough words follow that shared one.
    A parity signature (Sandes, Teodoro and Melo, 2017) also bounds how many words they can share.
@@ -20,7 +20,7 @@ from routewarden.functions.predicates import any_of, sum_where
 from routewarden.llm.columns import WORD, digest, or_empty, packed, unpacked
 from routewarden.llm.jaccard import Threshold
 from routewarden.llm.neighbourhoods import live_postings, neighbourhoods
-from routewarden.llm.sketches import dense_array, might_contain
+from routewarden.llm.sketches import dense_row, might_contain
 from routewarden.llm.staging import leaves_only_its_result, stage, without_dictionaries
 from routewarden.operators.lookup import Lookup, key_sample, look_up
 from routewarden.operators.ranking import first_per_group
@@ -31,10 +31,12 @@ _FEWEST_COUNTER_BITS, _MOST_COUNTER_BITS = 12, 21
 _BYTES_PER_COUNTER = 1 << 11
 _COUNTERS_PER_ROW = 4
 _RARITY_BITS = 6
+_KEY_BITS = 40
 # Larger sets need longer signatures: from these sizes on, one per half or quarter of the words.
 _HALVED_FROM, _QUARTERED_FROM = 56, 150
 _CHUNK_WORDS = 1 << 17
 _FEW_LINES = 256
+_LINES_PER_BLOCK = 16
 
 
 def remove_repeated_lines(
@@ -90,13 +92,17 @@ def _first_occurrences(texts: DataFrame, threshold: Threshold, chunk_words: int)
 
 def _kept_numbers(lines: DataFrame, repeats: DataFrame) -> DataFrame:
     """The numbers of the ``lines`` that are no ``repeats``, for each ``document`` that has any."""
-    firsts = lines.select("place.document.*", F.col("place.number").alias("first"))
-    later = repeats.select("place.document.*", F.col("place.number").alias("later"))
-    document = ["text_hash", "doc_id"]
-    # A document's lines lie scattered, so lists made ahead of the shuffle would hold one each.
-    both = firsts.unionByName(later, allowMissingColumns=True).repartition(*document)
-    kept = F.array_except(F.collect_list("first"), F.collect_list("later"))
-    numbers = both.groupBy(*document).agg(kept.alias("kept")).where("size(kept) > 0")
+    number, block, document = F.col("place.number"), F.col("block"), ["text_hash", "doc_id"]
+    flag = F.call_function("shiftleft", F.lit(1), number % _LINES_PER_BLOCK).alias("flag")
+    at = ["place.document.*", (number - number % _LINES_PER_BLOCK).alias("block"), flag]
+    both = lines.select(*at, F.lit(False).alias("later")).union(repeats.select(*at, F.lit(True)))
+    # A document's lines lie scattered, so bitmaps made ahead of the shuffle would hold one each.
+    blocks = both.repartition(*document).groupBy(*document, "block")
+    later = F.bit_or(F.when(F.col("later"), F.col("flag")).otherwise(0))
+    flags = blocks.agg(F.bit_or("flag").bitwiseXOR(later).alias("flags")).where("flags <> 0")
+    in_block = F.sequence(block, block + _LINES_PER_BLOCK - 1)
+    kept = F.filter(in_block, lambda line: F.bit_get("flags", line - block) == 1)
+    numbers = flags.groupBy(*document).agg(F.flatten(F.collect_list(kept)).alias("kept"))
     return numbers.select(F.struct("doc_id", "text_hash").alias("document"), "kept")
 
 
@@ -116,57 +122,61 @@ def _blanked() -> Column:
     return F.when(has_other, F.regexp_replace(text, f"[{_OTHER_WHITE_SPACE}]", " ")).otherwise(text)
 
 
-def _word_set(line: Column, number: Callable[[Column], Column]) -> Column:
-    """The distinct words of a line, each as its ``number``."""
-    words = F.split(line, " ")
-    has_empty = _holds(F.concat(F.lit(" "), line, F.lit(" ")), "  ")
-    words = F.when(has_empty, F.array_remove(words, "")).otherwise(words)
-    return F.array_distinct(F.transform(words, number))
+def _word_set(line: Column) -> Column:
+    """The hashes of a line's distinct words."""
+    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _distinct_lines(texts: DataFrame, threshold: Threshold) -> DataFrame:
-    """A ``node`` per distinct set: its first ``place``, ``size``, signatures and ``prefix``."""
+def _distinct_sets(texts: DataFrame) -> DataFrame:
+    """Each line's ``place`` and ``words``, unless an earlier one has them in the same order."""
     lines = F.posexplode(F.split(_blanked(), "\n")).alias("number", "line")
-    sets = _in_order_of_rarity(texts.select("document", lines), texts)
+    sets = texts.select("document", lines).select(
+        F.struct("document", "number").alias("at"), _word_set(F.col("line")).alias("words")
+    )
+    # Spark sorts by a leading number without visiting the rows, which it cannot do for a struct.
+    sets = sets.withColumns({half: digest("words")[half] for half in ("high", "low")})
+    firsts = first_per_group(sets, ["high", "low"], ["at"], 1)
+    return firsts.select(F.col("at").alias("place"), "words").where("size(words) > 0")
+
+
+def _distinct_lines(texts: DataFrame, threshold: Threshold) -> DataFrame:
+    """A ``node`` per line and its copies: first ``place``, ``size``, signatures and ``prefix``."""
+    bits = (estimated_bytes(texts) // _BYTES_PER_COUNTER).bit_length()
+    bits = min(max(bits, _FEWEST_COUNTER_BITS), _MOST_COUNTER_BITS)
     size = F.size("words").cast("bigint")
-    described = sets.select(
-        *(digest("words")[half].alias(half) for half in ("high", "low")),
+    return _in_order_of_rarity(_distinct_sets(texts), bits).select(
         "place",
         size.alias("size"),
         F.slice("words", 1, (size - threshold.least_shared(size) + 1).cast("int")).alias("prefix"),
         *_signatures(),
+        F.monotonically_increasing_id().alias("node"),
     )
-    # Spark sorts by a leading number without visiting the rows, which it cannot do for a struct.
-    firsts = first_per_group(described.withColumnRenamed("place", "at"), ["high", "low"], ["at"], 1)
-    firsts = firsts.drop("high", "low", "place").withColumnRenamed("at", "place")
-    return firsts.withColumn("node", F.monotonically_increasing_id()).where("size > 0")
 
 
-def _in_order_of_rarity(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each line's ``words``, sorted by their frequency in all texts, which leads each one's hash.
+def _in_order_of_rarity(sets: DataFrame, bits: int) -> DataFrame:
+    """Each set's ``words``, sorted by how many of all sets have them, which leads each one's hash.
 
-    Words share a bounded number of counters, so that each task can hold them all. That may misplace
-    a word, but alike in every line, which is all that the filters need to be exact.
+    Words share ``2 ** bits`` counters, so that each task can hold them all. That may misplace a
+    word, but alike in every line, which is all that the filters need to be exact.
     """
-    bits = (estimated_bytes(texts) // _BYTES_PER_COUNTER).bit_length()
-    bits = min(max(bits, _FEWEST_COUNTER_BITS), _MOST_COUNTER_BITS)
 
     def slot(word: Column | str) -> Column:
-        return F.shiftrightunsigned(F.hash(word), 32 - bits)
+        return F.shiftrightunsigned(word, 64 - bits)
 
     def graded(word: Column) -> Column:
-        word_hash = F.shiftrightunsigned(F.xxhash64(word), _RARITY_BITS + 1)
         # Spark sorts an array without boxing its numbers only if it knows that none is null.
-        return F.coalesce(F.get("grades", slot(word)).bitwiseOR(word_hash), F.lit(0))
+        return F.coalesce(F.col("grades")[slot(word)].bitwiseXOR(word), F.lit(0))
 
-    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    grade = F.least(F.floor(F.log2("count") * 2), F.lit(2**_RARITY_BITS - 1))
+    words = sets.select(F.explode("words").alias("word"))
     counters = _slot_counts(words.select(slot("word").alias("slot")))
-    grades = counters.select("slot", F.shiftleft(grade, 63 - _RARITY_BITS).alias("value"))
-    return lines.withColumn("grades", dense_array(grades, 1 << bits)).select(
-        F.struct("document", "number").alias("place"),
-        F.sort_array(_word_set(F.col("line"), graded)).alias("words"),
-    )
+    grade = F.least(F.floor(F.log2("count") * 2), F.lit(2**_RARITY_BITS - 1))
+    # A hash begins with its slot, so one exclusive or swaps its leading bits for the grade.
+    swap = grade.bitwiseXOR(F.shiftright("slot", bits - _RARITY_BITS - 1))
+    grades = counters.select("slot", F.shiftleft(swap, 63 - _RARITY_BITS).alias("value"))
+    # Within one query, counting and sorting read the same shuffle, so the texts are split once.
+    sets = sets.withColumn("grades", dense_row(grades, 1 << bits).scalar())
+    return sets.select("place", F.sort_array(F.transform("words", graded)).alias("words"))
 
 
 def _slot_counts(slots: DataFrame) -> DataFrame:
@@ -185,37 +195,43 @@ def _signatures() -> list[Column]:
     There is one of ``all`` words, and for large sets those of the words with hash bit ``a``, with
     ``b`` and with both. Exclusive or gives the bitmap of every half and quarter from them.
     """
+    position, a, b = 63, 64, 128
+
+    def flips(part: int) -> Column:
+        mask = part | position
+        flipped = (f"shiftleft({int(n & part == part)}L, {n & position})" for n in range(mask + 1))
+        bit = F.expr(f"array({', '.join(flipped)})")
 
-    def flips(takes_part: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, word: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", takes_part(word), F.hash(word)))
+            return bits.bitwiseXOR(bit[word.bitwiseAND(mask)])
 
         return F.aggregate("words", F.lit(0).cast("bigint"), flip)
 
-    def a(word: Column) -> Column:
-        return word.bitwiseAND(1)
-
-    def b(word: Column) -> Column:
-        return a(F.shiftright(word, 1))
-
     halved, quartered = (F.size("words") >= size for size in (_HALVED_FROM, _QUARTERED_FROM))
     return [
-        flips(lambda _: F.lit(1).cast("bigint")).alias("bits_all"),
+        flips(0).alias("bits_all"),
         F.when(halved, flips(a)).alias("bits_a"),
         F.when(quartered, flips(b)).alias("bits_b"),
-        F.when(quartered, flips(lambda word: word.bitwiseAND(b(word)))).alias("bits_ab"),
+        F.when(quartered, flips(a | b)).alias("bits_ab"),
     ]
 
 
 def _postings(lines: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each prefix word, with the ``largest`` match possible if it is the first shared one."""
+    """Each prefix word, with the ``largest`` match possible if it is the first shared one.
+
+    The ``key`` is a part of the word's hash, which sorts faster and can only add candidates.
+    """
     size, left = F.col("size"), F.col("size") - F.col("position")
     postings = lines.select("*", F.posexplode("prefix").alias("position", "key"))
     filters = {
+        "key": F.col("key").bitwiseAND((1 << _KEY_BITS) - 1),
         "indexed": left >= threshold.least_shared_with_larger(size),
         "largest": threshold.largest_match(size, left),
     }
-    return postings.withColumns(filters).drop("place", "prefix", "position")
+    postings = postings.withColumns(filters).drop("place", "prefix", "position")
+    # Spark takes any column of a file for nullable, and would test that for each pair of lines.
+    never_null = ("key", "node", "size", "largest", "bits_all")
+    return postings.withColumns({name: F.coalesce(name, F.lit(0)) for name in never_null})
 
 
 def _may_match(threshold: Threshold) -> Column:
@@ -236,13 +252,15 @@ def _may_match(threshold: Threshold) -> Column:
 
 def _words_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``words`` of the few lines that need verifying from their documents."""
-    by_document = members.groupBy("place.document")
-    wanted = by_document.agg(F.collect_set(F.struct("place.number", "node")).alias("wanted"))
-    key = F.xxhash64("document.doc_id")
-    sources = texts.where(might_contain(wanted.select(key), key)).join(wanted, "document")
+    key, document = F.xxhash64("document.doc_id"), ["text_hash", "document"]
+    places = members.select("place.document.text_hash", "place.*", "node")
+    by_document = places.repartition(*document).groupBy(*document)
+    wanted = by_document.agg(F.collect_set(F.struct("number", "node")).alias("wanted"))
+    sources = texts.where(might_contain(places.select(key).distinct(), key))
+    sources = sources.select("document.text_hash", "*").join(wanted, document)
 
     def fetched(line: Column) -> Column:
-        words = _word_set(F.get("lines", line.number), lambda word: F.xxhash64(word))
+        words = _word_set(F.get("lines", line.number))
         return F.struct(line.node.alias("node"), words.alias("words"))
 
     # As a generator's output the text is split once, not again for each wanted line.
@@ -253,8 +271,10 @@ def _words_of(members: DataFrame, texts: DataFrame) -> DataFrame:
 def _repeats(threshold: Threshold) -> Column:
     """Whether the line ``own`` matches ``other``, and comes after it."""
     shared = F.size(F.array_intersect("own.words", "other.words")).cast("bigint")
-    verified = threshold.is_met(shared, F.expr("own.size + other.size"))
-    return F.expr("other.place < own.place") & _may_match(threshold) & verified
+    both_sizes = F.expr("own.size + other.size")
+    # A join intersects the sets as often as its condition names the intersection.
+    verified = threshold.allows(both_sizes - 2 * shared, both_sizes)
+    return _may_match(threshold) & F.expr("other.place < own.place") & verified
 
 
 def _later_matches(
@@ -274,7 +294,8 @@ def _later_matches(
     if not large.row_count:
         return _matches_among_few(members.join(words, "node"), line, threshold)
     sized = look_up(members, Lookup(large.rows, ["neighbourhood"]), spread_by=["node"])
-    members = stage(sized.join(words, "node")).rows
+    with without_dictionaries(members.sparkSession):
+        members = stage(sized.join(words, "node")).rows
     among_few = _matches_among_few(members.where("is_large IS NULL"), line, threshold)
     return among_few.union(_matches_by_chunk(members, line, threshold))
 

@@ -10,12 +10,17 @@ _MOST_WORDS = 1 << 21
 FILTER_CAPACITY = _KEYS_PER_WORD * _MOST_WORDS
 
 
-def dense_array(entries: DataFrame, length: int) -> Column:
-    """An array of ``length`` numbers: each entry's ``value`` at its ``slot``, and 0 elsewhere."""
+def dense_row(entries: DataFrame, length: int) -> DataFrame:
+    """One array of ``length`` numbers: each entry's ``value`` at its ``slot``, and 0 elsewhere."""
     zero = F.lit(0).cast(entries.schema["value"].dataType)
     slots = entries.sparkSession.range(length).toDF("slot").join(entries, "slot", "left")
     cells = F.collect_list(F.struct("slot", F.coalesce("value", zero).alias("value")))
-    return stage(slots.agg(F.sort_array(cells)["value"].alias("values"))).rows.scalar()
+    return slots.agg(F.sort_array(cells)["value"].alias("values"))
+
+
+def dense_array(entries: DataFrame, length: int) -> Column:
+    """The array of `dense_row`, computed now for any number of later queries."""
+    return stage(dense_row(entries, length)).rows.scalar()
 
 
 def _bit(position: Column) -> Column:

@@ -1,4 +1,5 @@
 import random
+from itertools import permutations
 
 import pytest
 
@@ -78,6 +79,21 @@ def test_the_chunks_of_a_large_neighbourhood_are_looked_up_once(spark, monkeypat
     assert sum("Join LeftOuter" in step and "_lookup_neighbourhood" in step for step in plans) == 1
 
 
+def test_documents_of_many_lines_match_brute_force(spark):
+    draw = random.Random(5)
+    lines = [" ".join(prose(draw, draw.randrange(9), vocabulary=14)) for _ in range(400)]
+    rows = [(1, "\n".join(lines[:150] + lines[:40] + lines[150:200])), (2, "\n".join(lines[180:]))]
+    result = remove_repeated_lines(documents(spark, rows))
+    expected = brute_force.without_repeated_lines(rows, "0.8")
+    assert bag(result.select("doc_id", "text", "removed_lines")) == bag(expected)
+
+
+def test_the_same_words_in_another_order_are_a_repeat(spark):
+    rows = list(enumerate(map(" ".join, permutations("abcdef"))))
+    result = remove_repeated_lines(documents(spark, rows), similarity=1)
+    assert bag(result.where("NOT emptied").select("doc_id")) == bag([(0,)])
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 

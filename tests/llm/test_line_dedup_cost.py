@@ -57,3 +57,25 @@ def test_counters_that_share_a_row_are_kept_apart(spark):
     slots = spark.range(1000).selectExpr("int(id * id % 37) AS slot")
     counted = line_dedup._slot_counts(slots).select("slot", "count")
     assert bag(counted) == bag(slots.groupBy("slot").count())
+
+
+def test_counting_and_ordering_words_share_one_pass_over_the_texts(spark, tmp_path):
+    size = 50_000
+    docs = spark.range(size).selectExpr("id AS doc_id", "concat('a b c ', id % 100) AS text")
+    docs.write.parquet(str(tmp_path / "documents"))
+    texts = spark.read.parquet(str(tmp_path / "documents")).select(line_dedup._document(), "text")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        lines = line_dedup.stage(line_dedup._distinct_lines(texts, Threshold.of(0.8)))
+    assert lines.row_count == 100
+    assert size <= sum(task.rows_read for task in tasks) < 1.5 * size
+
+
+def test_words_are_ordered_by_the_number_of_sets_that_have_them(spark):
+    words = "array(xxhash64('all'), xxhash64('tenth', id % 10), xxhash64('one', id))"
+    sets = spark.range(200).selectExpr("id AS place", f"{words} AS words")
+    ordered = [row.words for row in line_dedup._in_order_of_rarity(sets, 16).collect()]
+    assert [len(set(at_position)) for at_position in zip(*ordered, strict=True)] == [200, 10, 1]
+
+
+def test_two_lines_are_intersected_once(spark):
+    assert str(line_dedup._repeats(Threshold.of(0.8))).count("array_intersect") == 1

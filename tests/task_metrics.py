@@ -15,6 +15,7 @@ class Task(NamedTuple):
     rows_sent: int
     bytes_sent: int
     rows_written: int
+    rows_read: int
 
 
 @contextmanager
@@ -50,4 +51,5 @@ def _task(metrics: dict) -> Task:
         sent["Shuffle Records Written"],
         sent["Shuffle Bytes Written"],
         metrics["Output Metrics"]["Records Written"],
+        metrics["Input Metrics"]["Records Read"],
     )
