@@ -49,7 +49,8 @@ class ContinuousValidation(StreamJob):
             # The mirror follows the totals, so a replay finds either the old tallies or no work.
             if totals.where(F.col("last_batch") >= batch_id).isEmpty():
                 grown = materialize(_with_counts_before(changed, self._tallies.read(near=changed)))
-                changes = _changes(grown, parents.named_by(changed))
+                missing = _missing_references(grown, parents)
+                changes = _changes(grown).unionByName(missing)
                 self._totals.replace(_applied(totals, changes, batch_id))
             self._tallies.upsert(changed)
             self._summary.replace(_six_counts(self._totals.read()))
@@ -101,41 +102,53 @@ def _running_tallies(routes: DataFrame) -> DataFrame:
 
 
 def _with_counts_before(changed: DataFrame, mirrored: DataFrame) -> DataFrame:
-    """Each changed tally with its count ``before`` and ``after`` the batch."""
-    both = changed.withColumnRenamed("route_count", "after").unionByName(
-        mirrored.withColumnRenamed("route_count", "before"), allowMissingColumns=True
+    """Each changed tally with its count ``before`` and ``after`` the batch.
+
+    Spark leaves the join out while the mirror is empty, as it is for the large first batch.
+    """
+    is_same = [changed[name].eqNullSafe(mirrored[name]) for name in _TALLY_KEY]
+    return changed.join(mirrored, is_same, "left").select(
+        *(changed[name] for name in _TALLY_KEY),
+        F.coalesce(mirrored["route_count"], F.lit(0)).alias("before"),
+        changed["route_count"].alias("after"),
     )
-    counts = (F.max(name).alias(name) for name in ("before", "after"))
-    paired = both.groupBy(*_TALLY_KEY).agg(*counts)
-    return paired.where("after IS NOT NULL").fillna(0, "before")
 
 
-def _changes(grown: DataFrame, parents: Parents) -> DataFrame:
-    """The ``amount`` that each changed tally adds to a count, or moves in the histogram."""
-    tally, before, after = F.col("tally"), F.col("before"), F.col("after")
+def _missing_references(grown: DataFrame, parents: Parents) -> DataFrame:
+    """The ``amount`` that each null or unknown ID adds to a count."""
+    tally, added = F.col("tally"), F.col("after") - F.col("before")
     parent = F.coalesce(*(F.when(tally == link.kind, link.parent.name) for link in FOREIGN_KEYS))
-    # Tallies of whole keys have no parent; their hash keeps them from meeting in one task.
-    ref_id = F.when(parent.isNull(), F.xxhash64(*ROUTE_KEY)).otherwise(F.coalesce(*ROUTE_KEY))
-    known = parents.stacked(F.lit(True).alias("is_known"))
-    matched = grown.withColumns({"parent_table": parent, "ref_id": ref_id})
-    matched = matched.join(known, list(PARENT_KEY), "left")
-
-    def change(applies: Column, total: str, amount: Column, departures: Column | None = None):
-        entry = F.struct(F.lit(total), F.lit(departures), F.when(applies, amount))
-        return entry.cast("struct<total: string, departures: bigint, amount: bigint>")
-
-    is_unknown, is_source = F.isnull("is_known"), tally == SOURCE.kind
-    changes = F.array(
-        *(
-            change((tally == link.kind) & is_unknown, link.anomaly_type, after - before)
-            for link in FOREIGN_KEYS
-        ),
-        change((tally == DUPLICATES) & (before == 0), DUPLICATES, F.lit(1)),
-        change(tally == INCOMPLETE, INCOMPLETE, after - before),
-        change(is_source, _AIRPORTS, F.lit(1), departures=after),
-        change(is_source & (before > 0), _AIRPORTS, F.lit(-1), departures=before),
+    by_id = grown.withColumns({"parent_table": parent, "ref_id": F.coalesce(*ROUTE_KEY)})
+    by_id = by_id.where("parent_table IS NOT NULL")
+    unknown = by_id.join(parents.named_by(by_id).stacked(), list(PARENT_KEY), "left_anti")
+    return _listed(
+        unknown, *(_change(tally == link.kind, link.anomaly_type, added) for link in FOREIGN_KEYS)
     )
-    return matched.select(F.inline(changes)).where("amount IS NOT NULL")
+
+
+def _changes(grown: DataFrame) -> DataFrame:
+    """The ``amount`` that each tally adds to the other counts, or moves in the histogram."""
+    tally, before, after = F.col("tally"), F.col("before"), F.col("after")
+    is_source = tally == SOURCE.kind
+    return _listed(
+        grown,
+        _change((tally == DUPLICATES) & (before == 0), DUPLICATES, F.lit(1)),
+        _change(tally == INCOMPLETE, INCOMPLETE, after - before),
+        _change(is_source, _AIRPORTS, F.lit(1), departures=after),
+        _change(is_source & (before > 0), _AIRPORTS, F.lit(-1), departures=before),
+    )
+
+
+def _change(
+    applies: Column, total: str, amount: Column, departures: Column | None = None
+) -> Column:
+    entry = F.struct(F.lit(total), F.lit(departures), F.when(applies, amount))
+    return entry.cast("struct<total: string, departures: bigint, amount: bigint>")
+
+
+def _listed(tallies: DataFrame, *changes: Column) -> DataFrame:
+    """A row for each `_change` that applies to a tally."""
+    return tallies.select(F.inline(F.array(*changes))).where("amount IS NOT NULL")
 
 
 def _applied(totals: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
