@@ -19,3 +19,13 @@ def test_pages_between_two_airlines_are_not_all_read(spark, tmp_path):
         with recorded_tasks(spark, tmp_path) as tasks:
             assert bag(layout.read([folder], near=wanted)) == bag(wanted)
     assert sum(task.rows_read for task in tasks) < rows.count() / 10
+
+
+def test_hashes_are_not_shuffled_and_tasks_are_not_merged(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("nullif(id % 2, 0) a", "id % 991 b", "id % 997 c")
+    layout, folder = SortedByHash(spark, rows.schema.toDDL(), rows.columns), f"{tmp_path}/table"
+    with recorded_tasks(spark, tmp_path) as tasks:
+        layout.write(rows, folder)
+    assert bag(layout.read([folder])) == bag(rows)
+    assert sum(task.bytes_sent for task in tasks) < 20 * rows.count()
+    assert max(task.rows_received for task in tasks) < rows.count() / 4
