@@ -1,6 +1,5 @@
 """Continuous validation: the anomaly summary, refreshed and logged as routes arrive."""
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -16,8 +15,9 @@ from routewarden.plans.history import stamp_run
 from routewarden.plans.references import PARENT_KEY, Parents
 from routewarden.plans.summary import DUPLICATES, INCOMPLETE
 from routewarden.schemas import (
+    AIRLINE,
     ANOMALY_TYPES,
-    FOREIGN_KEYS,
+    DESTINATION,
     ROUTE_KEY,
     ROUTE_KEY_DDL,
     SOURCE,
@@ -29,6 +29,10 @@ from routewarden.streaming.job import StreamJob
 from routewarden.workspace import materialize
 
 _TALLY_KEY = ("tally", *ROUTE_KEY)
+# The kinds of tally. An airport's ID is in the source column, at whichever end a route names it.
+_OF_KEY, _OF_INCOMPLETE, _OF_AIRLINE, _OF_AIRPORT = range(4)
+# How often routes have named a key or an ID, and how often as their source.
+_COUNTS = ("mentions", "departures")
 # The totals of this name are a histogram: how many airports have each number of departures.
 _AIRPORTS = "airports"
 
@@ -80,65 +84,81 @@ class ContinuousValidation(StreamJob):
 
     @cached_property
     def _tallies(self) -> KeyedTable:
-        ddl = f"tally string, {ROUTE_KEY_DDL}, route_count bigint"
-        return KeyedTable(self.spark, f"{self.folder}/tallies", ddl, _TALLY_KEY, ["route_count"])
+        ddl = f"tally int, {ROUTE_KEY_DDL}, mentions bigint, departures bigint"
+        return KeyedTable(self.spark, f"{self.folder}/tallies", ddl, _TALLY_KEY, ["mentions"])
 
 
 def _running_tallies(routes: DataFrame) -> DataFrame:
-    """Count each route under its whole key, under each of its IDs, and as incomplete if it is."""
+    """Count each route under its whole key, under each of its IDs, and as incomplete if it is.
 
-    def group(tally: Column, kept_ids: Sequence[str]) -> Column:
-        ids = (F.when(F.lit(name in kept_ids), F.col(name)).alias(name) for name in ROUTE_KEY)
-        return F.struct(tally.alias("tally"), *ids)
+    Every task sends a row for each tally that it meets, so an airport has one for both its roles.
+    """
+
+    def group(tally: Column | int, *ids: Column | None, departs: bool = False) -> Column:
+        key = zip(ROUTE_KEY, ids, strict=True)
+        named = (F.lit(value).cast("bigint").alias(name) for name, value in key)
+        return F.struct(F.lit(tally).alias("tally"), *named, F.lit(departs).alias("departs"))
 
+    airline, source, destination = map(F.col, ROUTE_KEY)
     groups = F.array(
-        group(F.lit(DUPLICATES), ROUTE_KEY),
-        group(F.when(any_null(ROUTE_KEY), INCOMPLETE), []),
-        *(group(F.lit(link.kind), [link.id_column]) for link in FOREIGN_KEYS),
+        group(_OF_KEY, airline, source, destination),
+        group(F.when(any_null(ROUTE_KEY), _OF_INCOMPLETE), None, None, None),
+        group(_OF_AIRLINE, airline, None, None),
+        group(_OF_AIRPORT, None, source, None, departs=True),
+        group(_OF_AIRPORT, None, destination, None),
     )
     grouped = routes.select(F.inline(groups)).where("tally IS NOT NULL")
-    counted = count_by(grouped, _TALLY_KEY, "route_count")
-    return counted.where((F.col("tally") != DUPLICATES) | (F.col("route_count") > 1))
+    counted = count_by(grouped, _TALLY_KEY, "mentions", F.count_if("departs").alias("departures"))
+    return counted.where((F.col("tally") != _OF_KEY) | (F.col("mentions") > 1))
 
 
 def _with_counts_before(changed: DataFrame, mirrored: DataFrame) -> DataFrame:
-    """Each changed tally with its count ``before`` and ``after`` the batch.
+    """Each changed tally with its ``mentions_before`` and ``departures_before`` the batch.
 
     Spark leaves the join out while the mirror is empty, as it is for the large first batch.
     """
     is_same = [changed[name].eqNullSafe(mirrored[name]) for name in _TALLY_KEY]
-    return changed.join(mirrored, is_same, "left").select(
-        *(changed[name] for name in _TALLY_KEY),
-        F.coalesce(mirrored["route_count"], F.lit(0)).alias("before"),
-        changed["route_count"].alias("after"),
-    )
+    before = (F.coalesce(mirrored[name], F.lit(0)).alias(f"{name}_before") for name in _COUNTS)
+    return changed.join(mirrored, is_same, "left").select(changed["*"], *before)
 
 
 def _missing_references(grown: DataFrame, parents: Parents) -> DataFrame:
     """The ``amount`` that each null or unknown ID adds to a count."""
-    tally, added = F.col("tally"), F.col("after") - F.col("before")
-    parent = F.coalesce(*(F.when(tally == link.kind, link.parent.name) for link in FOREIGN_KEYS))
-    by_id = grown.withColumns({"parent_table": parent, "ref_id": F.coalesce(*ROUTE_KEY)})
-    by_id = by_id.where("parent_table IS NOT NULL")
-    unknown = by_id.join(parents.named_by(by_id).stacked(), list(PARENT_KEY), "left_anti")
-    return _listed(
-        unknown, *(_change(tally == link.kind, link.anomaly_type, added) for link in FOREIGN_KEYS)
+    tally = F.col("tally")
+    by_id = grown.where(tally.isin(_OF_AIRLINE, _OF_AIRPORT))
+    parent = F.when(tally == _OF_AIRLINE, AIRLINE.parent.name).otherwise(SOURCE.parent.name)
+    added = by_id.select(
+        parent.alias("parent_table"),
+        F.coalesce(*ROUTE_KEY).alias("ref_id"),
+        *(_added(name).alias(name) for name in _COUNTS),
     )
+    unknown = added.join(parents.named_by(by_id).stacked(), list(PARENT_KEY), "left_anti")
+
+    mentions, departures = map(F.col, _COUNTS)
+    amounts = {AIRLINE: mentions, SOURCE: departures, DESTINATION: mentions - departures}
+    changes = (
+        _change(F.col("parent_table") == link.parent.name, link.anomaly_type, amount)
+        for link, amount in amounts.items()
+    )
+    return _listed(unknown, *changes)
 
 
 def _changes(grown: DataFrame) -> DataFrame:
     """The ``amount`` that each tally adds to the other counts, or moves in the histogram."""
-    tally, before, after = F.col("tally"), F.col("before"), F.col("after")
-    is_source = tally == SOURCE.kind
+    tally, before, after = F.col("tally"), F.col("departures_before"), F.col("departures")
     return _listed(
         grown,
-        _change((tally == DUPLICATES) & (before == 0), DUPLICATES, F.lit(1)),
-        _change(tally == INCOMPLETE, INCOMPLETE, after - before),
-        _change(is_source, _AIRPORTS, F.lit(1), departures=after),
-        _change(is_source & (before > 0), _AIRPORTS, F.lit(-1), departures=before),
+        _change((tally == _OF_KEY) & (F.col("mentions_before") == 0), DUPLICATES, F.lit(1)),
+        _change(tally == _OF_INCOMPLETE, INCOMPLETE, _added("mentions")),
+        _change(after > 0, _AIRPORTS, F.lit(1), departures=after),
+        _change(before > 0, _AIRPORTS, F.lit(-1), departures=before),
     )
 
 
+def _added(count: str) -> Column:
+    return F.col(count) - F.col(f"{count}_before")
+
+
 def _change(
     applies: Column, total: str, amount: Column, departures: Column | None = None
 ) -> Column:

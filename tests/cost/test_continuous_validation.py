@@ -25,6 +25,13 @@ def test_repeated_keys_move_only_to_the_state_and_to_its_mirror(spark, tmp_path,
     assert sum(task.rows_sent for task in tasks) < 2.5 * 27_000
 
 
+def test_an_airport_is_sent_once_for_both_its_roles(spark, tmp_path, no_broadcast):
+    ring = spark.range(5000).selectExpr("1L", "id", "(id + 1) % 5000").toDF(*ROUTE_KEY)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert counts_after(ring, parents_of(spark, [7], [1]), tmp_path) == [4999, 4999, 0, 0, 0, 0]
+    assert max(task.rows_sent for task in tasks) < 2.5 * 5000
+
+
 def test_null_ids_and_loops_meet_their_earlier_tallies(spark, tmp_path, no_broadcast):
     parents = parents_of(spark, [0, 1], [0])
     odd = [(None, None, None), (0, 9, 9), (1, None, 0), (0, 0, None), (0, 1, 8)]
