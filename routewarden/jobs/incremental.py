@@ -39,21 +39,27 @@ class IncrementalSummary:
         if any(name.partition("-")[2] == update_id for name in earlier):
             return
         number, staged = len(earlier), staging_folder(self.spark, self._updates.path)
+        absorbed = live_segments(number - 1) - live_segments(number)
+        keys_folder = f"{staged.path}/route_keys"
 
         def save_keys(keys: DataFrame) -> None:
-            if absorbed := live_segments(number - 1) - live_segments(number):
+            if absorbed:
                 merged = keys.unionByName(self._saved_keys(absorbed)).groupBy(*ROUTE_KEY)
                 keys = merged.agg(F.sum("route_count").alias("route_count"))
-            self._keys.write(keys, f"{staged.path}/route_keys")
+            self._keys.write(keys, keys_folder)
 
-        def save_tallies(keys: DataFrame) -> None:
-            added = summary.id_tallies(keys, F.sum("route_count")), self._added_key_tallies(keys)
-            running = summary.add_up(union_all([self._tallies(), *added]))
+        def save_tallies(keys: DataFrame, by_key: DataFrame) -> None:
+            # The keys just saved are the same ones sorted, unless earlier ones were merged in.
+            own = keys if absorbed else self._keys.read([keys_folder])
+            by_id = summary.id_tallies(own, F.col("route_count"), is_sorted=not absorbed)
+            running = summary.add_up(union_all([self._tallies(), by_id, by_key]))
             running.write.parquet(f"{staged.path}/tallies")
 
         def save_routes() -> None:
             keys = materialize(key_counts(routes))
-            run_together(self.spark, [partial(save_keys, keys), partial(save_tallies, keys)])
+            steps = [partial(save_keys, keys), partial(self._added_key_tallies, keys)]
+            _, by_key = run_together(self.spark, steps)
+            save_tallies(keys, by_key)
 
         def save_parents() -> None:
             for table in PARENTS:

@@ -67,7 +67,7 @@ def _from_files(deliveries: Deliveries) -> list[DataFrame]:
 
 def _id_tallies(routes: DataFrame) -> DataFrame:
     """The counts per ID, which serve both the summary and the top list."""
-    return materialize_if_large(summary.id_tallies(routes, F.count("*")))
+    return materialize_if_large(summary.id_tallies(routes, F.lit(1)))
 
 
 def _computed(counts: DataFrame, top: DataFrame) -> list[DataFrame]:

@@ -40,20 +40,30 @@ def anomaly_summary(
     if drop_null_keys:
         is_duplicate &= ~any_null(ROUTE_KEY)
     if by_id is None:
-        by_id = id_tallies(routes, F.count("*"))
+        by_id = id_tallies(routes, F.lit(1))
     by_key = key_tallies(key_counts(routes), is_duplicate)
     return summarize(by_id.unionByName(by_key), parents, drop_null_keys)
 
 
-def id_tallies(routes: DataFrame, route_count: Column) -> DataFrame:
-    """The routes of each ID in each role, counted by the aggregate ``route_count``.
+def id_tallies(routes: DataFrame, route_count: Column, is_sorted: bool = False) -> DataFrame:
+    """The routes of each ID in each role, where a row stands for ``route_count`` routes.
 
-    Each role reads only its own column and groups by a single integer, which is Spark's fastest
+    Rows that are sorted by route key bring a task few different IDs, so one scan counts all roles.
+    Otherwise each role reads only its own column, and no task holds the IDs of all three. Both
+    give the same tallies in any order, and both group by a single integer, which is Spark's fastest
     kind of aggregation.
     """
+    if is_sorted:
+        named = routes.select("*", F.posexplode(F.array(*ROUTE_KEY)).alias("role", "ref_id"))
+        amounts = (
+            F.sum(F.when(F.col("role") == role, route_count)).alias(link.kind)
+            for role, link in enumerate(FOREIGN_KEYS)
+        )
+        by_role = named.groupBy("ref_id").agg(*amounts).unpivot("ref_id", None, "tally", "amount")
+        return by_role.where("amount IS NOT NULL").select("tally", "ref_id", "amount")
     return union_all(
         routes.groupBy(F.col(link.id_column).alias("ref_id"))
-        .agg(route_count.alias("amount"))
+        .agg(F.sum(route_count).alias("amount"))
         .select(F.lit(link.kind).alias("tally"), "*")
         for link in FOREIGN_KEYS
     )
