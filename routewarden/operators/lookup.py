Shuffle routes only once in duplicate_route_conflicts

Symptom: duplicate_route_conflicts shuffled 184 MB for 0.05 GB of routes.
Evidence: It grouped by key and variant (110 MB) and then by key (74 MB). Nearly every key has one route, so each shuffle carried over 3.5 million rows for 3.6 million routes.
Fix: Shuffle once by key and count the variants in sorted order, in as many tasks as the table's size calls for. Hot keys, found from a sample of the key columns, keep the two groupings, so they crowd no task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 291 -> 355 s, shuffle 2.04 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.49 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 503 -> 42 MB; at 6 GB of input CPU 1207 -> 833 s, shuffle 12.53 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.92 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 314 -> 297 s, shuffle 1.97 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.46 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 503 -> 42 MB.

@@ -178,6 +178,13 @@ class HotKeys:
         """Put each row in every shard of its key."""
         return self._with_shard(table, lambda shards: F.explode(F.sequence(F.lit(0), shards - 1)))
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all others. No key has rows in both."""
+        if self.shard_counts is None:
+            return rows.limit(0), rows
+        hot, is_hot = F.broadcast(self.shard_counts), self.key_hash == F.col("_key_hash")
+        return rows.join(hot, is_hot, "left_semi"), rows.join(hot, is_hot, "left_anti")
+
     def _with_shard(self, rows: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
         if self.shard_counts is None:
             return rows

@@ -1,12 +1,12 @@
 """Routes that point nowhere, lack an ID, or repeat each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewarden.functions.codes import normal_code
 from routewarden.functions.predicates import any_null, any_of
 from routewarden.operators.keys import count_by, repeated_keys
-from routewarden.operators.lookup import Lookup, key_sample, look_up
+from routewarden.operators.lookup import HotKeys, Lookup, key_sample, look_up
 from routewarden.plans import volume
 from routewarden.plans.references import (
     PARENT_KEY,
@@ -26,8 +26,13 @@ from routewarden.schemas import (
     SOURCE,
     ForeignKey,
 )
+from routewarden.sizes import sorting_task_count
 from routewarden.workspace import materialize_if_large
 
+_VARIANT = ("codeshare", "stops", "equipment")
+# A key that could crowd a task has many thousands of routes, so it shows in this share of them.
+_HOT_KEY_SAMPLE = 0.001
+
 
 def missing_references(routes: DataFrame, parent: DataFrame, link: ForeignKey) -> DataFrame:
     """The routes whose ID for ``link`` is null or not in ``parent``. Codes play no part."""
@@ -61,9 +66,36 @@ def duplicate_airport_pairs(routes: DataFrame) -> DataFrame:
 
 
 def duplicate_route_conflicts(routes: DataFrame) -> DataFrame:
-    """The route keys whose copies differ in codeshare, stops or equipment; empty text is null."""
-    variant = [F.nullif("codeshare", F.lit("")), "stops", F.nullif("equipment", F.lit(""))]
-    variants = routes.groupBy(*ROUTE_KEY, *variant).agg(
+    """The route keys whose copies differ in codeshare, stops or equipment; empty text is null.
+
+    Most keys have a single route, so aggregating first would save nothing and cost a second
+    shuffle. Only hot keys go that way. A sample tells which they are, and never changes the result.
+    """
+    texts = {name: F.nullif(name, F.lit("")) for name in ("codeshare", "equipment")}
+    compared = routes.select(*_VARIANT, *ROUTE_KEY, "route_id").withColumns(texts)
+    sample = routes.select(*ROUTE_KEY).sample(_HOT_KEY_SAMPLE, seed=0)
+    tasks = sorting_task_count(routes)
+    hot, others = HotKeys.find(sample, ROUTE_KEY, partitions=tasks).split(compared)
+    return _conflicts_by_sorting(others, tasks).unionByName(_conflicts_by_aggregating(hot))
+
+
+def _conflicts_by_sorting(routes: DataFrame, tasks: int) -> DataFrame:
+    """One shuffle. Sorted by variant, a key's last route has its number of variants as rank."""
+    by_variant = Window.partitionBy(*ROUTE_KEY).orderBy(*_VARIANT)
+    whole_key = by_variant.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = routes.repartition(tasks, *ROUTE_KEY).select(
+        *ROUTE_KEY,
+        F.count("*").over(whole_key).alias("dup_count"),
+        F.dense_rank().over(by_variant).cast("bigint").alias("variant_count"),
+        F.min("route_id").over(whole_key).alias("first_route_id"),
+        F.row_number().over(by_variant).alias("copy_no"),
+    )
+    return ranked.where("copy_no = dup_count AND variant_count > 1").drop("copy_no")
+
+
+def _conflicts_by_aggregating(routes: DataFrame) -> DataFrame:
+    """Two shuffles, after neither of which a task has all routes or all variants of a key."""
+    variants = routes.groupBy(*ROUTE_KEY, *_VARIANT).agg(
         F.count("*").alias("copies"), F.min("route_id").alias("route_id")
     )
     per_key = variants.groupBy(*ROUTE_KEY).agg(
